@@ -1,0 +1,21 @@
+"""The SQL definitions of the ready-made queries.
+
+A package's ``sql`` folder states what its queries return, in DuckDB's dialect and with no regard
+for scale. The tests hold each query to its definition.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def sql_definition(query: Callable) -> str | None:
+    """A statement over the input tables that gives the query's result, if it has one."""
+    package = query.__module__.rpartition(".")[0]
+    definition = files(package) / "sql" / f"{query.__name__}.sql"
+    return with_shared_terms(definition.read_text("utf-8")) if definition.is_file() else None
+
+
+def with_shared_terms(statement: str) -> str:
+    """Let a statement use the terms that the definitions share, such as ``main_units``."""
+    terms = (files("thermofleet") / "sql" / "shared_terms.sql").read_text("utf-8")
+    return f"{terms}\nSELECT * FROM (\n{statement})"
