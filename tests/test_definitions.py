@@ -1,0 +1,26 @@
+"""Every query that has a SQL definition returns what that definition says."""
+
+import pytest
+
+from tests.compare import assert_same_rows, run_sql
+from thermofleet.catalogue import all_queries, sql_definition
+from thermofleet.plans.skew import LONG_GROUP_SETTING
+
+defined_queries = pytest.mark.parametrize(
+    "query", [query for query in all_queries().values() if sql_definition(query)]
+)
+
+
+@defined_queries
+def test_on_the_sample_fleet(spark, samples, query):
+    data_dir = str(samples / "sf0.001")
+    assert_same_rows(query(spark, data_dir), run_sql(sql_definition(query), data_dir))
+
+
+@defined_queries
+def test_on_awkward_rows_in_slices_and_another_time_zone(spark, awkward_dir, setting, query):
+    setting(LONG_GROUP_SETTING, "24")
+    setting("spark.sql.session.timeZone", "Asia/Kathmandu")
+    expected = run_sql(sql_definition(query), awkward_dir)
+    assert expected.num_rows
+    assert_same_rows(query(spark, awkward_dir), expected)

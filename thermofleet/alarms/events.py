@@ -76,7 +76,7 @@ def alarm_onset_context(reports: DataFrame, seconds: int = HOUR) -> DataFrame:
 
     relay = "IF(isnull(comp_rly), NULL, struct(event_time, record_id, comp_rly))"
     totals = in_order(
-        walks, ["mac_address", "block", "is_head"], ["step", "tie", "record_id", "alarm_code"]
+        walks, ["mac_address", "block", "is_head"], ["step", "tie", "alarm_code", "record_id"]
     ).with_totals(
         {
             "reports": running("sum", "int(tie = 0)"),

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from thermofleet.alarms import counts, events, patterns
 from thermofleet.field_test import REPORT_RANGE, TEST_PERIOD
 from thermofleet.history.devices import select_history
+from thermofleet.operators.filters import filter_device
+from thermofleet.operators.gapfill import strip_alarm_registers
 from thermofleet.sources.tables import read_reports, read_tables
 
 
@@ -13,6 +15,18 @@ def fleet_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.fleet_alarm_breakdown(read_reports(spark, data_dir))
 
 
+def alarm_counts_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each alarm text occurs at the main base address, in the order of the texts."""
+    by_text = counts.alarm_counts_by_text(filter_device(read_reports(spark, data_dir)))
+    return counts.sort_alarm_counts(by_text, by_count=False)
+
+
+def alarm_counts_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each described alarm code occurs in the cleaned reports, most frequent first."""
+    stripped = strip_alarm_registers(read_reports(spark, data_dir))
+    return counts.sort_alarm_counts(counts.alarm_counts_by_code(stripped))
+
+
 def raw_alarm_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked alarm codes of all reports, uncleaned."""
     return counts.ranked_alarm_codes(read_reports(spark, data_dir))

@@ -9,7 +9,7 @@ from thermofleet.alarms.counts import alarm_counts_by_text
 from thermofleet.fleet.places import device_locations
 from thermofleet.fleet.versions import fleet_versions
 from thermofleet.operators.filters import filter_device
-from thermofleet.sources.outputs import publish
+from thermofleet.sources.outputs import publish_all
 from thermofleet.sources.registry import read_registry
 
 
@@ -19,14 +19,14 @@ def refresh_fleet_overview(reports: DataFrame, registry_folder: str, output: str
     Returns the rows of the first three in one frame, told apart by ``output_name``.
     """
     entries, unusable_files = read_registry(reports.sparkSession, registry_folder)
-    publish(unusable_files, f"{output}/unusable_files")
     tables = {
         "versions": fleet_versions(reports, entries),
         "alarms": alarm_counts_by_text(filter_device(reports)),
         "locations": device_locations(entries),
     }
-    published = (
-        publish(table, f"{output}/{name}").select(F.lit(name).alias("output_name"), "*")
-        for name, table in tables.items()
+    *published, _ = publish_all(output, **tables, unusable_files=unusable_files)
+    named = (
+        table.select(F.lit(name).alias("output_name"), "*")
+        for name, table in zip(tables, published, strict=True)
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), published)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

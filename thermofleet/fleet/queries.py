@@ -23,6 +23,21 @@ def device_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.device_counters(read_reports(spark, data_dir))
 
 
+def device_accumulators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifetime run hours of every main unit, with one column per component."""
+    return counters.device_accumulators(read_reports(spark, data_dir))
+
+
+def max_by_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most hours that any main unit has run each component."""
+    return counters.max_by_counter(counters.device_counters(read_reports(spark, data_dir)))
+
+
+def max_software_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest software version of every heater, registered or not."""
+    return versions.max_software_version(read_reports(spark, data_dir))
+
+
 def fleet_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest software version of every registered heater."""
     return versions.fleet_versions(*read_tables(spark, data_dir, "telemetry", "devices"))

@@ -20,9 +20,6 @@ _EDGES = ("south", "north", "west", "east")
 # Boxes meet devices on map tiles of this many degrees.
 _TILE_DEGREES = 10
 
-# Fleet-wide rows reach the selections that need them over this many join keys.
-_LANES = 1024
-
 
 def devices_in_bounds(selections: DataFrame, devices: DataFrame) -> DataFrame:
     """The modules inside each selection's box, with the number of their ``entries`` there."""
@@ -92,12 +89,14 @@ def _rows_per_selection(
     """Each selection's rows of ``per_module``, or all of ``whole_fleet`` if it picks no module."""
     picks = materialize(picked_modules(selections, devices))
     picked = picks.join(per_module, "mac_address").select("selection_id", *per_module.columns)
+    # Fleet-wide rows reach the selections that need them over one join key per core.
+    lanes = selections.sparkSession.sparkContext.defaultParallelism
     picking_nothing = (
         selections.select("selection_id")
         .join(picks.select("selection_id").distinct(), "selection_id", "left_anti")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    in_lanes = whole_fleet.withColumn("lane", F.pmod(F.hash(*whole_fleet.columns), F.lit(_LANES)))
+    in_lanes = whole_fleet.withColumn("lane", F.pmod(F.hash(*whole_fleet.columns), F.lit(lanes)))
     unpicked = in_lanes.join(picking_nothing, "lane").drop("lane")
     return picked.unionByName(unpicked, allowMissingColumns=True)
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from thermofleet.field_test import AS_OF, REPORT_RANGE, SECOND_LOAD_FROM
 from thermofleet.history import cleaned, devices, requests, view
-from thermofleet.operators import gapfill
+from thermofleet.operators import distributions, gapfill
 from thermofleet.operators.ordering import limit_history
 from thermofleet.plans.workspace import run_folder
-from thermofleet.schema import DEFAULT_SIGNAL, MEASURED, SERIES
+from thermofleet.schema import DEFAULT_SIGNAL, IDENTITIES, MEASURED, MODULE, SERIES, STATES
 from thermofleet.sources.outputs import publish
 from thermofleet.sources.tables import read_reports, read_table
 
+_PLACED = ("record_id", *SERIES, "timestamp_text")
+
 
 def clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports with their gaps filled and registers stripped, as a stored table."""
@@ -32,6 +34,21 @@ def refresh_cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.add_load(reports.where(~in_first_load), 2, path)
 
 
+def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state signals of all reports, each holding its last known value."""
+    return gapfill.fill_forward(read_reports(spark, data_dir)).select(*_PLACED, *STATES)
+
+
+def fill_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version, serial and model behind every report, also before they were first sent."""
+    return gapfill.fill_both_ways(read_reports(spark, data_dir)).select(*_PLACED, *IDENTITIES)
+
+
+def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured signals of all reports, interpolated by row position."""
+    return gapfill.interpolate_linear(read_reports(spark, data_dir)).select(*_PLACED, *MEASURED)
+
+
 def interpolate_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured signals of all reports, interpolated by elapsed time."""
     filled = gapfill.interpolate_by_time(read_reports(spark, data_dir))
@@ -40,7 +57,7 @@ def interpolate_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' earliest reports, up to the most that a consumer is given."""
-    return limit_history(read_reports(spark, data_dir).select("record_id", *SERIES, "timestamp_text"))
+    return limit_history(read_reports(spark, data_dir).select(*_PLACED))
 
 
 def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +75,17 @@ def device_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.trailing_panels(read_reports(spark, data_dir), AS_OF)
 
 
+def signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every module's reports in the standard range had the compressor on and off."""
+    return devices.signal_distribution(read_reports(spark, data_dir), DEFAULT_SIGNAL, *REPORT_RANGE)
+
+
+def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every module's filled room temperature over the standard range."""
+    series = devices.signal_series(read_reports(spark, data_dir), "ambientt", *REPORT_RANGE)
+    return distributions.signal_summary(series, "ambientt", MODULE)
+
+
 def signal_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every module's violin curve of room temperature over the standard range."""
     return devices.signal_distribution(read_reports(spark, data_dir), "ambientt", *REPORT_RANGE)

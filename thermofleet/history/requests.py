@@ -13,7 +13,7 @@ from thermofleet.operators.gapfill import FillRules, fill_gaps, strip_alarm_regi
 from thermofleet.plans.skew import SIZE, group_sizes
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import MEASURED, SELECTABLE, STATES
-from thermofleet.sources.outputs import publish
+from thermofleet.sources.outputs import publish_all
 
 _REQUEST = ["request_id"]
 _QUESTION = ["mac_address", "signal_name", "start_date", "end_date"]
@@ -70,8 +70,8 @@ def unanswerable_requests(requests: DataFrame) -> DataFrame:
 
 def publish_requested_series(requests: DataFrame, reports: DataFrame, output: str) -> DataFrame:
     """Store the requested series in ``series``, and requests that name none in ``rejected``."""
-    publish(unanswerable_requests(requests), f"{output}/rejected")
-    return publish(requested_series(requests, reports), f"{output}/series")
+    series, rejected = requested_series(requests, reports), unanswerable_requests(requests)
+    return publish_all(output, series=series, rejected=rejected)[0]
 
 
 def _select(requests: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from thermofleet.operators.filters import restrict_to_devices
 from thermofleet.operators.reshape import unpivot_signal_groups
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import DEFAULT_SIGNAL, PANEL_SIGNALS, SELECTABLE
-from thermofleet.sources.outputs import publish
+from thermofleet.sources.outputs import publish_all
 
 
 def refresh_device_view(
@@ -32,11 +32,12 @@ def refresh_device_view(
     filled = filled_signals(reports, [signal, *PANEL_SIGNALS], *trailing_range(as_of))
     history = materialize(restrict_to_devices(filled, devices))
 
-    publish(history.select(*POINT, signal), f"{output}/series")
-    publish(unpivot_signal_groups(history, POINT), f"{output}/panels")
-    publish(distribution_of(history, signal), f"{output}/distribution")
-    counters = publish(
-        restrict_to_devices(device_accumulators(reports), devices), f"{output}/counters"
+    *_, counters = publish_all(
+        output,
+        series=history.select(*POINT, signal),
+        panels=unpivot_signal_groups(history, POINT),
+        distribution=distribution_of(history, signal),
+        counters=restrict_to_devices(device_accumulators(reports), devices),
     )
 
     shown = history.groupBy("mac_address").agg(

@@ -7,7 +7,7 @@ from thermofleet.operators.columns import drop_envelope, rename_columns
 from thermofleet.operators.ordering import sort_by_record_id
 from thermofleet.schema import DUMP_ENVELOPE
 from thermofleet.sources.dumps import read_dumps
-from thermofleet.sources.outputs import publish
+from thermofleet.sources.outputs import publish_all
 
 
 def ingest_bson_dump(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -16,8 +16,7 @@ def ingest_bson_dump(spark: SparkSession, folder: str, output: str) -> DataFrame
     ``event_time`` takes the place of ``timestamp_text``. Nothing is filled or deduplicated.
     """
     documents, broken_files = read_dumps(spark, folder)
-    publish(broken_files, f"{output}/quarantine")
     parsed = documents.withColumn("timestamp_text", parse_timestamp_utc("timestamp_text"))
     reports = rename_columns(parsed, {"timestamp_text": "event_time"}).drop("modified_at")
     ordered = sort_by_record_id(drop_envelope(reports, DUMP_ENVELOPE), ["file_name", "doc_index"])
-    return publish(ordered, f"{output}/reports")
+    return publish_all(output, reports=ordered, quarantine=broken_files)[0]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thermofleet.ingest.merging import insert_missing, insert_or_replace, start_from
 from thermofleet.ingest.messages import latest_per_record, parse_messages
 from thermofleet.operators.ordering import first_per_group
+from thermofleet.plans.concurrency import side_by_side
 from thermofleet.schema import REPORT_COLUMNS
 from thermofleet.sources.dumps import read_dumps
 from thermofleet.sources.outputs import publish
@@ -23,17 +24,12 @@ def restore_dumps(reports: DataFrame, folder: str, output: str) -> DataFrame:
     Of several documents with one id, the one backed up last counts. Broken files and documents
     without an id are listed in ``dump_quarantine``.
     """
-    history = _stored_history(reports, output)
-    documents, broken_files = read_dumps(reports.sparkSession, folder)
-    without_id = documents.where("record_id IS NULL").select(
-        "file_name", "doc_index", F.lit("no record id").alias("reason")
+    history, backed_up = side_by_side(
+        reports.sparkSession,
+        lambda: _stored_history(reports, output),
+        lambda: _backed_up_records(reports.sparkSession, folder, f"{output}/dump_quarantine"),
     )
-    rejected = broken_files.unionByName(without_id, allowMissingColumns=True)
-    publish(rejected, f"{output}/dump_quarantine")
-
-    newest_first = [F.desc("modified_at"), F.desc("file_name"), F.desc("doc_index")]
-    newest = first_per_group(documents.where("record_id IS NOT NULL"), ["record_id"], newest_first)
-    insert_missing(history, _with_origin(newest, "dump"), "record_id")
+    insert_missing(history, backed_up, "record_id")
     return history.read()
 
 
@@ -43,13 +39,32 @@ def upsert_messages(reports: DataFrame, messages: DataFrame, output: str) -> Dat
     A record's latest message supplies its whole row. Invalid messages are listed in
     ``message_quarantine``.
     """
-    history = _stored_history(reports, output)
-    valid, invalid = parse_messages(messages)
-    publish(invalid, f"{output}/message_quarantine")
-    insert_or_replace(history, _with_origin(latest_per_record(valid), "message"), "record_id")
+    history, received = side_by_side(
+        reports.sparkSession,
+        lambda: _stored_history(reports, output),
+        lambda: _received_records(messages, f"{output}/message_quarantine"),
+    )
+    insert_or_replace(history, received, "record_id")
     return history.read()
 
 
+def _backed_up_records(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    documents, broken_files = read_dumps(spark, folder)
+    without_id = documents.where("record_id IS NULL").select(
+        "file_name", "doc_index", F.lit("no record id").alias("reason")
+    )
+    publish(broken_files.unionByName(without_id, allowMissingColumns=True), quarantine)
+    newest_first = [F.desc("modified_at"), F.desc("file_name"), F.desc("doc_index")]
+    newest = first_per_group(documents.where("record_id IS NOT NULL"), ["record_id"], newest_first)
+    return _with_origin(newest, "dump")
+
+
+def _received_records(messages: DataFrame, quarantine: str) -> DataFrame:
+    valid, invalid = parse_messages(messages)
+    publish(invalid, quarantine)
+    return _with_origin(latest_per_record(valid), "message")
+
+
 def _stored_history(reports: DataFrame, output: str) -> StoredTable:
     history = record_table(reports.sparkSession, f"{output}/history")
     start_from(history, _with_origin(reports, "history"))

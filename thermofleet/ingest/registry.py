@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thermofleet.ingest.merging import insert_or_replace, start_from
 from thermofleet.operators.ordering import first_per_group
 from thermofleet.schema import DEVICES, MODULE
-from thermofleet.sources.outputs import publish
+from thermofleet.sources.outputs import publish, publish_all
 from thermofleet.sources.registry import read_registry
 from thermofleet.sources.stored_table import StoredTable
 
@@ -14,8 +14,7 @@ from thermofleet.sources.stored_table import StoredTable
 def load_device_registry(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Store the entries of a folder of files in ``entries``; list bad files in ``quarantine``."""
     entries, unusable_files = read_registry(spark, folder)
-    publish(unusable_files, f"{output}/quarantine")
-    return publish(entries.drop("modified_at"), f"{output}/entries")
+    return publish_all(output, entries=entries.drop("modified_at"), quarantine=unusable_files)[0]
 
 
 def upsert_registry(devices: DataFrame, folder: str, output: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Connected components of a graph, by repeated contraction."""
 
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.plans.workspace import materialize
@@ -11,16 +13,15 @@ from thermofleet.plans.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that the edges ``a``, ``b`` link to another a ``component`` label.
 
-    In each pass every node merges into the neighbour, or itself, with the least hash. That removes
-    a constant share of the nodes, so even long chains take logarithmically many passes (Bögeholz,
-    Brand and Todor, 2020). A label is one of its component's nodes.
+    In each pass every node merges into the node with the least hash that some batch of edges
+    connects it to. Even with one edge per batch that removes a constant share of the nodes, so long
+    chains take logarithmically many passes (Bögeholz, Brand and Todor, 2020). Nodes are texts or
+    numbers, and a label is one of its component's nodes.
     """
     edges = _proper_edges(edges)
     merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_leaders(edges, seed)))
+    while not edges.isEmpty():
+        merges.append(materialize(_leaders(edges, seed=len(merges))))
         edges = _proper_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
@@ -41,17 +42,34 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
+    kind = edges.schema["a"].dataType.simpleString()
     return (
-        edges.withColumn("ticket", F.least(ticket("a"), ticket("b")))
-        .select(F.explode(F.array("a", "b")).alias("node"), "ticket")
+        edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(_leaders_within_batches, f"node {kind}, hash long, leader {kind}")
         .groupBy("node")
-        .agg(F.min("ticket")["node"].alias("component"))
+        .agg(F.min(F.struct("hash", "leader"))["leader"].alias("component"))
     )
 
 
+def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), dtype=np.int64)
+        hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
+
+        root = np.arange(len(hashes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        nodes, leaders = ends.dictionary, by_hash[root]
+        yield pa.record_batch(
+            {"node": nodes.take(by_hash), "hash": hashes[leaders], "leader": nodes.take(leaders)}
+        )
+
+
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = df.join(labels.select("node", "component").toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)

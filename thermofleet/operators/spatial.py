@@ -46,7 +46,9 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, radius_km: float) ->
         "level", F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_LEVELS)))
     ).select("neighbour", "level", _cube(_side(radius_km, F.col("level"))).alias("cube"))
 
-    found = salted_join(gridded, _cubes_to_search(gridded, k, radius_km), ["level", "cube"])
+    # Spark would size both sides as they were before exploding, and might broadcast one.
+    searches = _cubes_to_search(gridded, k, radius_km).hint("merge")
+    found = salted_join(gridded, searches, ["level", "cube"])
     distance = great_circle_km(F.col("place"), F.col("neighbour.place"))
     in_reach = found.withColumn("distance_km", distance).where(F.col("distance_km") <= radius_km)
     nearest = (
@@ -94,8 +96,8 @@ def with_cluster(points: DataFrame, link_km: float) -> DataFrame:
     """
     chord = 2 * EARTH_RADIUS_KM * math.sin(link_km / (2 * EARTH_RADIUS_KM))
     side = 0.999 * chord / _DIAGONAL
-    located = points.withColumns(cartesian_km(F.col("place"))).withColumn("home", _cube(side))
-    located = materialize(located)
+    in_space = points.withColumns(cartesian_km(F.col("place")))
+    located = materialize(in_space.withColumn("home", _cube(side).cast("string")))
     places = located.select("place", "home", *_AXES).distinct()
 
     links, undecided = [], None

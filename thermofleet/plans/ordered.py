@@ -7,7 +7,7 @@ slice borrows the few rows from the rest of its group that make its own window e
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions.names import quoted
@@ -95,13 +95,19 @@ def overall(function: str, value: str) -> Total:
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    Build one with :func:`in_order`. The order must tell all rows of a group apart.
+    Build one with :func:`in_order`. The order must tell all rows of a group apart, and its last
+    column should nearly do so alone.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
+    in_a_slice: Column | None = None
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any group was long enough to be cut."""
+        return self.in_a_slice is not None
 
     def with_neighbours(
         self, lookups: Mapping[str, Lookup], counts: Mapping[str, str] | None = None
@@ -143,7 +149,7 @@ class OrderedGroups:
         keys = (*self.keys, *more_keys)
         if self.is_sliced:
             return in_order(materialize(rows), keys, self.order)
-        return OrderedGroups(rows, keys, self.order, is_sliced=False)
+        return OrderedGroups(rows, keys, self.order)
 
     @property
     def _group_window(self) -> _Window:
@@ -163,7 +169,7 @@ class OrderedGroups:
     def _totals_of_other_slices(self, rows: DataFrame, calls: Mapping[str, str]) -> DataFrame:
         """Two rows per slice, which stand for everything before it and everything after it."""
         per_slice = (
-            rows.where(F.col(SLICE).isNotNull())
+            rows.where(self.in_a_slice)
             .groupBy(*self.keys, SLICE)
             .agg(*(F.expr(call).alias(name) for name, call in calls.items()))
         )
@@ -219,7 +225,7 @@ class OrderedGroups:
         )
         local = {name: f"count({counted}) {so_far}" for name, counted in counts.items()}
         flags = {"_near_edge": near_edge, "_closes": f"count(1) {so_far} = count(1) {whole}"}
-        edges = _with_sql(self.rows.where(F.col(SLICE).isNotNull()), local | flags)
+        edges = _with_sql(self.rows.where(self.in_a_slice), local | flags)
 
         before = self._group_window.over(_BEFORE)
         along_group = {
@@ -238,8 +244,8 @@ def in_order(
     :func:`~thermofleet.plans.skew.group_sizes` of a cheaper frame whose groups are no shorter.
     """
     limit = long_group_limit(group_sizes(df, keys) if sizes is None else sizes)
-    rows = df if limit is None else cut_into_slices(df, keys, order, limit)
-    return OrderedGroups(rows, tuple(keys), tuple(order), is_sliced=limit is not None)
+    rows, in_a_slice = (df, None) if limit is None else cut_into_slices(df, keys, order, limit)
+    return OrderedGroups(rows, tuple(keys), tuple(order), in_a_slice)
 
 
 def _with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

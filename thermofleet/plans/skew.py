@@ -7,7 +7,7 @@ groups are cut, each into as many slices as its length calls for.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.plans.workspace import materialize
@@ -17,7 +17,7 @@ LONG_GROUP_SETTING = "spark.thermofleet.longGroupRows"
 # A group is long if it exceeds one core's share of the rows, kept within these limits.
 _LEAST_LIMIT = 50_000
 _GREATEST_LIMIT = 2_000_000
-_SLICES_PER_LIMIT = 4
+_SLICES_PER_LIMIT = 8
 
 # Slices grow rather than exceed this number, which bounds everything broadcast about them.
 MAX_SLICES = 100_000
@@ -57,23 +57,29 @@ def slice_rows(limit: int) -> int:
 
 def cut_into_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-) -> DataFrame:
+) -> tuple[DataFrame, Column]:
     """Add ``SLICE``: null in short groups, and in long ones a number that rises with the order.
 
-    A row finds its slice by descending a shallow tree of ranges, one broadcast join per level, so
-    the search needs no shuffle and few comparisons even among very many slices.
+    Also returns the condition for being in a slice, in a form that reaches the scan. A row finds
+    its slice by descending a shallow tree of ranges, one broadcast join per level, so the search
+    needs no shuffle and few comparisons even among very many slices.
     """
     starts = materialize(_slice_starts(df, keys, order, limit))
-    last_slice = starts.agg(F.max("_number")).first()[0] or 0
+    first_key = F.col(keys[0]) if keys else F.lit(0)
+    slices, last_slice, first_keys = starts.agg(
+        F.count("*"), F.max("_number"), F.collect_set(first_key)
+    ).first()
+    if slices > 2 * MAX_SLICES:
+        return cut_into_slices(df, keys, order, 2 * limit)
+
     span = 1
-    while span * _SEARCH_FAN_OUT <= last_slice:
+    while slices and span * _SEARCH_FAN_OUT <= last_slice:
         span *= _SEARCH_FAN_OUT
-
     sliced = df.withColumn(SLICE, F.lit(None).cast("int"))
     while span:
         sliced = _descend(sliced, starts, keys, order, span)
         span //= _SEARCH_FAN_OUT
-    return sliced
+    return sliced, (first_key.isin(first_keys) | first_key.isNull()) & F.col(SLICE).isNotNull()
 
 
 def _slice_starts(
@@ -82,13 +88,14 @@ def _slice_starts(
     """Where each slice of each long group starts; the first slice has no lower end.
 
     The starts are evenly spaced rows of a sample, which holds about ``_SAMPLES_PER_SLICE`` times
-    ``MAX_SLICES`` rows at most. It decides only where to cut, never what a result holds.
+    ``MAX_SLICES`` rows at most. It decides only where to cut, never what a result holds. Rows are
+    drawn by a hash of the last order column, so the others are computed for the sample alone.
     """
     stride = min(_SAMPLES_PER_SLICE, slice_rows(limit))
     fraction = stride / slice_rows(limit)
+    drawn = df.where(F.xxhash64(*keys[:1], order[-1]) / 2.0**64 + 0.5 <= fraction)
     group = Window.partitionBy(*keys)
-    sample = df.select(*keys, F.struct(*order).alias("_place")).sample(fraction, seed=0)
-    ranked = sample.withColumns(
+    ranked = drawn.select(*keys, F.struct(*order).alias("_place")).withColumns(
         {
             "_rank": F.row_number().over(group.orderBy("_place")) - 1,
             "_sampled": F.count("*").over(group),

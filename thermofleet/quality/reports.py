@@ -26,7 +26,7 @@ from thermofleet.plans.skew import group_sizes
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import DOCUMENT_FIELDS, SERIES
 from thermofleet.sources.json_documents import value_kind, with_document
-from thermofleet.sources.outputs import publish
+from thermofleet.sources.outputs import publish, publish_all
 from thermofleet.sources.tables import check_schema
 
 
@@ -51,8 +51,9 @@ def validate_reports(reports: DataFrame, output: str) -> DataFrame:
     """
     check_schema(reports)
     judged = judge_reports(reports)
-    accepted = publish(judged.where("verdict = 'ok'"), f"{output}/accepted")
-    quarantined = publish(judged.where("verdict != 'ok'"), f"{output}/quarantine")
+    accepted, quarantined = publish_all(
+        output, accepted=judged.where("verdict = 'ok'"), quarantine=judged.where("verdict != 'ok'")
+    )
     stored = accepted.unionByName(quarantined)
     publish(stored.groupBy("verdict").agg(F.count("*").alias("reports")), f"{output}/verdicts")
     return stored

@@ -65,30 +65,38 @@ def time_weighted_summary(
 
 
 def approx_signal_quartiles(
-    reports: DataFrame, signals: Sequence[str] = NUMERIC_SIGNALS, rank_error: float = 0.002
+    reports: DataFrame, signals: Sequence[str] = NUMERIC_SIGNALS, sketch_size: int = 1200
 ) -> DataFrame:
     """Estimated quartiles per main unit, and for the fleet under a null address.
 
-    Each task keeps a small sketch per unit and signal, so no values are shuffled or sorted.
+    Tasks shuffle a KLL sketch per unit and signal instead of the values, and the fleet's sketch is
+    merged from the units'. With the default size ranks are off by about 0.1%.
     """
-    points = ", ".join(map(str, QUARTILES.values()))
-    sketches = [
-        F.expr(
-            f"struct(count({s}) AS n, min({s}) AS min_value, max({s}) AS max_value,"
-            f" percentile_approx({s}, array({points}), {round(1 / rank_error)}) AS quartiles)"
-        ).alias(s)
+    sketches = (
+        f"struct(count({s}) AS n, min({s}) AS min_value, max({s}) AS max_value,"
+        f" kll_sketch_agg_double(double({s}), {sketch_size}) AS sketch) AS {s}"
         for s in signals
-    ]
-    sent = with_any(filter_transaction(main_units(reports)), signals)
-    sketched = (
-        sent.groupBy("mac_address")
-        .agg(*sketches)
-        .unionByName(sent.agg(*sketches), allowMissingColumns=True)
-        .unpivot("mac_address", list(signals), "signal_name", "sketch")
     )
-    quartiles = (F.col("sketch.quartiles")[i].alias(name) for i, name in enumerate(QUARTILES))
-    return sketched.where("sketch.n > 0").select(
-        "mac_address", "signal_name", "sketch.n", "sketch.min_value", *quartiles, "sketch.max_value"
+    per_unit = materialize(
+        with_any(filter_transaction(main_units(reports)), signals)
+        .groupBy("mac_address")
+        .agg(*map(F.expr, sketches))
+        .unpivot("mac_address", list(signals), "signal_name", "summary")
+        .select("mac_address", "signal_name", "summary.*")
+        .where("n > 0")
+    )
+    fleet = per_unit.groupBy("signal_name").agg(
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
+    )
+    quartiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name)
+        for name, p in QUARTILES.items()
+    )
+    return per_unit.unionByName(fleet, allowMissingColumns=True).select(
+        "mac_address", "signal_name", "n", "min_value", *quartiles, "max_value"
     )
 
 

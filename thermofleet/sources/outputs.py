@@ -1,10 +1,12 @@
 """Publishing whole results. A rerun replaces the output in one step."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from thermofleet.plans.concurrency import side_by_side
 from thermofleet.sources.tables import nan_to_null
 from thermofleet.sources.versions import VersionLog
 
@@ -39,6 +41,13 @@ def publish(
     return written
 
 
+def publish_all(output: str, **frames: DataFrame) -> list[DataFrame]:
+    """Publish several frames side by side, each under its name in an output folder."""
+    spark = next(iter(frames.values())).sparkSession
+    steps = (partial(publish, frame, f"{output}/{name}") for name, frame in frames.items())
+    return side_by_side(spark, *steps)
+
+
 def export_records(df: DataFrame, path: str) -> DataFrame:
     """Publish a frame as JSON lines in which every record has every field."""
     return publish(nan_to_null(df), path, format="json")
@@ -50,3 +59,9 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     folders = log.current_folders()
     schema = StructType.fromJson(log.current["schema"])
     return spark.read.load(folders, log.current["format"], schema).select(*schema.names)
+
+
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """A job's input, be it another job's output or plain Parquet."""
+    is_output = VersionLog(spark, path).current is not None
+    return nan_to_null(read_output(spark, path) if is_output else spark.read.parquet(path))

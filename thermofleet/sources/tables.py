@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from thermofleet.functions.names import quoted
 from thermofleet.schema import TABLES, TELEMETRY
+from thermofleet.session import apply_defaults
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def scan_telemetry(
 
     Columns that a file lacks are null. Pass ``schema=None`` to take the schema from the files.
     """
-    return nan_to_null(spark.read.load(path, format=format, schema=schema))
+    return nan_to_null(apply_defaults(spark).read.load(path, format=format, schema=schema))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,7 +32,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables of a data folder."""
-    return nan_to_null(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
+    reader = apply_defaults(spark).read.schema(TABLES[name])
+    return nan_to_null(reader.parquet(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

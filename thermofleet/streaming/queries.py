@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from thermofleet.plans.workspace import run_folder
-from thermofleet.schema import COUNTERS, REGISTERS, SELECTABLE, SERIES, STATES
+from thermofleet.schema import COUNTERS, REGISTERS, SELECTABLE, SERIES, STATES, TABLES
 from thermofleet.sources.outputs import read_output
-from thermofleet.sources.tables import read_reports, read_table
+from thermofleet.sources.tables import read_table, table_path
 from thermofleet.streaming import ingest, revisions, summaries
 from thermofleet.streaming.runner import catch_up, replay
 
@@ -18,52 +19,60 @@ _PLACED = ("record_id", *SERIES, "timestamp_text")
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per record, kept from the stream of report messages."""
-    return _backfill(read_table(spark, data_dir, "report_messages"), ingest.ingest_messages)
+    columns = TABLES["report_messages"].names
+    return _backfill(spark, data_dir, ingest.ingest_messages, *columns, table="report_messages")
 
 
 def stream_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running alarm counts of registered and other modules."""
     job = partial(summaries.alarm_breakdown, devices=read_table(spark, data_dir, "devices"))
-    return _backfill(read_reports(spark, data_dir).select(*SERIES, *REGISTERS), job)
+    return _backfill(spark, data_dir, job, *SERIES, *REGISTERS)
 
 
 def stream_fleet_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heater's greatest software version and hour counters so far."""
-    reports = read_reports(spark, data_dir).select(*SERIES, "sw_versn", *COUNTERS)
-    return _backfill(reports, summaries.fleet_maxima)
+    return _backfill(spark, data_dir, summaries.fleet_maxima, *SERIES, "sw_versn", *COUNTERS)
 
 
 def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every main unit's newest value of each selectable signal."""
-    reports = read_reports(spark, data_dir).select(*_PLACED, "transaction_id", *SELECTABLE)
-    return _backfill(reports, summaries.latest_signals)
+    columns = (*_PLACED, "transaction_id", *SELECTABLE)
+    return _backfill(spark, data_dir, summaries.latest_signals, *columns)
 
 
 def stream_signal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding one-hour summaries of every main unit's power and tank temperature."""
-    reports = read_reports(spark, data_dir).select(*SERIES, "timestamp_text", "powrwatt", "uphtrtmp")
-    return _backfill(reports, summaries.signal_windows).drop("watts", "metered")
+    columns = (*SERIES, "timestamp_text", "powrwatt", "uphtrtmp")
+    return _backfill(spark, data_dir, summaries.signal_windows, *columns).drop("watts", "metered")
 
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each module was online."""
-    reports = read_reports(spark, data_dir).select("mac_address", "timestamp_text", "transaction_id")
-    return summaries.whole_sessions(_backfill(reports, summaries.online_sessions))
+    columns = ("mac_address", "timestamp_text", "transaction_id")
+    return summaries.whole_sessions(_backfill(spark, data_dir, summaries.online_sessions, *columns))
 
 
 def stream_state_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports with their states carried forward, as revised for late arrivals."""
-    reports = read_reports(spark, data_dir).select(*_PLACED, *STATES)
-    return revisions.filled_states(_backfill(reports, revisions.state_fill))
+    stored = _backfill(spark, data_dir, revisions.state_fill, *_PLACED, *STATES)
+    return revisions.filled_states(stored)
 
 
 def stream_alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alarms being raised and cleared, as revised for late arrivals."""
-    reports = read_reports(spark, data_dir).select(*_PLACED, *REGISTERS)
-    return revisions.transition_log(_backfill(reports, revisions.alarm_transitions))
-
-
-def _backfill(rows: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter]) -> DataFrame:
-    output = run_folder(rows.sparkSession, "stream")
-    catch_up(job(replay(rows, f"{output}/inbox"), output))
-    return read_output(rows.sparkSession, f"{output}/table")
+    stored = _backfill(spark, data_dir, revisions.alarm_transitions, *_PLACED, *REGISTERS)
+    return revisions.transition_log(stored)
+
+
+def _backfill(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[DataFrame, str], DataStreamWriter],
+    *columns: str,
+    table: str = "telemetry",
+) -> DataFrame:
+    """Replay some columns of a table through a job, and return the table that the job keeps."""
+    output = run_folder(spark, "stream")
+    schema = StructType([TABLES[table][column] for column in columns])
+    catch_up(job(replay(spark, table_path(data_dir, table), schema, f"{output}/inbox"), output))
+    return read_output(spark, f"{output}/table")

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from thermofleet.schema import TELEMETRY
+from thermofleet.session import apply_defaults
 from thermofleet.sources.tables import nan_to_null
 
-_MOST_ROWS_PER_FILE = 250_000
+_MOST_ROWS_PER_FILE = 25_000
 
 
 def read_inbox(
@@ -21,15 +22,23 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return nan_to_null(spark.readStream.schema(schema).options(**limit).parquet(str(folder)))
+    reader = apply_defaults(spark).readStream.schema(schema).options(**limit)
+    return nan_to_null(reader.parquet(str(folder)))
 
 
-def replay(rows: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """Stored rows as a stream of several batches, which is how a new job catches up on the past."""
-    rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    files = len(rows.sparkSession.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return read_inbox(rows.sparkSession, inbox, rows.schema, math.ceil(files / batches))
+def replay(
+    spark: SparkSession, table: str, schema: StructType, inbox: str, batches: int = 3
+) -> DataFrame:
+    """A Parquet table as a stream of several batches, with which a new job catches up on the past.
+
+    The table's own files are streamed. Only if it has too few is it first divided into ``inbox``.
+    """
+    folder, rows = table, spark.read.schema(schema).parquet(table)
+    if len(rows.inputFiles()) < batches:
+        rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        folder, rows = inbox, spark.read.schema(schema).parquet(inbox)
+    return read_inbox(spark, folder, schema, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def for_each_batch(
@@ -39,8 +48,8 @@ def for_each_batch(
 
     After a stop Spark hands over the last batch again, with the same number and rows.
     """
-    progress = f"{output}/progress"
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(apply)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
+    return writer.option("checkpointLocation", f"{output}/progress")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
