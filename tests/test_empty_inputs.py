@@ -1,0 +1,19 @@
+"""Every query copes with tables that hold no rows."""
+
+import pytest
+
+from tests.builders import write_tables
+from thermofleet.catalogue import all_queries
+from thermofleet.schema import NUMERIC_SIGNALS
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_a_typed_result(spark, empty_dir, name):
+    result = all_queries()[name](spark, empty_dir)
+    assert "void" not in dict(result.dtypes).values()
+    assert len(result.collect()) == (len(NUMERIC_SIGNALS) if name == "fleet_signal_summary" else 0)

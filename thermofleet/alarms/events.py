@@ -46,7 +46,8 @@ def alarm_episodes(reports: DataFrame) -> DataFrame:
 
 def alarm_onsets(reports: DataFrame) -> DataFrame:
     """One row per observation and ``alarm_code`` that the observation before it did not hold."""
-    compared = _observations(reports, alarm_codes()).with_neighbours({"previous": earlier("alarms")})
+    observations = _observations(reports, alarm_codes())
+    compared = observations.with_neighbours({"previous": earlier("alarms")})
     new_codes = F.coalesce(F.array_except("alarms", "previous"), "alarms")
     return compared.select(
         "record_id",

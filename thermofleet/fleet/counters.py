@@ -26,7 +26,7 @@ def device_counters(
 
 
 def max_by_counter(counters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group of :func:`device_counters` rows, the most ``hours`` and the ``modules`` with any."""
+    """Per group of :func:`device_counters` rows, the most ``hours`` and ``modules`` with any."""
     return counters.groupBy(*by, "counter_name").agg(
         F.max("hours").alias("hours"), F.count("hours").alias("modules")
     )

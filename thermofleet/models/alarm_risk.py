@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermofleet.functions.alarms import has_alarm, sends_registers
 from thermofleet.functions.readings import last_reading
 from thermofleet.functions.times import utc_day
-from thermofleet.models.features import compressor_runs, plausible
+from thermofleet.models.features import as_feature, compressor_runs, plausible
 from thermofleet.models.linear import DECIMALS, LinearModel, fit_logistic
 from thermofleet.operators.distributions import cumulative
 from thermofleet.operators.filters import main_units, timed
@@ -32,7 +32,8 @@ def predict_next_day_alarm(reports: DataFrame, hold_out_from: date | str, output
     fit_logistic(training, features, "alarm_next_day").save(spark, f"{output}/model")
 
     risk = F.round(LinearModel.load(spark, f"{output}/model").probability(), DECIMALS)
-    scored = examples.where(F.col("event_day") >= first_held_out).select(*_EXAMPLE, risk.alias("risk"))
+    held_out = examples.where(F.col("event_day") >= first_held_out)
+    scored = held_out.select(*_EXAMPLE, risk.alias("risk"))
     publish(risk_quality(scored), f"{output}/quality", format="json")
     return scored
 
@@ -58,7 +59,8 @@ def daily_features(reports: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("mac_address").orderBy("event_day")
     recently = so_far.rowsBetween(1 - _RECENT_DAYS, Window.currentRow)
-    alarm_days, calm_days = (F.count_if(F.col("alarmed") == on).over(so_far) for on in (True, False))
+    alarm_days = F.count_if("alarmed").over(so_far)
+    calm_days = F.count_if(~F.col("alarmed")).over(so_far)
     features: dict[str, Column] = {
         "alarmed_today": F.col("alarmed"),
         "ends_in_alarm": F.col("in_alarm.value"),
@@ -75,7 +77,7 @@ def daily_features(reports: DataFrame) -> DataFrame:
         "mac_address",
         "event_day",
         F.when(reports_next_day, F.lead("alarmed").over(so_far)).alias("alarm_next_day"),
-        *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()),
+        *(as_feature(value).alias(name) for name, value in features.items()),
     )
 
 

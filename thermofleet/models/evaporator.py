@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions.times import midnight
-from thermofleet.models.features import compressor_runs, plausible
+from thermofleet.models.features import as_feature, compressor_runs, plausible
 from thermofleet.models.linear import LinearModel, fit_linear
 from thermofleet.operators.filters import main_units, timed, with_any
 from thermofleet.plans.workspace import materialize
@@ -30,7 +30,7 @@ def learned_gap_fill(reports: DataFrame, hold_out_from: date | str, output: str)
             "evaptemp",
             (F.col("event_time") >= midnight(hold_out_from)).alias("held_out"),
             F.coalesce(plausible("ambientt"), plausible("suctiont"), "ambientt").alias("room"),
-            *(F.coalesce(f.cast("double"), F.lit(0.0)).alias(name) for name, f in features.items()),
+            *(as_feature(value).alias(name) for name, value in features.items()),
         )
     )
     offset, limit = F.col("evaptemp") - F.col("room"), F.lit(_GREATEST_OFFSET)
@@ -44,7 +44,9 @@ def learned_gap_fill(reports: DataFrame, hold_out_from: date | str, output: str)
         "record_id", "mac_address", "evaptemp", estimate.alias("estimate")
     )
     error = F.abs(F.col("estimate") - F.col("evaptemp"))
-    quality = scored.agg(F.count(error).alias("examples"), F.avg(error).alias("mean_absolute_error"))
+    quality = scored.agg(
+        F.count(error).alias("examples"), F.avg(error).alias("mean_absolute_error")
+    )
     publish(quality, f"{output}/quality", format="json")
     return scored
 

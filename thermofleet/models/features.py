@@ -15,3 +15,8 @@ def plausible(temperature: str) -> Column:
 def compressor_runs() -> Column:
     """Whether the compressor runs, by its relay or else by the valve and fan that run with it."""
     return F.coalesce(F.col("comp_rly") != 0, F.col("exactual") > 0, F.col("fan_ctrl") != 0)
+
+
+def as_feature(value: Column) -> Column:
+    """A number or flag as a model input, in which a missing value counts as 0."""
+    return F.coalesce(value.cast("double"), F.lit(0.0))

@@ -1,4 +1,4 @@
-"""Linear and logistic models that MLlib fits, a small table stores and a plain expression scores."""
+"""Linear and logistic models: fitted by MLlib, saved as one record, scored by an expression."""
 
 import math
 from collections.abc import Mapping, Sequence

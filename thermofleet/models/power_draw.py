@@ -2,57 +2,73 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.operators.filters import main_units
+from thermofleet.plans.joins import salted_join
+from thermofleet.plans.workspace import materialize
 
 _INPUTS = ("powrwatt", "comp_rly", "heatctrl", "ambientt")
 _FIT = ("intercept", "compressor_watts", "element_watts", "ambient_slope", "rmse")
-
-# Room temperatures are measured from here, in °F, which keeps their sums of squares precise.
-_USUAL_ROOM = 65.0
+_SCATTERS = {
+    "room_scatter": ("ambientt", "ambientt"),
+    "joint_scatter": ("ambientt", "powrwatt"),
+    "power_scatter": ("powrwatt", "powrwatt"),
+}
 
 
 def power_draw_model(reports: DataFrame) -> DataFrame:
     """Per model, the least-squares fit of power to compressor, element and room temperature.
 
-    One pass reduces the reports to sums per unit and on/off state, and then per model and state.
-    Each fit is solved from those four rows; where it is not unique, it is null.
+    One pass reduces the reports to moments per unit and on/off state, which are pooled per model
+    and state. Each fit is solved from those four rows; where it is not unique, it is null.
     """
+    per_state = _pooled_moments(materialize(_unit_moments(reports)))
+    columns = ", ".join(["model string", "n long", *(f"{name} double" for name in _FIT)])
+    return per_state.groupBy("model").applyInPandas(_fit_model, columns)
+
+
+def _unit_moments(reports: DataFrame) -> DataFrame:
     is_example = F.expr(" AND ".join(f"isnotnull({column})" for column in _INPUTS))
     state = (F.col("comp_rly") != 0).cast("int") + 2 * (F.col("heatctrl") != 0).cast("int")
-    room, power = F.col("ambientt") - _USUAL_ROOM, F.col("powrwatt")
-    terms: dict[str, Column] = {
-        "n": F.lit(1),
-        "room": room,
-        "power": power,
-        "room_room": room * room,
-        "room_power": room * power,
-        "power_power": power * power,
-    }
-    per_unit = (
+    return (
         main_units(reports)
         .where(is_example | F.col("prodmodn").isNotNull())
         .groupBy("mac_address", F.when(is_example, state).alias("state"))
         .agg(
             F.max("prodmodn").alias("model"),
-            F.min(room).alias("coldest"),
-            F.max(room).alias("warmest"),
-            *(F.sum(term).alias(name) for name, term in terms.items()),
+            F.count("*").alias("n"),
+            F.min("ambientt").alias("coldest"),
+            F.max("ambientt").alias("warmest"),
+            *(F.avg(signal).alias(signal) for signal in ("ambientt", "powrwatt")),
+            *(F.covar_pop(a, b).alias(name) for name, (a, b) in _SCATTERS.items()),
         )
         .withColumn("model", F.max("model").over(Window.partitionBy("mac_address")))
+        .dropna(subset=["model", "state"])
     )
-    per_state = (
-        per_unit.dropna(subset=["model", "state"])
-        .groupBy("model", "state")
+
+
+def _pooled_moments(units: DataFrame) -> DataFrame:
+    keys, n = ["model", "state"], F.col("n")
+    means = units.groupBy(*keys).agg(
+        *((F.sum(n * F.col(s)) / F.sum(n)).alias(f"mean_{s}") for s in ("ambientt", "powrwatt"))
+    )
+    scatters = (
+        F.expr(f"sum(n * ({name} + ({a} - mean_{a}) * ({b} - mean_{b})))").alias(name)
+        for name, (a, b) in _SCATTERS.items()
+    )
+    return (
+        salted_join(units, means, keys)
+        .groupBy(*keys)
         .agg(
+            F.sum(n).alias("n"),
+            F.max("mean_ambientt").alias("room"),
+            F.max("mean_powrwatt").alias("power"),
             (F.min("coldest") < F.max("warmest")).alias("room_varies"),
-            *(F.sum(name).alias(name) for name in terms),
+            *scatters,
         )
     )
-    columns = ", ".join(["model string", "n long", *(f"{name} double" for name in _FIT)])
-    return per_state.groupBy("model").applyInPandas(_fit_model, columns)
 
 
 def _fit_model(states: pd.DataFrame) -> pd.DataFrame:
@@ -62,23 +78,20 @@ def _fit_model(states: pd.DataFrame) -> pd.DataFrame:
 
 def _solve(states: pd.DataFrame) -> list[float] | None:
     """Fit one weighted row per state's mean, and one for the slope that the states have within."""
-    room, power = states.room / states.n, states.power / states.n
-    room_scatter = max((states.room_room - states.room * room)[states.room_varies].sum(), 0.0)
-    co_scatter = (states.room_power - states.room * power)[states.room_varies].sum()
-    power_scatter = (states.power_power - states.power * power).sum()
-    explained = co_scatter / np.sqrt(room_scatter) if room_scatter else 0.0
+    varying = states[states.room_varies]
+    room_spread = np.sqrt(varying.room_scatter.sum())
+    explained = varying.joint_scatter.sum() / room_spread if room_spread else 0.0
 
     weight = np.sqrt(states.n.to_numpy())
-    means = np.column_stack([np.ones(len(states)), states.state % 2, states.state // 2, room])
-    design = np.vstack([means * weight[:, None], [0, 0, 0, np.sqrt(room_scatter)]])
-    target = np.append(power * weight, explained)
+    means = [np.ones(len(states)), states.state % 2, states.state // 2, states.room]
+    design = np.vstack([np.column_stack(means) * weight[:, None], [0, 0, 0, room_spread]])
+    target = np.append(states.power * weight, explained)
     if not (np.isfinite(design).all() and np.isfinite(target).all()):
         return None
     coefficients, _, rank, _ = np.linalg.lstsq(design, target, rcond=1e-12)
     if rank < len(coefficients):
         return None
 
-    misfit = np.sum((design @ coefficients - target) ** 2) + max(power_scatter - explained**2, 0.0)
-    at_usual_room, compressor, element, slope = coefficients
-    intercept = at_usual_room - slope * _USUAL_ROOM
-    return [intercept, compressor, element, slope, np.sqrt(misfit / states.n.sum())]
+    between_states = np.sum((design @ coefficients - target) ** 2)
+    within_states = max(states.power_scatter.sum() - explained**2, 0.0)
+    return [*coefficients, np.sqrt((between_states + within_states) / states.n.sum())]

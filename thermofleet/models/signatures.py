@@ -64,10 +64,8 @@ def daily_symptoms(reports: DataFrame, signals: Sequence[str] = WATCHED) -> Data
 
     def symptom(signal: str) -> Column:
         # Each reading votes high, low or neither, so a single spike cannot make a symptom.
-        vote = f"avg(int({signal} > {signal}_usual[1]) - int({signal} < {signal}_usual[0]))"
-        return F.expr(
-            f"CASE WHEN {vote} > 0.5 THEN '{signal} high' WHEN {vote} < -0.5 THEN '{signal} low' END"
-        )
+        vote = F.expr(f"avg(int({signal} > {signal}_usual[1]) - int({signal} < {signal}_usual[0]))")
+        return F.when(vote > 0.5, f"{signal} high").when(vote < -0.5, f"{signal} low")
 
     return (
         timed(readings)
@@ -108,7 +106,7 @@ def _best_signatures(
 
 
 def _with_signatures(days: DataFrame, most_symptoms: int) -> DataFrame:
-    """One row per set of two or three of a row's symptoms, of which there are at most one a signal."""
+    """One row per set of two or three of a row's symptoms, which are at most one per signal."""
     places = (c for size in _SIGNATURE_SIZES for c in combinations(range(most_symptoms), size))
     sets = (" || ' + ' || ".join(f"get(symptoms, {i})" for i in place) for place in places)
     exploded = days.where(F.size("symptoms") >= min(_SIGNATURE_SIZES)).withColumn(

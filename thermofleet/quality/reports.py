@@ -60,7 +60,7 @@ def validate_reports(reports: DataFrame, output: str) -> DataFrame:
 
 
 def deduplicate_reports(reports: DataFrame) -> DataFrame:
-    """One row per group of reports that differ only in their id: the least id and the ``copies``."""
+    """One row per group of reports that differ only in their id: the least id, and ``copies``."""
     content = [column for column in reports.columns if column != "record_id"]
     # Spark sorts for this grouping, and a leading hash settles nearly every comparison at once.
     spread = F.xxhash64("mac_address", "timestamp_text").alias("_spread")

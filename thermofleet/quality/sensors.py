@@ -102,7 +102,7 @@ def temperature_spikes(
         signal_value="{0}",
         recent=f"IF({has_baseline} AND ({may_spike}), sort_array(array({recent})), NULL)",
     )
-    low, high = F.col("recent")[(baseline_readings - 1) // 2], F.col("recent")[baseline_readings // 2]
+    low, high = (F.col("recent")[(baseline_readings - shift) // 2] for shift in (1, 0))
     return (
         candidates.withColumn("baseline", (low + high) / 2)
         .where(F.abs(F.col("signal_value") - F.col("baseline")) > degrees)

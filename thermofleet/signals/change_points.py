@@ -19,10 +19,9 @@ def signal_change_points(
     segment. A unit is reduced to one row a day before its days are brought together.
     """
     readings = timed(with_any(main_units(reports), [signal]))
-    daily = signal_summary(
-        readings.withColumn("event_day", utc_day("event_time")), signal, ["mac_address", "event_day"]
-    )
-    days = F.sort_array(F.collect_list(F.struct("event_day", F.col("median").alias("daily_median"))))
+    dated = readings.withColumn("event_day", utc_day("event_time"))
+    daily = signal_summary(dated, signal, ["mac_address", "event_day"])
+    day = F.struct("event_day", F.col("median").alias("daily_median"))
 
     @F.pandas_udf("array<array<int>>")
     def segments(medians: pd.Series) -> pd.Series:
@@ -32,7 +31,7 @@ def signal_change_points(
     total = F.aggregate("days.daily_median", F.lit(0.0), lambda so_far, median: so_far + median)
     return (
         daily.groupBy("mac_address")
-        .agg(days.alias("days"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("segment", F.explode(segments("days.daily_median")))
         .withColumn("days", F.slice("days", start + 1, end - start))
         .withColumns(
@@ -48,7 +47,8 @@ def cheapest_segments(values: np.ndarray, penalty: float) -> list[list[int]]:
     sums, squares = (np.concatenate([[0], np.cumsum(terms)]) for terms in (centred, centred**2))
     cost, last_start = np.zeros(len(sums)), np.zeros(len(sums), dtype=int)
     for end in range(1, len(sums)):
-        scatter = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+        lengths = np.arange(end, 0, -1)
+        scatter = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / lengths
         candidates = cost[:end] + scatter + penalty
         last_start[end] = candidates.argmin()
         cost[end] = candidates[last_start[end]]

@@ -113,18 +113,18 @@ def approx_fleet_density(
     """
     reach, value = math.ceil(_KERNEL_REACH * bandwidth) + 1, F.col("signal_value")
     near_grid = F.greatest(F.least(value, F.lit(high + reach)), F.lit(low - reach))
-    bins = (
+    bins = materialize(
         unpivot_readings(main_units(reports), [], signals)
         .withColumn("signal_value", near_grid)
         .groupBy("signal_name", F.floor(value * _BINS_PER_BANDWIDTH / bandwidth).alias("bin"))
         .agg(F.count("*").alias("n"), F.avg(value).alias("centre"))
     )
-    bins = materialize(bins)
     nearest = F.round("centre").cast("int")
+    kernel = normal_density(F.col("x") - F.col("centre"), bandwidth)
     masses = (
         bins.withColumn("x", F.explode(F.sequence(nearest - reach, nearest + reach)))
         .groupBy("signal_name", "x")
-        .agg(F.sum(F.col("n") * normal_density(F.col("x") - F.col("centre"), bandwidth)).alias("mass"))
+        .agg(F.sum(F.col("n") * kernel).alias("mass"))
     )
     grid = (
         bins.groupBy("signal_name")

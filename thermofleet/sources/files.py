@@ -4,7 +4,7 @@ import os
 from base64 import urlsafe_b64encode
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,20 +27,17 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``file_name`` (relative to the folder), ``modified_at``, ``path``, ``length``
     and ``content``, which is only read if it is used.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
-    relative = F.substr("path", F.lit(len(Storage(spark, str(folder)).root) + 2))
-    micros, encoded = (F.regexp_extract(relative, _UNPACKED, group) for group in (1, 2))
-    original_name = F.unbase64(F.translate(encoded, "-_/@", "+/")).cast("string")
-    unpacked = micros != ""
-    return files.select(
-        F.when(unpacked, original_name).otherwise(relative).alias("file_name"),
-        F.when(unpacked, F.timestamp_micros(micros.try_cast("long")))
-        .otherwise(F.col("modificationTime"))
-        .alias("modified_at"),
-        "path",
-        "length",
-        "content",
-    )
+    files = _scan(spark, folder).withColumnRenamed("modificationTime", "modified_at")
+    return _with_original_names(files, folder)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each empty file under a folder; Spark lists these but reads no row."""
+    files = _scan(spark, folder)
+    listed = [unquote(uri).replace("file:///", "file:/", 1) for uri in files.inputFiles()]
+    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+    unread = paths.join(files, "path", "left_anti").withColumn("modified_at", F.lit(None))
+    return _with_original_names(unread, folder).select("file_name")
 
 
 def unpack_archive(archive: DataFrame, content: str, folder: str) -> str:
@@ -69,6 +66,22 @@ def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+
+
+def _with_original_names(files: DataFrame, folder: str) -> DataFrame:
+    relative = F.substr("path", F.lit(len(Storage(files.sparkSession, str(folder)).root) + 2))
+    micros, encoded = (F.regexp_extract(relative, _UNPACKED, group) for group in (1, 2))
+    archived_name = F.unbase64(F.translate(encoded, "-_/@", "+/")).cast("string")
+    return files.withColumns(
+        {
+            "file_name": F.when(micros != "", archived_name).otherwise(relative),
+            "modified_at": F.coalesce(F.timestamp_micros(micros.try_cast("long")), "modified_at"),
+        }
+    )
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_in_task(folder)
     for batch in batches:

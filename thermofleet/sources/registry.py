@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.functions.names import quoted
 from thermofleet.schema import DEVICES, REGISTRY_ARRAY, REGISTRY_FIELDS
-from thermofleet.sources.files import read_files
+from thermofleet.sources.files import empty_files, read_files
 from thermofleet.sources.json_documents import with_document, with_typed_fields
 
 
@@ -31,4 +31,5 @@ def read_registry(
     entries = with_typed_fields(elements, DEVICES, REGISTRY_FIELDS).where("is_object")
     reason = F.when(F.col("document").isNull(), "not_json").otherwise("no_entry_array")
     unusable = parsed.where(F.col("entries").isNull()).select("file_name", reason.alias("reason"))
-    return entries.drop("document", "is_object"), unusable
+    empty = empty_files(spark, folder).withColumn("reason", F.lit("not_json"))
+    return entries.drop("document", "is_object"), unusable.unionByName(empty)

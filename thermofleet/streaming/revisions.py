@@ -24,7 +24,7 @@ from thermofleet.streaming.runner import for_each_batch
 
 
 def state_fill(reports: DataFrame, output: str, states: Sequence[str] = STATES) -> DataStreamWriter:
-    """Keep every report in ``table`` with its states as sent and, in ``filled``, carried forward."""
+    """Keep every report in ``table`` as sent, with its carried-forward states in ``filled``."""
     rows = with_event_time(reports).select("record_id", *SERIES, "event_time", *states)
     is_stray = " OR ".join(f"isnull({key})" for key in SERIES)
     filled = ", ".join(f"IF({is_stray}, {s}, coalesce({s}, {s}_before)) AS {s}" for s in states)

@@ -112,7 +112,8 @@ def setpoint_confirmations(reports: DataFrame, within: int = HOUR) -> DataFrame:
     relevant = with_any(in_series(reports), ["whtrsetp"]).where(is_write | sent_by_device())
     rows = timed(relevant).select(*keys, "event_time", "record_id", is_write.alias("is_write"))
     # An echo of the same instant sorts before the write, which it therefore cannot confirm.
-    both = in_order(rows, keys, ["event_time", "is_write", "record_id"], group_sizes(relevant, keys))
+    order = ["event_time", "is_write", "record_id"]
+    both = in_order(rows, keys, order, group_sizes(relevant, keys))
     next_echo = later("struct(record_id, event_time)", known="nullif(is_write, true)")
     delay = seconds_between("event_time", "echo.event_time")
     return (
