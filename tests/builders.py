@@ -1,6 +1,8 @@
 """Building small inputs. All addresses, owners and readings in the tests are made up."""
 
 import struct
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +16,19 @@ from thermofleet.schema import TABLES
 START = datetime(2024, 1, 10, tzinfo=UTC)
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def at(minutes: float) -> str:
     """The time text of some minutes after ``START``."""
     return (START + timedelta(minutes=minutes)).replace(tzinfo=None).isoformat()

@@ -1,13 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_fleet import awkward_tables
-from tests.builders import write_tables
+from tests.builders import changed_setting, write_tables
 from thermofleet.plans.skew import LONG_GROUP_SETTING
 from thermofleet.session import apply_defaults
 from thermofleet.sources.stored_table import BUCKETS_SETTING
@@ -38,18 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """Change session settings until the test ends."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_setting(spark, name, value))
 
 
 @pytest.fixture(params=["whole", "sliced"])

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.awkward_fleet import awkward_tables, document
 from tests.builders import START, bson, column, frame, series, tuples, write_files, write_tables
@@ -71,6 +72,12 @@ def test_values_fit_their_column_or_become_null(spark, tmp_path):
     assert broken.isEmpty()
 
 
+def test_another_schema_reads_other_fields(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": bson({"_id": "a", "ALARM_05": "A9", "COMP_RLY": 1})})
+    schema = StructType.fromDDL("record_id string, alarm_05 string")
+    assert read_dumps(spark, folder, schema=schema)[0].first()[3:] == ("a", "A9")
+
+
 @any_block_size
 def test_reports_survive_a_round_trip(spark, tmp_path, awkward_dir, block_bytes):
     reports = awkward_tables()["telemetry"]

@@ -41,6 +41,12 @@ def test_an_ungrouped_summary_and_curve(spark, any_group_length):
     assert np.trapezoid(density, x) == pytest.approx(1, abs=0.02)
 
 
+def test_a_summary_can_trade_exact_quartiles_for_one_pass(spark):
+    values = spark.range(10_001, numPartitions=3)
+    exact, estimated = (signal_summary(values, "id", rank_error=e).first() for e in (0, 0.001))
+    assert estimated.asDict() == pytest.approx(exact.asDict(), abs=11)
+
+
 def test_no_curve_without_two_distinct_values(spark):
     reports = frame(spark, series(ambientt=[0.1, 0.1, 0.1]))
     assert signal_density(reports, "ambientt").isEmpty()

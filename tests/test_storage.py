@@ -43,11 +43,12 @@ def test_exported_records_spell_out_nulls(spark, tmp_path):
     assert list(map(json.loads, lines)) == [{"a": None, "b": None, "c": ' "ü"\n'}]
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("compact", [False, True])
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, compact):
     table = StoredTable(spark, tmp_path, F.col("id"))
     table.overwrite(numbers(spark, *range(40)))
     before = table.read()
-    table.upsert(numbers(spark, 7, value="new"), ["id"])
+    table.upsert(numbers(spark, 7, value="new"), ["id"], compact)
 
     assert tuples(table.read()) == [(key, "new" if key == 7 else "old") for key in range(40)]
     assert len(set(before.inputFiles()) - set(table.read().inputFiles())) == 1
@@ -57,7 +58,7 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
 def test_a_stopped_update_is_neither_visible_nor_recorded(spark, tmp_path):
     StoredTable(spark, tmp_path, F.col("id")).overwrite(numbers(spark, 1), step=0)
     with pytest.raises(PySparkException):
-        StoredTable(spark, tmp_path, F.col("id")).upsert(failing(spark), ["id"], step=1)
+        StoredTable(spark, tmp_path, F.col("id")).append(failing(spark), step=1)
     reopened = StoredTable(spark, tmp_path, F.col("id"))
     assert tuples(reopened.read()) == [(1, "old")]
     assert reopened.has_step(0) and not reopened.has_step(1)

@@ -11,5 +11,6 @@ steps AS (
         count(failed_at) AS failures, count(*) - count(failed_at) AS censored
     FROM subjects GROUP BY model, days
 )
-SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY elapsed_days) AS survival
+SELECT *,
+    product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY elapsed_days) AS survival
 FROM steps

@@ -3,8 +3,8 @@ WITH observations AS (
     FROM main_units WHERE event_time IS NOT NULL AND sends_registers
 ),
 onsets AS (
-    SELECT record_id, mac_address, unnest([c FOR c IN alarm_codes IF c NOT IN before]) AS alarm_code,
-        event_time AS onset_at
+    SELECT record_id, mac_address, event_time AS onset_at,
+        unnest([c FOR c IN alarm_codes IF c NOT IN before]) AS alarm_code
     FROM observations
 )
 SELECT onsets.*, count(r.record_id) AS context_reports, max(disctemp) AS max_disctemp,

@@ -1,4 +1,4 @@
 SELECT selection_id, r.* FROM map_selections s,
     (FROM greatest_versions SEMI JOIN registry USING (mac_address)) r
 WHERE selection_id NOT IN (SELECT selection_id FROM picked)
-    OR EXISTS (FROM picked p WHERE p.selection_id = s.selection_id AND p.mac_address = r.mac_address)
+    OR r.mac_address IN (SELECT mac_address FROM picked WHERE picked.selection_id = s.selection_id)

@@ -6,4 +6,5 @@ WITH shown AS (
     GROUP BY ALL
 )
 SELECT * FROM shown
-LEFT JOIN (SELECT mac_address, max(COLUMNS('^hrs')) FROM main_units GROUP BY ALL) USING (mac_address)
+LEFT JOIN (SELECT mac_address, max(COLUMNS('^hrs')) FROM main_units GROUP BY ALL)
+USING (mac_address)

@@ -6,7 +6,8 @@ WITH measured AS (
 ),
 placed AS (
     SELECT record_id, mac_address, device_base_address, event_time, epoch_us(event_time) AS t,
-        if(mac_address IS NULL OR device_base_address IS NULL OR t IS NULL, record_id, NULL) AS stray
+        if(mac_address IS NULL OR device_base_address IS NULL OR t IS NULL, record_id, NULL)
+            AS stray
     FROM reports
 )
 SELECT record_id, mac_address, device_base_address, event_time, coalesce(

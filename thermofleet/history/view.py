@@ -29,15 +29,16 @@ def refresh_device_view(
     """
     if signal not in SELECTABLE:
         raise ValueError(f"{signal!r} is not one of {', '.join(SELECTABLE)}")
+    registered = materialize(devices.select("mac_address").dropna().distinct())
     filled = filled_signals(reports, [signal, *PANEL_SIGNALS], *trailing_range(as_of))
-    history = materialize(restrict_to_devices(filled, devices))
+    history = materialize(restrict_to_devices(filled, registered))
 
     *_, counters = publish_all(
         output,
         series=history.select(*POINT, signal),
         panels=unpivot_signal_groups(history, POINT),
         distribution=distribution_of(history, signal),
-        counters=restrict_to_devices(device_accumulators(reports), devices),
+        counters=restrict_to_devices(device_accumulators(reports), registered),
     )
 
     shown = history.groupBy("mac_address").agg(
@@ -47,7 +48,6 @@ def refresh_device_view(
         F.count(signal).alias("signal_rows"),
         F.avg(signal).alias("signal_mean"),
     )
-    registered = devices.select("mac_address").dropna().distinct()
     return (
         registered.join(shown, "mac_address", "left")
         .join(counters, "mac_address", "left")

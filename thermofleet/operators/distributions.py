@@ -81,13 +81,30 @@ def summarize_histogram(histogram: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
-def signal_summary(df: DataFrame, signal: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the exact statistics of a signal's known values.
+def signal_summary(
+    df: DataFrame, signal: str, by: Sequence[str] = (), rank_error: float = 0.0
+) -> DataFrame:
+    """Per group, the statistics of a signal's known values.
 
     They are ``n``, ``min_value``, ``q1``, ``median``, ``q3``, ``max_value``, ``mean`` and the
-    sample ``stddev``.
+    sample ``stddev``. Allowing the quartiles a ``rank_error`` makes this a single aggregation.
     """
-    return summarize_histogram(materialize(signal_value_counts(df, signal, by)), by)
+    if not rank_error:
+        return summarize_histogram(materialize(signal_value_counts(df, signal, by)), by)
+    value = F.col(signal).cast("double")
+    estimates = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / rank_error))
+    return (
+        df.where(value.isNotNull())
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n"),
+            F.min(value).alias("min_value"),
+            *(estimates[index].alias(name) for index, name in enumerate(QUARTILES)),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("stddev"),
+        )
+    )
 
 
 def normal_density(distance: Column, deviation: Column | float) -> Column:

@@ -77,7 +77,8 @@ def filter_device_set(df: DataFrame, macs: Collection[str]) -> DataFrame:
 
 def restrict_to_devices(df: DataFrame, devices: DataFrame) -> DataFrame:
     """Rows of the modules in another frame, however often it repeats them."""
-    return df.join(devices.select("mac_address").distinct(), "mac_address", "left_semi")
+    # With no aggregation on either side, Spark can split the partition of a busy module.
+    return df.join(devices.select("mac_address"), "mac_address", "left_semi").select(*df.columns)
 
 
 def filter_selection(df: DataFrame, selection: Collection[str] | DataFrame | None) -> DataFrame:

@@ -44,9 +44,9 @@ def fill_gaps(
 ) -> DataFrame:
     """Apply all fill rules with one shuffle. Rows, columns and known values are kept.
 
-    No value passes between groups, and rows with a null key stay as they are. The last ``order``
-    column must identify a row. Interpolation is by row position, unless ``axis`` gives each row
-    another coordinate; rows in which that is null stay as they are too. ``number_as`` adds the
+    No value passes between groups, and rows with a null key stay as they are. The ``order`` must
+    tell the rows of a group apart. Interpolation is by row position, unless ``axis`` gives each
+    row another coordinate; rows in which that is null stay as they are too. ``number_as`` adds the
     position as a column. ``sizes`` is as for :func:`~thermofleet.plans.ordered.in_order`.
     """
     rows = with_event_time(df) if "event_time" in order else df
@@ -58,7 +58,7 @@ def fill_gaps(
 
     # Rows that belong to no series each get a group of their own, so they cannot pile up.
     is_stray = " OR ".join(["false", *(f"isnull({quoted(name)})" for name in needed)])
-    rows = rows.withColumn("_stray", F.when(F.expr(is_stray), F.col(order[-1])))
+    rows = rows.withColumn("_stray", F.when(F.expr(is_stray), F.struct(*order).cast("string")))
 
     lookups, filled = _fill_expressions(df, rules, x="_position" if axis is None else "_axis")
     groups = in_order(rows, [*keys, "_stray"], order, sizes)
@@ -135,8 +135,14 @@ def strip_alarm_registers(df: DataFrame) -> DataFrame:
 
 
 def clean_telemetry(
-    reports: DataFrame, fill: bool = True, rules: FillRules = DEFAULT_RULES
+    reports: DataFrame,
+    fill: bool = True,
+    rules: FillRules = DEFAULT_RULES,
+    order: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
-    """Strip the alarm registers and, unless ``fill`` is off, fill each series' gaps."""
+    """Strip the alarm registers and, unless ``fill`` is off, fill each series' gaps.
+
+    Where record ids repeat, as in ingested dumps, extend ``order`` by columns that break the ties.
+    """
     stripped = strip_alarm_registers(nan_to_null(reports))
-    return fill_gaps(stripped, rules) if fill else stripped
+    return fill_gaps(stripped, rules, order=order) if fill else stripped

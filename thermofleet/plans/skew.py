@@ -75,11 +75,12 @@ def cut_into_slices(
     span = 1
     while slices and span * _SEARCH_FAN_OUT <= last_slice:
         span *= _SEARCH_FAN_OUT
-    sliced = df.withColumn(SLICE, F.lit(None).cast("int"))
+    sliced = df.withColumns({SLICE: F.lit(None).cast("int"), "_place": F.struct(*order)})
     while span:
-        sliced = _descend(sliced, starts, keys, order, span)
+        sliced = _descend(sliced, starts, keys, span)
         span //= _SEARCH_FAN_OUT
-    return sliced, (first_key.isin(first_keys) | first_key.isNull()) & F.col(SLICE).isNotNull()
+    may_be_long = first_key.isin(first_keys) | first_key.isNull()
+    return sliced.drop("_place"), may_be_long & F.col(SLICE).isNotNull()
 
 
 def _slice_starts(
@@ -110,11 +111,9 @@ def _slice_starts(
     )
 
 
-def _descend(
-    sliced: DataFrame, starts: DataFrame, keys: Sequence[str], order: Sequence[str], span: int
-) -> DataFrame:
+def _descend(sliced: DataFrame, starts: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
     """Narrow each row's ``SLICE`` down to the first of ``span`` consecutive slices."""
-    number, place = F.col("_number"), F.struct(*order)
+    number, place = F.col("_number"), F.col("_place")
     ranges = starts.where(number % span == 0).select(
         *(F.col(key).alias(f"_cut_{key}") for key in keys),
         "_number",

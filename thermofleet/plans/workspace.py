@@ -14,14 +14,12 @@ def shared_folder(spark: SparkSession) -> str:
     A single-machine session that names none gets a temporary folder; a cluster must name one.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor shares")
-        folder = tempfile.mkdtemp(prefix="thermofleet-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="thermofleet-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -35,24 +35,24 @@ _PLACE = (
     .add("byte_offset", "long")
     .add("reason", "string")
 )
-_DECODED = StructType(_PLACE.fields + TELEMETRY.fields)
-_ARROW_PLACE, _ARROW_REPORT = to_arrow_schema(_PLACE), to_arrow_schema(TELEMETRY)
+_ARROW_PLACE = to_arrow_schema(_PLACE)
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def read_dumps(
-    spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES, schema: StructType = TELEMETRY
 ) -> tuple[DataFrame, DataFrame]:
     """Decode every dump under a folder, and return the documents and the broken files.
 
     A file's documents count up to its first broken one. Documents have ``file_name``,
-    ``modified_at``, ``doc_index`` and the report columns; broken files have ``file_name``,
-    ``doc_index``, ``byte_offset`` and ``reason``.
+    ``modified_at``, ``doc_index`` and the text, int and double columns of ``schema``; broken files
+    have ``file_name``, ``doc_index``, ``byte_offset`` and ``reason``.
     """
     blocks = _blocks(read_files(spark, folder), block_bytes)
-    decoded = materialize(blocks.mapInArrow(_decode_blocks, _DECODED))
-    broken = (
+    decode = partial(_decode_blocks, to_arrow_schema(schema))
+    decoded = materialize(blocks.mapInArrow(decode, StructType(_PLACE.fields + schema.fields)))
+    broken = materialize(
         decoded.where(F.col("reason").isNotNull())
         .groupBy("file_name")
         .agg(F.min(F.struct("doc_index", "byte_offset", "reason")).alias("fault"))
@@ -117,7 +117,7 @@ def _read_ranges(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([block])
 
 
-def _decode_blocks(batches: Batches) -> Batches:
+def _decode_blocks(schema: pa.Schema, batches: Batches) -> Batches:
     places, documents = [], []
     for block in _rows(batches):
         decoded = enumerate(_documents(block["content"]), block["first_index"])
@@ -126,10 +126,10 @@ def _decode_blocks(batches: Batches) -> Batches:
             places.append((*file, index, block["start"] + offset, reason))
             documents.append(fields)
             if len(places) == _ROWS_PER_BATCH:
-                yield _typed_batch(places, documents)
+                yield _typed_batch(schema, places, documents)
                 places, documents = [], []
     if places:
-        yield _typed_batch(places, documents)
+        yield _typed_batch(schema, places, documents)
 
 
 def _documents(data: bytes) -> Iterator[tuple[int, dict[str, Scalar], str | None]]:
@@ -148,13 +148,15 @@ def _documents(data: bytes) -> Iterator[tuple[int, dict[str, Scalar], str | None
         at += length
 
 
-def _typed_batch(places: list[tuple], documents: list[dict[str, Scalar]]) -> pa.RecordBatch:
+def _typed_batch(
+    schema: pa.Schema, places: list[tuple], documents: list[dict[str, Scalar]]
+) -> pa.RecordBatch:
     columns = {
         column.name: pa.array(values, column.type)
         for column, values in zip(_ARROW_PLACE, zip(*places, strict=True), strict=True)
     }
-    for column in _ARROW_REPORT:
-        field = DOCUMENT_FIELDS[column.name]
+    for column in schema:
+        field = DOCUMENT_FIELDS.get(column.name, column.name.upper())
         columns[column.name] = _fitting([fields.get(field) for fields in documents], column.type)
     return pa.record_batch(columns)
 

@@ -12,6 +12,7 @@ from thermofleet.sources.versions import VersionLog
 BUCKETS_SETTING = "spark.thermofleet.tableBuckets"
 
 _BUCKET = "_bucket"
+_LEAST_BUCKETS = 8
 
 
 class StoredTable:
@@ -25,9 +26,9 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, cluster_by: Column) -> None:
         self._spark = spark
         self._log = VersionLog(spark, path)
-        self._bucket_count = self._current("buckets") or int(
-            spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism * 2
-        )
+        per_core = max(spark.sparkContext.defaultParallelism, _LEAST_BUCKETS)
+        wanted = int(spark.conf.get(BUCKETS_SETTING, None) or per_core)
+        self._bucket_count = self._current("buckets") or wanted
         self.bucket = F.pmod(F.xxhash64(cluster_by), F.lit(self._bucket_count))
 
     def exists(self) -> bool:
@@ -69,18 +70,22 @@ class StoredTable:
         """Add rows without rewriting any."""
         self._commit(self._by_bucket(rows), (), step)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], step: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], compact: bool = False) -> None:
         """Put ``changes`` in place of the stored rows with their keys, which must not be null.
 
-        ``changes`` is read more than once, so materialize it if it is costly.
+        ``changes`` is read more than once, so materialize it if it is costly. The rows that stay
+        are copied without a shuffle, unless ``compact`` asks to merge their files with the new.
         """
         if not self.exists():
-            self.overwrite(changes, step=step)
+            self.overwrite(changes)
             return
         buckets = self.buckets_of(changes)
         kept = self.read(buckets).join(changes.select(*keys), list(keys), "left_anti")
-        rows = self._by_bucket(changes).unionByName(kept.withColumn(_BUCKET, self.bucket))
-        self._commit(rows, buckets, step)
+        if compact:
+            self.overwrite(changes.unionByName(kept), buckets)
+        else:
+            rows = self._by_bucket(changes).unionByName(kept.withColumn(_BUCKET, self.bucket))
+            self._commit(rows, buckets, step=None)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: int | None = None

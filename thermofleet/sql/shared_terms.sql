@@ -262,7 +262,8 @@ registry_entries AS (
         if(json_type(entry, 'mac_address') = 'VARCHAR', entry ->> 'mac_address', NULL)
             AS mac_address,
         if(json_type(entry, 'lat') != 'VARCHAR', try_cast(entry ->> 'lat' AS DOUBLE), NULL) AS lat,
-        if(json_type(entry, 'long') != 'VARCHAR', try_cast(entry ->> 'long' AS DOUBLE), NULL) AS lon,
+        if(json_type(entry, 'long') != 'VARCHAR', try_cast(entry ->> 'long' AS DOUBLE), NULL)
+            AS lon,
         if(json_type(entry, 'user') = 'VARCHAR', entry ->> 'user', NULL) AS user_email
     FROM (
         SELECT file_name, modified_at, unnest(entries) AS entry,

@@ -21,8 +21,11 @@ def read_inbox(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = apply_defaults(spark).readStream.schema(schema).options(**limit)
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    reader = apply_defaults(spark).readStream.schema(schema).options(**options)
     return nan_to_null(reader.parquet(str(folder)))
 
 

@@ -187,6 +187,6 @@ def _upserting(
 
     def apply(changed: DataFrame, step: int) -> None:
         table = StoredTable(changed.sparkSession, f"{output}/table", F.col("mac_address"))
-        table.upsert(materialize(shape(changed)), keys, step)
+        table.upsert(materialize(shape(changed)), keys, compact=True)
 
     return for_each_batch(aggregates, output, apply, mode="update")
