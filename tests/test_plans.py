@@ -8,18 +8,20 @@ import pytest
 from thermofleet.catalogue import all_queries
 from thermofleet.plans.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from thermofleet.session import DEFAULTS, apply_defaults
+from thermofleet.signals.grids import signal_rollups
+from thermofleet.sources.tables import read_reports
+
+
+def executed_plan(result, capsys):
+    result.collect()
+    capsys.readouterr()
+    result.explain()
+    return re.split(r"(?m)^\+- == Initial Plan", capsys.readouterr().out)[0]
 
 
 @pytest.fixture
 def plan_of(spark, samples, capsys):
-    def executed_plan(name):
-        result = all_queries()[name](spark, str(samples / "sf0.001"))
-        result.collect()
-        capsys.readouterr()
-        result.explain()
-        return re.split(r"(?m)^\+- == Initial Plan", capsys.readouterr().out)[0]
-
-    return executed_plan
+    return lambda name: executed_plan(all_queries()[name](spark, samples / "sf0.001"), capsys)
 
 
 def test_a_history_is_filtered_in_the_scan_and_filled_with_one_shuffle_and_sort(plan_of, setting):
@@ -41,6 +43,11 @@ def test_runs_need_one_shuffle(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
 
+def test_all_grains_of_the_rollups_share_one_scan(spark, samples, capsys):
+    rollups = signal_rollups(read_reports(spark, samples / "sf0.001"))
+    assert executed_plan(rollups, capsys).count("FileScan") == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     for path in materialize(spark.range(3)).inputFiles():
         assert spark.conf.get(CHECKPOINT_SETTING) in path

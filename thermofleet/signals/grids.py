@@ -18,7 +18,7 @@ from thermofleet.functions.times import (
 )
 from thermofleet.operators.filters import filter_transaction, in_series, main_units, timed, with_any
 from thermofleet.operators.gapfill import strip_alarm_registers
-from thermofleet.operators.reshape import unpivot_readings
+from thermofleet.operators.reshape import unpivot_fields
 from thermofleet.schema import NUMERIC_SIGNALS, SERIES, SIGNALS, TEMPERATURES
 
 
@@ -84,8 +84,10 @@ def signal_rollups(reports: DataFrame, signals: Sequence[str] = NUMERIC_SIGNALS)
     """
     sent = timed(filter_transaction(main_units(reports)))
     sent = sent.withColumn("period_start", period_start("event_time", HOUR))
+    # Above DataFrame.unpivot, Spark would not see that the grains share their first shuffle.
+    values = unpivot_fields(sent, ["mac_address", "period_start"], signals, signal_value="{0}")
     device_hours = (
-        unpivot_readings(sent, ["mac_address", "period_start"], signals)
+        values.where("signal_value IS NOT NULL")
         .groupBy("mac_address", "period_start", "signal_name")
         .agg(
             F.count("*").alias("n"),

@@ -14,6 +14,9 @@ BUCKETS_SETTING = "spark.thermofleet.tableBuckets"
 _BUCKET = "_bucket"
 _LEAST_BUCKETS = 8
 
+# Up to this many buckets, every task writes its own file to each, which saves a shuffle.
+_FILES_PER_TASK = 8
+
 
 class StoredTable:
     """A table whose rows are spread over a fixed number of buckets by ``cluster_by``.
@@ -64,11 +67,12 @@ class StoredTable:
         self, rows: DataFrame, buckets: Collection[int] | None = None, step: int | None = None
     ) -> None:
         """Make ``rows`` the content of some buckets, or of the whole table."""
-        self._commit(self._by_bucket(rows), buckets, step)
+        written = self._bucket_count if buckets is None else len(buckets)
+        self._commit(self._with_bucket(rows, gather=written > _FILES_PER_TASK), buckets, step)
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Add rows without rewriting any."""
-        self._commit(self._by_bucket(rows), (), step)
+        self._commit(self._with_bucket(rows, gather=True), (), step)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], compact: bool = False) -> None:
         """Put ``changes`` in place of the stored rows with their keys, which must not be null.
@@ -77,28 +81,33 @@ class StoredTable:
         are copied without a shuffle, unless ``compact`` asks to merge their files with the new.
         """
         if not self.exists():
-            self.overwrite(changes)
+            self.append(changes)
             return
         buckets = self.buckets_of(changes)
         kept = self.read(buckets).join(changes.select(*keys), list(keys), "left_anti")
         if compact:
-            self.overwrite(changes.unionByName(kept), buckets)
+            rows = self._with_bucket(changes.unionByName(kept), gather=True)
         else:
-            rows = self._by_bucket(changes).unionByName(kept.withColumn(_BUCKET, self.bucket))
-            self._commit(rows, buckets, step=None)
+            rows = self._with_bucket(changes, gather=True).unionByName(self._with_bucket(kept))
+        self._commit(rows, buckets, step=None)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: int | None = None
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: int
     ) -> None:
-        """Store ``combine`` of the changes and the stored rows that share their buckets.
+        """Store ``combine`` of the changes and the stored rows of their buckets, once per step.
 
         ``changes`` is read more than once, so materialize it if it is costly.
         """
-        buckets = self.buckets_of(changes) if self.exists() else ()
-        self.overwrite(combine(self.with_stored(changes, buckets)), buckets, step)
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+        if not self.exists():
+            self.overwrite(combine(changes), step=step)
+        elif not self.has_step(step):
+            buckets = self.buckets_of(changes)
+            self.overwrite(combine(self.with_stored(changes, buckets)), buckets, step)
+
+    def _with_bucket(self, rows: DataFrame, gather: bool = False) -> DataFrame:
+        """Add the bucket. Gathering shuffles the rows so that each bucket gets few, even files."""
+        rows = rows.withColumn(_BUCKET, self.bucket)
+        return rows.hint("rebalance", _BUCKET) if gather else rows
 
     def _commit(self, rows: DataFrame, replaced: Collection[int] | None, step: int | None) -> None:
         folder = self._log.new_folder()

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from thermofleet.functions.times import WEEK, period_number
 from thermofleet.ingest.history import record_table
 from thermofleet.ingest.messages import latest_per_record, parse_messages
+from thermofleet.plans.concurrency import side_by_side
 from thermofleet.sources.stored_table import StoredTable
 from thermofleet.streaming.runner import for_each_batch
 
@@ -20,11 +21,12 @@ def ingest_messages(messages: DataFrame, output: str) -> DataStreamWriter:
     def apply(batch: DataFrame, step: int) -> None:
         spark = batch.sparkSession
         records = record_table(spark, f"{output}/table")
-        if records.has_step(step):
-            return
-        valid, invalid = parse_messages(batch)
         quarantine = StoredTable(spark, f"{output}/quarantine", period_number("received_at", WEEK))
-        quarantine.merge(invalid, lambda rows: rows.distinct(), step)
-        records.merge(valid, latest_per_record, step)
+        valid, invalid = parse_messages(batch)
+        side_by_side(
+            spark,
+            lambda: records.merge(valid, latest_per_record, step),
+            lambda: quarantine.merge(invalid, lambda rows: rows.distinct(), step),
+        )
 
     return for_each_batch(messages, output, apply)
