@@ -1,5 +1,7 @@
 """The command line runs the jobs, and one job's output can feed the next."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -28,6 +30,13 @@ def test_a_query_is_published_where_other_tools_can_find_it(spark, tmp_path, rep
     assert stored["hrs_comp"].to_pylist() == [5, None]
 
 
+def test_every_query_is_listed_and_documented(capsys):
+    main(["queries"])
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    for line in capsys.readouterr().out.splitlines():
+        assert "| `{}` | {} |".format(*line.split(": ", 1)) in documented
+
+
 def test_a_stream_catches_up_on_its_inbox(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(series(comp_rly=[1, 0])), tmp_path / "inbox/first.parquet")

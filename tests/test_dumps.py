@@ -34,7 +34,7 @@ BROKEN = {
     "negative length": struct.pack("<i", -5),
     "huge length": struct.pack("<i", 2**31 - 1),
 }
-any_block_size = pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 40])
+any_block_size = pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 5000, 100, 40])
 
 
 def test_a_hand_written_document():
@@ -98,6 +98,15 @@ def test_a_file_counts_up_to_its_first_broken_document(spark, tmp_path, block_by
     assert tuples(broken.drop("reason")) == [(name, 3, 3 * len(GOOD)) for name in sorted(files)]
 
 
+@pytest.mark.parametrize("block_bytes", [64, 150])
+def test_documents_inside_a_value_are_not_taken_for_reports(spark, tmp_path, block_bytes):
+    names = [f"outer{index}" for index in range(9)]
+    dump = b"".join(bson({"_id": name, "attachment": GOOD * 12}) for name in names)
+    documents, broken = read_dumps(spark, write_files(tmp_path, {"a": dump}), block_bytes)
+    assert tuples(documents.select("doc_index", "record_id")) == list(enumerate(names))
+    assert broken.isEmpty()
+
+
 def test_ingested_reports_are_stored_in_record_order(spark, tmp_path):
     dump = b"".join(bson({"_id": name, "timestamp": "2024-01-10"}) for name in "cabca")
     folder = write_files(tmp_path / "in", {"one": dump, "two": bson({}) + GOOD[:9]})

@@ -43,6 +43,10 @@ _STREAM_JOBS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(arguments)
+    if args.run is None:
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
     builder = SparkSession.builder.appName("thermofleet").config("spark.ui.enabled", "false")
     args.run(apply_defaults(SparkSession.getActiveSession() or builder.getOrCreate()), args)
 
@@ -103,7 +107,7 @@ def _parser() -> ArgumentParser:
     option("name", choices=all_queries(), metavar="name")
     option("data_dir")
     option("--output", help="publish the result here instead of showing its first rows")
-    command("queries", _queries)
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
 
     option = command("folders", _folders, "output")
     option("--obsolete", action="store_true", help="list those that are no longer used instead")
@@ -207,12 +211,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-def _queries(spark: SparkSession, args: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__}")
-
-
 def _folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that hold an output's current files."""
     log = VersionLog(spark, args.output)

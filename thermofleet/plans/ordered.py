@@ -242,6 +242,7 @@ def in_order(
 
     This counts the rows per key at once. Where that is costly, pass as ``sizes`` the
     :func:`~thermofleet.plans.skew.group_sizes` of a cheaper frame whose groups are no shorter.
+    Long groups are read more than once, so ``df`` must give the same rows each time.
     """
     limit = long_group_limit(group_sizes(df, keys) if sizes is None else sizes)
     rows, in_a_slice = (df, None) if limit is None else cut_into_slices(df, keys, order, limit)

@@ -70,7 +70,7 @@ def approx_signal_quartiles(
     """Estimated quartiles per main unit, and for the fleet under a null address.
 
     Tasks shuffle a KLL sketch per unit and signal instead of the values, and the fleet's sketch is
-    merged from the units'. With the default size ranks are off by about 0.1%.
+    merged from the units'. With the default size ranks are rarely off by 0.25%.
     """
     sketches = (
         f"struct(count({s}) AS n, min({s}) AS min_value, max({s}) AS max_value,"

@@ -1,5 +1,6 @@
-"""Reading the top-level scalar fields of one BSON document, after the format at bsonspec.org."""
+"""Reading the top-level scalar fields of BSON documents, after the format at bsonspec.org."""
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from struct import error as StructError
 from struct import unpack_from
@@ -24,6 +25,21 @@ def length_at(data: bytes, at: int) -> int:
     return unpack_from("<i", data, at)[0]
 
 
+def documents_in(data: bytes, at: int = 0) -> Iterator[tuple[int, dict[str, Scalar], str | None]]:
+    """Each document's offset, fields and fault, through the first one that has a fault."""
+    while at < len(data):
+        left = len(data) - at
+        if left < LENGTH_BYTES or (length := length_at(data, at)) > left:
+            yield at, {}, "cut short"
+            return
+        try:
+            yield at, read_fields(data, at, at + length), None
+        except ValueError as error:
+            yield at, {}, f"not valid BSON: {error}"
+            return
+        at += length
+
+
 def read_fields(data: bytes, start: int, end: int) -> dict[str, Scalar]:
     """The fields of the document at ``data[start:end]``; raises ``ValueError`` if it is not valid.
 

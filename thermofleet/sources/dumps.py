@@ -1,6 +1,5 @@
 """Decoding dump files, which hold BSON report documents end to end, into typed rows."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -11,20 +10,14 @@ from pyspark.sql.types import StructType
 
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import DOCUMENT_FIELDS, TELEMETRY
-from thermofleet.sources.bson_fields import (
-    LENGTH_BYTES,
-    SMALLEST_DOCUMENT,
-    Scalar,
-    length_at,
-    read_fields,
-)
-from thermofleet.sources.files import open_in_task, read_files
+from thermofleet.sources.bson_fields import Scalar, documents_in
+from thermofleet.sources.dump_blocks import Batches, dump_blocks, rows_of
+from thermofleet.sources.files import read_files
 
 # Larger files are decoded by several tasks, in blocks of about this size.
 BLOCK_BYTES = 8 * 1024 * 1024
 
 _ROWS_PER_BATCH = 5_000
-_BLOCK = "file_name string, modified_at timestamp, first_index long, start long"
 _INT_RANGE = range(-(2**31), 2**31)
 
 _PLACE = (
@@ -37,8 +30,6 @@ _PLACE = (
 )
 _ARROW_PLACE = to_arrow_schema(_PLACE)
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def read_dumps(
     spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES, schema: StructType = TELEMETRY
@@ -49,7 +40,7 @@ def read_dumps(
     ``modified_at``, ``doc_index`` and the text, int and double columns of ``schema``; broken files
     have ``file_name``, ``doc_index``, ``byte_offset`` and ``reason``.
     """
-    blocks = _blocks(read_files(spark, folder), block_bytes)
+    blocks = dump_blocks(read_files(spark, folder), block_bytes)
     decode = partial(_decode_blocks, to_arrow_schema(schema))
     decoded = materialize(blocks.mapInArrow(decode, StructType(_PLACE.fields + schema.fields)))
     broken = materialize(
@@ -63,64 +54,10 @@ def read_dumps(
     return documents.drop("byte_offset", "reason", "fault"), broken.select("file_name", "fault.*")
 
 
-def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Runs of whole documents: a small file is one, and a large file is cut into many."""
-    small = files.where(F.col("length") <= block_bytes).selectExpr(
-        "file_name", "modified_at", "0L AS first_index", "0L AS start", "content"
-    )
-    ranges = (
-        files.where(F.col("length") > block_bytes)
-        .drop("content")
-        .mapInArrow(partial(_cut_files, block_bytes), f"{_BLOCK}, path string, end long")
-    )
-    tasks = files.sparkSession.sparkContext.defaultParallelism * 2
-    large = ranges.repartition(tasks).mapInArrow(_read_ranges, f"{_BLOCK}, content binary")
-    return small.unionByName(large)
-
-
-def _cut_files(block_bytes: int, batches: Batches) -> Batches:
-    for file in _rows(batches):
-        files, path = open_in_task(file["path"])
-        with files.open_input_file(path) as stream:
-            for first_index, start, end in _block_ranges(stream, file["length"], block_bytes):
-                block = {name: file[name] for name in ("file_name", "modified_at")}
-                block |= {"first_index": first_index, "start": start}
-                yield pa.RecordBatch.from_pylist([block | {"path": file["path"], "end": end}])
-
-
-def _block_ranges(
-    stream: pa.NativeFile, file_length: int, block_bytes: int
-) -> Iterator[tuple[int, int, int]]:
-    """Hop along the documents' length prefixes, without decoding, to find where blocks can end."""
-    index = start = 0
-    while start < file_length:
-        data = stream.read_at(min(block_bytes + LENGTH_BYTES, file_length - start), start)
-        documents = size = 0
-        while size + LENGTH_BYTES <= len(data):
-            length = length_at(data, size)
-            if not SMALLEST_DOCUMENT <= length <= file_length - start - size:
-                break
-            documents, size = documents + 1, size + length
-        if not documents:
-            # Only the bad prefix is handed on, for the decoder to report.
-            yield index, start, min(start + LENGTH_BYTES, file_length)
-            return
-        yield index, start, start + size
-        index, start = index + documents, start + size
-
-
-def _read_ranges(batches: Batches) -> Batches:
-    for block in _rows(batches):
-        files, path = open_in_task(block.pop("path"))
-        with files.open_input_file(path) as stream:
-            block["content"] = stream.read_at(block.pop("end") - block["start"], block["start"])
-        yield pa.RecordBatch.from_pylist([block])
-
-
 def _decode_blocks(schema: pa.Schema, batches: Batches) -> Batches:
     places, documents = [], []
-    for block in _rows(batches):
-        decoded = enumerate(_documents(block["content"]), block["first_index"])
+    for block in rows_of(batches):
+        decoded = enumerate(documents_in(block["content"]), block["first_index"])
         for index, (offset, fields, reason) in decoded:
             file = block["file_name"], block["modified_at"]
             places.append((*file, index, block["start"] + offset, reason))
@@ -132,22 +69,6 @@ def _decode_blocks(schema: pa.Schema, batches: Batches) -> Batches:
         yield _typed_batch(schema, places, documents)
 
 
-def _documents(data: bytes) -> Iterator[tuple[int, dict[str, Scalar], str | None]]:
-    """Each document's offset, fields and fault, through the first one that has a fault."""
-    at = 0
-    while at < len(data):
-        left = len(data) - at
-        if left < LENGTH_BYTES or (length := length_at(data, at)) > left:
-            yield at, {}, "cut short"
-            return
-        try:
-            yield at, read_fields(data, at, at + length), None
-        except ValueError as error:
-            yield at, {}, f"not valid BSON: {error}"
-            return
-        at += length
-
-
 def _typed_batch(
     schema: pa.Schema, places: list[tuple], documents: list[dict[str, Scalar]]
 ) -> pa.RecordBatch:
@@ -170,9 +91,3 @@ def _fitting(values: list[Scalar], kind: pa.DataType) -> pa.Array:
     else:
         values = [None if v is None or type(v) is str else float(v) for v in values]
     return pa.array(values, kind, from_pandas=True)
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield batch.slice(index, 1).to_pylist()[0]

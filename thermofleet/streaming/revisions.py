@@ -6,8 +6,9 @@ batch redoes only the weeks that got new reports or whose opening values changed
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,8 +17,11 @@ from thermofleet.functions.readings import last_reading
 from thermofleet.functions.times import WEEK, period_number
 from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.filters import main_units, timed
+from thermofleet.operators.ordering import first_per_group
+from thermofleet.plans.joins import join_groups
 from thermofleet.plans.ordered import earlier, in_order
 from thermofleet.plans.skew import SIZE
+from thermofleet.plans.workspace import materialize
 from thermofleet.schema import MODULE, SERIES, STATES, TIME_ORDER
 from thermofleet.sources.stored_table import StoredTable
 from thermofleet.streaming.runner import for_each_batch
@@ -84,7 +88,7 @@ def _revising(
             return
         arrivals = batch.withColumn("week", week)
         weeks = _update_weeks(arrivals, f"{output}/weeks", keys, columns, step)
-        buckets = table.buckets_of(weeks.where("is_stale"))
+        buckets = table.buckets_of(weeks.where(F.col("revised_in") == step))
         redone = weeks.where(table.bucket.isin(list(buckets)))
 
         # An opening has neither a time nor an id, so it sorts before every report of its week.
@@ -103,11 +107,11 @@ def _revising(
 def _update_weeks(
     arrivals: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str], step: int
 ) -> DataFrame:
-    """Add a batch to the weekly summaries, and flag as ``is_stale`` the weeks that it affects.
+    """Add a batch to the weekly summaries, and mark those it affects as ``revised_in`` this step.
 
-    The flags are stored, so a job that stops before it has redone those weeks still knows them.
+    The marks are stored, so a job that stops before it has redone those weeks still knows them.
     """
-    weeks = StoredTable(arrivals.sparkSession, path, cluster_by=F.col("is_stale"))
+    weeks = StoredTable(arrivals.sparkSession, path, cluster_by=F.col("week"))
     if weeks.has_step(step):
         return weeks.read()
 
@@ -117,23 +121,32 @@ def _update_weeks(
         .withColumn("is_new", F.lit(True))
     )
     if weeks.exists():
-        stored = weeks.read().withColumn("is_new", F.lit(False))
-        parts = parts.unionByName(stored.select(*parts.columns))
+        touched = join_groups(weeks.read(), arrivals.select(*keys).distinct(), keys, "left_semi")
+        parts = parts.unionByName(touched.withColumn("is_new", F.lit(False)).select(*parts.columns))
+    revised = _affected_weeks(parts, keys, columns).withColumn("revised_in", F.lit(step))
+    if weeks.exists():
+        newest = partial(first_per_group, keys=[*keys, "week"], order=[F.desc("revised_in")])
+        weeks.merge(materialize(revised), newest, step)
+    else:
+        weeks.overwrite(revised, step=step)
+    return weeks.read()
+
+
+def _affected_weeks(parts: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Of stored and new summaries, the merged ones that have new reports or another opening."""
     merged = parts.groupBy(*keys, "week").agg(
         F.sum("reports").alias("reports"),
         F.max("is_new").alias("has_new"),
         *(F.expr(f"max({c}) AS {c}") for c in columns),
         *(F.expr(f"max(IF(is_new, NULL, {c}.value)) AS {c}_was") for c in columns),
     )
-
     before = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    opening, old_opening = (
-        F.struct(*(F.last(value.format(c), True).over(before).alias(c) for c in columns))
-        for value in ("{}.value", "{}_was")
-    )
-    is_stale = F.col("has_new") | (F.col("opening") != F.col("old_opening"))
-    flagged = merged.withColumns({"opening": opening, "old_opening": old_opening}).select(
-        *keys, "week", "reports", *columns, "opening", is_stale.alias("is_stale")
+
+    def opening(suffix: str) -> Column:
+        return F.struct(*(F.last(c + suffix, True).over(before).alias(c) for c in columns))
+
+    return (
+        merged.withColumns({"opening": opening(".value"), "old_opening": opening("_was")})
+        .where("has_new OR opening != old_opening")
+        .select(*keys, "week", "reports", *columns, "opening")
     )
-    weeks.overwrite(flagged, step=step)
-    return weeks.read()
