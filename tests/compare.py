@@ -1,4 +1,4 @@
-"""Comparing results with their SQL definitions, regardless of row order and rounding noise."""
+"""Comparing results with each other and with SQL, regardless of row order and rounding noise."""
 
 from pathlib import Path
 
@@ -28,6 +28,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-8, atol=1e-9)
 
 
+def rewritten_buckets(before: DataFrame, after: DataFrame) -> int:
+    """How many bucket folders of a stored table lost a file between two reads."""
+    return len({Path(file).parent for file in set(before.inputFiles()) - set(after.inputFiles())})
+
+
 def _sorted(table: pa.Table) -> pd.DataFrame:
     rows = table.to_pandas()
     inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]

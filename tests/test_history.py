@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import at, column, frame, series, tuples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rewritten_buckets
 from thermofleet.history import devices
 from thermofleet.history.cleaned import add_load
 from thermofleet.history.requests import publish_requested_series
@@ -63,7 +63,7 @@ def test_a_late_load_revises_its_own_series_only_and_applies_once(spark, tmp_pat
         after = add_load(frame(spark, [late]), 2, tmp_path)
         assert column(after, "ambientt") == [0, 90, 50, 10] + [1, 2, 3] * 7
     assert column(after, "load_number")[:4] == [1, 2, 1, 1]
-    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+    assert rewritten_buckets(before, after) == 1
 
 
 def test_the_device_view_covers_registered_modules_and_a_rerun_doubles_nothing(spark, tmp_path):

@@ -82,9 +82,9 @@ def test_sliced_totals_match_plain_ones(rows, setting, keys):
 
 
 def test_slices_stay_short_even_where_times_are_equal_or_missing(rows):
-    sliced, in_a_slice = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
+    sliced, slices = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
     assert sliced.groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] < 100
-    assert tuples(sliced.where(in_a_slice).select("key").distinct()) == [(None,), ("hot",)]
+    assert tuples(sliced.where(slices.members).select("key").distinct()) == [(None,), ("hot",)]
 
 
 def test_the_limit_grows_so_that_the_slices_stay_few(spark):

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import tuples
+from tests.compare import rewritten_buckets
 from thermofleet.sources.outputs import export_records, publish, read_output
-from thermofleet.sources.stored_table import StoredTable
+from thermofleet.sources.stored_table import BUCKETS_SETTING, StoredTable
 from thermofleet.sources.versions import VersionLog
 
 
@@ -51,10 +52,22 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, compact
     table.upsert(numbers(spark, 7, value="new"), ["id"], compact)
 
     assert tuples(table.read()) == [(key, "new" if key == 7 else "old") for key in range(40)]
-    assert len(set(before.inputFiles()) - set(table.read().inputFiles())) == 1
+    assert rewritten_buckets(before, table.read()) == 1
+    if compact:
+        assert len(set(table.read().inputFiles()) - set(before.inputFiles())) == 1
     assert before.where("value = 'new'").isEmpty()
 
 
+def test_many_buckets_get_one_file_each_and_keep_their_number(spark, tmp_path, setting):
+    setting(BUCKETS_SETTING, 12)
+    StoredTable(spark, tmp_path, F.col("id")).overwrite(numbers(spark, *range(200)))
+    assert len(read_output(spark, tmp_path).inputFiles()) == 12
+
+    setting(BUCKETS_SETTING, 5)
+    StoredTable(spark, tmp_path, F.col("id")).upsert(numbers(spark, 1, 2, 3, value="new"), ["id"])
+    assert read_output(spark, tmp_path).count() == 200
+
+
 def test_a_stopped_update_is_neither_visible_nor_recorded(spark, tmp_path):
     StoredTable(spark, tmp_path, F.col("id")).overwrite(numbers(spark, 1), step=0)
     with pytest.raises(PySparkException):

@@ -71,8 +71,7 @@ def alarm_onset_context(reports: DataFrame, seconds: int = HOUR) -> DataFrame:
     # An onset sorts before reports of its own instant, and after those at the look-back's start.
     probes = _in_both_walks(onsets, "onset_at", seconds, tail_shift=0, head_tie=-1, tail_tie=1)
     passed = _in_both_walks(readings, "event_time", seconds, tail_shift=1, head_tie=0, tail_tie=0)
-    blocks = probes.select("mac_address", "block").distinct()
-    needed = passed.join(blocks, ["mac_address", "block"], "left_semi")
+    needed = passed.join(probes, ["mac_address", "block"], "left_semi")
     walks = materialize(probes.unionByName(needed, allowMissingColumns=True))
 
     relay = "IF(isnull(comp_rly), NULL, struct(event_time, record_id, comp_rly))"

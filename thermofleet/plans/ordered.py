@@ -7,11 +7,11 @@ slice borrows the few rows from the rest of its group that make its own window e
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions.names import quoted
-from thermofleet.plans.skew import SLICE, cut_into_slices, group_sizes, long_group_limit
+from thermofleet.plans.skew import SLICE, Slices, cut_into_slices, group_sizes, long_group_limit
 from thermofleet.plans.workspace import materialize
 
 # -1 on rows borrowed from before a slice, 0 on its own rows and 1 on rows from after it.
@@ -102,12 +102,12 @@ class OrderedGroups:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    in_a_slice: Column | None = None
+    slices: Slices | None = None
 
     @property
     def is_sliced(self) -> bool:
         """Whether any group was long enough to be cut."""
-        return self.in_a_slice is not None
+        return self.slices is not None
 
     def with_neighbours(
         self, lookups: Mapping[str, Lookup], counts: Mapping[str, str] | None = None
@@ -169,7 +169,7 @@ class OrderedGroups:
     def _totals_of_other_slices(self, rows: DataFrame, calls: Mapping[str, str]) -> DataFrame:
         """Two rows per slice, which stand for everything before it and everything after it."""
         per_slice = (
-            rows.where(self.in_a_slice)
+            rows.where(self.slices.members)
             .groupBy(*self.keys, SLICE)
             .agg(*(F.expr(call).alias(name) for name, call in calls.items()))
         )
@@ -225,7 +225,7 @@ class OrderedGroups:
         )
         local = {name: f"count({counted}) {so_far}" for name, counted in counts.items()}
         flags = {"_near_edge": near_edge, "_closes": f"count(1) {so_far} = count(1) {whole}"}
-        edges = _with_sql(self.rows.where(self.in_a_slice), local | flags)
+        edges = _with_sql(self._sliced_rows(), local | flags)
 
         before = self._group_window.over(_BEFORE)
         along_group = {
@@ -234,6 +234,11 @@ class OrderedGroups:
         }
         return _with_sql(edges.where("_near_edge"), along_group).drop(*flags)
 
+    def _sliced_rows(self) -> DataFrame:
+        """The rows of long groups, spread by their number: by bytes, copies would share a task."""
+        tasks = max(self.rows.sparkSession.sparkContext.defaultParallelism, self.slices.count // 4)
+        return self.rows.where(self.slices.members).repartition(tasks, *self.keys, SLICE)
+
 
 def in_order(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
@@ -245,8 +250,8 @@ def in_order(
     Long groups are read more than once, so ``df`` must give the same rows each time.
     """
     limit = long_group_limit(group_sizes(df, keys) if sizes is None else sizes)
-    rows, in_a_slice = (df, None) if limit is None else cut_into_slices(df, keys, order, limit)
-    return OrderedGroups(rows, tuple(keys), tuple(order), in_a_slice)
+    rows, slices = (df, None) if limit is None else cut_into_slices(df, keys, order, limit)
+    return OrderedGroups(rows, tuple(keys), tuple(order), slices)
 
 
 def _with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

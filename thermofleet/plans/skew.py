@@ -6,10 +6,12 @@ groups are cut, each into as many slices as its length calls for.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermofleet.functions.names import quoted
 from thermofleet.plans.workspace import materialize
 
 LONG_GROUP_SETTING = "spark.thermofleet.longGroupRows"
@@ -29,6 +31,14 @@ SLICE = "_slice"
 SIZE = "_size"
 
 
+@dataclass(frozen=True)
+class Slices:
+    """How many slices there are, and a condition for being in one that reaches the scan."""
+
+    count: int
+    members: Column
+
+
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of rows per key, which reads no other column."""
     return df.groupBy(*keys).agg(F.count("*").alias(SIZE))
@@ -57,12 +67,11 @@ def slice_rows(limit: int) -> int:
 
 def cut_into_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-) -> tuple[DataFrame, Column]:
+) -> tuple[DataFrame, Slices]:
     """Add ``SLICE``: null in short groups, and in long ones a number that rises with the order.
 
-    Also returns the condition for being in a slice, in a form that reaches the scan. A row finds
-    its slice by descending a shallow tree of ranges, one broadcast join per level, so the search
-    needs no shuffle and few comparisons even among very many slices.
+    A row finds its slice by descending a shallow tree of ranges, one broadcast join per level, so
+    the search needs no shuffle and few comparisons even among very many slices.
     """
     starts = materialize(_slice_starts(df, keys, order, limit))
     first_key = F.col(keys[0]) if keys else F.lit(0)
@@ -80,7 +89,7 @@ def cut_into_slices(
         sliced = _descend(sliced, starts, keys, span)
         span //= _SEARCH_FAN_OUT
     may_be_long = first_key.isin(first_keys) | first_key.isNull()
-    return sliced.drop("_place"), may_be_long & F.col(SLICE).isNotNull()
+    return sliced.drop("_place"), Slices(slices, may_be_long & F.col(SLICE).isNotNull())
 
 
 def _slice_starts(
@@ -113,19 +122,17 @@ def _slice_starts(
 
 def _descend(sliced: DataFrame, starts: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
     """Narrow each row's ``SLICE`` down to the first of ``span`` consecutive slices."""
-    number, place = F.col("_number"), F.col("_place")
-    ranges = starts.where(number % span == 0).select(
-        *(F.col(key).alias(f"_cut_{key}") for key in keys),
-        "_number",
-        "_from",
-        F.lead("_from").over(Window.partitionBy(*keys).orderBy(number)).alias("_to"),
-        (number - number % (span * _SEARCH_FAN_OUT)).alias("_parent"),
+    group = Window.partitionBy(*keys).orderBy("_number")
+    ranges = (
+        starts.where(f"_number % {span} = 0")
+        .withColumn("_to", F.lead("_from").over(group))
+        .withColumnsRenamed({key: f"_cut_{index}" for index, key in enumerate(keys)})
     )
     in_range = [
-        *(F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys),
-        F.coalesce(SLICE, F.lit(0)) == F.col("_parent"),
-        F.coalesce(F.col("_from") <= place, F.lit(True)),
-        F.coalesce(place < F.col("_to"), F.lit(True)),
+        *(f"{quoted(key)} <=> _cut_{index}" for index, key in enumerate(keys)),
+        f"coalesce({SLICE}, 0) = _number - _number % {span * _SEARCH_FAN_OUT}",
+        "coalesce(_from <= _place, true)",
+        "coalesce(_place < _to, true)",
     ]
-    joined = sliced.join(F.broadcast(ranges), in_range, "left")
-    return joined.withColumn(SLICE, number).drop(*ranges.columns)
+    joined = sliced.join(F.broadcast(ranges), F.expr(" AND ".join(in_range)), "left")
+    return joined.withColumn(SLICE, F.col("_number")).drop(*ranges.columns)
