@@ -62,6 +62,8 @@ def _report(chance: Random) -> dict:
     report["suctiont"] = chance.choice([None, 41.0] + [40.0] * 14)
     report["disctemp"] = chance.choice([report["disctemp"]] * 30 + [327.6, 95.0])
     report["seccount"] = chance.choice([None] * 60 + [report["seccount"]])
+    if report["hotwater"] and report["hotwater"] < 59:
+        report["hotwater"] = 0.0
     if chance.random() < 0.6:
         for name in schema.REGISTERS:
             report[name] = chance.choice([None, "", "  ", "\t"] * 3 + ALARMS)

@@ -115,6 +115,12 @@ def requested_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.requested_summary(asked, read_reports(spark, data_dir))
 
 
+def requested_signal_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violin curve of the signal that each request asked for."""
+    asked = read_table(spark, data_dir, "history_requests")
+    return requests.requested_density(asked, read_reports(spark, data_dir))
+
+
 def device_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the device view with its defaults, and sum it up per registered module."""
     reports, registry = read_reports(spark, data_dir), read_table(spark, data_dir, "devices")

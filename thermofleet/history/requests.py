@@ -1,13 +1,13 @@
 """Answering a batch of history requests, each with its own module, date range and signal."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions.times import day_prefix
 from thermofleet.operators.columns import drop_envelope
-from thermofleet.operators.distributions import signal_summary
+from thermofleet.operators.distributions import signal_density, signal_summary
 from thermofleet.operators.filters import filter_transaction, main_units
 from thermofleet.operators.gapfill import FillRules, fill_gaps, strip_alarm_registers
 from thermofleet.plans.skew import SIZE, group_sizes
@@ -51,16 +51,17 @@ def requested_series(requests: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def requested_summary(requests: DataFrame, reports: DataFrame) -> DataFrame:
-    """The statistics of each request's filled signal. A question asked twice is answered once."""
-    answerable = _with_whole_days(requests.where(_names_a_signal()))
-    questions = materialize(
-        answerable.groupBy(*_QUESTION).agg(F.min("request_id").alias("request_id"))
-    )
-    summaries = signal_summary(requested_series(questions, reports), "signal_value", _REQUEST)
-    answers = questions.join(summaries, "request_id").drop("request_id")
-    statistics = summaries.drop("request_id").columns
+    """The statistics of each request's filled signal, also where it has no value."""
+    answerable, answers = _answered_once(requests, reports, signal_summary)
     answered = answerable.join(answers, _QUESTION, "left").fillna({"n": 0})
-    return answered.select("request_id", "signal_name", *statistics)
+    return answered.select("request_id", "signal_name", *answers.drop(*_QUESTION).columns)
+
+
+def requested_density(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """The violin curve of each request's filled signal, if that has two distinct values."""
+    answerable, answers = _answered_once(requests, reports, signal_density)
+    answered = answerable.join(answers, _QUESTION)
+    return answered.select("request_id", "signal_name", "grid_index", "x", "density")
 
 
 def unanswerable_requests(requests: DataFrame) -> DataFrame:
@@ -74,6 +75,18 @@ def publish_requested_series(requests: DataFrame, reports: DataFrame, output: st
     return publish_all(output, series=series, rejected=rejected)[0]
 
 
+def _answered_once(
+    requests: DataFrame, reports: DataFrame, describe: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The answerable requests, and ``describe`` of the series behind each distinct question."""
+    answerable = _with_whole_days(requests.where(_names_a_signal()))
+    questions = materialize(
+        answerable.groupBy(*_QUESTION).agg(F.min("request_id").alias("request_id"))
+    )
+    described = describe(requested_series(questions, reports), "signal_value", _REQUEST)
+    return answerable, questions.join(described, "request_id").drop("request_id")
+
+
 def _select(requests: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The reports in each request's range, and the most that each request can select.
 

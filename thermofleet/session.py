@@ -14,8 +14,16 @@ DEFAULTS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set each of ``DEFAULTS`` that the session's owner has not set."""
-    for name, value in DEFAULTS.items():
+    """Set ``DEFAULTS`` and the number of shuffle partitions, where the session's owner has not."""
+    wanted = DEFAULTS | {"spark.sql.shuffle.partitions": str(_shuffle_partitions(spark))}
+    for name, value in wanted.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """Spark's fixed 200 are too many for one machine's streams and too few for a large cluster."""
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    return cores if context.master.startswith("local") else max(200, 4 * cores)

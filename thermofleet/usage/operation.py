@@ -1,4 +1,4 @@
-"""Compressor cycles, operating modes and changes of settings."""
+"""Compressor cycles, operating modes, settings, overrides and hot water supply."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,7 @@ from thermofleet.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
     micros_between,
+    period_number,
     seconds_between,
 )
 from thermofleet.operators.filters import (
@@ -127,3 +128,61 @@ def setpoint_confirmations(reports: DataFrame, within: int = HOUR) -> DataFrame:
             F.when(delay <= within, delay).alias("delay_seconds"),
         )
     )
+
+
+def hot_water_shortages(reports: DataFrame, empty_percent: float = 0.0) -> DataFrame:
+    """Each unbroken run of readings in which a main unit's tank had no hot water left.
+
+    ``recovered_at`` is the next reading's time, so ``recovery_seconds`` is an upper bound.
+    """
+    is_empty = (F.col("hotwater") <= empty_percent).alias("is_empty")
+    readings = timeline(with_any(main_units(reports), ["hotwater"]), MODULE, is_empty)
+    marked = (
+        readings.with_neighbours(
+            {"was_empty": earlier("is_empty"), "next": later("struct(event_time, is_empty)")},
+            counts={"position": "1"},
+        )
+        .where("is_empty")
+        .withColumns(
+            {
+                "starts": ~F.col("was_empty").eqNullSafe(True),
+                "ends": ~F.col("next.is_empty").eqNullSafe(True),
+            }
+        )
+    )
+    return close_runs(readings, marked).select(
+        "mac_address",
+        "first_record_id",
+        "started_at",
+        F.col("next.event_time").alias("recovered_at"),
+        F.col("run_length").alias("readings"),
+        seconds_between("started_at", "next.event_time").alias("recovery_seconds"),
+    )
+
+
+def demand_response_effect(reports: DataFrame) -> DataFrame:
+    """Each main unit's mean power under a demand-response override, beside its usual power.
+
+    Overrides come at peak hours, so each one is compared with the unit's other reports from the
+    same hour of the day. Hours without such reports are left out.
+    """
+    overridden, power, n = F.col("dresover") != 0, F.col("powrwatt"), F.col("overrides")
+    hours = (
+        timed(main_units(reports).dropna(subset=["dresover", "powrwatt"]))
+        .groupBy("mac_address", F.pmod(period_number("event_time", HOUR), F.lit(DAY // HOUR)))
+        .agg(
+            F.count_if(overridden).alias("overrides"),
+            F.avg(F.when(overridden, power)).alias("override_watts"),
+            F.avg(F.when(~overridden, power)).alias("usual_watts"),
+        )
+    )
+    means = ("override_watts", "usual_watts")
+    return (
+        hours.dropna(subset=list(means))
+        .groupBy("mac_address")
+        .agg(
+            F.sum(n).alias("override_reports"),
+            *((F.sum(n * F.col(mean)) / F.sum(n)).alias(mean) for mean in means),
+        )
+        .withColumn("saved_watts", F.col("usual_watts") - F.col("override_watts"))
+    )

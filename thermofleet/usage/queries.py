@@ -34,3 +34,13 @@ def setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_setpoint_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how soon units reported back the set points that the cloud wrote."""
     return operation.setpoint_confirmations(read_reports(spark, data_dir))
+
+
+def hot_water_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a tank ran out of hot water, and how long it took to recover."""
+    return operation.hot_water_shortages(read_reports(spark, data_dir))
+
+
+def demand_response_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less power each main unit drew under an override than at the same hours without."""
+    return operation.demand_response_effect(read_reports(spark, data_dir))
