@@ -87,6 +87,11 @@ def test_slices_stay_short_even_where_times_are_equal_or_missing(rows):
     assert tuples(sliced.where(slices.members).select("key").distinct()) == [(None,), ("hot",)]
 
 
+def test_rows_without_keys_find_their_slice_by_a_hash_join_too(rows, capsys):
+    skew.cut_into_slices(rows, [], ["id"], limit=200)[0].explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+
+
 def test_the_limit_grows_so_that_the_slices_stay_few(spark):
     sizes = spark.createDataFrame([(10**12,), (2 * 10**12,)], [skew.SIZE])
     assert 3 * 10**12 / skew.slice_rows(skew.long_group_limit(sizes)) <= skew.MAX_SLICES

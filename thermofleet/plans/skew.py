@@ -84,7 +84,9 @@ def cut_into_slices(
     span = 1
     while slices and span * _SEARCH_FAN_OUT <= last_slice:
         span *= _SEARCH_FAN_OUT
-    sliced = df.withColumns({SLICE: F.lit(None).cast("int"), "_place": F.struct(*order)})
+    # The search starts at 0. Without keys it must not be a constant, or there is nothing to hash.
+    root = F.lit(0) if keys else F.hash(order[-1]) % 1
+    sliced = df.withColumns({SLICE: root, "_place": F.struct(*order)})
     while span:
         sliced = _descend(sliced, starts, keys, span)
         span //= _SEARCH_FAN_OUT
@@ -130,7 +132,7 @@ def _descend(sliced: DataFrame, starts: DataFrame, keys: Sequence[str], span: in
     )
     in_range = [
         *(f"{quoted(key)} <=> _cut_{index}" for index, key in enumerate(keys)),
-        f"coalesce({SLICE}, 0) = _number - _number % {span * _SEARCH_FAN_OUT}",
+        f"{SLICE} = _number - _number % {span * _SEARCH_FAN_OUT}",
         "coalesce(_from <= _place, true)",
         "coalesce(_place < _to, true)",
     ]
