@@ -15,8 +15,8 @@ from thermofleet.models.anomalies import report_anomaly_scores
 from thermofleet.models.evaporator import learned_gap_fill
 from thermofleet.models.power_draw import power_draw_model
 from thermofleet.models.signatures import discover_fault_signatures
+from thermofleet.operators import kmeans
 from thermofleet.operators.columns import with_event_time
-from thermofleet.operators.kmeans import with_kmeans_cluster
 from thermofleet.schema import TEMPERATURES
 from thermofleet.sources.outputs import read_output
 from thermofleet.sources.tables import read_reports
@@ -157,10 +157,23 @@ def test_usage_clusters_are_settled_and_numbered_by_their_least_module(spark, sa
 def test_there_are_no_more_clusters_than_distinct_points(spark, partitions):
     points = [("a", [9.0, 9.0]), ("b", [0.0, 1.0]), ("c", [9.0, 9.0]), ("d", [0.0, 1.001])]
     rows = spark.createDataFrame(points, "key string, point array<double>").repartition(partitions)
-    clustered = with_kmeans_cluster(rows, "key", "point", k=4).drop("point")
+    clustered = kmeans.with_kmeans_cluster(rows, "key", "point", k=4).drop("point")
     assert tuples(clustered) == [("a", 0, 0), ("b", 1, 0), ("c", 0, 0), ("d", 2, 0)]
 
 
+def test_a_cluster_that_runs_empty_is_seeded_again(spark, monkeypatch):
+    seeded, bad_start = kmeans._seeded, [[0.0], [1e9]]
+    monkeypatch.setattr(
+        kmeans,
+        "_seeded",
+        lambda rows, key, vector, centres, k: seeded(rows, key, vector, centres or bad_start, k),
+    )
+    points = [("a", [0.0]), ("b", [2.0]), ("c", [100.0]), ("d", [102.0])]
+    rows = spark.createDataFrame(points, "key string, point array<double>")
+    clustered = kmeans.with_kmeans_cluster(rows, "key", "point", k=2).drop("point")
+    assert tuples(clustered) == [("a", 0, 1), ("b", 0, 1), ("c", 1, 1), ("d", 1, 1)]
+
+
 def test_energy_rates_follow_their_definition(spark, awkward_dir):
     expected = """
         WITH rates AS (

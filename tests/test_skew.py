@@ -92,6 +92,12 @@ def test_rows_without_keys_find_their_slice_by_a_hash_join_too(rows, capsys):
     assert "NestedLoop" not in capsys.readouterr().out
 
 
+def test_too_many_slices_are_cut_again_before_they_are_broadcast(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SLICES", 10)
+    sliced, slices = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
+    assert 0 < slices.count <= 20 and sliced.count() == len(ROWS)
+
+
 def test_the_limit_grows_so_that_the_slices_stay_few(spark):
     sizes = spark.createDataFrame([(10**12,), (2 * 10**12,)], [skew.SIZE])
     assert 3 * 10**12 / skew.slice_rows(skew.long_group_limit(sizes)) <= skew.MAX_SLICES

@@ -17,28 +17,20 @@ def with_kmeans_cluster(
     ``rows`` if they are costly.
     """
     centres = _seeded(rows, key, vector, [], k)
-    settled = None
+    previous, least_keys = None, []
     while centres:
         assigned = _nearest(vector, centres)
-        moved = F.lit(True) if settled is None else assigned != settled[0]
-        clusters = (
-            rows.groupBy(assigned.alias("index"))
-            .agg(
-                F.array(*(F.avg(F.col(vector)[i]) for i in range(len(centres[0])))).alias("mean"),
-                F.min(key).alias("least_key"),
-                F.count("*").alias("size"),
-                F.count_if(moved).alias("moved"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda cluster: cluster["index"])
-        if sum(c.moved for c in clusters) <= unsettled_share * sum(c.size for c in clusters):
-            return _labelled(rows, vector, centres, *settled)
+        moved = F.lit(True) if previous is None else assigned != previous
+        mean = F.array(*(F.avg(F.col(vector)[i]) for i in range(len(centres[0]))))
+        summaries = rows.groupBy(assigned).agg(mean, F.min(key), F.count("*"), F.count_if(moved))
+        _, means, keys, sizes, moves = zip(*sorted(summaries.collect()), strict=True)
+        if previous is not None and sum(moves) <= unsettled_share * sum(sizes):
+            # The centres are the means of the previous assignment, which is thus the settled one.
+            return _labelled(rows, vector, centres, previous, least_keys)
 
-        means = [cluster.mean for cluster in clusters]
-        is_complete = len(clusters) == len(centres)
-        settled = (assigned, [cluster.least_key for cluster in clusters]) if is_complete else None
-        centres = _seeded(rows, key, vector, means, len(centres))
+        has_empty_cluster = len(means) < len(centres)
+        previous, least_keys = None if has_empty_cluster else assigned, list(keys)
+        centres = _seeded(rows, key, vector, list(means), len(centres))
     nothing = F.lit(None)
     return rows.withColumns({"cluster_id": nothing.cast("int"), "distance": nothing.cast("double")})
 
