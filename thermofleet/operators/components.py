@@ -36,6 +36,16 @@ def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _relabel(alone, "component", connected_components(edges))
 
 
+def least_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task: for each of ``count`` nodes, the least that the edges ``a``, ``b`` lead to."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _proper_edges(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ends.where("a != b").distinct())
@@ -58,13 +68,7 @@ def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
         by_hash = np.argsort(hashes)
         a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
-
-        root = np.arange(len(hashes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        nodes, leaders = ends.dictionary, by_hash[root]
+        nodes, leaders = ends.dictionary, by_hash[least_reachable(len(hashes), a, b)]
         yield pa.record_batch(
             {"node": nodes.take(by_hash), "hash": hashes[leaders], "leader": nodes.take(leaders)}
         )
