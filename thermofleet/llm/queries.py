@@ -3,23 +3,53 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermofleet.llm import language_id, quality, recipe, token_files
+from thermofleet.llm import (
+    embedding_dedup,
+    language_id,
+    lm_scoring,
+    minhash_dedup,
+    quality,
+    recipe,
+    search,
+    token_files,
+    url_filter,
+)
 from thermofleet.llm.recipe import read_corpus_table
 from thermofleet.llm.tokens import tokenizer_file
+from thermofleet.llm.vectors import finite_vector
 from thermofleet.plans.workspace import run_folder
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the ten embeddings with the highest inner product, in 1024ths."""
+    quantised = F.transform(finite_vector("embedding"), lambda x: F.floor(x.cast("double") * 1024))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", quantised)
+    return search.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document piece in as few 2048-token sequences as can be found."""
     return recipe.sequence_layout(read_corpus_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a model trained without a seventh of the documents."""
+    docs = _documents(spark, data_dir, _held_out(folds=7, fold=2))
+    model = lm_scoring.train_language_model(docs.where("NOT held_out"))
+    return lm_scoring.score_texts(docs.select("doc_id", "held_out", "text"), model)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn so that sources, languages and topics meet their target token shares."""
     drawn = recipe.balanced_mix(read_corpus_table(spark, data_dir, "documents"))
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
 
 
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the group that they put it in."""
+    return embedding_dedup.embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned without the labels of a quarter of them."""
     docs = _documents(spark, data_dir, _held_out(folds=4, fold=2))
@@ -28,6 +58,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or else by its words."""
+    judged = url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), recipe.URL_RULES)
+    return judged.withColumn("words", F.array_join("words", " "))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, at a five-word similarity of 0.8 or more."""
+    return minhash_dedup.duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned without a third of the documents."""
     docs = _documents(spark, data_dir, _held_out(folds=3, fold=1))

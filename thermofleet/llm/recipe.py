@@ -6,8 +6,17 @@ from pyspark.sql import functions as F
 from thermofleet.llm import mixing, packing
 from thermofleet.llm.mixing import Margin
 from thermofleet.llm.tokens import tokenizer_file
+from thermofleet.llm.url_filter import ALLOW, BLOCK, Rule
 from thermofleet.sources.tables import table_path
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 # Parts of words that mark a document's topic, for corpora that come without topics.
 TOPIC_KEYWORDS = {
     "legal": ("icense", "opyright"),
