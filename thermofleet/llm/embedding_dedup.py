@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.llm.arrays import bounds
-from thermofleet.llm.frames import broadcast_if_small
 from thermofleet.llm.linking import linked_groups, with_group
 from thermofleet.llm.pruned_graph import NONE, build_graph, range_search
 from thermofleet.llm.vectors import as_matrix, one_vector_per_id, unit_rows
 from thermofleet.operators.components import least_reachable
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.workspace import materialize
 
 _ATTEMPTS = 3

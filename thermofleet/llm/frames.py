@@ -8,24 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermofleet.functions.names import quoted
 from thermofleet.llm.arrays import Words, text_chunks
 
 T = TypeVar("T")
 
-BROADCAST_ROWS = 500_000
-
 _COUNTS_HELD = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a stored table of short rows for broadcast, if it has at most ``BROADCAST_ROWS``.
-
-    A larger one is joined by a shuffle, whose hot partitions adaptive execution splits.
-    """
-    rows = table.count() if rows is None else rows
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
-
-
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *data: object) -> Callable[[], T]:
     """A function for tasks that returns ``build(*data)``, made once in each Python worker.
 
@@ -57,6 +47,11 @@ def as_text(text: Column | str) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("string")
 
 
+def other_columns(df: DataFrame, *names: str) -> list[Column]:
+    """All of a frame's columns but the named ones, whatever characters their names hold."""
+    return [F.col(quoted(column)) for column in df.drop(*names).columns]
+
+
 def count_words(docs: DataFrame, text: Column | str, split: Callable[[pa.Array], Words]) -> DataFrame:
     """Every ``word`` of the texts with its ``count``. Tasks add up their own counts first."""
 

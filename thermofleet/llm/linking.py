@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.llm.frames import broadcast_if_small
 from thermofleet.operators.components import connected_components, least_reachable
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.workspace import materialize
 
 # One task groups up to so many links at once. More are contracted in passes over the cluster.

@@ -27,7 +27,7 @@ from thermofleet.llm.arrays import (
     split_words,
     text_chunks,
 )
-from thermofleet.llm.frames import as_text, count_words, map_texts, once_per_worker
+from thermofleet.llm.frames import as_text, count_words, map_texts, once_per_worker, other_columns
 from thermofleet.llm.log_bilinear import CONTEXT, Network, Predictor, Trainer, untrained_network
 from thermofleet.plans.workspace import materialize
 
@@ -126,7 +126,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     give no rows. Other columns are kept unless they are named like a new one.
     """
     new_columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    kept = [F.lit(0).alias("text"), *docs.drop("text", *new_columns)]
+    # Parquet cannot store an empty struct, so a stand-in for the text is always there.
+    kept = [F.lit(0).alias("text"), *other_columns(docs, "text", *new_columns)]
     scorer = once_per_worker(
         docs.sparkSession,
         _CommonWordScorer,

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from thermofleet.llm import darts
 from thermofleet.llm.arrays import bounds, from_bytes, owners, text_chunks
 from thermofleet.llm.darts import SHINGLE_CHUNK_BYTES, shingle_sets
-from thermofleet.llm.frames import as_text, broadcast_if_small
+from thermofleet.llm.frames import as_text
 from thermofleet.llm.linking import linked_groups, with_group
 from thermofleet.operators.components import least_reachable
 from thermofleet.operators.ordering import first_per_group
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.joins import join_groups
 from thermofleet.plans.workspace import materialize
 

@@ -14,7 +14,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermofleet.llm.frames import as_text, broadcast_if_small
+from thermofleet.llm.frames import as_text, other_columns
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.joins import join_groups
 from thermofleet.plans.workspace import materialize
 
@@ -72,7 +73,7 @@ def mix_documents(
     cells = _raked_cells(docs, margins, tokens, fraction).select(*keys, "probability")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
     rows = docs.select(
-        F.struct(*docs.drop("probability")).alias("doc"),
+        F.struct(*other_columns(docs, "probability")).alias("doc"),
         draw.alias("draw"),
         *(F.col(column).alias(key) for column, key in zip(columns, keys)),
     )

@@ -1,6 +1,5 @@
 """Telling good documents from junk, with a subword classifier trained on labelled examples."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,17 +56,17 @@ def train_quality_model(
         .agg(F.min("text").alias("text"))
     )
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        rows.sort(key=lambda row: row["doc_id"])
-        marks = np.array([row["label"] for row in rows], np.int64)
-        sample = pa.array([row["text"] for row in rows], pa.large_string())
-        weights = subwords.train(sample, marks, _CLASSES, settings)
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        marks = sample["label"].to_numpy()
+        weights = subwords.train(sample["text"].combine_chunks(), marks, _CLASSES, settings)
         columns = {name: [values.tobytes()] for name, values in weights._asdict().items()}
-        yield pa.record_batch(columns | {"labels": [len(set(marks))]})
+        return pa.table(columns | {"labels": [len(set(marks))]})
 
     layers = "embeddings binary, output binary, bias binary, labels long"
-    [fitted] = examples.repartition(1).mapInArrow(fit, layers).collect()
+    fitted = examples.groupBy().applyInArrow(fit, layers).first()
+    if fitted is None:
+        return QualityModel(settings, subwords.untrained([], _CLASSES, settings), False)
     weights = SubwordWeights(
         np.frombuffer(fitted.embeddings, np.float32).reshape(settings.buckets, -1),
         np.frombuffer(fitted.output, np.float32).reshape(-1, _CLASSES),

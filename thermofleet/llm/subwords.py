@@ -81,18 +81,21 @@ class SubwordScorer:
         return _softmax((np.stack(totals) / np.maximum(words.per_text, 1)).T + self._bias)
 
 
+def untrained(labels: Sequence[int], classes: int, settings: SubwordSettings) -> SubwordWeights:
+    """Weights that give every text the add-one smoothed shares of the labels."""
+    embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
+    random = np.random.default_rng(settings.seed)
+    output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, classes))
+    bias = np.log(np.bincount([*labels, *range(classes)]), dtype=np.float32)
+    return SubwordWeights(embeddings, output.astype(np.float32), bias)
+
+
 def train(
     texts: pa.Array, labels: Sequence[int], classes: int, settings: SubwordSettings
 ) -> SubwordWeights:
     """Minimise cross-entropy by stochastic gradient descent, one document at a time."""
+    embeddings, output, bias = untrained(labels, classes, settings)
     random = np.random.default_rng(settings.seed)
-    embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-    output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, classes))
-    output = output.astype(np.float32)
-    bias = np.log(np.bincount(labels, minlength=classes) + 1, dtype=np.float32)
-    if not len(texts):
-        return SubwordWeights(embeddings, output, bias)
-
     examples = [_feature_shares(texts[row : row + 1], settings) for row in range(len(texts))]
     epochs = max(settings.epochs, -(-settings.min_steps // len(examples)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermofleet.llm.arrays import bounds, text_chunks
-from thermofleet.llm.frames import as_text, broadcast_if_small
+from thermofleet.llm.frames import as_text
 from thermofleet.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, shared_encoder
+from thermofleet.plans.broadcasts import broadcast_if_small
 
 _ENCODED = "doc_id long, start_in_shard long, n_tokens long, ids array<int>"
 _DOCUMENTS = f"{_ENCODED}, shard int"

@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.llm.frames import as_text, broadcast_if_small
+from thermofleet.llm.frames import as_text
 from thermofleet.llm.host_words import learn_lexicon, letter_runs, segment_hosts
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
