@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import tuples
-from thermofleet.plans import skew
+from thermofleet.plans import broadcasts, skew
 from thermofleet.plans.joins import join_groups, salted_join
 from thermofleet.plans.ordered import carried, earlier, in_order, later, overall, running
 
@@ -82,9 +82,9 @@ def test_sliced_totals_match_plain_ones(rows, setting, keys):
 
 
 def test_slices_stay_short_even_where_times_are_equal_or_missing(rows):
-    sliced, slices = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
+    sliced, _ = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
     assert sliced.groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] < 100
-    assert tuples(sliced.where(slices.members).select("key").distinct()) == [(None,), ("hot",)]
+    assert tuples(sliced.dropna(subset=skew.SLICE).select("key").distinct()) == [(None,), ("hot",)]
 
 
 def test_rows_without_keys_find_their_slice_by_a_hash_join_too(rows, capsys):
@@ -92,15 +92,21 @@ def test_rows_without_keys_find_their_slice_by_a_hash_join_too(rows, capsys):
     assert "NestedLoop" not in capsys.readouterr().out
 
 
-def test_too_many_slices_are_cut_again_before_they_are_broadcast(rows, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SLICES", 10)
-    sliced, slices = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
-    assert 0 < slices.count <= 20 and sliced.count() == len(ROWS)
+def test_too_many_slices_to_broadcast_are_found_by_a_shuffle(rows, monkeypatch, setting, capsys):
+    broadcast, _ = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(broadcasts, "BROADCAST_ROWS", 10)
+    shuffled, slices = skew.cut_into_slices(rows, ["key"], ["time", "id"], limit=200)
+    shuffled.explain()
+    assert slices > 10 and "SortMergeJoin" in capsys.readouterr().out
+    assert tuples(shuffled) == tuples(broadcast)
 
 
-def test_the_limit_grows_so_that_the_slices_stay_few(spark):
+def test_the_limit_holds_at_any_size_of_table(spark, setting):
     sizes = spark.createDataFrame([(10**12,), (2 * 10**12,)], [skew.SIZE])
-    assert 3 * 10**12 / skew.slice_rows(skew.long_group_limit(sizes)) <= skew.MAX_SLICES
+    assert skew.long_group_limit(sizes) == 2_000_000
+    setting(skew.LONG_GROUP_SETTING, 1234)
+    assert skew.long_group_limit(sizes) == 1234
 
 
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(rows, setting):

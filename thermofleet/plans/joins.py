@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.skew import SIZE, group_sizes, long_group_limit, slice_rows
 from thermofleet.plans.workspace import materialize
 
@@ -22,14 +23,14 @@ def salted_join(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> D
     """Join mostly distinct ``rows``, whose groups may be long, with a few rows per group.
 
     Each long group is spread over as many salts as its length calls for, and only its partners are
-    repeated. The list of long groups is broadcast; ``long_group_limit`` bounds its length.
+    repeated.
     """
     sizes = group_sizes(rows, keys)
     limit = long_group_limit(sizes)
     if limit is None:
         return join_groups(rows, per_group, keys)
 
-    long_groups = F.broadcast(materialize(sizes.where(F.col(SIZE) > limit)))
+    long_groups = broadcast_if_small(materialize(sizes.where(F.col(SIZE) > limit)))
     salts = F.coalesce(F.ceil(F.col(SIZE) / slice_rows(limit)), F.lit(1))
     spread = join_groups(rows, long_groups, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*rows.columns), salts)

@@ -1,7 +1,8 @@
 """Window functions over ordered groups of any length.
 
 A plain window sorts a whole group in one task. Here long groups are cut into slices, and each
-slice borrows the few rows from the rest of its group that make its own window exact.
+slice borrows the few rows from the rest of its group that make its own window exact. The input
+is still read and shuffled once: the rows to lend are picked from that same shuffle.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions.names import quoted
-from thermofleet.plans.skew import SLICE, Slices, cut_into_slices, group_sizes, long_group_limit
+from thermofleet.plans.barriers import evaluated_once
+from thermofleet.plans.skew import SLICE, cut_into_slices, group_sizes, long_group_limit
 from thermofleet.plans.workspace import materialize
 
 # -1 on rows borrowed from before a slice, 0 on its own rows and 1 on rows from after it.
@@ -102,7 +104,7 @@ class OrderedGroups:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slices: Slices | None = None
+    slices: int | None = None
 
     @property
     def is_sliced(self) -> bool:
@@ -120,7 +122,8 @@ class OrderedGroups:
         counts = counts or {}
         if self.is_sliced:
             window = self._slice_window
-            rows = self._with_context(self._borrowed_rows(lookups.values(), counts))
+            own = self._by_slice(self.rows)
+            rows = self._with_context(own, self._borrowed_rows(own, lookups.values(), counts))
             numbers = {
                 name: f"IF({_SIDE} = 0, coalesce(max({quoted(name)}) {window.over(_SO_FAR)}, 0)"
                 f" + count(IF({_SIDE} = 0, {counted}, NULL)) {window.over(_SO_FAR)},"
@@ -140,7 +143,8 @@ class OrderedGroups:
         window = self._group_window
         if self.is_sliced:
             window = self._slice_window
-            rows = self._with_context(self._totals_of_other_slices(rows, calls), rows)
+            own = self._by_slice(rows)
+            rows = self._with_context(own, self._totals_of_other_slices(rows, calls))
         values = {name: f"{calls[name]} {window.over(totals[name].frame)}" for name in totals}
         return self._own_rows(_with_sql(rows, values))
 
@@ -159,9 +163,14 @@ class OrderedGroups:
     def _slice_window(self) -> _Window:
         return _Window((*self.keys, SLICE), (_SIDE, *self.order))
 
-    def _with_context(self, context: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        own = (self.rows if rows is None else rows).withColumn(_SIDE, F.lit(0))
-        return own.unionByName(context, allowMissingColumns=True).repartition(*self.keys, SLICE)
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        """Shuffle to a fixed number of partitions, so that two such frames unite without another."""
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(max(usual, self.slices // 4), *self.keys, SLICE)
+
+    def _with_context(self, own: DataFrame, context: DataFrame) -> DataFrame:
+        own = own.withColumn(_SIDE, F.lit(0))
+        return own.unionByName(self._by_slice(context), allowMissingColumns=True)
 
     def _own_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{_SIDE} = 0").drop(SLICE, _SIDE) if self.is_sliced else rows
@@ -169,7 +178,7 @@ class OrderedGroups:
     def _totals_of_other_slices(self, rows: DataFrame, calls: Mapping[str, str]) -> DataFrame:
         """Two rows per slice, which stand for everything before it and everything after it."""
         per_slice = (
-            rows.where(self.slices.members)
+            rows.where(F.col(SLICE).isNotNull())
             .groupBy(*self.keys, SLICE)
             .agg(*(F.expr(call).alias(name) for name, call in calls.items()))
         )
@@ -181,7 +190,9 @@ class OrderedGroups:
 
         return side(-1, "ASC").unionByName(side(1, "DESC"))
 
-    def _borrowed_rows(self, lookups: Iterable[Lookup], counts: Mapping[str, str]) -> DataFrame:
+    def _borrowed_rows(
+        self, own: DataFrame, lookups: Iterable[Lookup], counts: Mapping[str, str]
+    ) -> DataFrame:
         """Copies of the rows that a lookup can reach from another slice, one for each such slice.
 
         A row is in reach from as far away as the n-th next row that the lookup counts. Every slice
@@ -203,7 +214,7 @@ class OrderedGroups:
             return f"{function}({', '.join([SLICE, *slices])})" if reach else SLICE
 
         edges = _with_sql(
-            self._edge_rows(depths, counts),
+            self._edge_rows(own, depths, counts),
             {
                 "_first": farthest("least", ahead, -1, "0"),
                 "_last": farthest("greatest", back, 1, f"max({SLICE}) {window.over(_WHOLE)}"),
@@ -214,7 +225,9 @@ class OrderedGroups:
         borrowed = _with_sql(copies.where(f"_target != {SLICE}"), moved)
         return borrowed.drop("_first", "_last", "_target")
 
-    def _edge_rows(self, depths: Mapping[str, int], counts: Mapping[str, str]) -> DataFrame:
+    def _edge_rows(
+        self, own: DataFrame, depths: Mapping[str, int], counts: Mapping[str, str]
+    ) -> DataFrame:
         """Each slice's first and last few known rows per expression, counted along the group."""
         in_slice = _Window((*self.keys, SLICE), self.order)
         so_far, whole = in_slice.over(_SO_FAR), in_slice.over(_WHOLE)
@@ -225,7 +238,9 @@ class OrderedGroups:
         )
         local = {name: f"count({counted}) {so_far}" for name, counted in counts.items()}
         flags = {"_near_edge": near_edge, "_closes": f"count(1) {so_far} = count(1) {whole}"}
-        edges = _with_sql(self._sliced_rows(), local | flags)
+        # A plain filter would move below the shuffle, and make it a second one with its own scan.
+        marked = own.withColumn("_is_sliced", evaluated_once(F.col(SLICE).isNotNull()))
+        edges = _with_sql(marked.where("_is_sliced").drop("_is_sliced"), local | flags)
 
         before = self._group_window.over(_BEFORE)
         along_group = {
@@ -234,11 +249,6 @@ class OrderedGroups:
         }
         return _with_sql(edges.where("_near_edge"), along_group).drop(*flags)
 
-    def _sliced_rows(self) -> DataFrame:
-        """The rows of long groups, spread by their number: by bytes, copies would share a task."""
-        tasks = max(self.rows.sparkSession.sparkContext.defaultParallelism, self.slices.count // 4)
-        return self.rows.where(self.slices.members).repartition(tasks, *self.keys, SLICE)
-
 
 def in_order(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
@@ -247,7 +257,7 @@ def in_order(
 
     This counts the rows per key at once. Where that is costly, pass as ``sizes`` the
     :func:`~thermofleet.plans.skew.group_sizes` of a cheaper frame whose groups are no shorter.
-    Long groups are read more than once, so ``df`` must give the same rows each time.
+    If a group is long, the keys and order are read once more to choose the cuts.
     """
     limit = long_group_limit(group_sizes(df, keys) if sizes is None else sizes)
     rows, slices = (df, None) if limit is None else cut_into_slices(df, keys, order, limit)

@@ -6,12 +6,12 @@ groups are cut, each into as many slices as its length calls for.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.functions.names import quoted
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.workspace import materialize
 
 LONG_GROUP_SETTING = "spark.thermofleet.longGroupRows"
@@ -21,9 +21,6 @@ _LEAST_LIMIT = 50_000
 _GREATEST_LIMIT = 2_000_000
 _SLICES_PER_LIMIT = 8
 
-# Slices grow rather than exceed this number, which bounds everything broadcast about them.
-MAX_SLICES = 100_000
-
 _SAMPLES_PER_SLICE = 16
 _SEARCH_FAN_OUT = 32
 
@@ -31,24 +28,13 @@ SLICE = "_slice"
 SIZE = "_size"
 
 
-@dataclass(frozen=True)
-class Slices:
-    """How many slices there are, and a condition for being in one that reaches the scan."""
-
-    count: int
-    members: Column
-
-
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of rows per key, which reads no other column."""
     return df.groupBy(*keys).agg(F.count("*").alias(SIZE))
 
 
 def long_group_limit(sizes: DataFrame) -> int | None:
-    """The row count above which a group is long, or None if no group is.
-
-    Fewer than ``MAX_SLICES`` groups can exceed the limit, whatever the size of the data.
-    """
+    """The row count above which a group is long, or None if no group is."""
     spark = sizes.sparkSession
     total, longest = sizes.agg(F.sum(SIZE), F.max(SIZE)).first()
     if not total:
@@ -56,7 +42,6 @@ def long_group_limit(sizes: DataFrame) -> int | None:
     core_share = total // spark.sparkContext.defaultParallelism
     wanted = spark.conf.get(LONG_GROUP_SETTING, None)
     limit = int(wanted or min(max(core_share, _LEAST_LIMIT), _GREATEST_LIMIT))
-    limit = max(limit, total * _SLICES_PER_LIMIT // MAX_SLICES)
     return limit if longest > limit else None
 
 
@@ -67,19 +52,17 @@ def slice_rows(limit: int) -> int:
 
 def cut_into_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-) -> tuple[DataFrame, Slices]:
+) -> tuple[DataFrame, int]:
     """Add ``SLICE``: null in short groups, and in long ones a number that rises with the order.
 
-    A row finds its slice by descending a shallow tree of ranges, one broadcast join per level, so
-    the search needs no shuffle and few comparisons even among very many slices.
+    Also returns the number of slices. A row finds its own by descending a shallow tree of ranges,
+    with one join and few comparisons per level. A level is broadcast if it is small. One that is not
+    has many nodes to join on, so its shuffle is balanced.
     """
     starts = materialize(_slice_starts(df, keys, order, limit))
-    first_key = F.col(keys[0]) if keys else F.lit(0)
-    slices, last_slice, first_keys = starts.agg(
-        F.count("*"), F.max("_number"), F.collect_set(first_key)
+    slices, groups, last_slice = starts.agg(
+        F.count("*"), F.count_if(F.col("_number") == 0), F.max("_number")
     ).first()
-    if slices > 2 * MAX_SLICES:
-        return cut_into_slices(df, keys, order, 2 * limit)
 
     span = 1
     while slices and span * _SEARCH_FAN_OUT <= last_slice:
@@ -88,10 +71,9 @@ def cut_into_slices(
     root = F.lit(0) if keys else F.hash(order[-1]) % 1
     sliced = df.withColumns({SLICE: root, "_place": F.struct(*order)})
     while span:
-        sliced = _descend(sliced, starts, keys, span)
+        sliced = _descend(sliced, starts, keys, span, most_ranges=slices // span + groups)
         span //= _SEARCH_FAN_OUT
-    may_be_long = first_key.isin(first_keys) | first_key.isNull()
-    return sliced.drop("_place"), Slices(slices, may_be_long & F.col(SLICE).isNotNull())
+    return sliced.drop("_place"), slices
 
 
 def _slice_starts(
@@ -99,9 +81,9 @@ def _slice_starts(
 ) -> DataFrame:
     """Where each slice of each long group starts; the first slice has no lower end.
 
-    The starts are evenly spaced rows of a sample, which holds about ``_SAMPLES_PER_SLICE`` times
-    ``MAX_SLICES`` rows at most. It decides only where to cut, never what a result holds. Rows are
-    drawn by a hash of the last order column, so the others are computed for the sample alone.
+    The starts are evenly spaced rows of a sample of ``_SAMPLES_PER_SLICE`` rows per slice, which
+    decides only where to cut, never what a result holds. Rows are drawn by a hash of the last order
+    column, so the others are computed for the sample alone.
     """
     stride = min(_SAMPLES_PER_SLICE, slice_rows(limit))
     fraction = stride / slice_rows(limit)
@@ -122,7 +104,9 @@ def _slice_starts(
     )
 
 
-def _descend(sliced: DataFrame, starts: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+def _descend(
+    sliced: DataFrame, starts: DataFrame, keys: Sequence[str], span: int, most_ranges: int
+) -> DataFrame:
     """Narrow each row's ``SLICE`` down to the first of ``span`` consecutive slices."""
     group = Window.partitionBy(*keys).orderBy("_number")
     ranges = (
@@ -136,5 +120,6 @@ def _descend(sliced: DataFrame, starts: DataFrame, keys: Sequence[str], span: in
         "coalesce(_from <= _place, true)",
         "coalesce(_place < _to, true)",
     ]
-    joined = sliced.join(F.broadcast(ranges), F.expr(" AND ".join(in_range)), "left")
+    ranges = broadcast_if_small(ranges, most_ranges)
+    joined = sliced.join(ranges, F.expr(" AND ".join(in_range)), "left")
     return joined.withColumn(SLICE, F.col("_number")).drop(*ranges.columns)

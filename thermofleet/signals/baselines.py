@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from thermofleet.operators.distributions import signal_value_counts
 from thermofleet.operators.filters import main_units
 from thermofleet.operators.reshape import unpivot_readings
+from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.skew import SIZE, group_sizes, long_group_limit
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import MODULE, TEMPERATURES
@@ -37,7 +38,7 @@ def clipped_baselines(
     if limit is None:
         return _clip_short_groups(histogram, deviations)
 
-    long_groups = F.broadcast(materialize(sizes.where(F.col(SIZE) > limit)))
+    long_groups = broadcast_if_small(materialize(sizes.where(F.col(SIZE) > limit)))
     short = _clip_short_groups(histogram.join(long_groups, _KEYS, "left_anti"), deviations)
     long = materialize(histogram.join(long_groups, _KEYS, "left_semi"))
     return short.unionByName(_clip_long_groups(long, deviations))
@@ -75,7 +76,7 @@ def _clip(deviations: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _clip_long_groups(histogram: DataFrame, deviations: float) -> DataFrame:
-    """Narrow each group's range pass by pass. The groups are few, so their ranges are broadcast."""
+    """Narrow each group's range pass by pass."""
     value, n, reach = F.col("signal_value"), F.col("n"), deviations * F.col("stddev")
     mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(n * value) / F.sum(n))
     ranges = histogram.groupBy(*_KEYS).agg(
@@ -83,12 +84,13 @@ def _clip_long_groups(histogram: DataFrame, deviations: float) -> DataFrame:
         F.max(value).alias("high"),
         F.sum(n).alias("total"),
     )
+    per_group = partial(broadcast_if_small, rows=ranges.count())
     while True:
-        kept = histogram.join(F.broadcast(ranges), _KEYS).where("signal_value BETWEEN low AND high")
+        kept = histogram.join(per_group(ranges), _KEYS).where("signal_value BETWEEN low AND high")
         means = kept.groupBy(*_KEYS).agg(mean.alias("mean"))
         squares = F.sum(n * F.pow(value - F.col("mean"), 2))
         result = materialize(
-            kept.join(F.broadcast(means), _KEYS)
+            kept.join(per_group(means), _KEYS)
             .groupBy(*_KEYS)
             .agg(
                 F.sum(n).alias("kept"),
