@@ -1,4 +1,7 @@
-"""Session settings that suit the jobs. Results never depend on them."""
+"""Session settings that suit the jobs. Results never depend on them.
+
+The command line applies them to the session that it starts. No other code changes a session.
+"""
 
 from pyspark.sql import SparkSession
 

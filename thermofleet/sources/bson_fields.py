@@ -18,6 +18,7 @@ _FIXED_SIZES = {_UNDEFINED: 0, _NULL: 0, _TIMESTAMP: 8, _MAX_KEY: 0, _MIN_KEY: 0
 _EPOCH = datetime(1970, 1, 1)
 
 Scalar = str | int | float | None
+Spans = list[tuple[int, int]]
 
 
 def length_at(data: bytes, at: int) -> int:
@@ -46,13 +47,18 @@ def read_fields(data: bytes, start: int, end: int) -> dict[str, Scalar]:
     Object ids and date-times come as text. Values that no column can hold, such as nested
     documents, are checked and come as None.
     """
+    nested: Spans = []
     try:
-        return _fields(data, start, end)
-    except (IndexError, RecursionError, StructError) as error:
+        fields = _fields(data, start, end, nested)
+        while nested:
+            _fields(data, *nested.pop(), nested)
+    except (IndexError, StructError) as error:
         raise ValueError("a value runs past the end of the document") from error
+    return fields
 
 
-def _fields(data: bytes, start: int, end: int) -> dict[str, Scalar]:
+def _fields(data: bytes, start: int, end: int, nested: Spans) -> dict[str, Scalar]:
+    """One document's fields. The documents inside it are only noted in ``nested``."""
     fields = {}
     at, last = start + LENGTH_BYTES, end - 1
     while at < last:
@@ -63,13 +69,13 @@ def _fields(data: bytes, start: int, end: int) -> dict[str, Scalar]:
             layout, size = _NUMBERS[kind]
             fields[name], at = unpack_from(layout, data, name_end + 1)[0], name_end + 1 + size
         else:
-            fields[name], at = _value(kind, data, name_end + 1)
+            fields[name], at = _value(kind, data, name_end + 1, nested)
     if at != last or data[last]:
         raise ValueError("the elements don't end where the document does")
     return fields
 
 
-def _value(kind: int, data: bytes, at: int) -> tuple[Scalar, int]:
+def _value(kind: int, data: bytes, at: int, nested: Spans) -> tuple[Scalar, int]:
     """The value that starts at ``at``, and where it ends."""
     if kind in (_STRING, _SYMBOL):
         return _string(data, at)
@@ -79,17 +85,17 @@ def _value(kind: int, data: bytes, at: int) -> tuple[Scalar, int]:
         return _date_time_text(unpack_from("<q", data, at)[0]), at + 8
     if kind == _DECIMAL:
         return _decimal(int.from_bytes(data[at : at + 16], "little")), at + 16
-    return None, _skip(kind, data, at)
+    return None, _skip(kind, data, at, nested)
 
 
-def _skip(kind: int, data: bytes, at: int) -> int:
+def _skip(kind: int, data: bytes, at: int, nested: Spans) -> int:
     if kind in _FIXED_SIZES:
         return at + _FIXED_SIZES[kind]
     if kind == _BOOLEAN and data[at] <= 1:
         return at + 1
     if kind in (_DOCUMENT, _ARRAY):
         end = at + _length(data, at, least=SMALLEST_DOCUMENT)
-        _fields(data, at, end)
+        nested.append((at, end))
         return end
     if kind == _BINARY:
         return at + LENGTH_BYTES + 1 + _length(data, at, least=0)
@@ -100,7 +106,7 @@ def _skip(kind: int, data: bytes, at: int) -> int:
     if kind == _POINTER:
         return _string(data, at)[1] + 12
     if kind == _SCOPED_CODE:
-        return _skip(_DOCUMENT, data, _string(data, at + LENGTH_BYTES)[1])
+        return _skip(_DOCUMENT, data, _string(data, at + LENGTH_BYTES)[1], nested)
     raise ValueError(f"no valid value of type {kind:#04x}")
 
 

@@ -21,11 +21,6 @@ from thermofleet.sources.files import open_in_task
 _CONVINCING_DOCUMENTS = 3
 _GUESS_BYTES = 256 * 1024
 
-# The store allows documents of 16 MiB. A prefix far beyond that is corrupt, and is not read.
-_LARGEST_DOCUMENT = 256 * 1024 * 1024
-
-_BLOCK = ("file_name", "modified_at", "first_index", "start", "content")
-
 Batches = Iterator[pa.RecordBatch]
 Step = Callable[[Iterator[dict]], Iterator[dict]]
 
@@ -33,8 +28,8 @@ Step = Callable[[Iterator[dict]], Iterator[dict]]
 def dump_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     """Blocks of about ``block_bytes`` from the rows of ``read_files``; a small file is one block.
 
-    A block has its file's ``file_name`` and ``modified_at``, the ``first_index`` and byte ``start``
-    of its first document, and its ``content``.
+    A block has its file's ``file_name`` and ``modified_at``, and the ``first_index`` and byte
+    ``start`` of its first document. Tasks get its bytes from :func:`content_of`.
     """
     zero, length = F.lit(0).cast("long"), F.col("length")
     files = files.withColumns({"first_index": zero, "start": zero})
@@ -57,8 +52,13 @@ def dump_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
         return rows.mapInArrow(partial(_row_by_row, step), ranges.schema)
 
     guesses = apply(ranges, _guess_blocks).repartition("path").sortWithinPartitions("path", "stop")
-    large = apply(apply(guesses, _join_up).repartition(tasks), _read_content)
-    return files.where(length <= block_bytes).select(*_BLOCK).union(large.select(*_BLOCK))
+    large = apply(guesses, _join_up).repartition(tasks)
+    return files.where(length <= block_bytes).unionByName(large, allowMissingColumns=True)
+
+
+def content_of(block: dict) -> bytes:
+    """A block's bytes. Those of a large file are read by the task that decodes them."""
+    return block["content"] if block["end"] is None else _read(block, block["end"])
 
 
 def rows_of(batches: Batches) -> Iterator[dict]:
@@ -108,16 +108,12 @@ def _hopped(block: dict, data: bytes) -> dict:
     documents = size = 0
     while block["start"] + size < block["stop"] and size + LENGTH_BYTES <= len(data):
         length, left = length_at(data, size), block["length"] - block["start"] - size
-        if not SMALLEST_DOCUMENT <= length <= min(left, _LARGEST_DOCUMENT):
+        if not SMALLEST_DOCUMENT <= length <= left:
             break
         documents, size = documents + 1, size + length
     return block | {"documents": documents, "end": block["start"] + size}
 
 
-def _read_content(blocks: Iterator[dict]) -> Iterator[dict]:
-    return (block | {"content": _read(block, block["end"])} for block in blocks)
-
-
 def _read(block: dict, end: int) -> bytes:
     files, path = open_in_task(block["path"])
     with files.open_input_file(path) as stream:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import DOCUMENT_FIELDS, TELEMETRY
 from thermofleet.sources.bson_fields import Scalar, documents_in
-from thermofleet.sources.dump_blocks import Batches, dump_blocks, rows_of
+from thermofleet.sources.dump_blocks import Batches, content_of, dump_blocks, rows_of
 from thermofleet.sources.files import read_files
 
 # Larger files are decoded by several tasks, in blocks of about this size.
@@ -40,7 +40,7 @@ def read_dumps(
     ``modified_at``, ``doc_index`` and the text, int and double columns of ``schema``; broken files
     have ``file_name``, ``doc_index``, ``byte_offset`` and ``reason``.
     """
-    blocks = dump_blocks(read_files(spark, folder), block_bytes)
+    blocks = dump_blocks(read_files(spark, folder, block_bytes), block_bytes)
     decode = partial(_decode_blocks, to_arrow_schema(schema))
     decoded = materialize(blocks.mapInArrow(decode, StructType(_PLACE.fields + schema.fields)))
     broken = materialize(
@@ -57,7 +57,7 @@ def read_dumps(
 def _decode_blocks(schema: pa.Schema, batches: Batches) -> Batches:
     places, documents = [], []
     for block in rows_of(batches):
-        decoded = enumerate(documents_in(block["content"]), block["first_index"])
+        decoded = enumerate(documents_in(content_of(block)), block["first_index"])
         for index, (offset, fields, reason) in decoded:
             file = block["file_name"], block["modified_at"]
             places.append((*file, index, block["start"] + offset, reason))

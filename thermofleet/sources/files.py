@@ -1,10 +1,12 @@
 """Folders of dump and registry files, and archive tables that hold such files one per row."""
 
+import math
 import os
+import re
 from base64 import urlsafe_b64encode
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,24 +22,31 @@ from thermofleet.sources.tables import read_table
 _UNPACKED = r"\Aunpacked@(-?\d+)@(.*)\z"
 _LONGEST_NAME = 200
 
+# The paths that Spark's readers pass over, and those among them that only tools write for themselves.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
+_BOOKKEEPING = re.compile(r"(^|/)(\.[^/]*\.crc$|_SUCCESS$|_temporary/)|\._COPYING_$")
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file under a folder.
+_FILE = "path string, micros long, length long, content binary"
 
-    The columns are ``file_name`` (relative to the folder), ``modified_at``, ``path``, ``length``
-    and ``content``, which is only read if it is used.
-    """
-    files = _scan(spark, folder).withColumnRenamed("modificationTime", "modified_at")
-    return _with_original_names(files, folder)
 
+def read_files(spark: SparkSession, folder: str, most_bytes: float = math.inf) -> DataFrame:
+    """One row per file under a folder, also if it is empty or its name starts with ``_`` or ``.``.
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each empty file under a folder; Spark lists these but reads no row."""
-    files = _scan(spark, folder)
-    listed = [unquote(uri).replace("file:///", "file:/", 1) for uri in files.inputFiles()]
-    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-    unread = paths.join(files, "path", "left_anti").withColumn("modified_at", F.lit(None))
-    return _with_original_names(unread, folder).select("file_name")
+    The columns are ``file_name`` (relative to the folder), ``modified_at``, ``path``, ``length``
+    and ``content``. Use the content only of files with at most ``most_bytes``.
+    """
+    root = Storage(spark, str(folder)).root
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+    # Tasks list the folder for what that scan leaves out: one its top level, and others the rest.
+    passed_over = (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(partial(_subfolders, root), "folder string")
+        .repartition("folder")
+        .mapInArrow(partial(_passed_over, root, most_bytes), _FILE)
+        .withColumn("micros", F.timestamp_micros("micros"))
+    )
+    files = scanned.union(passed_over).withColumnRenamed("modificationTime", "modified_at")
+    return _with_original_names(files, root)
 
 
 def unpack_archive(archive: DataFrame, content: str, folder: str) -> str:
@@ -66,12 +75,30 @@ def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+def _subfolders(root: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, top = open_in_task(root)
+    if files.get_file_info(top).type == fs.FileType.Directory:
+        below = [entry.path for entry in files.get_file_info(fs.FileSelector(top)) if not entry.is_file]
+        yield pa.record_batch({"folder": [top, *below]})
+
+
+def _passed_over(
+    root: str, most_bytes: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, top = open_in_task(root)
+    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+        for entry in files.get_file_info(fs.FileSelector(folder, recursive=folder != top)):
+            name = entry.path[len(top) + 1 :]
+            is_wanted = entry.is_file and not _BOOKKEEPING.search(name)
+            if is_wanted and (not entry.size or _HIDDEN.search(name)):
+                with files.open_input_file(entry.path) as stream:
+                    content = stream.read() if entry.size <= most_bytes else b""
+                found = {"path": f"{root}/{name}", "micros": entry.mtime_ns // 1_000_000 * 1000}
+                yield pa.RecordBatch.from_pylist([found | {"length": entry.size, "content": content}])
 
 
-def _with_original_names(files: DataFrame, folder: str) -> DataFrame:
-    relative = F.substr("path", F.lit(len(Storage(files.sparkSession, str(folder)).root) + 2))
+def _with_original_names(files: DataFrame, root: str) -> DataFrame:
+    relative = F.substr("path", F.lit(len(root) + 2))
     micros, encoded = (F.regexp_extract(relative, _UNPACKED, group) for group in (1, 2))
     archived_name = F.unbase64(F.translate(encoded, "-_/@", "+/")).cast("string")
     return files.withColumns(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from thermofleet.functions.names import quoted
 from thermofleet.plans.barriers import evaluated_once
 from thermofleet.schema import DOCUMENT_FIELDS, TELEMETRY
+from thermofleet.sources.json_second_reading import read_as_variants
 
 # The kinds of JSON value that fit each column type. Objects and arrays never cast to a number.
 _FITS = {"string": "= 'STRING'", "int": "= 'BIGINT'", "double": "NOT IN ('STRING', 'BOOLEAN')"}
@@ -21,22 +22,40 @@ _FITS = {"string": "= 'STRING'", "int": "= 'BIGINT'", "double": "NOT IN ('STRING
 def with_document(df: DataFrame, text: str) -> DataFrame:
     """Add ``document``, a variant that is null unless the text is exactly one JSON value.
 
-    Of a name that an object has twice the last value counts; Spark offers that only as a session
-    setting, which this turns on.
+    Of a name that an object has twice the last value counts. Only the texts that Spark's parser turns
+    down go to Python for a second reading.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. It has read all of the text only if, in an array, it
     # gets to a following end mark, which the text cannot forge because it is the text's own hash.
     end_mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
     complete = F.try_variant_get("_wrapped", "$[1]", "long") == end_mark
+    second_reading = F.arrow_udf(read_as_variants, VariantType())
+    turned_down = F.when(F.col("_wrapped").isNull(), F.col(text).cast("binary"))
+    document = F.when(complete, F.variant_get("_wrapped", "$[0]", "variant"))
     return (
         df.withColumn("_wrapped", evaluated_once(F.try_parse_json(wrapped)))
-        .withColumn("document", F.when(complete, F.variant_get("_wrapped", "$[0]", "variant")))
+        .withColumn("document", document.otherwise(second_reading(turned_down)))
         .drop("_wrapped")
     )
 
 
+def parse_report_lines(lines: DataFrame, schema: StructType = TELEMETRY) -> DataFrame:
+    """The report in each ``value``, which is a line of JSON. A broken line gives a row of nulls.
+
+    Fields are named as in the report store. Only a line without ``_id`` that has ``record_id`` or
+    ``timestamp_text`` is taken for an exported record, whose fields are named as the columns.
+    """
+    fields = {name: DOCUMENT_FIELDS.get(name, name.upper()) for name in schema.names}
+    documents = with_document(lines.where(F.col("value").rlike(r"\S")), "value")
+    lacks_id = F.try_variant_get("document", "$._id", "variant").isNull()
+    is_exported = lacks_id & F.col("value").rlike(r'"(record_id|timestamp_text)"\s*:')
+    exported = evaluated_once(F.when(is_exported, F.from_json("value", schema)))
+    typed = with_typed_fields(documents.withColumn("_exported", exported), schema, fields)
+    names = map(quoted, schema.names)
+    return typed.selectExpr(*(f"IF(isnull(_exported), {c}, _exported.{c}) AS {c}" for c in names))
+
+
 def with_typed_fields(
     df: DataFrame,
     schema: StructType = TELEMETRY,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofleet.functions.names import quoted
+from thermofleet.plans.workspace import materialize
 from thermofleet.schema import DEVICES, REGISTRY_ARRAY, REGISTRY_FIELDS
-from thermofleet.sources.files import empty_files, read_files
+from thermofleet.sources.files import read_files
 from thermofleet.sources.json_documents import with_document, with_typed_fields
 
 
@@ -21,15 +22,15 @@ def read_registry(
     text = F.try_validate_utf8(F.col("content").cast("string"))
     files = read_files(spark, folder).select("file_name", "modified_at", text.alias("text"))
     declared = f"struct<{quoted(field)}: array<variant>>"
-    parsed = with_document(files, "text").withColumn(
-        "entries", F.col("document").try_cast(declared)[field]
+    array = F.col("document").try_cast(declared)[field]
+    reason = "CASE WHEN document IS NULL THEN 'not_json' WHEN entries IS NULL THEN 'no_entry_array' END"
+    place = ["file_name", "modified_at", "entry_index"]
+    elements = (
+        with_document(files, "text")
+        .withColumn("entries", array)
+        .withColumn("reason", F.expr(reason))
+        .select(*place[:2], "reason", F.posexplode_outer("entries").alias("entry_index", "document"))
     )
-
-    elements = parsed.select(
-        "file_name", "modified_at", F.posexplode("entries").alias("entry_index", "document")
-    )
-    entries = with_typed_fields(elements, DEVICES, REGISTRY_FIELDS).where("is_object")
-    reason = F.when(F.col("document").isNull(), "not_json").otherwise("no_entry_array")
-    unusable = parsed.where(F.col("entries").isNull()).select("file_name", reason.alias("reason"))
-    empty = empty_files(spark, folder).withColumn("reason", F.lit("not_json"))
-    return entries.drop("document", "is_object"), unusable.unionByName(empty)
+    parsed = materialize(with_typed_fields(elements, DEVICES, REGISTRY_FIELDS).drop("document"))
+    entries = parsed.where("is_object").select(*place, *DEVICES.names)
+    return entries, parsed.where("reason IS NOT NULL").select("file_name", "reason")

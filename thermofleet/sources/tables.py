@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from thermofleet.functions.names import quoted
 from thermofleet.schema import TABLES, TELEMETRY
-from thermofleet.session import apply_defaults
+from thermofleet.sources.json_documents import parse_report_lines
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -20,9 +20,12 @@ def scan_telemetry(
 ) -> DataFrame:
     """Read sparse reports, such as Parquet or JSON lines, as one wide table.
 
-    Columns that a file lacks are null. Pass ``schema=None`` to take the schema from the files.
+    Columns that a file lacks are null. JSON lines may be the store's own documents or exported
+    records. Pass ``schema=None`` to take the schema and the names from the files.
     """
-    return nan_to_null(apply_defaults(spark).read.load(path, format=format, schema=schema))
+    if format == "json" and schema is not None:
+        return nan_to_null(parse_report_lines(spark.read.text(path), schema))
+    return nan_to_null(spark.read.load(path, format=format, schema=schema))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,8 +35,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables of a data folder."""
-    reader = apply_defaults(spark).read.schema(TABLES[name])
-    return nan_to_null(reader.parquet(table_path(data_dir, name)))
+    return nan_to_null(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
