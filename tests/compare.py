@@ -1,5 +1,7 @@
 """Comparing results with each other and with SQL, regardless of row order and rounding noise."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -28,9 +30,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-8, atol=1e-9)
 
 
-def rewritten_buckets(before: DataFrame, after: DataFrame) -> int:
-    """How many bucket folders of a stored table lost a file between two reads."""
-    return len({Path(file).parent for file in set(before.inputFiles()) - set(after.inputFiles())})
+@contextmanager
+def rows_written(folder: Path) -> Iterator[list[dict]]:
+    """A list that gets the rows of all Parquet files that the block adds under a folder."""
+    before, rows = set(folder.rglob("*.parquet")), []
+    yield rows
+    for file in set(folder.rglob("*.parquet")) - before:
+        rows += pq.ParquetFile(file).read().to_pylist()
 
 
 def _sorted(table: pa.Table) -> pd.DataFrame:

@@ -11,6 +11,7 @@ from tests.awkward_fleet import awkward_tables, document
 from tests.builders import START, bson, column, frame, series, tuples, write_files, write_tables
 from tests.compare import assert_same_rows
 from thermofleet.ingest import queries
+from thermofleet.ingest.backups import audit_backups
 from thermofleet.ingest.dumps import ingest_bson_dump
 from thermofleet.ingest.history import restore_dumps
 from thermofleet.schema import REPORT_COLUMNS
@@ -148,3 +149,52 @@ def test_restoring_again_adds_nothing(spark, tmp_path):
         assert column(restore_dumps(reports, folder, f"{tmp_path}/out"), "record_id") == ["a", "b"]
     quarantine = read_output(spark, f"{tmp_path}/out/dump_quarantine")
     assert column(quarantine, "reason", "doc_index") == ["no record id", "cut short"]
+
+
+def test_deep_nesting_is_checked_but_is_no_fault():
+    sound, corrupt = bson({}), BROKEN["unknown type"]
+    for _ in range(5000):
+        sound, corrupt = (bson({"_id": "a", "inner": (0x03, inner)}) for inner in (sound, corrupt))
+    assert read_fields(sound, 0, len(sound)) == {"_id": "a", "inner": None}
+    with pytest.raises(ValueError, match="0x42"):
+        read_fields(corrupt, 0, len(corrupt))
+
+
+def test_a_huge_document_is_read_with_those_after_it(spark, tmp_path):
+    size = 257 << 20
+    start = bson({"_id": "huge", "attachment": (0x05, struct.pack("<i", size) + b"\0")})
+    with open(tmp_path / "dump", "wb") as dump:
+        dump.write(struct.pack("<i", len(start) + size) + start[4:])
+        dump.seek(len(start) + size)
+        dump.write(GOOD)
+    documents, broken = read_dumps(spark, tmp_path, block_bytes=64 << 20)
+    assert column(documents, "record_id", "doc_index") == ["huge", "a"] and broken.isEmpty()
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 40])
+def test_files_that_spark_hides_are_read_once_but_bookkeeping_is_not(spark, tmp_path, block_bytes):
+    names = [".c", "_b.bson", "_old/d", "_part=1/e", "a", "x/y/_f"]
+    files = dict.fromkeys(names, GOOD * 3) | {"_SUCCESS": "done", "x/.gone.crc": "checksum"}
+    documents, broken = read_dumps(spark, write_files(tmp_path, files), block_bytes)
+    assert tuples(documents.groupBy("file_name").count()) == [(name, 3) for name in names]
+    assert broken.isEmpty()
+
+
+def test_an_audit_compares_each_record_with_its_newest_backup(spark, tmp_path):
+    same, changed, lost = series(record_id=["same", "changed", "lost"], comp_rly=[1, 1, 1])
+    backed_up = [
+        same | {"timestamp_text": START, "ambientt": float("nan")},
+        changed,
+        changed | {"comp_rly": None, "timestamp_text": "junk", "ambientt": 60.0},
+        {"record_id": "extra"},
+        {"comp_rly": 1},
+    ]
+    folder = write_files(tmp_path / "in", {"a": b"".join(bson(document(r)) for r in backed_up)})
+    assert tuples(audit_backups(frame(spark, [same, changed, lost]), folder, f"{tmp_path}/out")) == [
+        ("changed", "differs", 2, "a", ["ambientt", "comp_rly", "timestamp_text"]),
+        ("extra", "only_in_backup", 1, "a", []),
+        ("lost", "not_backed_up", 0, None, []),
+        ("same", "equal", 1, "a", []),
+    ]
+    assert column(read_output(spark, f"{tmp_path}/out/statuses"), "records", "status") == [1] * 4
+    assert read_output(spark, f"{tmp_path}/out/quarantine").first().reason == "no record id"

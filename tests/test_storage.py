@@ -8,7 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import tuples
-from tests.compare import rewritten_buckets
+from tests.compare import rows_written
+from thermofleet.plans.concurrency import side_by_side
+from thermofleet.plans.workspace import materialize, releasing_tables
+from thermofleet.sources import stored_table
 from thermofleet.sources.outputs import export_records, publish, read_output
 from thermofleet.sources.stored_table import BUCKETS_SETTING, StoredTable
 from thermofleet.sources.versions import VersionLog
@@ -44,49 +47,87 @@ def test_exported_records_spell_out_nulls(spark, tmp_path):
     assert list(map(json.loads, lines)) == [{"a": None, "b": None, "c": ' "ü"\n'}]
 
 
-@pytest.mark.parametrize("compact", [False, True])
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, compact):
-    table = StoredTable(spark, tmp_path, F.col("id"))
-    table.overwrite(numbers(spark, *range(40)))
+def table_at(spark, path):
+    return StoredTable(spark, path, ["id"], F.col("id"))
+
+
+def test_an_update_writes_only_its_own_rows_and_replaces_all_rows_of_a_key(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    table.put(numbers(spark, None, 7, *range(40)))
     before = table.read()
-    table.upsert(numbers(spark, 7, value="new"), ["id"], compact)
+    with rows_written(tmp_path) as written:
+        table.put(numbers(spark, None, 7, value="new"))
 
-    assert tuples(table.read()) == [(key, "new" if key == 7 else "old") for key in range(40)]
-    assert rewritten_buckets(before, table.read()) == 1
-    if compact:
-        assert len(set(table.read().inputFiles()) - set(before.inputFiles())) == 1
+    expected = [(key, "new" if key in (None, 7) else "old") for key in (None, *range(40))]
+    assert tuples(table.read()) == tuples(read_output(spark, tmp_path)) == expected
+    assert len(written) == 2
     assert before.where("value = 'new'").isEmpty()
 
+    matching = table.matching(numbers(spark, 7))
+    assert tuples(matching) == [(7, "new")]
+    assert len({Path(file).parent.name for file in matching.inputFiles()}) == 1
+
+
+def test_small_layers_are_merged_without_rewriting_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_LAYERS", 3)
+    table = table_at(spark, tmp_path)
+    table.put(spark.range(20_000).withColumn("value", F.lit("old")))
+    with rows_written(tmp_path) as written:
+        for update in range(6):
+            table.put(numbers(spark, 0, update + 1, value=f"update {update}"))
+    assert len(VersionLog(spark, tmp_path).current["layers"]) <= 3 and len(written) < 30
+    changed = [(0, "update 5"), *((update + 1, f"update {update}") for update in range(6))]
+    assert tuples(table.read().where("value != 'old'")) == changed
+
+    table.compact()
+    assert spark.read.parquet(*VersionLog(spark, tmp_path).current_folders()).count() == 20_000
+
 
 def test_many_buckets_get_one_file_each_and_keep_their_number(spark, tmp_path, setting):
     setting(BUCKETS_SETTING, 12)
-    StoredTable(spark, tmp_path, F.col("id")).overwrite(numbers(spark, *range(200)))
+    table_at(spark, tmp_path).put(numbers(spark, *range(200)))
     assert len(read_output(spark, tmp_path).inputFiles()) == 12
 
     setting(BUCKETS_SETTING, 5)
-    StoredTable(spark, tmp_path, F.col("id")).upsert(numbers(spark, 1, 2, 3, value="new"), ["id"])
+    table_at(spark, tmp_path).put(numbers(spark, 1, 2, 3, value="new"))
     assert read_output(spark, tmp_path).count() == 200
+    assert table_at(spark, tmp_path).matching(numbers(spark, 3, 4, 5)).count() == 3
 
 
 def test_a_stopped_update_is_neither_visible_nor_recorded(spark, tmp_path):
-    StoredTable(spark, tmp_path, F.col("id")).overwrite(numbers(spark, 1), step=0)
+    table_at(spark, tmp_path).put(numbers(spark, 1), step=0)
     with pytest.raises(PySparkException):
-        StoredTable(spark, tmp_path, F.col("id")).append(failing(spark), step=1)
-    reopened = StoredTable(spark, tmp_path, F.col("id"))
+        table_at(spark, tmp_path).put(failing(spark), step=1)
+    reopened = table_at(spark, tmp_path)
     assert tuples(reopened.read()) == [(1, "old")]
     assert reopened.has_step(0) and not reopened.has_step(1)
 
 
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
-    first, second = (StoredTable(spark, tmp_path, F.col("id")) for _ in range(2))
-    first.append(numbers(spark, 1))
+    first, second = table_at(spark, tmp_path), table_at(spark, tmp_path)
+    first.put(numbers(spark, 1))
     with pytest.raises(FileExistsError):
-        second.append(numbers(spark, 2))
+        second.put(numbers(spark, 2))
     assert tuples(read_output(spark, tmp_path)) == [(1, "old")]
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_output(spark, tmp_path)
-    StoredTable(spark, tmp_path, F.col("id")).overwrite(numbers(spark))
+    table_at(spark, tmp_path).put(numbers(spark))
     assert read_output(spark, tmp_path).columns == ["id", "value"]
+
+
+def test_the_latest_version_is_found_after_any_number_of_commits(spark, tmp_path):
+    for number in range(1, 19):
+        VersionLog(spark, tmp_path).commit({"number": number})
+        assert VersionLog(spark, tmp_path).current == {"number": number}
+
+
+def test_only_the_tables_made_within_a_block_are_released(spark):
+    lasting = materialize(numbers(spark, 1))
+    with releasing_tables(spark):
+        (passing,) = side_by_side(spark, lambda: materialize(lasting))
+        files = [Path(file.removeprefix("file://")) for file in passing.inputFiles()]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and lasting.count() == 1

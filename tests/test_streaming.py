@@ -1,5 +1,6 @@
 """Streaming jobs revise what late reports overturn, and resume after a stop."""
 
+import json
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, column, frame, messages, series, tuples
+from tests.compare import rows_written
 from thermofleet.schema import TABLES
 from thermofleet.sources.outputs import read_output
 from thermofleet.sources.versions import VersionLog
@@ -114,3 +116,31 @@ def test_a_late_observation_withdraws_the_transition_it_overturns(deliver):
     job = revisions.alarm_transitions
     assert log(deliver(job, rest)) == [("b", "raised"), ("c", "cleared")]
     assert log(deliver(job, [late], crash=True)) == [("a", "raised"), ("c", "cleared")]
+
+
+@pytest.mark.parametrize(
+    ("job", "most_rows"),
+    [
+        (revisions.state_fill, 3),
+        (revisions.alarm_transitions, 3),
+        (summaries.signal_windows, 4),
+        (summaries.online_sessions, 1),
+        (summaries.fleet_maxima, 1),
+    ],
+)
+def test_one_report_writes_only_rows_of_its_own_module(tmp_path, deliver, job, most_rows):
+    sent = {"comp_rly": [0, 1, None], "alarm_01": ["", "A1", ""]}
+    fleet = [row for module in range(1000) for row in series(f"M{module}", **sent)]
+    late = fleet.pop(3 * 7 + 1)
+    deliver(job, fleet)
+    with rows_written(tmp_path / "output") as written:
+        deliver(job, [late])
+    assert {row["mac_address"] for row in written} == {"M7"} and len(written) <= most_rows
+
+
+def test_one_message_writes_only_its_own_record(tmp_path, deliver):
+    *earlier, last = messages(*(json.dumps({"_id": f"65d3{n % 1000}"}) for n in range(1001)))
+    deliver(ingest.ingest_messages, earlier, "report_messages")
+    with rows_written(tmp_path / "output") as written:
+        assert deliver(ingest.ingest_messages, [last], "report_messages").count() == 1000
+    assert [(row["record_id"], row["message_id"]) for row in written] == [("65d30", 1000)]

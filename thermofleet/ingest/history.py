@@ -1,75 +1,67 @@
 """Keeping a stored history table complete from backups and current from messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermofleet.ingest.merging import insert_missing, insert_or_replace, start_from
+from thermofleet.ingest.backups import identified_documents, newest_backups
+from thermofleet.ingest.merging import BACKUP, CORRECTION, merge_base, merge_changes, version
 from thermofleet.ingest.messages import latest_per_record, parse_messages
-from thermofleet.operators.ordering import first_per_group
 from thermofleet.plans.concurrency import side_by_side
 from thermofleet.schema import REPORT_COLUMNS
-from thermofleet.sources.dumps import read_dumps
 from thermofleet.sources.outputs import publish
 from thermofleet.sources.stored_table import StoredTable
 
 
 def record_table(spark: SparkSession, path: str) -> StoredTable:
     """A table keyed by record id, which keeps records stored in the same 18 hours together."""
-    return StoredTable(spark, path, cluster_by=F.substring("record_id", 1, 4))
+    return StoredTable(spark, path, ["record_id"], cluster_by=F.substring("record_id", 1, 4))
 
 
 def restore_dumps(reports: DataFrame, folder: str, output: str) -> DataFrame:
     """Add the records that only the dumps have to ``history``, a stored copy of ``reports``.
 
-    Of several documents with one id, the one backed up last counts. Broken files and documents
-    without an id are listed in ``dump_quarantine``.
+    Of several documents with one id, the one backed up last counts, whichever run brings it. Broken
+    files and documents without an id are listed in ``dump_quarantine``.
     """
-    history, backed_up = side_by_side(
-        reports.sparkSession,
-        lambda: _stored_history(reports, output),
-        lambda: _backed_up_records(reports.sparkSession, folder, f"{output}/dump_quarantine"),
+    spark = reports.sparkSession
+    history, documents = side_by_side(
+        spark,
+        lambda: _stored_history(spark, reports, output),
+        lambda: identified_documents(spark, folder, f"{output}/dump_quarantine"),
     )
-    insert_missing(history, backed_up, "record_id")
-    return history.read()
+    backed_up = version(BACKUP, "modified_at", "file_name", "doc_index")
+    return merge_changes(history, _with_origin(newest_backups(documents), "dump", backed_up))
 
 
-def upsert_messages(reports: DataFrame, messages: DataFrame, output: str) -> DataFrame:
+def upsert_messages(reports: DataFrame | None, messages: DataFrame, output: str) -> DataFrame:
     """Apply a batch of messages to ``history``, a stored copy of ``reports``, in one step.
 
-    A record's latest message supplies its whole row. Invalid messages are listed in
-    ``message_quarantine``.
+    A record's latest message supplies its whole row, whichever batch brings it. Invalid messages are
+    listed in ``message_quarantine``. New and changed ``reports`` are merged in; pass None once they
+    are stored, and the job reads only what the batch touches.
     """
+    spark = messages.sparkSession
     history, received = side_by_side(
-        reports.sparkSession,
-        lambda: _stored_history(reports, output),
+        spark,
+        lambda: _stored_history(spark, reports, output),
         lambda: _received_records(messages, f"{output}/message_quarantine"),
     )
-    insert_or_replace(history, received, "record_id")
-    return history.read()
-
-
-def _backed_up_records(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
-    documents, broken_files = read_dumps(spark, folder)
-    without_id = documents.where("record_id IS NULL").select(
-        "file_name", "doc_index", F.lit("no record id").alias("reason")
-    )
-    publish(broken_files.unionByName(without_id, allowMissingColumns=True), quarantine)
-    newest_first = [F.desc("modified_at"), F.desc("file_name"), F.desc("doc_index")]
-    newest = first_per_group(documents.where("record_id IS NOT NULL"), ["record_id"], newest_first)
-    return _with_origin(newest, "dump")
+    return merge_changes(history, received)
 
 
 def _received_records(messages: DataFrame, quarantine: str) -> DataFrame:
     valid, invalid = parse_messages(messages)
     publish(invalid, quarantine)
-    return _with_origin(latest_per_record(valid), "message")
+    received = version(CORRECTION, "received_at", number="message_id")
+    return _with_origin(latest_per_record(valid), "message", received)
 
 
-def _stored_history(reports: DataFrame, output: str) -> StoredTable:
-    history = record_table(reports.sparkSession, f"{output}/history")
-    start_from(history, _with_origin(reports, "history"))
+def _stored_history(spark: SparkSession, reports: DataFrame | None, output: str) -> StoredTable:
+    history = record_table(spark, f"{output}/history")
+    if reports is not None:
+        merge_base(history, _with_origin(reports, "history"))
     return history
 
 
-def _with_origin(reports: DataFrame, origin: str) -> DataFrame:
-    return reports.select(*REPORT_COLUMNS, F.lit(origin).alias("origin"))
+def _with_origin(reports: DataFrame, origin: str, *more: Column) -> DataFrame:
+    return reports.select(*REPORT_COLUMNS, F.lit(origin).alias("origin"), *more)

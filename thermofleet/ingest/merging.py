@@ -1,31 +1,59 @@
-"""Merging changes into a stored copy of a table, noting on each row what happened to it.
+"""Merging changes into a stored copy of a base table, in any order and any number of times.
 
-``merge_action`` compares a row with the copy that the table started from: it is ``kept``,
-``replaced`` or ``inserted``. Applying the same changes again therefore gives the same table.
+Every stored row keeps the *version* that it came with, and only a greater version replaces it.
+``merge_action`` compares the row with the base: it is ``kept``, ``replaced`` or ``inserted``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.plans.workspace import materialize
 from thermofleet.sources.stored_table import StoredTable
 
-
-def start_from(table: StoredTable, rows: DataFrame) -> None:
-    """Fill a table with its first rows, unless an earlier run has."""
-    if not table.exists():
-        table.overwrite(rows.withColumn("merge_action", F.lit("kept")))
-
-
-def insert_missing(table: StoredTable, rows: DataFrame, key: str) -> None:
-    """Add the rows whose key the table lacks."""
-    missing = rows.join(table.read().select(key), key, "left_anti")
-    table.append(missing.withColumn("merge_action", F.lit("inserted")))
-
-
-def insert_or_replace(table: StoredTable, rows: DataFrame, key: str) -> None:
-    """Store every row, in place of any that has its key."""
-    stored = table.read().select(key, "merge_action")
-    action = F.when(F.col("merge_action") != "inserted", "replaced").otherwise("inserted")
-    changes = rows.join(stored, key, "left").withColumn("merge_action", action)
-    table.upsert(materialize(changes), [key])
+VERSION = "version"
+
+# A backup only fills what the base lacks, and a correction beats the base.
+BACKUP, BASE, CORRECTION = range(3)
+
+
+def version(rank: int, time: str = "NULL", name: str = "NULL", number: str = "NULL") -> Column:
+    """A row's version: the rank of its source, and then SQL for when and where it was submitted."""
+    fields = f"timestamp({time}) AS time, string({name}) AS name, bigint({number}) AS number"
+    return F.expr(f"struct({rank} AS rank, {fields})").alias(VERSION)
+
+
+def merge_base(table: StoredTable, rows: DataFrame) -> None:
+    """Fill a new table with the base, or bring in the base's new and changed rows."""
+    rows = rows.select("*", version(BASE))
+    if table.exists():
+        table.put(_winners(rows, table.read(), table.keys))
+    else:
+        table.put(rows.withColumn("merge_action", F.lit("kept")))
+
+
+def merge_changes(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """Store those versioned rows, one per key, that beat the stored ones, and return the table."""
+    if table.exists():
+        rows = materialize(rows)
+        table.put(_winners(rows, table.matching(rows), table.keys))
+    else:
+        table.put(rows.withColumn("merge_action", F.lit("inserted")))
+    return table.read().drop(VERSION)
+
+
+def _winners(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows to write: those of keys whose content or action changes."""
+    content = F.struct(*rows.columns)
+    compared = rows.select(*keys, content.alias("new")).join(
+        stored.select(*keys, content.alias("old"), F.col("merge_action").alias("was")), keys, "left"
+    )
+    wins = f"old IS NULL OR (new.{VERSION} >= old.{VERSION} AND new != old)"
+    action = f"""CASE WHEN winner.{VERSION}.rank = {BASE} THEN 'kept'
+        WHEN new.{VERSION}.rank = {BASE} OR was != 'inserted' THEN 'replaced' ELSE 'inserted' END"""
+    return (
+        compared.withColumn("wins", F.expr(wins))
+        .withColumn("winner", F.expr("IF(wins, new, old)"))
+        .withColumn("merge_action", F.expr(action))
+        .where("wins OR merge_action != was")
+        .select("winner.*", "merge_action")
+    )

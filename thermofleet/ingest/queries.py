@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.ingest import dumps, history, messages, registry
+from thermofleet.ingest import backups, dumps, history, messages, registry
 from thermofleet.operators.columns import drop_envelope
 from thermofleet.plans.workspace import run_folder
 from thermofleet.sources.files import unpack_table
@@ -35,6 +35,12 @@ def restore_dumps_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.restore_dumps(read_reports(spark, data_dir), folder, output).drop("merge_action")
 
 
+def audit_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each record could be restored from the backups, and in which columns it would change."""
+    folder = unpack_table(spark, data_dir, "dump_files")
+    return backups.audit_backups(read_reports(spark, data_dir), folder, run_folder(spark, "audit"))
+
+
 def upsert_messages_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the new, replayed and corrected messages have been applied."""
     received = read_table(spark, data_dir, "report_messages")

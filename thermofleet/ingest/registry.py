@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermofleet.ingest.merging import insert_or_replace, start_from
+from thermofleet.ingest.merging import CORRECTION, merge_base, merge_changes, version
 from thermofleet.operators.ordering import first_per_group
 from thermofleet.schema import DEVICES, MODULE
 from thermofleet.sources.outputs import publish, publish_all
@@ -20,8 +20,9 @@ def load_device_registry(spark: SparkSession, folder: str, output: str) -> DataF
 def upsert_registry(devices: DataFrame, folder: str, output: str) -> DataFrame:
     """Keep one current entry per module in ``registry``, which starts from ``devices``.
 
-    The entry submitted last wins. Among hand-kept rows the least wins, known values before nulls.
-    Unusable files and entries without an address are listed in ``quarantine``.
+    The entry submitted last wins, whichever run brings it. Among hand-kept rows the least wins,
+    known values before nulls; new and changed ones are merged in. Unusable files and entries without
+    an address are listed in ``quarantine``.
     """
     entries, unusable_files = read_registry(devices.sparkSession, folder)
     has_address = F.col("mac_address").isNotNull()
@@ -33,11 +34,11 @@ def upsert_registry(devices: DataFrame, folder: str, output: str) -> DataFrame:
     rejected = unusable_files.unionByName(without_address, allowMissingColumns=True)
     publish(rejected.drop("mac_address", "modified_at"), f"{output}/quarantine")
 
-    registry = StoredTable(devices.sparkSession, f"{output}/registry", F.col("mac_address"))
+    registry = StoredTable(devices.sparkSession, f"{output}/registry", MODULE, F.col("mac_address"))
     least_first = [F.asc_nulls_last(column) for column in ("lat", "lon", "user_email")]
-    start_from(registry, first_per_group(devices.where(has_address), MODULE, least_first))
+    merge_base(registry, first_per_group(devices.where(has_address), MODULE, least_first))
 
     newest_first = [F.desc("modified_at"), F.desc("file_name"), F.desc("entry_index")]
     newest = first_per_group(entries.where(has_address), MODULE, newest_first)
-    insert_or_replace(registry, newest.select(*DEVICES.names), "mac_address")
-    return registry.read()
+    submitted = version(CORRECTION, "modified_at", "file_name", "entry_index")
+    return merge_changes(registry, newest.select(*DEVICES.names, submitted))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once and return their results in order, or raise when all have ended."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [threads.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in started]

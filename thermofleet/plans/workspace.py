@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermofleet.sources.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_tables: ContextVar[list[str]] = ContextVar("passing_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -35,5 +42,19 @@ def materialize(df: DataFrame) -> DataFrame:
     when it chooses how to join.
     """
     path = run_folder(df.sparkSession, "stage")
+    _passing_tables.get([]).append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the tables that ``materialize`` has made within it."""
+    made: list[str] = []
+    before = _passing_tables.set(made)
+    try:
+        yield
+    finally:
+        _passing_tables.reset(before)
+        for path in made:
+            Storage(spark, path).remove_root()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from thermofleet.plans.concurrency import side_by_side
+from thermofleet.sources.stored_table import read_layers
 from thermofleet.sources.tables import nan_to_null
 from thermofleet.sources.versions import VersionLog
 
@@ -20,15 +21,20 @@ def publish(
     partition_by: Sequence[str] = (),
     format: str = "parquet",
     check: Callable[[DataFrame], None] | None = None,
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Make a frame the content of an output, and return it as read from there.
 
+    With ``sort_by``, each file holds one sorted range of those columns.
     ``check`` sees the written rows before any reader does. If it raises, the old content stays.
     """
     spark = df.sparkSession
     log = VersionLog(spark, path)
     folder = log.new_folder()
-    if partition_by:
+    if sort_by:
+        order = [*partition_by, *sort_by]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif partition_by:
         # Merges small partitions into few files and spreads large ones over many tasks.
         df = df.hint("rebalance", *partition_by)
     options = _JSON_OPTIONS if format == "json" else {}
@@ -56,6 +62,8 @@ def export_records(df: DataFrame, path: str) -> DataFrame:
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current content of an output or a stored table."""
     log = VersionLog(spark, path)
+    if "layers" in log.current_entry():
+        return read_layers(spark, log)
     folders = log.current_folders()
     schema = StructType.fromJson(log.current["schema"])
     return spark.read.load(folders, log.current["format"], schema).select(*schema.names)

@@ -15,14 +15,22 @@ class Storage:
         """Create the root folder if it is missing."""
         self._files.mkdirs(self._path(self.root))
 
+    def remove_root(self) -> None:
+        """Delete the root folder, which the caller must have made itself."""
+        self._files.delete(self._path(self.root), True)
+
+    def size(self) -> int:
+        """The bytes of all files under the root."""
+        return self._files.getContentSummary(self._path(self.root)).getLength()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        return self._files.exists(self._path(path))
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in found]
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -42,6 +50,3 @@ class Storage:
         target = self._path(path)
         if self._files.exists(target) or not self._files.rename(self._path(draft), target):
             raise FileExistsError(path)
-
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._path(pattern)) or []

@@ -1,4 +1,8 @@
-"""A Parquet table that jobs update in place, rewriting only the buckets that change."""
+"""A keyed Parquet table whose updates cost what their rows cost, not what the table does.
+
+Each update appends a *layer* that holds only the changed keys, and on reading the newest layer that
+has a key wins. Small layers are merged now and then, so that reads stay cheap.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 
@@ -6,132 +10,151 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermofleet.plans.joins import join_groups
 from thermofleet.sources.storage import Storage
 from thermofleet.sources.versions import VersionLog
 
 BUCKETS_SETTING = "spark.thermofleet.tableBuckets"
+MOST_LAYERS = 8
 
-_BUCKET = "_bucket"
+_BUCKET, _LAYER = "_bucket", "_layer"
 _LEAST_BUCKETS = 8
 
-# Up to this many buckets, every task writes its own file to each, which saves a shuffle.
-_FILES_PER_TASK = 8
-
 
 class StoredTable:
-    """A table whose rows are spread over a fixed number of buckets by ``cluster_by``.
+    """A table in which an update replaces all rows that share their ``keys`` with a new one.
 
-    Cluster by something that the rows of one update share, such as their week, so that an update
-    touches few buckets. Rows with equal keys must agree on it. Every update is atomic, and can
-    carry a ``step`` number by which a restarted job sees that it was already applied.
+    Each layer is spread over a fixed number of buckets by ``cluster_by``, on which rows with equal
+    keys must agree, and sorted by the keys. Cluster by something that the rows of one update share,
+    such as their week, so that it reads few buckets. Null is a key like any other. Every update is
+    atomic, and can carry a ``step`` number by which a restarted job sees that it was applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cluster_by: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: Column
+    ) -> None:
+        self.keys = list(keys)
         self._spark = spark
         self._log = VersionLog(spark, path)
         per_core = max(spark.sparkContext.defaultParallelism, _LEAST_BUCKETS)
         wanted = int(spark.conf.get(BUCKETS_SETTING, None) or per_core)
         self._bucket_count = self._current("buckets") or wanted
-        self.bucket = F.pmod(F.xxhash64(cluster_by), F.lit(self._bucket_count))
+        self._bucket = F.pmod(F.xxhash64(cluster_by), F.lit(self._bucket_count))
 
     def exists(self) -> bool:
         """Whether anything has been stored, if only an empty frame."""
         return self._log.current is not None
 
     def has_step(self, step: int) -> bool:
-        """Whether the update with this step number, or a later one, has been applied."""
-        last_step = self._current("step")
-        return last_step is not None and step <= last_step
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or some. Later updates don't change the frame."""
-        if not self.exists():
-            raise FileNotFoundError(f"Nothing has been stored at {self._log.path}")
-        folders = [
-            self._log.locate(folder)
-            for folder in self._current("folders")
-            if buckets is None or _bucket_of(folder) in buckets
-        ]
-        schema = StructType.fromJson(self._current("schema"))
-        return self._spark.read.load(folders, "parquet", schema)
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets in which these rows belong."""
-        return set(rows.agg(F.collect_set(self.bucket)).first()[0])
-
-    def with_stored(self, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
-        """``rows`` together with the stored rows of some buckets, in the columns of ``rows``."""
-        return rows.unionByName(self.read(buckets).select(*rows.columns)) if self.exists() else rows
+        """Whether the update with this step number has been applied."""
+        return any(first <= step <= last for first, last in self._current("steps") or [])
 
-    def overwrite(
-        self, rows: DataFrame, buckets: Collection[int] | None = None, step: int | None = None
-    ) -> None:
-        """Make ``rows`` the content of some buckets, or of the whole table."""
-        written = self._bucket_count if buckets is None else len(buckets)
-        self._commit(self._with_bucket(rows, gather=written > _FILES_PER_TASK), buckets, step)
-
-    def append(self, rows: DataFrame, step: int | None = None) -> None:
-        """Add rows without rewriting any."""
-        self._commit(self._with_bucket(rows, gather=True), (), step)
+    def read(self, first_layer: int = 0) -> DataFrame:
+        """The current rows, or those from one layer upward. Later updates don't change the frame."""
+        return read_layers(self._spark, self._log, first_layer)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], compact: bool = False) -> None:
-        """Put ``changes`` in place of the stored rows with their keys, which must not be null.
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the keys, or in those named in ``on``.
 
-        ``changes`` is read more than once, so materialize it if it is costly. The rows that stay
-        are copied without a shuffle, unless ``compact`` asks to merge their files with the new.
+        Only the buckets of ``rows`` are read, and in them only their range of the first of those
+        columns. ``rows`` is read more than once, so materialize it if it is costly.
         """
-        if not self.exists():
-            self.append(changes)
-            return
-        buckets = self.buckets_of(changes)
-        kept = self.read(buckets).join(changes.select(*keys), list(keys), "left_anti")
-        if compact:
-            rows = self._with_bucket(changes.unionByName(kept), gather=True)
-        else:
-            rows = self._with_bucket(changes, gather=True).unionByName(self._with_bucket(kept))
-        self._commit(rows, buckets, step=None)
+        on = list(on or self.keys)
+        first = F.col(on[0])
+        buckets, low, high = rows.agg(F.collect_set(self._bucket), F.min(first), F.max(first)).first()
+        in_range = first.between(low, high) | first.isNull()
+        near = read_layers(self._spark, self._log, buckets=set(buckets), where=in_range)
+        return join_groups(near, rows.select(*on).distinct(), on, "left_semi")
+
+    def put(self, rows: DataFrame, step: int | None = None) -> None:
+        """Store rows in place of all stored rows with their keys."""
+        layers = [*(self._current("layers") or []), self._write_layer(rows)]
+        entry = {
+            "format": "parquet",
+            "schema": rows.schema.jsonValue(),
+            "keys": self.keys,
+            "buckets": self._bucket_count,
+            "steps": _with_step(self._current("steps") or [], step),
+        }
+        self._commit(entry, layers)
+        if len(sizes := [layer["bytes"] for layer in self._current("layers")]) > MOST_LAYERS:
+            # A layer is rewritten only once those above it have grown to its own size.
+            outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            self.compact(next(outgrown, len(sizes) - 2))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: int
     ) -> None:
-        """Store ``combine`` of the changes and the stored rows of their buckets, once per step.
+        """Store ``combine`` of the changes and the stored rows with their keys, once per step.
 
         ``changes`` is read more than once, so materialize it if it is costly.
         """
         if not self.exists():
-            self.overwrite(combine(changes), step=step)
+            self.put(combine(changes), step)
         elif not self.has_step(step):
-            buckets = self.buckets_of(changes)
-            self.overwrite(combine(self.with_stored(changes, buckets)), buckets, step)
+            stored = self.matching(changes).select(*changes.columns)
+            self.put(combine(changes.unionByName(stored)), step)
 
-    def _with_bucket(self, rows: DataFrame, gather: bool = False) -> DataFrame:
-        """Add the bucket. Gathering shuffles the rows so that each bucket gets few, even files."""
-        rows = rows.withColumn(_BUCKET, self.bucket)
-        return rows.hint("rebalance", _BUCKET) if gather else rows
+    def compact(self, first_layer: int = 0) -> None:
+        """Merge the layers from the given one upward, which drops their replaced rows."""
+        merged = self._write_layer(read_layers(self._spark, self._log, first_layer))
+        self._commit(self._log.current, [*self._current("layers")[:first_layer], merged])
 
-    def _commit(self, rows: DataFrame, replaced: Collection[int] | None, step: int | None) -> None:
+    def _write_layer(self, rows: DataFrame) -> dict:
         folder = self._log.new_folder()
         path = self._log.locate(folder)
-        rows.write.partitionBy(_BUCKET).parquet(path)
-        written = Storage(self._spark, path).matches(f"{path}/{_BUCKET}=*")
-        kept = [
-            old
-            for old in self._current("folders") or []
-            if replaced is not None and _bucket_of(old) not in replaced
-        ]
-        self._log.commit(
-            {
-                "folders": kept + [f"{folder}/{name}" for name in written],
-                "format": "parquet",
-                "schema": rows.drop(_BUCKET).schema.jsonValue(),
-                "buckets": self._bucket_count,
-                "step": self._current("step") if step is None else step,
-            }
-        )
+        placed = rows.withColumns({_LAYER: F.lit(self._log.next_number), _BUCKET: self._bucket})
+        ordered = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.keys)
+        ordered.write.partitionBy(_BUCKET).parquet(path)
+        written = Storage(self._spark, path)
+        folders = [f"{folder}/{name}" for name in written.matches(f"{path}/{_BUCKET}=*")]
+        return {"folders": folders, "bytes": written.size()}
+
+    def _commit(self, entry: dict, layers: list[dict]) -> None:
+        layers = [layer for layer in layers if layer["folders"]]
+        folders = [folder for layer in layers for folder in layer["folders"]]
+        self._log.commit(entry | {"layers": layers, "folders": folders})
 
     def _current(self, field: str):
         return (self._log.current or {}).get(field)
 
 
-def _bucket_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def read_layers(
+    spark: SparkSession,
+    log: VersionLog,
+    first_layer: int = 0,
+    buckets: Collection[int] | None = None,
+    where: Column | str = "true",
+) -> DataFrame:
+    """A stored table's current rows, of all buckets or some, whose keys meet a condition."""
+    entry = log.current_entry()
+    schema = StructType.fromJson(entry["schema"]).add(_LAYER, "integer")
+    layers = entry["layers"][first_layer:]
+
+    def scan(some: list[dict]) -> DataFrame:
+        folders = [
+            log.locate(folder)
+            for layer in some
+            for folder in layer["folders"]
+            if buckets is None or int(folder.rpartition("=")[2]) in buckets
+        ]
+        return spark.read.load(folders, "parquet", schema).where(where)
+
+    rows = scan(layers)
+    if len(layers) > 1:
+        # The lowest layer replaces nothing, so only the keys of the small upper ones are gathered.
+        newest = scan(layers[1:]).groupBy(*entry["keys"]).agg(F.max(_LAYER).alias("_newest"))
+        rows = join_groups(rows, newest, entry["keys"], "left")
+        rows = rows.where(f"{_LAYER} = coalesce(_newest, {_LAYER})")
+    return rows.drop(_LAYER, "_newest")
+
+
+def _with_step(ranges: list[list[int]], step: int | None) -> list[list[int]]:
+    """Ranges of applied steps with one more. A stream's steps are thus always a single range."""
+    joined: list[list[int]] = []
+    for first, last in sorted(ranges if step is None else [*ranges, [step, step]]):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined

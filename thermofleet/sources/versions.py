@@ -7,6 +7,7 @@ never a mix, and a job that stops halfway leaves the old content in place.
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +20,14 @@ class VersionLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._storage = Storage(spark, self.path)
-        name = self._storage.last_match(f"{self.path}/versions/*.json")
-        self._number = int(name.removesuffix(".json")) if name else 0
-        self.current: dict | None = (
-            json.loads(self._storage.read_text(f"{self.path}/versions/{name}")) if name else None
-        )
+        self.next_number = self._first_free_number()
+        self.current: dict | None = None
+        if self.next_number > 1:
+            self.current = json.loads(self._storage.read_text(self._entry(self.next_number - 1)))
 
     def new_folder(self) -> str:
         """A name for the data of the next version."""
-        return f"{self._number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.next_number:010d}-{uuid.uuid4().hex[:12]}"
 
     def locate(self, folder: str) -> str:
         """The full path of a data folder."""
@@ -38,24 +38,38 @@ class VersionLog:
 
         Raises ``FileExistsError`` if another writer has committed since this log was opened.
         """
-        versions = f"{self.path}/versions"
-        self._storage.create_text(
-            f"{versions}/{self._number + 1:010d}.json",
-            json.dumps(entry),
-            draft=f"{versions}/{uuid.uuid4().hex}.draft",
-        )
-        self._number += 1
+        draft = f"{self.path}/versions/{uuid.uuid4().hex}.draft"
+        self._storage.create_text(self._entry(self.next_number), json.dumps(entry), draft)
+        self.next_number += 1
         self.current = entry
 
-    def current_folders(self) -> list[str]:
-        """The folders that hold the current version, for tools that read the files directly."""
+    def current_entry(self) -> dict:
+        """The current version; raises ``FileNotFoundError`` if there is none."""
         if self.current is None:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        return [self.locate(folder) for folder in self.current["folders"]]
+        return self.current
+
+    def current_folders(self) -> list[str]:
+        """The folders that hold the current version, for tools that read the files directly."""
+        return [self.locate(folder) for folder in self.current_entry()["folders"]]
 
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions and stopped runs, which a retention job may delete."""
         used = {folder.split("/")[0] for folder in (self.current or {}).get("folders", [])}
-        next_version = f"{self._number + 1:010d}"
+        next_version = f"{self.next_number:010d}"
         found = self._storage.matches(self.locate("*"))
         return [self.locate(name) for name in found if name not in used and name < next_version]
+
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _first_free_number(self) -> int:
+        """Entries are numbered from 1 without gaps, so a few probes find the end without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._storage.exists(self._entry(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free)

@@ -21,7 +21,8 @@ def ingest_messages(messages: DataFrame, output: str) -> DataStreamWriter:
     def apply(batch: DataFrame, step: int) -> None:
         spark = batch.sparkSession
         records = record_table(spark, f"{output}/table")
-        quarantine = StoredTable(spark, f"{output}/quarantine", period_number("received_at", WEEK))
+        week = period_number("received_at", WEEK)
+        quarantine = StoredTable(spark, f"{output}/quarantine", ["message_id"], week)
         valid, invalid = parse_messages(batch)
         side_by_side(
             spark,

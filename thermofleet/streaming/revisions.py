@@ -2,11 +2,11 @@
 
 Beside ``table`` each job keeps ``weeks``, with one row per series and week: the last values that
 were sent in that week and those that it opens with. A week can then be worked out alone, and a
-batch redoes only the weeks that got new reports or whose opening values changed.
+batch redoes only those weeks of its own series that got new reports or other opening values. Of
+these it writes only the rows that are new or change.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +17,8 @@ from thermofleet.functions.readings import last_reading
 from thermofleet.functions.times import WEEK, period_number
 from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.filters import main_units, timed
-from thermofleet.operators.ordering import first_per_group
-from thermofleet.plans.joins import join_groups
 from thermofleet.plans.ordered import earlier, in_order
 from thermofleet.plans.skew import SIZE
-from thermofleet.plans.workspace import materialize
 from thermofleet.schema import MODULE, SERIES, STATES, TIME_ORDER
 from thermofleet.sources.stored_table import StoredTable
 from thermofleet.streaming.runner import for_each_batch
@@ -32,11 +29,7 @@ def state_fill(reports: DataFrame, output: str, states: Sequence[str] = STATES)
     rows = with_event_time(reports).select("record_id", *SERIES, "event_time", *states)
     is_stray = " OR ".join(f"isnull({key})" for key in SERIES)
     filled = ", ".join(f"IF({is_stray}, {s}, coalesce({s}, {s}_before)) AS {s}" for s in states)
-
-    def finish(compared: DataFrame) -> DataFrame:
-        return compared.selectExpr(*rows.columns, f"struct({filled}) AS filled")
-
-    return _revising(rows, output, SERIES, states, finish)
+    return _revising(rows, output, SERIES, states, {"filled": F.expr(f"struct({filled})")})
 
 
 def filled_states(table: DataFrame) -> DataFrame:
@@ -49,16 +42,9 @@ def alarm_transitions(reports: DataFrame, output: str) -> DataStreamWriter:
     observations = timed(main_units(reports).where(sends_registers())).select(
         "record_id", "mac_address", "event_time", alarm_codes().alias("codes")
     )
-
-    def finish(compared: DataFrame) -> DataFrame:
-        before = F.coalesce("codes_before", F.array())
-        return compared.select(
-            *observations.columns,
-            F.array_except("codes", before).alias("raised"),
-            F.array_except(before, "codes").alias("cleared"),
-        )
-
-    return _revising(observations, output, MODULE, ["codes"], finish)
+    before = F.coalesce("codes_before", F.array())
+    changes = {"raised": F.array_except("codes", before), "cleared": F.array_except(before, "codes")}
+    return _revising(observations, output, MODULE, ["codes"], changes)
 
 
 def transition_log(table: DataFrame) -> DataFrame:
@@ -73,63 +59,56 @@ def _revising(
     output: str,
     keys: Sequence[str],
     columns: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame],
+    derived: Mapping[str, Column],
 ) -> DataStreamWriter:
-    """Store ``finish`` of all rows, given each column's previous known value as ``<name>_before``.
-
-    ``finish`` must keep the columns of the stream.
-    """
-    # Reports without a time have a null week, which sorts first just as they do.
-    week = period_number("event_time", WEEK)
+    """Store all rows with ``derived`` columns, which see previous known values as ``<name>_before``."""
 
     def apply(batch: DataFrame, step: int) -> None:
-        table = StoredTable(batch.sparkSession, f"{output}/table", F.col("week"))
+        group = [*keys, "week"]
+        table = StoredTable(batch.sparkSession, f"{output}/table", [*group, "record_id"], F.col("week"))
         if table.has_step(step):
             return
-        arrivals = batch.withColumn("week", week)
-        weeks = _update_weeks(arrivals, f"{output}/weeks", keys, columns, step)
-        buckets = table.buckets_of(weeks.where(F.col("revised_in") == step))
-        redone = weeks.where(table.bucket.isin(list(buckets)))
+        # Reports without a time have a null week, which sorts first just as they do.
+        arrivals = batch.withColumn("week", period_number("event_time", WEEK))
+        weeks = StoredTable(batch.sparkSession, f"{output}/weeks", group, F.col(keys[0]))
+        if not weeks.has_step(step):
+            _update_weeks(weeks, arrivals, keys, columns, step)
+        # No later step has replaced these rows yet, so they are all in the newest layer.
+        redone = weeks.read(first_layer=-1).where(F.col("revised_in") == step)
 
         # An opening has neither a time nor an id, so it sorts before every report of its week.
-        openings = redone.select(*keys, "week", "opening.*")
-        rows = table.with_stored(arrivals, buckets).unionByName(openings, allowMissingColumns=True)
+        rows = arrivals.unionByName(redone.select(*group, "opening.*"), allowMissingColumns=True)
+        is_due = F.col("record_id").isNotNull()
+        if table.exists():
+            stored = table.matching(redone, group)
+            stored = stored.select(*arrivals.columns, F.struct(*derived).alias("was"))
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+            is_due &= ~F.col("was").eqNullSafe(F.struct(*derived))
         sizes = redone.select(F.col("reports").alias(SIZE))
-        compared = in_order(rows, [*keys, "week"], TIME_ORDER, sizes).with_neighbours(
+        compared = in_order(rows, group, TIME_ORDER, sizes).with_neighbours(
             {f"{column}_before": earlier(column) for column in columns}
         )
-        finished = finish(compared.where("record_id IS NOT NULL"))
-        table.overwrite(finished.withColumn("week", week), buckets, step)
+        table.put(compared.withColumns(derived).where(is_due).select(*arrivals.columns, *derived), step)
 
     return for_each_batch(stream, output, apply)
 
 
 def _update_weeks(
-    arrivals: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str], step: int
-) -> DataFrame:
+    weeks: StoredTable, arrivals: DataFrame, keys: Sequence[str], columns: Sequence[str], step: int
+) -> None:
     """Add a batch to the weekly summaries, and mark those it affects as ``revised_in`` this step.
 
     The marks are stored, so a job that stops before it has redone those weeks still knows them.
     """
-    weeks = StoredTable(arrivals.sparkSession, path, cluster_by=F.col("week"))
-    if weeks.has_step(step):
-        return weeks.read()
-
     parts = (
         arrivals.groupBy(*keys, "week")
         .agg(F.count("*").alias("reports"), *map(last_reading, columns))
         .withColumn("is_new", F.lit(True))
     )
     if weeks.exists():
-        touched = join_groups(weeks.read(), arrivals.select(*keys).distinct(), keys, "left_semi")
-        parts = parts.unionByName(touched.withColumn("is_new", F.lit(False)).select(*parts.columns))
-    revised = _affected_weeks(parts, keys, columns).withColumn("revised_in", F.lit(step))
-    if weeks.exists():
-        newest = partial(first_per_group, keys=[*keys, "week"], order=[F.desc("revised_in")])
-        weeks.merge(materialize(revised), newest, step)
-    else:
-        weeks.overwrite(revised, step=step)
-    return weeks.read()
+        touched = weeks.matching(arrivals, keys).withColumn("is_new", F.lit(False))
+        parts = parts.unionByName(touched.select(*parts.columns))
+    weeks.put(_affected_weeks(parts, keys, columns).withColumn("revised_in", F.lit(step)), step)
 
 
 def _affected_weeks(parts: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from thermofleet.plans.workspace import releasing_tables
 from thermofleet.schema import TELEMETRY
-from thermofleet.session import apply_defaults
 from thermofleet.sources.tables import nan_to_null
 
 _MOST_ROWS_PER_FILE = 25_000
@@ -25,7 +25,7 @@ def read_inbox(
     options = {"maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
-    reader = apply_defaults(spark).readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).options(**options)
     return nan_to_null(reader.parquet(str(folder)))
 
 
@@ -36,12 +36,17 @@ def replay(
 
     The table's own files are streamed. Only if it has too few is it first divided into ``inbox``.
     """
-    folder, rows = table, spark.read.schema(schema).parquet(table)
-    if len(rows.inputFiles()) < batches:
+    folder, files = table, _count_files(spark, table)
+    if files < batches:
+        rows = spark.read.schema(schema).parquet(table)
         rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-        folder, rows = inbox, spark.read.schema(schema).parquet(inbox)
-    return read_inbox(spark, folder, schema, math.ceil(len(rows.inputFiles()) / batches))
+        folder, files = inbox, _count_files(spark, inbox)
+    return read_inbox(spark, folder, schema, math.ceil(files / batches))
+
+
+def _count_files(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).count()
 
 
 def for_each_batch(
@@ -49,9 +54,15 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``apply``, and saves its progress.
 
-    After a stop Spark hands over the last batch again, with the same number and rows.
+    After a stop Spark hands over the last batch again, with the same number and rows. A batch's
+    intermediate tables are removed when it ends.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
+
+    def apply_and_release(batch: DataFrame, step: int) -> None:
+        with releasing_tables(batch.sparkSession):
+            apply(batch, step)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_release)
     return writer.option("checkpointLocation", f"{output}/progress")
 
 

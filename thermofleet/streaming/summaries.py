@@ -1,6 +1,7 @@
 """Running summaries whose result does not depend on the order in which reports arrive."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ def alarm_breakdown(reports: DataFrame, output: str, devices: DataFrame) -> Data
         counts = alarm_counts_by_text(filter_device(batch), MODULE)
         return add_up(counts.join(registry, "mac_address", "left").fillna({"registered": False}))
 
-    return _merging(reports, output, summarize, add_up, cluster_by=F.col("registered"))
+    keys = ["registered", "alarm_text"]
+    return _merging(reports, output, summarize, add_up, keys, cluster_by=F.col("registered"))
 
 
 def fleet_maxima(reports: DataFrame, output: str) -> DataStreamWriter:
@@ -116,7 +118,8 @@ def signal_windows(
         in_windows = per_slide.withColumn("first_slide", F.explode(first_slides))
         return add_up(in_windows.withColumn("window_start", window_start))
 
-    return _merging(reports, output, summarize, add_up, period_number("window_start", WEEK))
+    keys = ["mac_address", "window_start"]
+    return _merging(reports, output, summarize, add_up, keys, period_number("window_start", WEEK))
 
 
 def online_sessions(reports: DataFrame, output: str) -> DataStreamWriter:
@@ -139,10 +142,9 @@ def online_sessions(reports: DataFrame, output: str) -> DataStreamWriter:
         )
         return half_hours.withColumn("week", period_number("started_at", WEEK)).drop("half_hour")
 
-    def join_within_weeks(spans: DataFrame) -> DataFrame:
-        return _join_spans(spans, ["mac_address", "week"])
-
-    return _merging(reports, output, summarize, join_within_weeks, cluster_by=F.col("week"))
+    keys = ["mac_address", "week"]
+    join_within_weeks = partial(_join_spans, keys=keys)
+    return _merging(reports, output, summarize, join_within_weeks, keys, cluster_by=F.col("week"))
 
 
 def whole_sessions(pieces: DataFrame) -> DataFrame:
@@ -168,12 +170,17 @@ def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _merging(
-    reports: DataFrame, output: str, summarize: Transform, combine: Transform, cluster_by: Column
+    reports: DataFrame,
+    output: str,
+    summarize: Transform,
+    combine: Transform,
+    keys: Sequence[str],
+    cluster_by: Column,
 ) -> DataStreamWriter:
-    """Summarize each batch, and combine that with the stored summaries exactly once."""
+    """Summarize each batch, and combine that with the stored summaries of its keys exactly once."""
 
     def apply(batch: DataFrame, step: int) -> None:
-        table = StoredTable(batch.sparkSession, f"{output}/table", cluster_by)
+        table = StoredTable(batch.sparkSession, f"{output}/table", keys, cluster_by)
         table.merge(materialize(summarize(batch)), combine, step)
 
     return for_each_batch(reports, output, apply)
@@ -185,7 +192,7 @@ def _upserting(
     """Store the groups of a streaming aggregation that each batch changes; a repeat is harmless."""
 
     def apply(changed: DataFrame, step: int) -> None:
-        table = StoredTable(changed.sparkSession, f"{output}/table", F.col("mac_address"))
-        table.upsert(materialize(shape(changed)), keys, compact=True)
+        table = StoredTable(changed.sparkSession, f"{output}/table", keys, F.col("mac_address"))
+        table.put(shape(changed))
 
     return for_each_batch(aggregates, output, apply, mode="update")
