@@ -14,7 +14,7 @@ from thermofleet.models.alarm_risk import predict_next_day_alarm
 from thermofleet.models.anomalies import report_anomaly_scores
 from thermofleet.models.evaporator import learned_gap_fill
 from thermofleet.models.power_draw import power_draw_model
-from thermofleet.models.signatures import discover_fault_signatures
+from thermofleet.models.signatures import WATCHED, discover_fault_signatures
 from thermofleet.operators import kmeans
 from thermofleet.operators.columns import with_event_time
 from thermofleet.schema import TEMPERATURES
@@ -220,3 +220,39 @@ def test_a_planted_signature_is_found_with_the_unit_that_has_not_failed_yet(spar
     assert (found.alarm_code, found.signature) == ("T1", "suctiont low + disctemp high")
     assert (found.onsets, found.mac_address, found.matching_days) == (5, "at risk", 1)
     assert found.lift == pytest.approx((5 / 6) / (5 / 84))
+
+
+def test_every_planted_signature_of_an_alarm_is_found_whatever_its_size(spark):
+    planted = [
+        ("lohtrtmp", "uphtrtmp"),
+        ("ambientt", "evaptemp"),
+        ("exactual", "anodea2d"),
+        ("anodests", "hotwater"),
+        ("suctiont", "disctemp", "powrwatt", "i_rmsval"),
+    ]
+
+    def unit(mac, high, fails):
+        readings = {s: [90 if s in high and day == 5 else 50 for day in range(12)] for s in WATCHED}
+        return series(
+            mac,
+            timestamp_text=[at(day * DAY) for day in range(12)],
+            alarm_01=["T1 Hot" if fails and day == 6 else "" for day in range(12)],
+            **readings,
+        )
+
+    rows = [
+        row
+        for number, signals in enumerate(planted)
+        for copy in range(6)
+        for row in unit(f"{number}-{copy}", signals, fails=copy > 0)
+    ]
+    found = dict(tuples(discover_fault_signatures(frame(spark, rows)).select("signature", "mac_address")))
+    for number, signals in enumerate(planted):
+        assert found[" + ".join(f"{signal} high" for signal in signals)] == f"{number}-0"
+    assert len(found) == 4 + 11
+
+
+def test_alarm_risk_ranks_better_with_a_larger_fleet(spark, samples, tmp_path):
+    scored = predict_next_day_alarm(read_reports(spark, samples / "sf0.1"), HOLD_OUT_FROM, tmp_path)
+    assert min(count for _, count in tuples(scored.groupBy("alarm_next_day").count())) >= 500
+    assert read_output(spark, tmp_path / "quality").first().roc_auc >= 0.68

@@ -1,53 +1,59 @@
 """Discovering which combinations of symptoms come before each alarm, and who else shows them.
 
 A *symptom* is a signal that a unit held above or below the fleet's usual range for a day, given
-what its compressor was doing. A *signature* is a set of two or three symptoms after which an alarm
-comes on the next day clearly more often than after other days.
+what its compressor was doing. A *signature* is a set of two or more symptoms after which an alarm
+comes on the next day significantly more often than after other days.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.alarms.events import alarm_onsets
 from thermofleet.functions.times import utc_day
 from thermofleet.models.features import compressor_runs
-from thermofleet.operators.filters import main_units, timed
-from thermofleet.operators.ordering import top_per_group
+from thermofleet.operators.filters import main_units
+from thermofleet.operators.ordering import timeline
+from thermofleet.plans.joins import join_groups
+from thermofleet.plans.ordered import carried
 from thermofleet.plans.workspace import materialize
-from thermofleet.schema import TEMPERATURES
+from thermofleet.schema import MODULE, TEMPERATURES
 
-WATCHED = (*TEMPERATURES, "exactual", "anodea2d")
+# Every signal that tells how a heater is doing; meters and counters only tell its age.
+WATCHED = (
+    *TEMPERATURES,
+    *("exactual", "anodea2d", "anodests", "powrwatt", "i_rmsval", "hotwater", "heatctrl", "fan_ctrl"),
+)
 
 _USUAL_RANGE = (0.2, 0.8)
-_SIGNATURE_SIZES = (2, 3)
-
-# The normal quantile of the confidence with which a signature must beat the alarm's base rate.
-_Z = 2.576
 
 
 def discover_fault_signatures(
     reports: DataFrame,
     signals: Sequence[str] = WATCHED,
-    per_alarm: int = 3,
+    false_discovery_rate: float = 0.1,
     least_modules: int = 3,
 ) -> DataFrame:
-    """Each alarm code's best signatures, with the units that show one but never had the alarm.
+    """Every signature of each alarm code, with the units that show it but never had the alarm.
 
-    A signature has its ``signature_rank``, the ``onsets`` that followed it in how many ``modules``,
-    and its ``lift`` over the alarm's base rate. Each such unit adds a row with ``mac_address``,
+    All sets of symptoms that occur are tested, and Benjamini and Hochberg's procedure (1995) holds
+    the share of chance finds to about ``false_discovery_rate``. A signature has its
+    ``signature_rank``, the ``onsets`` that followed it in how many ``modules``, its ``lift`` over
+    the alarm's base rate, and its ``p_value``. Each unit at risk adds a row with ``mac_address``,
     ``matching_days`` and ``last_matched_day``; these are null for a signature without any.
     """
     days = materialize(daily_symptoms(reports, signals))
     eve = F.date_sub(utc_day("onset_at"), 1).alias("event_day")
     eves = materialize(alarm_onsets(reports).select("mac_address", "alarm_code", eve).distinct())
-    signatures = materialize(_best_signatures(days, eves, len(signals), per_alarm, least_modules))
+    # The distinct days are at most three to the power of the signals, however large the fleet.
+    subsets = materialize(_with_subsets(days.groupBy("symptoms").agg(F.count("*").alias("days"))))
+    signatures = materialize(_significant(days, eves, subsets, false_discovery_rate, least_modules))
 
+    telling = subsets.join(signatures, "signature").select("symptoms", "signature", "alarm_code")
     showing = (
-        _with_signatures(days, len(signals))
-        .join(signatures.select("signature", "alarm_code"), "signature")
+        days.join(materialize(telling), "symptoms")
         .groupBy("alarm_code", "signature", "mac_address")
         .agg(F.count("*").alias("matching_days"), F.max("event_day").alias("last_matched_day"))
     )
@@ -56,9 +62,14 @@ def discover_fault_signatures(
 
 
 def daily_symptoms(reports: DataFrame, signals: Sequence[str] = WATCHED) -> DataFrame:
-    """Each main unit's ``symptoms`` per day, such as ``disctemp high``, in the signals' order."""
-    readings = main_units(reports).withColumn("runs", compressor_runs()).dropna(subset="runs")
-    two_states = readings.groupBy("runs").agg(
+    """Each main unit's ``symptoms`` per day, such as ``disctemp high``, in the signals' order.
+
+    A reading is compared with those taken while the compressor was last known to be in the same
+    state: running, off, or not yet reported.
+    """
+    sent = timeline(main_units(reports), MODULE, *signals, compressor_runs().alias("sign"))
+    readings = materialize(sent.with_neighbours({"runs": carried("sign")}).drop("sign", "record_id"))
+    three_states = readings.groupBy("runs").agg(
         *(F.percentile_approx(s, list(_USUAL_RANGE)).alias(f"{s}_usual") for s in signals)
     )
 
@@ -68,53 +79,56 @@ def daily_symptoms(reports: DataFrame, signals: Sequence[str] = WATCHED) -> Data
         return F.when(vote > 0.5, f"{signal} high").when(vote < -0.5, f"{signal} low")
 
     return (
-        timed(readings)
-        .join(F.broadcast(two_states), "runs")
+        join_groups(readings, F.broadcast(three_states), ["runs"])
         .groupBy("mac_address", utc_day("event_time").alias("event_day"))
         .agg(F.array_compact(F.array(*map(symptom, signals))).alias("symptoms"))
     )
 
 
-def _best_signatures(
-    days: DataFrame, eves: DataFrame, most_symptoms: int, per_alarm: int, least_modules: int
+def _with_subsets(rows: DataFrame) -> DataFrame:
+    """One row per ``signature`` that two or more of a row's symptoms make."""
+    choices = "explode(sequence(0, shiftleft(1, size(symptoms)) - 1))"
+    chosen = "array_join(filter(symptoms, (symptom, place) -> bit_get(choice, place) = 1), ' + ')"
+    several = rows.withColumn("choice", F.expr(choices)).where("bit_count(choice) >= 2")
+    return several.withColumn("signature", F.expr(chosen)).drop("choice")
+
+
+def _significant(
+    days: DataFrame, eves: DataFrame, subsets: DataFrame, rate: float, least_modules: int
 ) -> DataFrame:
-    shown = (
-        _with_signatures(days.groupBy("symptoms").count(), most_symptoms)
-        .groupBy("signature")
-        .agg(F.sum("count").alias("days"))
-    )
-    before_alarm = days.join(eves, ["mac_address", "event_day"])
-    base_rates = before_alarm.groupBy("alarm_code").count()
-    base_rate = F.col("count") / days.agg(F.count("*")).scalar()
-    followed = (
-        _with_signatures(before_alarm, most_symptoms)
+    shown = subsets.groupBy("signature").agg(F.sum("days").alias("days"))
+    tests = shown.where(F.col("days") >= least_modules).count()
+    before_alarm = materialize(days.join(eves, ["mac_address", "event_day"]))
+    base_rate = F.count("*") / max(days.count(), 1)
+    judged = (
+        before_alarm.join(subsets, "symptoms")
         .groupBy("alarm_code", "signature")
         .agg(F.count("*").alias("onsets"), F.count_distinct("mac_address").alias("modules"))
         .where(F.col("modules") >= least_modules)
-    )
-    judged = (
-        followed.join(shown, "signature")
-        .join(base_rates, "alarm_code")
-        .withColumn("base_rate", base_rate)
+        .join(shown, "signature")
+        .join(before_alarm.groupBy("alarm_code").agg(base_rate.alias("base_rate")), "alarm_code")
         .withColumn("lift", F.col("onsets") / F.col("days") / F.col("base_rate"))
-        .withColumn("sure_rate", _wilson_lower_bound(F.col("onsets"), F.col("days")))
-        .where("sure_rate > base_rate")
+        .where("lift > 1")
+        .withColumn("p_value", _p_value(F.col("onsets"), F.col("days"), F.col("base_rate")))
+    )
+    alarm = Window.partitionBy("alarm_code")
+    rank = F.col("signature_rank")
+    last_passing = F.max(F.when(F.col("p_value") * tests <= rate * rank, rank)).over(alarm)
+    return (
+        judged.withColumn("signature_rank", F.row_number().over(alarm.orderBy("p_value", "signature")))
+        .withColumn("passes", rank <= last_passing)
+        .where("passes")
+        .select("alarm_code", "signature", "signature_rank", "onsets", "modules", "lift", "p_value")
     )
-    best_first = [F.desc("sure_rate"), "signature"]
-    best = top_per_group(judged, ["alarm_code"], best_first, per_alarm, "signature_rank")
-    return best.select("alarm_code", "signature", "signature_rank", "onsets", "modules", "lift")
 
 
-def _with_signatures(days: DataFrame, most_symptoms: int) -> DataFrame:
-    """One row per set of two or three of a row's symptoms, which are at most one per signal."""
-    places = (c for size in _SIGNATURE_SIZES for c in combinations(range(most_symptoms), size))
-    sets = (" || ' + ' || ".join(f"get(symptoms, {i})" for i in place) for place in places)
-    exploded = days.where(F.size("symptoms") >= min(_SIGNATURE_SIZES)).withColumn(
-        "signature", F.explode(F.expr(f"array({', '.join(sets)})"))
-    )
-    return exploded.dropna(subset="signature")
+def _p_value(hits: Column, trials: Column, rate: Column) -> Column:
+    """About the chance of so many hits or more, by a one-sided likelihood-ratio test."""
 
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
 
-def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
-    spread = _Z * F.sqrt(hits * (1 - hits / trials) + _Z**2 / 4)
-    return (hits + _Z**2 / 2 - spread) / (trials + _Z**2)
+    log_ratio = surprise(hits, trials * rate) + surprise(trials - hits, trials * (1 - rate))
+    z = F.sqrt(F.greatest(2 * log_ratio, F.lit(0.0)))
+    # A close upper bound of the normal distribution's tail (Abramowitz and Stegun, 7.1.13).
+    return math.sqrt(2 / math.pi) * F.exp(-z * z / 2) / (z + F.sqrt(z * z + 8 / math.pi))
