@@ -14,6 +14,7 @@ from thermofleet.functions.times import (
     period_number,
     seconds_between,
 )
+from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.filters import (
     filter_transaction,
     in_series,
@@ -163,26 +164,34 @@ def hot_water_shortages(reports: DataFrame, empty_percent: float = 0.0) -> DataF
 def demand_response_effect(reports: DataFrame) -> DataFrame:
     """Each main unit's mean power under a demand-response override, beside its usual power.
 
-    Overrides come at peak hours, so each one is compared with the unit's other reports from the
-    same hour of the day. Hours without such reports are left out.
+    Overrides come at peak hours, so each is compared with the unit's reports without an override from
+    the same hour of other days. ``usual_watts`` and ``saved_watts`` describe the ``compared_reports``
+    that have such a match, and are null for a unit that has none.
     """
-    overridden, power, n = F.col("dresover") != 0, F.col("powrwatt"), F.col("overrides")
+    overridden, power = F.zeroifnull("dresover") != 0, F.col("powrwatt")
     hours = (
-        timed(main_units(reports).dropna(subset=["dresover", "powrwatt"]))
-        .groupBy("mac_address", F.pmod(period_number("event_time", HOUR), F.lit(DAY // HOUR)))
+        with_event_time(with_any(main_units(reports), ["powrwatt"]))
+        .groupBy("mac_address", period_number("event_time", HOUR).alias("hour"))
         .agg(
             F.count_if(overridden).alias("overrides"),
-            F.avg(F.when(overridden, power)).alias("override_watts"),
-            F.avg(F.when(~overridden, power)).alias("usual_watts"),
+            F.sum(F.when(overridden, power)).alias("override_sum"),
+            F.count_if(~overridden).alias("others"),
+            F.zeroifnull(F.sum(F.when(~overridden, power))).alias("other_sum"),
         )
     )
-    means = ("override_watts", "usual_watts")
+    same_hour = Window.partitionBy("mac_address", F.pmod("hour", F.lit(DAY // HOUR)))
+    on_other_days = (F.sum(name).over(same_hour) - F.col(name) for name in ("other_sum", "others"))
+    usual_sum = F.col("overrides") * F.try_divide(*on_other_days)
+    compared = F.sum(F.expr("IF(isnull(usual_sum), 0, overrides)"))
     return (
-        hours.dropna(subset=list(means))
+        hours.withColumn("usual_sum", usual_sum)
+        .where("overrides > 0")
         .groupBy("mac_address")
         .agg(
-            F.sum(n).alias("override_reports"),
-            *((F.sum(n * F.col(mean)) / F.sum(n)).alias(mean) for mean in means),
+            F.sum("overrides").alias("override_reports"),
+            (F.sum("override_sum") / F.sum("overrides")).alias("override_watts"),
+            compared.alias("compared_reports"),
+            F.try_divide(F.sum("usual_sum"), compared).alias("usual_watts"),
+            F.try_divide(F.expr("sum(usual_sum - override_sum)"), compared).alias("saved_watts"),
         )
-        .withColumn("saved_watts", F.col("usual_watts") - F.col("override_watts"))
     )

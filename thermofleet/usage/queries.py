@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermofleet.sources.tables import read_reports
-from thermofleet.usage import meters, operation
+from thermofleet.usage import demand, meters, operation
 
 
 def run_hours_across_resets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,13 @@ def hot_water_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_response_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much less power each main unit drew under an override than at the same hours without."""
     return operation.demand_response_effect(read_reports(spark, data_dir))
+
+
+def fleet_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's mean and highest simultaneous power draw in every quarter hour."""
+    return demand.fleet_peak_demand(read_reports(spark, data_dir))
+
+
+def standby_heat_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each tank cools while nothing heats it and no water is drawn."""
+    return demand.standby_heat_loss(read_reports(spark, data_dir))

@@ -1,9 +1,13 @@
+WITH metered AS (FROM main_units WHERE powrwatt IS NOT NULL)
 SELECT mac_address, count(*) AS override_reports, avg(powrwatt) AS override_watts,
-    avg(usual) AS usual_watts, avg(usual - powrwatt) AS saved_watts
+    count(usual) AS compared_reports, avg(usual) AS usual_watts,
+    avg(usual - powrwatt) AS saved_watts
 FROM (
-    SELECT *,
-        avg(powrwatt) FILTER (dresover = 0) OVER (PARTITION BY mac_address, hour(event_time))
-            AS usual
-    FROM main_units WHERE event_time IS NOT NULL AND powrwatt IS NOT NULL
+    SELECT *, (
+        SELECT avg(other.powrwatt) FROM metered other
+        WHERE other.mac_address = own.mac_address AND coalesce(other.dresover, 0) = 0
+            AND hour(other.event_time) = hour(own.event_time) AND other.event_day != own.event_day
+    ) AS usual
+    FROM metered own WHERE dresover != 0
 )
-WHERE dresover != 0 AND usual IS NOT NULL GROUP BY ALL
+GROUP BY ALL
