@@ -5,7 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from thermofleet.alarms import counts
 from thermofleet.catalogue import all_queries
+from thermofleet.operators.gapfill import clean_telemetry
+from thermofleet.plans.skew import LONG_GROUP_SETTING
 from thermofleet.plans.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from thermofleet.session import DEFAULTS, apply_defaults
 from thermofleet.signals.grids import signal_rollups
@@ -63,3 +66,26 @@ def test_defaults_leave_the_owners_settings_alone(spark, setting):
     name = next(iter(DEFAULTS))
     setting(name, "77")
     assert apply_defaults(spark).conf.get(name) == "77"
+
+
+def test_readers_leave_the_session_as_it_is(spark, samples):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    for name in ("clean_telemetry_no_fill", "document_field_census"):
+        all_queries()[name](fresh, samples / "sf0.001")
+    assert fresh.conf.getAll == before
+
+
+def test_a_sliced_cleaning_scans_and_shuffles_the_reports_once(spark, samples, setting, capsys):
+    setting(LONG_GROUP_SETTING, 100)
+    plan = executed_plan(clean_telemetry(read_reports(spark, samples / "sf0.001")), capsys)
+    assert plan.count("FileScan parquet [record_id") == 1 and "ReusedExchange" in plan
+    assert "Exchange" not in plan[: plan.index("Union")]
+
+
+def test_no_single_task_merges_the_alarm_sketches(spark, samples, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(counts, "materialize", lambda rows: stored.append(rows) or rows)
+    counts.frequent_alarms(read_reports(spark, samples / "sf0.001"))
+    plan = executed_plan(stored[0], capsys)
+    assert "approx_top_k" in plan and "SinglePartition" not in plan

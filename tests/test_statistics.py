@@ -139,7 +139,7 @@ def test_no_other_cut_is_cheaper(length):
 
     cuts = (cut for count in range(length) for cut in combinations(range(1, length), count))
     least = min(cost(pairwise([0, *cut, length])) for cut in cuts)
-    assert cost(cheapest_segments(values, 50)) == pytest.approx(least)
+    assert cost(cheapest_segments(np.stack([values[::-1], values]), 50)[1]) == pytest.approx(least)
 
 
 def test_daily_medians_are_cut_where_the_level_moves(spark):

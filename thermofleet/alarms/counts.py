@@ -107,20 +107,25 @@ def frequent_alarms(reports: DataFrame, error: float = 0.001) -> DataFrame:
     """The module and alarm pairs that dominate the alarm volume, from a sketch of fixed size.
 
     As fractions of all cells: counts are off by at most ``error``, every pair with twice that is
-    found, and none with less than that is.
+    found, and none with less than that is. Pairs are dealt to one lane per core, and each lane's
+    sketches are merged by a task of its own.
     """
     # A frequent-items sketch with this many counters is off by less than half the error.
     reported, counters = round(1 / error), round(10 / error)
     pairs = alarm_cells(main_units(reports), MODULE).select(
         F.to_json(F.array("mac_address", "alarm_text")).alias("pair")
     )
-    sketched = pairs.agg(
-        F.expr(f"approx_top_k(pair, {reported}, {counters})").alias("top"),
-        F.count("*").alias("total_cells"),
+    lane = F.pmod(F.xxhash64("pair"), F.lit(reports.sparkSession.sparkContext.defaultParallelism))
+    sketched = materialize(
+        pairs.groupBy(lane.alias("lane")).agg(
+            F.expr(f"approx_top_k(pair, {reported}, {counters})").alias("top"),
+            F.count("*").alias("cells"),
+        )
     )
+    total_cells = sketched.agg(F.sum("cells")).scalar().alias("total_cells")
     pair = F.from_json("item", "array<string>")
     return (
-        sketched.select(F.inline("top"), "total_cells")
+        sketched.select(F.inline("top"), total_cells)
         .where(F.col("count") >= 1.5 * error * F.col("total_cells"))
         .select(
             pair[0].alias("mac_address"),

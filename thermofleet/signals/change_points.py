@@ -25,7 +25,10 @@ def signal_change_points(
 
     @F.pandas_udf("array<array<int>>")
     def segments(medians: pd.Series) -> pd.Series:
-        return medians.map(lambda values: cheapest_segments(values, segment_penalty))
+        found = {}
+        for _, alike in medians.groupby(medians.map(len)):
+            found |= zip(alike.index, cheapest_segments(np.stack(alike.tolist()), segment_penalty))
+        return pd.Series([found[unit] for unit in medians.index], dtype=object)
 
     start, end = F.col("segment")[0], F.col("segment")[1]
     total = F.aggregate("days.daily_median", F.lit(0.0), lambda so_far, median: so_far + median)
@@ -41,20 +44,24 @@ def signal_change_points(
     )
 
 
-def cheapest_segments(values: np.ndarray, penalty: float) -> list[list[int]]:
-    """The ``[start, end)`` of each segment of the optimal partition (Jackson and others, 2005)."""
-    centred = values - np.median(values)
-    sums, squares = (np.concatenate([[0], np.cumsum(terms)]) for terms in (centred, centred**2))
-    cost, last_start = np.zeros(len(sums)), np.zeros(len(sums), dtype=int)
-    for end in range(1, len(sums)):
-        lengths = np.arange(end, 0, -1)
-        scatter = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / lengths
-        candidates = cost[:end] + scatter + penalty
-        last_start[end] = candidates.argmin()
-        cost[end] = candidates[last_start[end]]
+def cheapest_segments(values: np.ndarray, penalty: float) -> list[list[list[int]]]:
+    """Per row, each ``[start, end)`` of its optimal partition (Jackson and others, 2005).
 
-    found, end = [], len(values)
+    All rows advance together, one day at a time.
+    """
+    centred = np.pad(values - np.median(values, axis=1, keepdims=True), ((0, 0), (1, 0)))
+    sums, squares = centred.cumsum(axis=1), (centred**2).cumsum(axis=1)
+    cost, last_start = np.zeros(sums.shape), np.zeros(sums.shape, dtype=int)
+    for end in range(1, sums.shape[1]):
+        total, square = (terms[:, [end]] - terms[:, :end] for terms in (sums, squares))
+        candidates = cost[:, :end] + square - total**2 / np.arange(end, 0, -1) + penalty
+        last_start[:, end], cost[:, end] = candidates.argmin(axis=1), candidates.min(axis=1)
+    return [_traced_back(starts) for starts in last_start.tolist()]
+
+
+def _traced_back(last_start: list[int]) -> list[list[int]]:
+    found, end = [], len(last_start) - 1
     while end:
-        found.append([int(last_start[end]), end])
-        end = found[-1][0]
+        found.append([last_start[end], end])
+        end = last_start[end]
     return found[::-1]
