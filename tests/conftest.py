@@ -53,6 +53,8 @@ def any_group_length(request, setting):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

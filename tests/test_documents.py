@@ -1,14 +1,18 @@
 """Reading JSON messages and registry files. The corrupt texts are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from tests.builders import column, frame, messages, series, tuples, write_files
+from tests.compare import rows_written
+from thermofleet.history.documents import history_from_documents
 from thermofleet.ingest import messages as ingest
 from thermofleet.ingest.history import upsert_messages
 from thermofleet.ingest.registry import load_device_registry, upsert_registry
+from thermofleet.quality.reports import document_field_census
 from thermofleet.schema import REGISTRY_ARRAY, REPORT_COLUMNS
 from thermofleet.sources.outputs import read_output
 from thermofleet.sources.tables import scan_telemetry
@@ -118,3 +122,86 @@ def test_sparse_json_lines_scan_as_the_wide_table(spark, tmp_path):
     reports = scan_telemetry(spark, write_files(tmp_path, {"reports.json": lines}), "json")
     assert tuple(reports.columns) == REPORT_COLUMNS
     assert column(reports, "ambientt") == [None, 7.0]
+
+
+def test_the_stores_own_documents_scan_and_clean_as_reports(spark, tmp_path):
+    unit = {"mac_address": "A", "device_base_address": 4736, "transactionId": "A1"}
+    documents = [
+        unit | {"_id": "a", "timestamp": "2024-01-10", "COMP_RLY": 1, "ALARM_01": " A1 "},
+        unit | {"_id": "b", "timestamp": "2024-01-11", "comp_rly": 0, "record_id": "ignored"},
+        unit | {"_id": "c", "device_base_address": 4737},
+    ]
+    folder = write_files(tmp_path, {"export.json": "\n\n".join(map(json.dumps, documents))})
+    scanned = scan_telemetry(spark, folder, "json")
+    assert tuples(scanned.select("record_id", "timestamp_text", "transaction_id", "comp_rly")) == [
+        ("a", "2024-01-10", "A1", 1),
+        ("b", "2024-01-11", "A1", None),
+        ("c", None, "A1", None),
+    ]
+    cleaned = history_from_documents(spark, folder).select("record_id", "comp_rly", "alarm_01")
+    assert tuples(cleaned) == [("a", 1, "A1"), ("b", 1, None)]
+    others = history_from_documents(spark, folder, "device_base_address = 4737")
+    assert column(others, "record_id") == ["c"] and "transaction_id" not in others.columns
+
+
+def test_valid_documents_are_read_however_extreme(spark):
+    deep = "[" * 50_000 + "]" * 50_000
+    fields = [
+        f'"{"n" * 50_001}": 1',
+        f'"deep": {deep}',
+        f'"digits": {"9" * 5001}',
+        f'"PRODDESC": "{"t" * 20_000_001}"',
+        f'"deep": {deep.replace("[]", "[,]")}',
+        '"twice": 1, "twice": NaN',
+    ]
+    payloads = (f'{{"_id": "{n}", "COMP_RLY": 1, {field}}}' for n, field in enumerate(fields))
+    received = frame(spark, messages(*payloads), "report_messages")
+    valid, invalid = ingest.parse_messages(received)
+    read = tuples(valid.selectExpr("record_id", "comp_rly", "length(proddesc)"))
+    assert read == [("0", 1, None), ("1", 1, None), ("2", 1, None), ("3", 1, 20_000_001)]
+    assert tuples(invalid.select("message_id", "reason")) == [(4, "not_json"), (5, "not_json")]
+    unknown = document_field_census(received.where("message_id != 3")).where("NOT in_schema")
+    kinds = tuples(unknown.selectExpr("length(field_name)", "value_kind"))
+    assert kinds == [(4, "array"), (6, "number"), (50_001, "number")]
+
+
+def test_an_extreme_field_costs_a_registry_file_no_entry(spark, tmp_path):
+    entries = [{"mac_address": "A", "lat": 1, "n" * 50_001: [True, None]}, {"long": 2.5}]
+    folder = write_files(tmp_path / "in", {"_a.json": json.dumps({REGISTRY_ARRAY: entries})})
+    assert tuples(load_device_registry(spark, folder, f"{tmp_path}/out")) == [
+        ("_a.json", 0, "A", 1.0, None, None),
+        ("_a.json", 1, None, None, 2.5, None),
+    ]
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_the_latest_message_wins_in_whichever_batch_it_comes(spark, tmp_path, direction):
+    reports = frame(spark, series(record_id=["a", "b"], comp_rly=[7, 7]))
+    first, second = messages('{"_id": "a", "COMP_RLY": 0}', '{"_id": "a", "COMP_RLY": 1}')[::direction]
+    upsert_messages(reports, frame(spark, [first], "report_messages"), tmp_path)
+    with rows_written(tmp_path / "history") as written:
+        merged = upsert_messages(None, frame(spark, [second], "report_messages"), tmp_path)
+    assert tuples(merged.select("comp_rly", "merge_action")) == [(1, "replaced"), (7, "kept")]
+    assert len(written) == (direction == 1)
+
+
+def test_a_changed_base_is_merged_beneath_the_messages(spark, tmp_path):
+    received = frame(spark, messages('{"_id": "b", "COMP_RLY": 1}'), "report_messages")
+    upsert_messages(frame(spark, series(record_id=["a"], comp_rly=[7])), received, tmp_path)
+    grown = frame(spark, series(record_id=list("abc"), comp_rly=[8, 8, 8]))
+    merged = upsert_messages(grown, received.limit(0), tmp_path)
+    assert tuples(merged.select("record_id", "comp_rly", "merge_action")) == [
+        ("a", 8, "kept"),
+        ("b", 1, "replaced"),
+        ("c", 8, "kept"),
+    ]
+
+
+@pytest.mark.parametrize("days", [(1, 2), (2, 1)])
+def test_the_latest_registry_file_wins_in_whichever_run_it_comes(spark, tmp_path, days):
+    for day in days:
+        text = json.dumps({REGISTRY_ARRAY: [{"mac_address": "A", "lat": day}]})
+        folder = write_files(tmp_path / str(day), {"entries": text})
+        os.utime(f"{folder}/entries", (0, day * 86_400))
+        merged = upsert_registry(frame(spark, [], "devices"), folder, f"{tmp_path}/out")
+    assert tuples(merged) == [("A", 2.0, None, None, "inserted")]

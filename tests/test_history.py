@@ -1,13 +1,20 @@
 """Device histories, the stored cleaned history and the device view."""
 
+from pathlib import Path
+from random import Random
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, column, frame, series, tuples
-from tests.compare import assert_same_rows, rewritten_buckets
-from thermofleet.history import devices
+from tests.awkward_fleet import awkward_tables, document
+from tests.builders import START, at, bson, column, frame, series, tuples, write_files
+from tests.compare import assert_same_rows, rows_written
+from thermofleet.history import devices, lookups
 from thermofleet.history.cleaned import add_load
-from thermofleet.history.requests import publish_requested_series
-from thermofleet.history.view import refresh_device_view
+from thermofleet.history.heaters import heater_history
+from thermofleet.history.requests import publish_requested_series, requested_density
+from thermofleet.history.view import chart_dumps, refresh_device_view
+from thermofleet.operators.gapfill import clean_telemetry
 from thermofleet.sources.outputs import read_output
 from thermofleet.sources.tables import read_reports
 
@@ -59,11 +66,35 @@ def test_a_late_load_revises_its_own_series_only_and_applies_once(spark, tmp_pat
     before = add_load(frame(spark, [first, *rest, *others]), 1, tmp_path)
     assert column(before, "ambientt") == [0, 5, 10] + [1, 2, 3] * 7
 
-    for _ in range(2):
-        after = add_load(frame(spark, [late]), 2, tmp_path)
-        assert column(after, "ambientt") == [0, 90, 50, 10] + [1, 2, 3] * 7
+    with rows_written(tmp_path) as written:
+        for _ in range(2):
+            after = add_load(frame(spark, [late]), 2, tmp_path)
+            assert column(after, "ambientt") == [0, 90, 50, 10] + [1, 2, 3] * 7
     assert column(after, "load_number")[:4] == [1, 2, 1, 1]
-    assert rewritten_buckets(before, after) == 1
+    assert sorted(row["ambientt"] for row in written) == [50, 90]
+
+
+@pytest.mark.parametrize("dealt", ["by time", "at random"])
+def test_loads_in_any_order_equal_one_cleaning(spark, tmp_path, dealt):
+    reports = sorted(awkward_tables()["telemetry"], key=lambda row: row["timestamp_text"] or "")
+    if dealt == "at random":
+        Random(1).shuffle(reports)
+    loads = {1: reports[:300], 2: reports[300:330], 3: reports[330:]}
+    for number in (1, 3, 2):
+        stored = add_load(frame(spark, loads[number]), number, tmp_path)
+    assert_same_rows(stored.drop("load_number"), clean_telemetry(frame(spark, reports)))
+
+
+def test_one_new_report_per_series_rewrites_only_the_gaps_before_it(spark, tmp_path):
+    sent = {"ambientt": [*range(28), None, None, 36], "comp_rly": [1, *[None] * 29, 0]}
+    fleet = [series(f"M{module}", **sent, sw_versn=["1", *[None] * 29, "2"]) for module in range(20)]
+    fleet.append(series("unnamed", sw_versn=[None, None, "first"]))
+    add_load(frame(spark, [row for unit in fleet for row in unit[:-1]]), 1, tmp_path)
+    with rows_written(tmp_path) as written:
+        stored = add_load(frame(spark, [unit[-1] for unit in fleet]), 2, tmp_path)
+    assert len(written) == 3 * len(fleet)
+    assert column(stored, "ambientt")[27:31] == [27, 30, 33, 36]
+    assert column(stored, "sw_versn")[-5:] == ["1", "2", "first", "first", "first"]
 
 
 def test_the_device_view_covers_registered_modules_and_a_rerun_doubles_nothing(spark, tmp_path):
@@ -80,3 +111,68 @@ def test_the_device_view_covers_registered_modules_and_a_rerun_doubles_nothing(s
     assert {name: read_output(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
     with pytest.raises(ValueError, match="sw_versn"):
         refresh_device_view(frame(spark, rows), registry, tmp_path, "2024-01-10", "sw_versn")
+
+
+def test_a_requested_violin_spans_its_values_and_a_constant_signal_has_none(spark):
+    asked = [
+        {"request_id": index, "mac_address": "A", "signal_name": signal}
+        | {"start_date": DAY[0], "end_date": DAY[1]}
+        for index, signal in enumerate(["ambientt", "comp_rly"])
+    ]
+    reports = frame(spark, series(ambientt=[60, None, 64], comp_rly=[1, None, 1]))
+    curve = tuples(requested_density(frame(spark, asked, "history_requests"), reports))
+    # The filled values are 60, 62 and 64, whose quartiles lie 2 apart.
+    bandwidth = 0.9 * (2 / 1.34) * 3**-0.2
+    assert [row[:3] for row in curve] == [(0, "ambientt", index) for index in range(50)]
+    assert (curve[0][3], curve[-1][3]) == pytest.approx((60 - 2 * bandwidth, 64 + 2 * bandwidth))
+    assert curve[0][4] == pytest.approx(curve[-1][4]) == pytest.approx(0.016763, abs=1e-6)
+
+
+def test_a_dump_is_charted_with_its_repeats_and_either_kind_of_time(spark, tmp_path):
+    first, gap, last, outside = series(
+        timestamp_text=[START, at(1), at(2), at(24 * 60)], ambientt=[60.0, None, 66.0, 99.0]
+    )
+    files = {"a": [last, gap, outside], "b": [gap, first | {"record_id": None, "hrs_comp": 5.0}]}
+    dumps = {name: b"".join(bson(document(row)) for row in rows) for name, rows in files.items()}
+    folder, output = write_files(tmp_path / "in", dumps), f"{tmp_path}/out"
+    charted = chart_dumps(spark, folder, output, "2024-01-10", "ambientt")
+    assert tuples(charted.select("seq", "file_name", "ambientt")) == [
+        (1, "b", 60),
+        (2, "a", 62),
+        (3, "b", 64),
+        (4, "a", 66),
+    ]
+    sizes = {"series": 4, "panels": 4 * 14, "distribution": 50, "counters": 1, "quarantine": 0}
+    assert {name: read_output(spark, f"{output}/{name}").count() for name in sizes} == sizes
+    line = devices.signal_series(read_output(spark, f"{output}/reports"), "ambientt", *DAY)
+    assert_same_rows(line, read_output(spark, f"{output}/series"))
+
+
+def test_a_lookup_opens_no_other_days_files_and_files_hold_ranges_of_modules(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    times = [at(-1), *(at(minute) for minute in range(20)), at(24 * 60), "2024-01-10 junk", None]
+    reports = frame(spark, [row for mac in "DCBA" for row in series(mac, timestamp_text=times)])
+    for _ in range(2):
+        stored = lookups.store_history(reports, tmp_path)
+    assert_same_rows(stored, reports)
+
+    modules = []
+    for file in sorted(Path(name.removeprefix("file://")) for name in stored.inputFiles()):
+        if file.parent.name.endswith(DAY[0]):
+            modules += pq.ParquetFile(file).read()["mac_address"].to_pylist()
+        elif not file.parent.name.endswith("none"):
+            # Made-up damage, which would fail any read that opened the file.
+            file.write_bytes(b"not parquet")
+    assert modules == sorted(modules)
+    found = lookups.module_reports(spark, tmp_path, "B", *DAY)
+    assert_same_rows(devices.device_history(found, *DAY), devices.device_history(reports, *DAY, "B"))
+
+
+def test_a_heater_keeps_its_history_through_a_module_swap(spark):
+    rows = series("old", timestamp_text=[at(0), at(1)], prodsern=[None, "S1 "], ambientt=[60, None])
+    rows += series("new", timestamp_text=[at(2), at(3)], prodsern=["S1", "S2"], ambientt=[64, None])
+    rows += series("nameless", prodsern=["", None])
+    reports, shown = frame(spark, rows), ("heater_serial", "seq", "stint", "ambientt")
+    swapped = [("S1", 1, 1, 60), ("S1", 2, 1, 62), ("S1", 3, 2, 64)]
+    assert tuples(heater_history(reports).select(*shown)) == [*swapped, ("S2", 1, 1, None)]
+    assert tuples(heater_history(reports, "S1").select(*shown)) == swapped

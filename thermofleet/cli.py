@@ -12,7 +12,11 @@ from thermofleet.fleet.counters import device_counters
 from thermofleet.fleet.overview import refresh_fleet_overview
 from thermofleet.history.cleaned import add_load
 from thermofleet.history.devices import device_history
-from thermofleet.history.view import refresh_device_view
+from thermofleet.history.documents import history_from_documents
+from thermofleet.history.heaters import heater_history
+from thermofleet.history.lookups import module_reports, store_history
+from thermofleet.history.view import chart_dumps, refresh_device_view
+from thermofleet.ingest.backups import audit_backups
 from thermofleet.ingest.dumps import ingest_bson_dump
 from thermofleet.ingest.history import restore_dumps, upsert_messages
 from thermofleet.ingest.messages import ingest_messages
@@ -48,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {query.__doc__}")
         return
     builder = SparkSession.builder.appName("thermofleet").config("spark.ui.enabled", "false")
-    args.run(apply_defaults(SparkSession.getActiveSession() or builder.getOrCreate()), args)
+    args.run(SparkSession.getActiveSession() or apply_defaults(builder.getOrCreate()), args)
 
 
 def _parser() -> ArgumentParser:
@@ -66,11 +70,17 @@ def _parser() -> ArgumentParser:
     command("ingest-messages", _ingest_messages, "messages", "output")
     command("load-registry", _load_registry, "registry_folder", "output")
     command("restore-dumps", _restore_dumps, "reports", "dump_folder", "output")
-    command("upsert-messages", _upsert_messages, "reports", "messages", "output")
+    command("audit-backups", _audit_backups, "reports", "dump_folder", "output")
     command("upsert-registry", _upsert_registry, "devices", "registry_folder", "output")
     command("validate", _validate, "reports", "output")
     command("export", _export, "reports", "output")
     command("fleet-overview", _fleet_overview, "reports", "registry_folder", "output")
+    command("store-history", _store_history, "reports", "output")
+
+    option = command("upsert-messages", _upsert_messages)
+    option("reports", nargs="?", help="leave out once they are stored and have not changed")
+    option("messages")
+    option("output")
 
     option = command("clean", _clean, "reports", "output")
     option("--no-fill", action="store_true", help="only strip the alarm registers")
@@ -79,7 +89,7 @@ def _parser() -> ArgumentParser:
     option("--interpolate", nargs="*", default=schema.MEASURED, metavar="COLUMN")
 
     option = command("add-load", _add_load, "reports", "output")
-    option("--number", type=int, required=True, help="greater than that of any earlier load")
+    option("--number", type=int, required=True, help="one that no other load has")
 
     option = command("history", _history, "reports", "output")
     option("--start", type=date.fromisoformat, required=True, help="the first day")
@@ -89,13 +99,26 @@ def _parser() -> ArgumentParser:
     option("--where", help="a further SQL condition on the raw reports")
     option("--cap", type=int, help="the most reports per module")
 
+    option = command("lookup", _lookup, "stored_history", "mac", "output")
+    option("--start", type=date.fromisoformat, required=True, help="the first day")
+    option("--end", type=date.fromisoformat, required=True, help="the day after the last")
+
+    option = command("clean-documents", _clean_documents, "json_folder", "output")
+    option("--where", help="a SQL condition in place of the one on the main base address")
+
+    option = command("heater-history", _heater_history, "reports", "output")
+    option("--serial", help="one heater instead of all")
+
     option = command("counters", _counters, "reports", "output")
     option("--counters", nargs="+", default=schema.COUNTERS, metavar="COLUMN")
     option("--mac", help="one module instead of the fleet")
 
-    option = command("device-view", _device_view, "reports", "devices", "output")
-    option("--as-of", type=date.fromisoformat, default=date.today(), help="the last day shown")
-    option("--signal", choices=schema.SELECTABLE, default=schema.DEFAULT_SIGNAL, metavar="SIGNAL")
+    for option in (
+        command("device-view", _device_view, "reports", "devices", "output"),
+        command("chart-dumps", _chart_dumps, "dump_folder", "output"),
+    ):
+        option("--as-of", type=date.fromisoformat, default=date.today(), help="the last day shown")
+        option("--signal", choices=schema.SELECTABLE, default=schema.DEFAULT_SIGNAL, metavar="NAME")
 
     option = command("stream", _stream, "inbox", "output")
     option("--job", choices=_STREAM_JOBS, required=True)
@@ -136,7 +159,13 @@ def _restore_dumps(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert_messages(spark: SparkSession, args: Namespace) -> None:
     """Apply a batch of messages to a stored history."""
-    upsert_messages(read_input(spark, args.reports), read_input(spark, args.messages), args.output)
+    reports = read_input(spark, args.reports) if args.reports else None
+    upsert_messages(reports, read_input(spark, args.messages), args.output)
+
+
+def _audit_backups(spark: SparkSession, args: Namespace) -> None:
+    """Compare every record with its newest backup."""
+    audit_backups(read_input(spark, args.reports), args.dump_folder, args.output)
 
 
 def _upsert_registry(spark: SparkSession, args: Namespace) -> None:
@@ -177,6 +206,32 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     publish(device_history(reports, args.start, args.end, **narrowing), args.output)
 
 
+def _store_history(spark: SparkSession, args: Namespace) -> None:
+    """Store reports by day and module, for cheap lookups."""
+    store_history(read_input(spark, args.reports), args.output)
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Publish one module's cleaned history, reading only its part of a stored history."""
+    reports = module_reports(spark, args.stored_history, args.mac, args.start, args.end)
+    publish(device_history(reports, args.start, args.end), args.output)
+
+
+def _clean_documents(spark: SparkSession, args: Namespace) -> None:
+    """Publish the cleaned history of a JSON export of the report store."""
+    publish(history_from_documents(spark, args.json_folder, args.where), args.output)
+
+
+def _heater_history(spark: SparkSession, args: Namespace) -> None:
+    """Publish each heater's cleaned history across its module swaps."""
+    publish(heater_history(read_input(spark, args.reports), args.serial), args.output)
+
+
+def _chart_dumps(spark: SparkSession, args: Namespace) -> None:
+    """Ingest a folder of BSON dumps and publish the device view of its modules."""
+    chart_dumps(spark, args.dump_folder, args.output, args.as_of, args.signal)
+
+
 def _counters(spark: SparkSession, args: Namespace) -> None:
     """Publish the lifetime run hours of each component."""
     publish(device_counters(read_input(spark, args.reports), args.counters, args.mac), args.output)

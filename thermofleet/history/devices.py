@@ -1,7 +1,8 @@
 """What devices reported over a date range, with the gaps filled.
 
 Reports are chosen first and filled afterwards, so nothing is carried in from outside the range.
-Without ``mac`` each function answers for the whole fleet in one job.
+Without ``mac`` each function answers for the whole fleet in one job. Reports may have
+``timestamp_text``, or only ``event_time`` as ingested dumps do.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 
 from thermofleet.functions.times import trailing_range
-from thermofleet.operators.columns import drop_envelope, select_signals, with_event_time
+from thermofleet.operators.columns import (
+    columns_by_rule,
+    drop_envelope,
+    select_signals,
+    with_event_time,
+)
 from thermofleet.operators.distributions import signal_density, signal_value_counts
 from thermofleet.operators.filters import (
     filter_date_range,
@@ -21,9 +27,10 @@ from thermofleet.operators.filters import (
 from thermofleet.operators.gapfill import fill_gaps, strip_alarm_registers
 from thermofleet.operators.ordering import limit_history
 from thermofleet.operators.reshape import unpivot_readings, unpivot_signal_groups
-from thermofleet.schema import CONTROLS, MAIN_BASE_ADDRESS, MODULE, PANELS
+from thermofleet.schema import CONTROLS, MAIN_BASE_ADDRESS, MODULE, PANELS, TIME_ORDER
 
-POINT = ("mac_address", "seq", "timestamp_text")
+# Ingested dumps repeat record ids. Their places in the files then settle the order.
+_PLACE_IN_DUMP = ("file_name", "doc_index")
 
 Day = date | str
 
@@ -59,23 +66,34 @@ def device_history(
         selected = selected.where(where)
     if cap is not None:
         selected = limit_history(selected, cap).select(*reports.columns)
-    return drop_envelope(fill_gaps(strip_alarm_registers(selected), keys=MODULE, number_as="seq"))
+    return drop_envelope(_filled(strip_alarm_registers(selected)))
 
 
 def filled_signals(
     reports: DataFrame, signals: Sequence[str], start: Day, end: Day, mac: str | None = None
 ) -> DataFrame:
-    """The history of some signals only, with ``seq``, ``timestamp_text`` and ``event_time``."""
-    keys = ["mac_address", "record_id", "timestamp_text"]
-    selected = select_signals(select_history(reports, start, end, mac), keys, signals)
-    return fill_gaps(with_event_time(selected), keys=MODULE, number_as="seq").drop("record_id")
+    """The history of some signals only, with the ``point_columns`` and ``event_time``."""
+    placing = columns_by_rule(reports, [*MODULE, *TIME_ORDER, "timestamp_text", *_PLACE_IN_DUMP])
+    selected = select_signals(select_history(reports, start, end, mac), placing, signals)
+    return _filled(with_event_time(selected)).drop("record_id")
+
+
+def point_columns(reports: DataFrame) -> list[str]:
+    """What places a point in a chart: its module, its number, and its time as the reports have it."""
+    return [*MODULE, "seq", "timestamp_text" if "timestamp_text" in reports.columns else "event_time"]
+
+
+def _filled(selected: DataFrame) -> DataFrame:
+    order = [*TIME_ORDER, *(column for column in _PLACE_IN_DUMP if column in selected.columns)]
+    return fill_gaps(selected, keys=MODULE, order=order, number_as="seq")
 
 
 def signal_series(
     reports: DataFrame, signal: str, start: Day, end: Day, mac: str | None = None
 ) -> DataFrame:
     """The points of one signal's line chart."""
-    return select_signals(filled_signals(reports, [signal], start, end, mac), POINT, [signal])
+    filled = filled_signals(reports, [signal], start, end, mac)
+    return select_signals(filled, point_columns(reports), [signal])
 
 
 def device_panels(
@@ -87,7 +105,8 @@ def device_panels(
 ) -> DataFrame:
     """The points of every line in the temperature, operations and configuration panels."""
     signals = [signal for members in groups.values() for signal in members]
-    return unpivot_signal_groups(filled_signals(reports, signals, start, end, mac), POINT, groups)
+    filled = filled_signals(reports, signals, start, end, mac)
+    return unpivot_signal_groups(filled, point_columns(reports), groups)
 
 
 def trailing_panels(reports: DataFrame, as_of: Day, mac: str | None = None) -> DataFrame:

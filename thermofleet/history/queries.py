@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofleet.field_test import AS_OF, REPORT_RANGE, SECOND_LOAD_FROM
-from thermofleet.history import cleaned, devices, requests, view
+from thermofleet.history import cleaned, devices, heaters, lookups, requests, view
 from thermofleet.operators import distributions, gapfill
 from thermofleet.operators.ordering import limit_history
 from thermofleet.plans.workspace import run_folder
-from thermofleet.schema import DEFAULT_SIGNAL, IDENTITIES, MEASURED, MODULE, SERIES, STATES
+from thermofleet.schema import (
+    DEFAULT_SIGNAL,
+    HISTORY_CAP,
+    IDENTITIES,
+    MEASURED,
+    MODULE,
+    PANEL_SIGNALS,
+    SERIES,
+    STATES,
+)
+from thermofleet.sources.files import unpack_table
 from thermofleet.sources.outputs import publish
 from thermofleet.sources.tables import read_reports, read_table
 
@@ -57,7 +67,7 @@ def interpolate_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' earliest reports, up to the most that a consumer is given."""
-    return limit_history(read_reports(spark, data_dir).select(*_PLACED))
+    return limit_history(read_reports(spark, data_dir).select(*_PLACED), HISTORY_CAP)
 
 
 def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +135,26 @@ def device_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the device view with its defaults, and sum it up per registered module."""
     reports, registry = read_reports(spark, data_dir), read_table(spark, data_dir, "devices")
     return view.refresh_device_view(reports, registry, run_folder(spark, "device-view"), AS_OF)
+
+
+def chart_dump_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled panel signals of every module in the backups, after publishing their view."""
+    folder = unpack_table(spark, data_dir, "dump_files")
+    history = view.chart_dumps(spark, folder, run_folder(spark, "charted-dumps"), AS_OF)
+    return history.select("file_name", "doc_index", *MODULE, "seq", "event_time", *PANEL_SIGNALS)
+
+
+def heater_history_across_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heater's cleaned history by its serial number, through all its module swaps."""
+    return heaters.heater_history(read_reports(spark, data_dir))
+
+
+def store_history_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history by day and module, and tell what each day and each request finds there."""
+    stored = lookups.store_history(read_reports(spark, data_dir), run_folder(spark, "by-day"))
+    asked = read_table(spark, data_dir, "history_requests")
+    days = lookups.day_extents(stored).withColumn("output_name", F.lit("days"))
+    found = lookups.request_extents(asked, stored).withColumn("output_name", F.lit("lookups"))
+    both = days.unionByName(found, allowMissingColumns=True)
+    extent = ("reports", "first_record_id", "last_record_id")
+    return both.select("output_name", "text_day", "request_id", *extent)

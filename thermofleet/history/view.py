@@ -1,13 +1,14 @@
-"""The job that publishes everything the device view shows."""
+"""The jobs that publish everything the device view shows."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofleet.fleet.counters import device_accumulators
 from thermofleet.functions.times import trailing_range
-from thermofleet.history.devices import POINT, distribution_of, filled_signals
+from thermofleet.history.devices import distribution_of, filled_signals, point_columns
+from thermofleet.ingest.dumps import ingest_bson_dump
 from thermofleet.operators.filters import restrict_to_devices
 from thermofleet.operators.reshape import unpivot_signal_groups
 from thermofleet.plans.workspace import materialize
@@ -27,20 +28,8 @@ def refresh_device_view(
     The history of the default range is filled once and feeds the first three. Returns one row per
     registered module that sums up what it was given.
     """
-    if signal not in SELECTABLE:
-        raise ValueError(f"{signal!r} is not one of {', '.join(SELECTABLE)}")
     registered = materialize(devices.select("mac_address").dropna().distinct())
-    filled = filled_signals(reports, [signal, *PANEL_SIGNALS], *trailing_range(as_of))
-    history = materialize(restrict_to_devices(filled, registered))
-
-    *_, counters = publish_all(
-        output,
-        series=history.select(*POINT, signal),
-        panels=unpivot_signal_groups(history, POINT),
-        distribution=distribution_of(history, signal),
-        counters=restrict_to_devices(device_accumulators(reports), registered),
-    )
-
+    history, counters = _publish_view(reports, output, as_of, signal, registered)
     shown = history.groupBy("mac_address").agg(
         F.count("*").alias("history_rows"),
         F.min("event_time").alias("first_time"),
@@ -53,3 +42,34 @@ def refresh_device_view(
         .join(counters, "mac_address", "left")
         .fillna(0, ["history_rows", "signal_rows"])
     )
+
+
+def chart_dumps(
+    spark: SparkSession, folder: str, output: str, as_of: date | str, signal: str = DEFAULT_SIGNAL
+) -> DataFrame:
+    """Ingest a folder of dumps, and publish the same view of every module in them.
+
+    Returns the filled history behind the view, with each document's ``file_name`` and ``doc_index``.
+    """
+    return _publish_view(ingest_bson_dump(spark, folder, output), output, as_of, signal)[0]
+
+
+def _publish_view(
+    reports: DataFrame, output: str, as_of: date | str, signal: str, only: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the view of all modules or of some, and return its history and its counters."""
+    if signal not in SELECTABLE:
+        raise ValueError(f"{signal!r} is not one of {', '.join(SELECTABLE)}")
+    history = filled_signals(reports, [*PANEL_SIGNALS, signal], *trailing_range(as_of))
+    counters = device_accumulators(reports)
+    if only is not None:
+        history, counters = (restrict_to_devices(rows, only) for rows in (history, counters))
+    history, point = materialize(history), point_columns(reports)
+    *_, counters = publish_all(
+        output,
+        series=history.select(*point, signal),
+        panels=unpivot_signal_groups(history, point),
+        distribution=distribution_of(history, signal),
+        counters=counters,
+    )
+    return history, counters

@@ -10,7 +10,7 @@ from thermofleet.operators.filters import in_series, timed
 from thermofleet.plans.ordered import OrderedGroups, in_order, overall, running
 from thermofleet.plans.skew import group_sizes
 from thermofleet.plans.workspace import materialize
-from thermofleet.schema import HISTORY_CAP, SERIES, TIME_ORDER
+from thermofleet.schema import SERIES, TIME_ORDER
 
 
 def timeline(reports: DataFrame, keys: Sequence[str], *columns: Column | str) -> OrderedGroups:
@@ -24,7 +24,7 @@ def sort_by_record_id(df: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     return df.orderBy("record_id", *ties)
 
 
-def limit_history(reports: DataFrame, n: int | None = HISTORY_CAP) -> DataFrame:
+def limit_history(reports: DataFrame, n: int | None = None) -> DataFrame:
     """Keep each series' earliest ``n`` reports, or all if ``n`` is None.
 
     Adds ``seq``, the report's place in time order, and ``series_reports``, the uncapped length.

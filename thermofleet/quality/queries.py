@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermofleet.plans.workspace import run_folder
-from thermofleet.quality import reports, sensors
+from thermofleet.quality import backtest, reports, sensors
 from thermofleet.sources.outputs import publish
 from thermofleet.sources.tables import read_reports, read_table, scan_telemetry, table_path
 
@@ -54,3 +54,8 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each main unit's temperatures move together."""
     return sensors.signal_correlations(read_reports(spark, data_dir))
+
+
+def gap_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fill rule misses the values that were really sent, by signal and gap length."""
+    return backtest.gap_fill_backtest(read_reports(spark, data_dir))
