@@ -18,7 +18,9 @@ SYLLABLES = {
     "south": ["la", "mi", "co", "en", "rú", "te", "zza"],
     "east": ["ра", "ни", "ко", "ст", "во", "же"],
 }
-ODD_TEXTS = [None, "", " \t\n", "x", "12 34 !?", "İ ß Σς 😀 \x00 a b", "word " * 30_000, "y" * 20_000]
+ODD_TEXTS = [
+    None, "", " \t\n", "x", "12 34 !?", "İ ß Σς 😀 \x00 a b", "word " * 30_000, "y" * 20_000
+]
 
 # Names that the operators use for their own working columns and results.
 CLASHING = (

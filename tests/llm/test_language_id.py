@@ -7,7 +7,12 @@ import pytest
 
 from tests.builders import column
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table, with_clashes
-from thermofleet.llm.language_id import LanguageSamples, identify_languages, keep_languages, learn_languages
+from thermofleet.llm.language_id import (
+    LanguageSamples,
+    identify_languages,
+    keep_languages,
+    learn_languages,
+)
 from thermofleet.llm.suffix_automaton import SuffixAutomaton
 
 
@@ -32,7 +37,9 @@ def test_the_automaton_counts_the_phrases_of_a_naive_parse():
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(lang, prose(seed, lang=lang)) for lang in SYLLABLES for seed in range(8)]
-    rows += [("north", prose(seed)) for seed in range(8, 300)] + [("south", prose(0, lang="south"))] * 150
+    rows += [("north", prose(seed)) for seed in range(8, 300)] + [
+        ("south", prose(0, lang="south"))
+    ] * 150
     rows += [(None, prose(1)), ("digits", "12 34"), ("blank", None)]
     return with_clashes(table(spark, rows, "lang string, text string"))
 
@@ -51,7 +58,9 @@ def test_the_samples_are_bounded_and_do_not_depend_on_partitioning(labelled, lea
 
 
 def test_unseen_texts_get_their_language_by_all_of_their_words(spark, learned):
-    wanted = [(lang, prose(seed, 8, lang).upper()) for lang in SYLLABLES for seed in range(900, 930)]
+    wanted = [
+        (lang, prose(seed, 8, lang).upper()) for lang in SYLLABLES for seed in range(900, 930)
+    ]
     wanted.append(("south", prose(1, 3000) + " " + prose(2, 30_000, "south")))
     languages, texts = map(list, zip(*wanted))
     identified = identify_languages(documents(spark, texts), learned)

@@ -32,7 +32,9 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 
 @pytest.mark.parametrize(
-    ("left", "right"), [([1, 1, 1], [1, 1, 1]), ([4, 1, 0.5], [1, 2, 0.25]), ([1] * 3000, [3] * 3000)]
+    ("left", "right"), [
+        ([1, 1, 1], [1, 1, 1]), ([4, 1, 0.5], [1, 2, 0.25]), ([1] * 3000, [3] * 3000)
+    ]
 )
 def test_signatures_agree_as_often_as_their_sets_are_similar(left, right):
     elements = np.tile(np.arange(len(left), dtype=np.uint64), 2)
@@ -72,11 +74,15 @@ def test_classes_equal_brute_force_with_hot_groups_chains_and_a_common_passage(s
     Random(0).shuffle(texts)
     counted = list(map(shingles, texts))
     pairs = combinations(range(len(texts)), 2)
-    expected = components(len(texts), [(a, b) for a, b in pairs if similarity(counted[a], counted[b]) >= 0.8])
+    expected = components(
+        len(texts), [(a, b) for a, b in pairs if similarity(counted[a], counted[b]) >= 0.8]
+    )
 
     classes = duplicate_classes(documents(spark, texts), MinHashSettings(block_docs=16))
     sizes = Counter(expected)
-    assert tuples(classes) == [(n, least, sizes[least], n == least) for n, least in enumerate(expected)]
+    assert tuples(classes) == [
+        (n, least, sizes[least], n == least) for n, least in enumerate(expected)
+    ]
 
 
 def test_texts_that_share_only_a_passage_are_never_compared_in_blocks(spark, monkeypatch):

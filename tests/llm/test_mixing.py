@@ -56,7 +56,11 @@ def test_the_drawn_tokens_meet_all_three_margins_without_python(docs, capsys):
 
 
 def test_raking_by_shuffles_gives_the_same_plan(spark, monkeypatch):
-    rows = [(s, lang, size * more) for s, size in (("x", 30), (None, 10)) for lang, more in (("a", 1), ("b", 4))]
+    rows = [
+        (s, lang, size * more)
+        for s, size in (("x", 30), (None, 10))
+        for lang, more in (("a", 1), ("b", 4))
+    ]
     cells = table(spark, rows, "source string, lang string, size long")
     margins = [Margin("source", exponent=0), Margin("lang", exponent=0.5)]
     in_one_task = tuples(calibrate(cells, margins, "size", 0.15))

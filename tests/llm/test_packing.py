@@ -7,7 +7,15 @@ from random import Random
 import numpy as np
 
 from tests.builders import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, needs_tokenizers, prose, table, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    library_ids,
+    needs_tokenizers,
+    prose,
+    table,
+    with_clashes,
+)
 from thermofleet.llm import bin_packing, packing
 from thermofleet.llm.tokens import tokenizer_file
 
@@ -19,7 +27,9 @@ def fewest_bins(sizes, capacity):
     def fewest(place, rooms):
         if place == len(sizes):
             return len(rooms)
-        choices = [(*rooms[:i], room - sizes[place], *rooms[i + 1 :]) for i, room in enumerate(rooms)]
+        choices = [
+            (*rooms[:i], room - sizes[place], *rooms[i + 1 :]) for i, room in enumerate(rooms)
+        ]
         choices.append((*rooms, capacity - sizes[place]))
         return min(fewest(place + 1, tuple(sorted(c))) for c in choices if min(c) >= 0)
 
@@ -30,7 +40,9 @@ def test_fixed_bins_are_part_of_an_optimal_packing():
     chance, lengths = Random(0), set()
     for _ in range(600):
         least = chance.choice([1, 6, 9])
-        sizes = [chance.randint(least, chance.choice([18, 36])) for _ in range(chance.randint(1, 8))]
+        sizes = [
+            chance.randint(least, chance.choice([18, 36])) for _ in range(chance.randint(1, 8))
+        ]
         fixed, rest = bin_packing.reduce_by_dominance(sizes, 36)
         assert sorted([*(size for held in fixed for size in held), *rest]) == sorted(sizes)
         assert all(sum(held) <= 36 for held in fixed)
@@ -73,7 +85,9 @@ def test_sequences_hold_every_piece_of_every_odd_document(spark):
     found = [
         (doc_id, piece.tolist())
         for row in sequences
-        for doc_id, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for doc_id, piece in zip(
+            row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        )
     ]
     expected = [
         (doc_id, whole[start : start + 128])

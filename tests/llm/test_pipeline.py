@@ -42,7 +42,9 @@ def test_a_query_returns_what_its_sql_says(spark, samples, query, sql):
 )
 def test_a_classifier_is_accurate_on_the_held_out_documents(spark, samples, query, truth, is_right):
     folder = samples / "sf0.01"
-    judged = query(spark, str(folder)).join(spark.read.parquet(f"{folder}/{truth}.parquet"), "doc_id")
+    judged = query(spark, str(folder)).join(
+        spark.read.parquet(f"{folder}/{truth}.parquet"), "doc_id"
+    )
     assert judged.where("held_out").selectExpr(f"avg(int({is_right}))").first()[0] >= 0.97
 
 
@@ -57,7 +59,9 @@ def staged(spark, docs, folder):
 @needs_tokenizers
 def test_each_stage_removes_what_it_should_from_odd_rows(spark, tmp_path):
     languages, sources = ["north", "south", "east"], ["hot", "hot", "cold", None]
-    rows = [(n, prose(n, 80, languages[n % 3]), languages[n % 3], sources[n % 4], 0) for n in range(120)]
+    rows = [
+        (n, prose(n, 80, languages[n % 3]), languages[n % 3], sources[n % 4], 0) for n in range(120)
+    ]
     rows += [(None, prose(500), None, None, None), (120, prose(501, 9000), "north", "hot", 0)]
     clean = Counter(row[0] for row in rows)
     # Made-up junk, copies, and texts without letters.

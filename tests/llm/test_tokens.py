@@ -10,7 +10,14 @@ import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer, models
 
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, needs_tokenizers, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    library_ids,
+    needs_tokenizers,
+    prose,
+    with_clashes,
+)
 from thermofleet.llm import tokens
 from thermofleet.llm.token_files import ids_checksum, read_token_files, write_token_files
 from thermofleet.llm.tokens import Encoder, tokenizer_file
@@ -49,16 +56,21 @@ def test_odd_documents_come_back_in_order_across_several_files(spark, tmp_path,
     write_token_files(docs, f"{tmp_path}/ids", tokenizer_file(TOKENIZER), end_id=2)
 
     stored = read_token_files(spark, f"{tmp_path}/ids").withColumn("crc", ids_checksum("ids"))
-    rows, expected = sorted(stored.collect(), key=lambda row: row.start), library_ids(TOKENIZER, texts, 2)
+    rows = sorted(stored.collect(), key=lambda row: row.start)
+    expected = library_ids(TOKENIZER, texts, 2)
     assert [(row.doc_id, row.ids) for row in rows] == list(zip(ids, expected))
-    assert [row.start + row.n_tokens for row in rows] == np.cumsum(list(map(len, expected))).tolist()
+    assert [row.start + row.n_tokens for row in rows] == np.cumsum(
+        list(map(len, expected))
+    ).tolist()
     assert [row.crc for row in rows] == [zlib.crc32(np.array(own, "<u4")) for own in expected]
     files = sorted(tmp_path.glob("ids/documents/*.orc"))
     on_disk = [orc.read_table(file)["doc_id"].to_pylist() for file in files]
     assert sum(on_disk, []) == ids and sum(50 in held for held in on_disk) > 1
 
 
-def test_files_have_stripes_run_lengths_and_bloom_filters_that_lookups_reach(spark, tmp_path, capsys):
+def test_files_have_stripes_run_lengths_and_bloom_filters_that_lookups_reach(
+    spark, tmp_path, capsys
+):
     docs = documents(spark, [prose(seed) for seed in range(4000)])
     write_token_files(docs, f"{tmp_path}/ids", tokenizer_file(TOKENIZER), 2, stripe_bytes=65_536)
     (file,) = tmp_path.glob("ids/documents/*.orc")

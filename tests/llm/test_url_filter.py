@@ -36,7 +36,9 @@ def test_hosts_are_split_and_the_words_around_seeds_are_learned(spark):
         "roadsandalphabets": ("allow", ["roads", "and", "alphabets"]),
     }
     rows = [(host, f"http://{host}.test/", TEXT) for host in hosts for _ in range(10)]
-    unseeded = {"luckybonus": ("block", ["lucky", "bonus"]), "gardenclub": ("allow", ["garden", "club"])}
+    unseeded = {
+        "luckybonus": ("block", ["lucky", "bonus"]), "gardenclub": ("allow", ["garden", "club"])
+    }
     rows += [(host, f"http://{host}.test/", TEXT) for host in unseeded]
     judged = judge_urls(table(spark, rows, PAGES.replace("long", "string")))
     found = {row.page_id: (row.verdict, row.words[:-1]) for row in judged.collect()}

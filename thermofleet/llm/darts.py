@@ -4,9 +4,9 @@ Similarity is weighted Jaccard: the sum of the smaller weights over the sum of t
 
 DartMinHash (Christiani, 2020) gives every element an endless plane of weight by rank, strewn with
 darts at places that a hash fixes. A set is hit by the darts below each of its elements' weights.
-Every dart belongs to one coordinate of the signature, which keeps the dart of the least rank, so two
-sets agree in a coordinate with a chance equal to their similarity. Only low ranks are ever generated:
-a signature costs the set's weight plus ``k log k`` darts, not their product.
+Every dart belongs to one coordinate of the signature, which keeps the dart of the least rank, so
+two sets agree in a coordinate with a chance equal to their similarity. Only low ranks are ever
+generated: a signature costs the set's weight plus ``k log k`` darts, not their product.
 """
 
 import math

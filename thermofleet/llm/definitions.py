@@ -9,7 +9,7 @@ WITH quantised AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 )
 SELECT q.vec_id AS query_id,
-    row_number() OVER (PARTITION BY q.vec_id ORDER BY list_dot_product(q.v, c.v) DESC, c.vec_id)::INT
+    row_number() OVER (PARTITION BY q.vec_id ORDER BY list_dot_product(q.v, c.v) DESC, c.vec_id)
         AS rank,
     c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
 FROM quantised q JOIN quantised c ON q.vec_id != c.vec_id
@@ -74,6 +74,7 @@ urls AS (
     FROM pages
 )
 SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
-FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM urls
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 GROUP BY ALL
 """

@@ -34,7 +34,7 @@ _PRODUCTS_AT_ONCE = 1 << 22
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The size of the index. Only the cluster centres are fitted on a sample, of ``sample_rows``."""
+    """The size of the index. Only the cluster centres are fitted on at most ``sample_rows``."""
 
     shard_rows: int = 2048
     overlap: int = 2
@@ -68,10 +68,11 @@ def embedding_duplicates(
     )
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
 
+    probes = _sample(nodes, count, settings.audit_rows)
     for _ in range(_ATTEMPTS):
         members = _cluster_members(nodes, count, width, settings)
         found = materialize(_search_clusters(members, width, threshold, settings))
-        recall = _audited_recall(nodes, found, _sample(nodes, count, settings.audit_rows), threshold, width)
+        recall = _audited_recall(nodes, found, probes, threshold, width)
         if recall >= settings.min_recall:
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
@@ -86,8 +87,10 @@ def _sample(nodes: DataFrame, count: int, rows: int) -> pa.Table:
     return nodes.where(draw < 2 * rows).orderBy(draw, "node").limit(rows).toArrow()
 
 
-def _cluster_members(nodes: DataFrame, count: int, width: int, settings: GraphSettings) -> DataFrame:
-    """A row per node and ``cluster``, with the cluster's number of ``parts`` and the node's ``part``."""
+def _cluster_members(
+    nodes: DataFrame, count: int, width: int, settings: GraphSettings
+) -> DataFrame:
+    """A row per node and ``cluster``, with its ``part`` of the cluster's ``parts``."""
     centres = np.ones((1, width))
     if count > settings.shard_rows:
         wanted = -(-3 * count * settings.overlap // (2 * settings.shard_rows))
@@ -102,9 +105,11 @@ def _cluster_members(nodes: DataFrame, count: int, width: int, settings: GraphSe
         offsets = np.arange(len(points) + 1) * nearest.shape[1]
         return pa.ListArray.from_arrays(offsets, nearest.ravel().astype(np.int32))
 
-    assigned = nodes.withColumn("clusters", F.arrow_udf(nearest_clusters, "array<int>")("embedding"))
-    members = materialize(assigned).withColumn("cluster", F.explode("clusters"))
-    parts = members.groupBy("cluster").agg(F.ceil(F.count("*") / settings.shard_rows).alias("parts"))
+    clusters = F.arrow_udf(nearest_clusters, "array<int>")("embedding")
+    assigned = materialize(nodes.withColumn("clusters", clusters))
+    members = assigned.withColumn("cluster", F.explode("clusters"))
+    needed = F.ceil(F.count("*") / settings.shard_rows)
+    parts = members.groupBy("cluster").agg(needed.alias("parts"))
     part = F.pmod(F.xxhash64("node", "cluster"), "parts")
     return members.join(F.broadcast(materialize(parts)), "cluster").withColumn("part", part)
 
@@ -210,7 +215,7 @@ def _graph_within(shard: pa.Table) -> np.ndarray:
 def _audited_recall(
     nodes: DataFrame, found: DataFrame, probes: pa.Table, threshold: float, width: int
 ) -> float:
-    """The share of the probes' true links that were found, by link or by probe, whichever is less."""
+    """The share of the probes' true links found, by link or by probe, whichever is less."""
     if not len(probes):
         return 1.0
     probe_ids, probe_units = probes["node"].to_numpy(), _units(probes, width)

@@ -52,7 +52,9 @@ def other_columns(df: DataFrame, *names: str) -> list[Column]:
     return [F.col(quoted(column)) for column in df.drop(*names).columns]
 
 
-def count_words(docs: DataFrame, text: Column | str, split: Callable[[pa.Array], Words]) -> DataFrame:
+def count_words(
+    docs: DataFrame, text: Column | str, split: Callable[[pa.Array], Words]
+) -> DataFrame:
     """Every ``word`` of the texts with its ``count``. Tasks add up their own counts first."""
 
     def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:

@@ -25,7 +25,7 @@ def letter_runs(text: Column | str) -> Column:
 
 
 def learn_lexicon(pages: DataFrame, named_words: Sequence[str] = ()) -> DataFrame:
-    """Every ``word`` outside the tags of all pages' ``html``, and the named ones, with a ``count``."""
+    """The ``count`` of every ``word`` outside the tags of ``html``, and of the named ones."""
     counts = count_words(pages, "html", _visible_words).where(F.length("word") <= LONGEST_WORD)
     counts = materialize(counts)
     total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
@@ -37,7 +37,7 @@ def learn_lexicon(pages: DataFrame, named_words: Sequence[str] = ()) -> DataFram
 
 
 def segment_hosts(hosts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each distinct ``host`` that has a letter, with the likeliest split of its letters as ``words``.
+    """Each distinct ``host`` that has letters, with their likeliest split as ``words``.
 
     Each host's substrings are joined with the lexicon, which may therefore be of any size.
     """

@@ -2,9 +2,9 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. The
 network predicts a token's *class*: each frequent word is a class, and the others share classes by
-their endings. Within a class, a word's probability follows its count. Unknown words together get the
-Good-Turing estimate of their share, split as if there were one more of them than there are known
-ones. The probabilities thus add up to 1. The vocabulary stays a table and may be of any size.
+their endings. Within a class, a word's probability follows its count. Unknown words together get
+the Good-Turing estimate of their share, split as if there were one more of them than there are
+known ones. The probabilities thus add up to 1. The vocabulary stays a table and may be of any size.
 """
 
 import math
@@ -68,7 +68,7 @@ class WordClasses:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: every training ``word`` with its ``count``, their totals, and the network."""
+    """Every training ``word`` with its ``count``, their totals, and the trained network."""
 
     vocabulary: DataFrame
     common_words: pa.Table
@@ -79,7 +79,9 @@ class LanguageModel:
     unknown_share: float
 
 
-def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, settings: ModelSettings = ModelSettings()
+) -> LanguageModel:
     """Count every token of every ``text``, and train the network on all of them.
 
     One task warms the network up on a sample of about ``warm_up_tokens``. Then each partition
@@ -118,9 +120,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace each row's ``text`` with its scores, all as base-10 logarithms.
 
     ``score`` is the model's probability of the whole text, and ``base_score`` that of add-one
-    smoothed unigrams. ``n_tokens`` counts the text's tokens, ``n_known`` those seen in training, and
-    ``train_tokens`` all that were. Common words are looked up in a bounded broadcast, and all others
-    by a join with the vocabulary.
+    smoothed unigrams. ``n_tokens`` counts the text's tokens, ``n_known`` those seen in training,
+    and ``train_tokens`` all that were. Common words are looked up in a bounded broadcast, and all
+    others by a join with the vocabulary.
 
     A null or empty text is the end token alone. Every row is scored, also if repeated, and no rows
     give no rows. Other columns are kept unless they are named like a new one.
@@ -259,6 +261,8 @@ class _CommonWordScorer:
                 "known": known,
                 "smoothed": run_sums(np.log10(counts + 1)[tokens.codes], tokens.per_text),
                 "modelled": run_sums(modelled, tokens.per_text),
-                "rare": pa.ListArray.from_arrays(bounds(tokens.per_text - known), rare.to_struct_array()),
+                "rare": pa.ListArray.from_arrays(
+                    bounds(tokens.per_text - known), rare.to_struct_array()
+                ),
             }
         ).to_struct_array()

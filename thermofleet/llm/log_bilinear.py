@@ -1,8 +1,8 @@
 """A log-bilinear model of the next symbol, trained by noise-contrastive estimation.
 
 The vectors of the two symbols before, each times a matrix for its position, add up to a predicted
-vector. A symbol's score is its own vector's product with that, plus its bias (Mnih and Hinton, 2007).
-Training only has to tell the true symbol from a few drawn by frequency (Mnih and Teh, 2012).
+vector. A symbol's score is its own vector's product with that, plus its bias (Mnih and Hinton,
+2007). Training only has to tell the true symbol from a few drawn by frequency (Mnih and Teh, 2012).
 
 All parameters lie in one flat array, so that copies trained apart are easy to average.
 """

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.llm import darts
@@ -56,17 +56,17 @@ class MinHashSettings:
 def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """A row per document: ``doc_id``, ``class_id``, ``class_size`` and whether it is ``kept``.
 
-    Two whole texts are linked if the weighted Jaccard similarity of their lower-cased word shingles,
-    each weighted by its count, reaches the threshold. A class is what links connect; its least id
-    names it and is the one row that is kept.
+    Two whole texts are linked if the weighted Jaccard similarity of their lower-cased word
+    shingles, each weighted by its count, reaches the threshold. A class is what links connect; its
+    least id names it and is the one row that is kept.
 
-    A text with too few words is one shingle, so all null and blank texts are one class. Every row is
-    a document, so repeated rows are copies. A null id sorts last and names a class that has no
+    A text with too few words is one shingle, so all null and blank texts are one class. Every row
+    is a document, so repeated rows are copies. A null id sorts last and names a class that has no
     other. Other columns are ignored, and no rows give no rows.
     """
-    signed, duplicates = _find_duplicates(docs, settings)
+    rows, duplicates = _find_duplicates(docs, settings)
     classes = broadcast_if_small(duplicates.drop(*_ROW_KEY))
-    return signed.join(classes, "node", "left").select(
+    return rows.join(classes, "node", "left").select(
         "doc_id",
         F.expr("IF(kept IS NULL, doc_id, class_id)").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -74,7 +74,9 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: MinHashSettings = MinHashSettings()
+) -> DataFrame:
     """The one kept row of each of the ``duplicate_classes``, with its columns as they are."""
     _, duplicates = _find_duplicates(docs, settings)
     verdicts = materialize(
@@ -91,21 +93,23 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     return kept.select("doc.*")
 
 
-def _row_key() -> list:
+def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.xxhash64(as_text("text")).alias("text_hash")]
 
 
 def _find_duplicates(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFrame, DataFrame]:
     """All rows numbered as ``node``, and those in classes of several with their verdicts."""
     texts = docs.select(*_row_key(), as_text("text").alias("text"))
-    signed = materialize(_signed(texts, settings).withColumn("node", F.monotonically_increasing_id()))
+    number = F.monotonically_increasing_id()
+    signed = materialize(_signed(texts, settings).withColumn("node", number))
 
-    by_content = signed.groupBy("content").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    copied = materialize(by_content.where("n > 1").drop("n"))
+    first, copies = F.min("node").alias("first"), F.count("*").alias("copies")
+    copied = materialize(signed.groupBy("content").agg(first, copies).where("copies > 1"))
     with_first = signed.join(broadcast_if_small(copied), "content", "left")
     members = _bucket_members(with_first.where("first IS NULL OR first = node"))
 
-    in_buckets = materialize(signed.join(members.select("node").distinct(), "node").select("node", *_ROW_KEY))
+    keyed = signed.select("node", *_ROW_KEY)
+    in_buckets = materialize(keyed.join(members.select("node").distinct(), "node"))
     wanted = join_groups(texts, broadcast_if_small(in_buckets), _ROW_KEY)
     suspects = materialize(wanted.select("node", "text").distinct())
 
@@ -115,14 +119,18 @@ def _find_duplicates(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFr
     if not unsettled.isEmpty():
         hopeful = materialize(_hopeful_texts(unsettled, suspects, settings))
         links = links.union(_links_within_blocks(unsettled, hopeful, settings))
+    return keyed, _with_keepers(keyed, linked_groups(links))
 
-    grouped = signed.select("node", *_ROW_KEY).join(broadcast_if_small(linked_groups(links)), "node")
+
+def _with_keepers(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The linked rows with their ``class_id`` and ``class_size``, and whether they are ``kept``."""
+    grouped = keyed.join(broadcast_if_small(groups), "node")
     first_row = F.min(F.struct(F.isnull("doc_id"), *_ROW_KEY, "node")).alias("keeper")
     keepers = grouped.groupBy("component").agg(first_row, F.count("*").alias("class_size"))
     duplicates = grouped.join(broadcast_if_small(materialize(keepers)), "component").selectExpr(
         "node", *_ROW_KEY, "keeper.doc_id AS class_id", "class_size", "node = keeper.node AS kept"
     )
-    return signed, materialize(duplicates)
+    return materialize(duplicates)
 
 
 def _signed(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -134,14 +142,17 @@ def _signed(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
                 sets = shingle_sets(chunk, settings.shingle_words)
                 signature = darts.signatures(sets, settings.bands * settings.band_rows)
                 keys, edges = darts.band_keys(signature, settings.bands), np.arange(len(chunk) + 1)
-                content = from_bytes(darts.fingerprints(sets).ravel(), 16 * edges, pa.large_binary())
+                prints = darts.fingerprints(sets)
+                content = from_bytes(prints.ravel(), prints[0].nbytes * edges, pa.large_binary())
                 yield pa.record_batch(
                     {name: batch[name][rows] for name in _ROW_KEY}
                     | {"content": content.cast(pa.binary())}
                     | {"buckets": pa.ListArray.from_arrays(settings.bands * edges, keys.ravel())}
                 )
 
-    return texts.mapInArrow(sign, "doc_id long, text_hash long, content binary, buckets array<long>")
+    return texts.mapInArrow(
+        sign, "doc_id long, text_hash long, content binary, buckets array<long>"
+    )
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
@@ -151,7 +162,9 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return materialize(banded.join(broadcast_if_small(shared), "bucket"))
 
 
-def _links_to_centres(members: DataFrame, suspects: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _links_to_centres(
+    members: DataFrame, suspects: DataFrame, settings: MinHashSettings
+) -> DataFrame:
     """Verify each member against the one whose buckets are fullest, as an original's tend to be."""
     central = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
     centre = F.max(F.struct("company", "node"))["node"].alias("a")
@@ -181,7 +194,9 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(broadcast_if_small(mixed), "bucket").select("bucket", "node", "component")
 
 
-def _hopeful_texts(unsettled: DataFrame, suspects: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _hopeful_texts(
+    unsettled: DataFrame, suspects: DataFrame, settings: MinHashSettings
+) -> DataFrame:
     """Leave out the texts that provably link with no other class.
 
     A similarity is at most the share of a text's weight that also occurs in another class.
@@ -192,7 +207,8 @@ def _hopeful_texts(unsettled: DataFrame, suspects: DataFrame, settings: MinHashS
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, chunk in text_chunks(batch["text"]):
-                yield _shingles_by_lane(batch[rows], shingle_sets(chunk, settings.shingle_words), lanes)
+                sets = shingle_sets(chunk, settings.shingle_words)
+                yield _shingles_by_lane(batch[rows], sets, lanes)
 
     entries = "array<struct<shingle: long, node: long, component: long, share: double>>"
     hopeless = (
@@ -206,7 +222,9 @@ def _hopeful_texts(unsettled: DataFrame, suspects: DataFrame, settings: MinHashS
     return texts.join(hopeless, "node", "left_anti").select("node", "text")
 
 
-def _shingles_by_lane(texts: pa.RecordBatch, sets: darts.WeightedSets, lanes: int) -> pa.RecordBatch:
+def _shingles_by_lane(
+    texts: pa.RecordBatch, sets: darts.WeightedSets, lanes: int
+) -> pa.RecordBatch:
     """Each shingle's share of its text's weight. A common shingle is one entry with share 0."""
     text, shingle = owners(sets.sizes), sets.elements.view(np.int64)
     _, first, which, holders = np.unique_all(shingle)
@@ -235,7 +253,9 @@ def _unshared_weight(lane: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "share": unshared})
 
 
-def _links_within_blocks(unsettled: DataFrame, hopeful: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _links_within_blocks(
+    unsettled: DataFrame, hopeful: DataFrame, settings: MinHashSettings
+) -> DataFrame:
     """Compare each bucket's *strays*, those outside its largest class, with all its members."""
     members = materialize(unsettled.join(hopeful.select("node"), "node"))
     limit = settings.block_docs

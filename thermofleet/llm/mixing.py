@@ -1,9 +1,9 @@
 """Sampling a corpus so that its tokens meet target shares in several respects at once.
 
 Documents are counted into *cells*, one per combination of source, language, topic or whatever else
-has a target. Iterative proportional fitting (Deming and Stephan, 1940) rakes a weight per cell until
-the expected tokens meet every margin, and that weight is a document's chance to be drawn. All of it
-is built-in Spark expressions.
+has a target. Iterative proportional fitting (Deming and Stephan, 1940) rakes a weight per cell
+until the expected tokens meet every margin, and that weight is a document's chance to be drawn. All
+of it is built-in Spark expressions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -64,9 +64,9 @@ def mix_documents(
 ) -> DataFrame:
     """Draw about ``fraction`` of the tokens, in the shares that the margins ask for.
 
-    Returns the drawn rows with their ``probability``, which replaces a column of that name. The draw
-    is a hash of ``seed``, ``doc_id`` and ``text``, so reruns agree, nulls do no harm, and repeated
-    rows stay or go together. No row is drawn twice. An empty table stays empty.
+    Returns the drawn rows with their ``probability``, which replaces a column of that name. The
+    draw is a hash of ``seed``, ``doc_id`` and ``text``, so reruns agree, nulls do no harm, and
+    repeated rows stay or go together. No row is drawn twice. An empty table stays empty.
     """
     keys = [f"margin_{number}" for number in range(len(margins))]
     columns = [margin.column for margin in margins]

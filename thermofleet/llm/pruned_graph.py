@@ -38,7 +38,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
     return graph
 
 
-def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def greedy_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query, the ``beam`` most similar points that a walk from the medoid meets."""
     start = medoid(points)
     best = np.full((len(queries), beam), NONE)
@@ -63,8 +65,10 @@ def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, be
     return best
 
 
-def robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
-    """Keep each point's nearest candidates, but none that is ``alpha`` times nearer to a kept one."""
+def robust_prune(
+    points: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
+    """Keep each point's nearest candidates, but none ``alpha`` times nearer to a kept one."""
     graph = np.full((len(points), degree), NONE)
     at_once = max(1, _STEP_NUMBERS // (candidates.shape[1] * points.shape[1]))
     for first in range(0, len(points), at_once):
@@ -113,7 +117,8 @@ def range_search(
         reached[_edges(starts[first : first + at_once])] = True
         while len((fresh := np.nonzero(reached & ~seen))[0]):
             seen |= reached
-            in_range = np.einsum("ij,ij->i", some[fresh[0]], points[fresh[1]]) >= least - _RANGE_SLACK
+            similarities = np.einsum("ij,ij->i", some[fresh[0]], points[fresh[1]])
+            in_range = similarities >= least - _RANGE_SLACK
             query, point = fresh[0][in_range], fresh[1][in_range]
             yield first + query, point
             edges = np.repeat(first_edge[point], degrees[point]) + places(degrees[point])

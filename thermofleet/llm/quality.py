@@ -78,8 +78,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, the chance of label 1 for the whole ``text``, and ``predicted``, 0 or 1.
 
-    Null and empty texts get the model's prior. Rows are scored one by one, so repeated rows stay and
-    an empty table stays empty. Columns named like the two new ones are replaced.
+    Null and empty texts get the model's prior. Rows are scored one by one, so repeated rows stay
+    and an empty table stays empty. Columns named like the two new ones are replaced.
     """
     scored = docs.withColumn("score", _score(docs.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

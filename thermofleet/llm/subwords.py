@@ -66,7 +66,7 @@ class SubwordScorer:
         self._logits = np.ascontiguousarray((embeddings @ output).T)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """A row per non-null text and a column per class. A text without words has only the bias."""
+        """A row per non-null text and a column per class. A blank text has only the bias."""
         words = split_words(texts)
         hashes = hash_texts(words.distinct)
         per_word = np.zeros((len(self._logits), len(hashes)))

@@ -80,6 +80,7 @@ def write_token_files(
     encoded = ordered.mapInArrow(encode_shard, _ENCODED).withColumn("shard", F.spark_partition_id())
     encoded.write.options(**options).format("orc").save(f"{path}/documents")
 
+    # One row per file, so a single window holds them easily.
     sizes = _documents(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     sizes.select("shard", before.alias("ids_before")).write.orc(f"{path}/shards")

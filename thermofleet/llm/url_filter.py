@@ -60,8 +60,9 @@ def judge_urls(
     URL's ``words`` and the classifier's ``block_odds`` as a logarithm. Without a rule, odds above
     even block. Of equally long rules the first counts.
 
-    A URL that is null or has no ``://`` has an empty host and path, and gets the prior. Every row is
-    judged, also if repeated or without an id. Other columns are ignored, and no rows give no rows.
+    A URL that is null or has no ``://`` has an empty host and path, and gets the prior. Every row
+    is judged, also if repeated or without an id. Other columns are ignored, and no rows give no
+    rows.
     """
     urls = materialize(
         url_words(pages, learn_lexicon(pages, seed_words))
@@ -90,7 +91,7 @@ def judge_urls(
 
 
 def url_words(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``host``, ``path``, ``host_words``, and those with the path's as ``words``."""
+    """Each ``page_id`` with its ``host``, ``path`` and ``host_words``, and all its ``words``."""
     url = F.coalesce(as_text("url"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
@@ -105,7 +106,7 @@ def url_words(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def train_url_model(examples: DataFrame, smoothing: float = 0.1) -> UrlModel:
-    """Count the ``words`` of all examples by whether they are ``blocked``; null there is no example.
+    """Count the ``words`` of all examples by whether they are ``blocked``, if that is known.
 
     Each class is smoothed in proportion to its size. Otherwise every rare word would speak for the
     smaller class, and a word seen only on allowed pages could get a page blocked.
@@ -125,11 +126,9 @@ def train_url_model(examples: DataFrame, smoothing: float = 0.1) -> UrlModel:
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
+    fitting = []
+    for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
+        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
+        outcome = F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict"))
+        fitting.append(F.when(fits, outcome))
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
