@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, column, series, tuples, write_tables
+from tests.builders import arrow_table, column, messages, series, tuples, write_tables
 from thermofleet.cli import main
 from thermofleet.sources.outputs import read_output
 
@@ -42,3 +42,23 @@ def test_a_stream_catches_up_on_its_inbox(spark, tmp_path):
     pq.write_table(arrow_table(series(comp_rly=[1, 0])), tmp_path / "inbox/first.parquet")
     main(["stream", f"{tmp_path}/inbox", f"{tmp_path}/out", "--job", "online-sessions"])
     assert tuples(read_output(spark, f"{tmp_path}/out/table").select("reports")) == [(2,)]
+
+
+def test_a_stored_history_serves_a_lookup(spark, tmp_path, reports):
+    main(["store-history", reports, f"{tmp_path}/stored"])
+    days = ["--start", "2024-01-10", "--end", "2024-01-11"]
+    main(["lookup", f"{tmp_path}/stored", "A", f"{tmp_path}/found", *days])
+    assert column(read_output(spark, f"{tmp_path}/found"), "ambientt", "seq") == [1, 2, 3]
+
+
+def test_other_tools_get_an_updated_table_as_a_snapshot(spark, tmp_path, capsys):
+    write_tables(
+        tmp_path, telemetry=series(record_id=["a"]), report_messages=messages('{"_id": "a"}')
+    )
+    inputs = [f"{tmp_path}/{name}.parquet" for name in ("telemetry", "report_messages")]
+    main(["upsert-messages", *inputs, f"{tmp_path}/out"])
+    with pytest.raises(SystemExit, match="snapshot"):
+        main(["folders", f"{tmp_path}/out/history"])
+    main(["snapshot", f"{tmp_path}/out/history", f"{tmp_path}/plain"])
+    main(["folders", f"{tmp_path}/plain"])
+    assert pq.read_table(capsys.readouterr().out.strip())["origin"].to_pylist() == ["message"]

@@ -177,7 +177,8 @@ def test_an_extreme_field_costs_a_registry_file_no_entry(spark, tmp_path):
 @pytest.mark.parametrize("direction", [1, -1])
 def test_the_latest_message_wins_in_whichever_batch_it_comes(spark, tmp_path, direction):
     reports = frame(spark, series(record_id=["a", "b"], comp_rly=[7, 7]))
-    first, second = messages('{"_id": "a", "COMP_RLY": 0}', '{"_id": "a", "COMP_RLY": 1}')[::direction]
+    received = messages('{"_id": "a", "COMP_RLY": 0}', '{"_id": "a", "COMP_RLY": 1}')
+    first, second = received[::direction]
     upsert_messages(reports, frame(spark, [first], "report_messages"), tmp_path)
     with rows_written(tmp_path / "history") as written:
         merged = upsert_messages(None, frame(spark, [second], "report_messages"), tmp_path)

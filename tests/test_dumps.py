@@ -190,7 +190,9 @@ def test_an_audit_compares_each_record_with_its_newest_backup(spark, tmp_path):
         {"comp_rly": 1},
     ]
     folder = write_files(tmp_path / "in", {"a": b"".join(bson(document(r)) for r in backed_up)})
-    assert tuples(audit_backups(frame(spark, [same, changed, lost]), folder, f"{tmp_path}/out")) == [
+    assert tuples(
+        audit_backups(frame(spark, [same, changed, lost]), folder, f"{tmp_path}/out")
+    ) == [
         ("changed", "differs", 2, "a", ["ambientt", "comp_rly", "timestamp_text"]),
         ("extra", "only_in_backup", 1, "a", []),
         ("lost", "not_backed_up", 0, None, []),

@@ -87,7 +87,9 @@ def test_loads_in_any_order_equal_one_cleaning(spark, tmp_path, dealt):
 
 def test_one_new_report_per_series_rewrites_only_the_gaps_before_it(spark, tmp_path):
     sent = {"ambientt": [*range(28), None, None, 36], "comp_rly": [1, *[None] * 29, 0]}
-    fleet = [series(f"M{module}", **sent, sw_versn=["1", *[None] * 29, "2"]) for module in range(20)]
+    fleet = [
+        series(f"M{module}", **sent, sw_versn=["1", *[None] * 29, "2"]) for module in range(20)
+    ]
     fleet.append(series("unnamed", sw_versn=[None, None, "first"]))
     add_load(frame(spark, [row for unit in fleet for row in unit[:-1]]), 1, tmp_path)
     with rows_written(tmp_path) as written:
@@ -148,7 +150,9 @@ def test_a_dump_is_charted_with_its_repeats_and_either_kind_of_time(spark, tmp_p
     assert_same_rows(line, read_output(spark, f"{output}/series"))
 
 
-def test_a_lookup_opens_no_other_days_files_and_files_hold_ranges_of_modules(spark, tmp_path, setting):
+def test_a_lookup_opens_no_other_days_files_and_files_hold_ranges_of_modules(
+    spark, tmp_path, setting
+):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     times = [at(-1), *(at(minute) for minute in range(20)), at(24 * 60), "2024-01-10 junk", None]
     reports = frame(spark, [row for mac in "DCBA" for row in series(mac, timestamp_text=times)])
@@ -165,7 +169,9 @@ def test_a_lookup_opens_no_other_days_files_and_files_hold_ranges_of_modules(spa
             file.write_bytes(b"not parquet")
     assert modules == sorted(modules)
     found = lookups.module_reports(spark, tmp_path, "B", *DAY)
-    assert_same_rows(devices.device_history(found, *DAY), devices.device_history(reports, *DAY, "B"))
+    assert_same_rows(
+        devices.device_history(found, *DAY), devices.device_history(reports, *DAY, "B")
+    )
 
 
 def test_a_heater_keeps_its_history_through_a_module_swap(spark):

@@ -246,7 +246,9 @@ def test_every_planted_signature_of_an_alarm_is_found_whatever_its_size(spark):
         for copy in range(6)
         for row in unit(f"{number}-{copy}", signals, fails=copy > 0)
     ]
-    found = dict(tuples(discover_fault_signatures(frame(spark, rows)).select("signature", "mac_address")))
+    found = dict(
+        tuples(discover_fault_signatures(frame(spark, rows)).select("signature", "mac_address"))
+    )
     for number, signals in enumerate(planted):
         assert found[" + ".join(f"{signal} high" for signal in signals)] == f"{number}-0"
     assert len(found) == 4 + 11

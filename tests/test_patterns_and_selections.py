@@ -68,6 +68,8 @@ def test_a_box_includes_its_edges_and_an_empty_list_keeps_nothing(fleet):
 
 def test_picking_nothing_shows_the_whole_fleet_but_picking_a_stranger_does_not(fleet):
     everything = [(n, *row) for n in (2, 3, 4) for row in (("A", "1"), ("B", "2"))]
-    assert tuples(selections.selection_versions(*fleet)) == [(0, "A", "1"), (1, "B", "2"), *everything]
+    assert tuples(selections.selection_versions(*fleet)) == [
+        (0, "A", "1"), (1, "B", "2"), *everything
+    ]
     everything = [(n, *row) for n in (2, 3, 4) for row in (("X", 1, 0.25), ("Y", 3, 0.75))]
     assert tuples(selections.selection_alarm_breakdown(*fleet)) == [(0, "X", 1, 1), *everything]

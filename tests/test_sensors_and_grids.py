@@ -78,5 +78,7 @@ def test_every_grain_of_a_rollup_gives_each_value_one_vote(spark):
 def test_a_snapshot_has_the_latest_values_before_its_day(spark):
     times = [at(-2), at(-1), at(0)]
     sent = {"sw_versn": ["2", "1", "3"], "alarm_01": ["A1", " ", "A2"], "comp_rly": [1, None, 0]}
-    state = grids.latest_device_state(frame(spark, series(timestamp_text=times, **sent)), "2024-01-10")
+    state = grids.latest_device_state(
+        frame(spark, series(timestamp_text=times, **sent)), "2024-01-10"
+    )
     assert tuples(state.select(*sent)) == [("1", "", 1)]

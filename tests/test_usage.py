@@ -32,7 +32,9 @@ def test_energy_is_shared_by_time_and_a_step_ending_at_midnight_gives_the_next_d
 def test_readings_exactly_30_minutes_apart_are_one_cycle(spark):
     rows = unit([0, 30, 60, 90, 100, 130 + SECOND, 140], comp_rly=[0, 1, 2, 0, 1, 1, 0])
     cycles = operation.compressor_cycles(frame(spark, rows))
-    assert tuples(cycles.selectExpr("minute(started_at)", "readings", "run_seconds", "isnull(stopped_at)")) == [
+    assert tuples(
+        cycles.selectExpr("minute(started_at)", "readings", "run_seconds", "isnull(stopped_at)")
+    ) == [
         (10, 1, None, False),
         (30, 2, 3600, False),
         (40, 1, None, True),
@@ -53,7 +55,9 @@ def test_neither_a_first_reading_nor_a_gap_nor_a_cloud_write_changes_a_setting(s
     origins = ["A1", "A1", "CLOUD-1", "A1", "A1"]
     rows = series(whtrsetp=[120, None, 140, 120, 125], transaction_id=origins)
     changes = operation.setting_changes(frame(spark, rows))
-    shown = changes.selectExpr("minute(previous_at)", "minute(changed_at)", "old_value", "new_value")
+    shown = changes.selectExpr(
+        "minute(previous_at)", "minute(changed_at)", "old_value", "new_value"
+    )
     assert tuples(shown) == [(3, 4, 120, 125)]
 
 
@@ -103,5 +107,7 @@ def test_a_standby_step_has_no_heating_and_no_draw_between_its_readings(spark):
         heatctrl=[0, *[None] * 8],
         hotwater=[90, None, None, None, 80, 95, None, None, None],
     )
-    losses = demand.standby_heat_loss(frame(spark, rows + series("silent", timestamp_text=["junk"])))
+    losses = demand.standby_heat_loss(
+        frame(spark, rows + series("silent", timestamp_text=["junk"]))
+    )
     assert tuples(losses) == [("A", 4736, 2, 1.0, 1 - 0.5), ("silent", 4736, 0, 0, None)]

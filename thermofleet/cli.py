@@ -75,6 +75,7 @@ def _parser() -> ArgumentParser:
     command("validate", _validate, "reports", "output")
     command("export", _export, "reports", "output")
     command("fleet-overview", _fleet_overview, "reports", "registry_folder", "output")
+    command("snapshot", _snapshot, "table", "output")
     command("store-history", _store_history, "reports", "output")
 
     option = command("upsert-messages", _upsert_messages)
@@ -266,8 +267,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Publish the current rows of an updated table as plain Parquet."""
+    publish(read_input(spark, args.table), args.output)
+
+
 def _folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that hold an output's current files."""
     log = VersionLog(spark, args.output)
+    if not args.obsolete and len(log.current_entry().get("layers", [])) > 1:
+        raise SystemExit("This table's files also hold replaced rows; take a snapshot of it first")
     for folder in log.obsolete_folders() if args.obsolete else log.current_folders():
         print(folder)

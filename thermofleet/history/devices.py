@@ -79,8 +79,9 @@ def filled_signals(
 
 
 def point_columns(reports: DataFrame) -> list[str]:
-    """What places a point in a chart: its module, its number, and its time as the reports have it."""
-    return [*MODULE, "seq", "timestamp_text" if "timestamp_text" in reports.columns else "event_time"]
+    """A chart point's module, its number, and its time as the reports have it."""
+    time = "timestamp_text" if "timestamp_text" in reports.columns else "event_time"
+    return [*MODULE, "seq", time]
 
 
 def _filled(selected: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ def history_from_documents(
 ) -> DataFrame:
     """Clean the documents in a folder of JSON lines, and drop all of their envelope but the id.
 
-    ``where`` is a condition on the report columns that chooses the documents before they are filled.
-    By default those at the main base address are taken.
+    ``where`` is a condition on the report columns that chooses the documents before they are
+    filled. By default those at the main base address are taken.
     """
     reports = scan_telemetry(spark, folder, "json")
     chosen = filter_device(reports) if where is None else reports.where(where)

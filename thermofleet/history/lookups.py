@@ -28,7 +28,9 @@ def store_history(reports: DataFrame, output: str) -> DataFrame:
             raise ValueError(f"{received} reports came in, but {written} were stored")
 
     has_day = F.col("timestamp_text").rlike(r"\A\d{4}-\d\d-\d\d")
-    dated = reports.withColumn(_DAY, F.when(has_day, day_prefix("timestamp_text")).otherwise(_NO_DAY))
+    dated = reports.withColumn(
+        _DAY, F.when(has_day, day_prefix("timestamp_text")).otherwise(_NO_DAY)
+    )
     order = ["mac_address", "record_id"]
     return publish(dated, output, [_DAY], sort_by=order, check=check_nothing_is_lost).drop(_DAY)
 
@@ -78,7 +80,9 @@ def request_extents(requests: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _extent() -> list[Column]:
     place = F.struct("event_time", "record_id")
-    return [F.count("*").alias("reports"), F.min(place).alias("earliest"), F.max(place).alias("latest")]
+    return [
+        F.count("*").alias("reports"), F.min(place).alias("earliest"), F.max(place).alias("latest")
+    ]
 
 
 def _described() -> list[Column]:

@@ -49,7 +49,8 @@ def chart_dumps(
 ) -> DataFrame:
     """Ingest a folder of dumps, and publish the same view of every module in them.
 
-    Returns the filled history behind the view, with each document's ``file_name`` and ``doc_index``.
+    Returns the filled history behind the view, with each document's ``file_name`` and
+    ``doc_index``.
     """
     return _publish_view(ingest_bson_dump(spark, folder, output), output, as_of, signal)[0]
 

@@ -27,7 +27,7 @@ def newest_backups(documents: DataFrame) -> DataFrame:
 
 
 def audit_backups(reports: DataFrame, folder: str, output: str) -> DataFrame:
-    """Compare each record with its newest backup, in ``records``; count the results in ``statuses``.
+    """Compare each record with its newest backup in ``records``, and count the ``statuses``.
 
     A record is ``equal``, ``differs`` in its ``differing_columns``, is ``not_backed_up`` or is
     ``only_in_backup``. Two spellings of one instant are the same time. Broken files and documents
@@ -41,7 +41,8 @@ def audit_backups(reports: DataFrame, folder: str, output: str) -> DataFrame:
         .join(documents.groupBy("record_id").count(), "record_id")
     )
     differing = F.array_compact(F.array(*map(_name_if_different, sorted(REPORT_COLUMNS[1:]))))
-    status = """CASE WHEN backup IS NULL THEN 'not_backed_up' WHEN report IS NULL THEN 'only_in_backup'
+    status = """CASE WHEN backup IS NULL THEN 'not_backed_up'
+        WHEN report IS NULL THEN 'only_in_backup'
         WHEN size(differing) > 0 THEN 'differs' ELSE 'equal' END"""
     audited = (
         reports.select("record_id", content.alias("report"))

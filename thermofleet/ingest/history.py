@@ -36,9 +36,9 @@ def restore_dumps(reports: DataFrame, folder: str, output: str) -> DataFrame:
 def upsert_messages(reports: DataFrame | None, messages: DataFrame, output: str) -> DataFrame:
     """Apply a batch of messages to ``history``, a stored copy of ``reports``, in one step.
 
-    A record's latest message supplies its whole row, whichever batch brings it. Invalid messages are
-    listed in ``message_quarantine``. New and changed ``reports`` are merged in; pass None once they
-    are stored, and the job reads only what the batch touches.
+    A record's latest message supplies its whole row, whichever batch brings it. Invalid messages
+    are listed in ``message_quarantine``. New and changed ``reports`` are merged in; pass None once
+    they are stored, and the job reads only what the batch touches.
     """
     spark = messages.sparkSession
     history, received = side_by_side(

@@ -36,7 +36,7 @@ def restore_dumps_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_backups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each record could be restored from the backups, and in which columns it would change."""
+    """Whether each record could be restored from the backups, and what it would change."""
     folder = unpack_table(spark, data_dir, "dump_files")
     return backups.audit_backups(read_reports(spark, data_dir), folder, run_folder(spark, "audit"))
 

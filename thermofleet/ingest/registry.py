@@ -21,8 +21,8 @@ def upsert_registry(devices: DataFrame, folder: str, output: str) -> DataFrame:
     """Keep one current entry per module in ``registry``, which starts from ``devices``.
 
     The entry submitted last wins, whichever run brings it. Among hand-kept rows the least wins,
-    known values before nulls; new and changed ones are merged in. Unusable files and entries without
-    an address are listed in ``quarantine``.
+    known values before nulls; new and changed ones are merged in. Unusable files and entries
+    without an address are listed in ``quarantine``.
     """
     entries, unusable_files = read_registry(devices.sparkSession, folder)
     has_address = F.col("mac_address").isNotNull()

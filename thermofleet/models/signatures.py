@@ -24,7 +24,14 @@ from thermofleet.schema import MODULE, TEMPERATURES
 # Every signal that tells how a heater is doing; meters and counters only tell its age.
 WATCHED = (
     *TEMPERATURES,
-    *("exactual", "anodea2d", "anodests", "powrwatt", "i_rmsval", "hotwater", "heatctrl", "fan_ctrl"),
+    "exactual",
+    "anodea2d",
+    "anodests",
+    "powrwatt",
+    "i_rmsval",
+    "hotwater",
+    "heatctrl",
+    "fan_ctrl",
 )
 
 _USUAL_RANGE = (0.2, 0.8)
@@ -68,7 +75,9 @@ def daily_symptoms(reports: DataFrame, signals: Sequence[str] = WATCHED) -> Data
     state: running, off, or not yet reported.
     """
     sent = timeline(main_units(reports), MODULE, *signals, compressor_runs().alias("sign"))
-    readings = materialize(sent.with_neighbours({"runs": carried("sign")}).drop("sign", "record_id"))
+    readings = materialize(
+        sent.with_neighbours({"runs": carried("sign")}).drop("sign", "record_id")
+    )
     three_states = readings.groupBy("runs").agg(
         *(F.percentile_approx(s, list(_USUAL_RANGE)).alias(f"{s}_usual") for s in signals)
     )
@@ -115,7 +124,9 @@ def _significant(
     rank = F.col("signature_rank")
     last_passing = F.max(F.when(F.col("p_value") * tests <= rate * rank, rank)).over(alarm)
     return (
-        judged.withColumn("signature_rank", F.row_number().over(alarm.orderBy("p_value", "signature")))
+        judged.withColumn(
+            "signature_rank", F.row_number().over(alarm.orderBy("p_value", "signature"))
+        )
         .withColumn("passes", rank <= last_passing)
         .where("passes")
         .select("alarm_code", "signature", "signature_rank", "onsets", "modules", "lift", "p_value")

@@ -164,7 +164,7 @@ class OrderedGroups:
         return _Window((*self.keys, SLICE), (_SIDE, *self.order))
 
     def _by_slice(self, rows: DataFrame) -> DataFrame:
-        """Shuffle to a fixed number of partitions, so that two such frames unite without another."""
+        """Shuffle to a fixed number of partitions, in which two such frames unite as they are."""
         usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return rows.repartition(max(usual, self.slices // 4), *self.keys, SLICE)
 

@@ -56,8 +56,8 @@ def cut_into_slices(
     """Add ``SLICE``: null in short groups, and in long ones a number that rises with the order.
 
     Also returns the number of slices. A row finds its own by descending a shallow tree of ranges,
-    with one join and few comparisons per level. A level is broadcast if it is small. One that is not
-    has many nodes to join on, so its shuffle is balanced.
+    with one join and few comparisons per level. A level is broadcast if it is small. One that is
+    not has many nodes to join on, so its shuffle is balanced.
     """
     starts = materialize(_slice_starts(df, keys, order, limit))
     slices, groups, last_slice = starts.agg(

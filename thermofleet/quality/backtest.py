@@ -19,9 +19,9 @@ _ROUNDING_NOISE = 1e-9
 def gap_fill_backtest(reports: DataFrame, signals: Sequence[str] = MEASURED) -> DataFrame:
     """Hide each reading in turn, estimate it from its two neighbours, and sum up the misses.
 
-    There is a row per signal, ``fill_rule`` and ``gap_span``, which tells whether the neighbours lie
-    within an ``hour``, a ``day`` or ``longer``. Readings that share their instant with a neighbour
-    are no trials.
+    There is a row per signal, ``fill_rule`` and ``gap_span``, which tells whether the neighbours
+    lie within an ``hour``, a ``day`` or ``longer``. Readings that share their instant with a
+    neighbour are no trials.
     """
     lookups = {
         f"{signal}_{side}": look(f"struct(position, event_time, {signal} AS value)", known=signal)
@@ -36,12 +36,12 @@ def gap_fill_backtest(reports: DataFrame, signals: Sequence[str] = MEASURED) ->
         value="{0}",
         before="{0}_before",
         after="{0}_after",
-    ).where("value IS NOT NULL AND before.event_time < event_time AND event_time < after.event_time")
+    ).where("isnotnull(value) AND before.event_time < event_time AND event_time < after.event_time")
 
     span = seconds_between("before.event_time", "after.event_time")
     gap_span = F.when(span <= HOUR, "hour").when(span <= DAY, "day").otherwise("longer")
     start, rise = F.col("before.value"), F.col("after.value") - F.col("before.value")
-    rows_in, rows = (F.col(end) - F.col("before.position") for end in ("position", "after.position"))
+    rows_in, rows = F.expr("position - before.position"), F.expr("after.position - before.position")
     estimates = {
         "carry": start,
         "position": start + rise * rows_in / rows,

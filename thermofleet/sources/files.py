@@ -22,7 +22,7 @@ from thermofleet.sources.tables import read_table
 _UNPACKED = r"\Aunpacked@(-?\d+)@(.*)\z"
 _LONGEST_NAME = 200
 
-# The paths that Spark's readers pass over, and those among them that only tools write for themselves.
+# The paths that Spark's readers pass over, and those of them that tools write for themselves.
 _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 _BOOKKEEPING = re.compile(r"(^|/)(\.[^/]*\.crc$|_SUCCESS$|_temporary/)|\._COPYING_$")
 
@@ -36,7 +36,7 @@ def read_files(spark: SparkSession, folder: str, most_bytes: float = math.inf) -
     and ``content``. Use the content only of files with at most ``most_bytes``.
     """
     root = Storage(spark, str(folder)).root
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+    scanned = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
     # Tasks list the folder for what that scan leaves out: one its top level, and others the rest.
     passed_over = (
         spark.range(1, numPartitions=1)
@@ -78,7 +78,9 @@ def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
 def _subfolders(root: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, top = open_in_task(root)
     if files.get_file_info(top).type == fs.FileType.Directory:
-        below = [entry.path for entry in files.get_file_info(fs.FileSelector(top)) if not entry.is_file]
+        below = [
+            entry.path for entry in files.get_file_info(fs.FileSelector(top)) if not entry.is_file
+        ]
         yield pa.record_batch({"folder": [top, *below]})
 
 
@@ -94,7 +96,9 @@ def _passed_over(
                 with files.open_input_file(entry.path) as stream:
                     content = stream.read() if entry.size <= most_bytes else b""
                 found = {"path": f"{root}/{name}", "micros": entry.mtime_ns // 1_000_000 * 1000}
-                yield pa.RecordBatch.from_pylist([found | {"length": entry.size, "content": content}])
+                yield pa.RecordBatch.from_pylist(
+                    [found | {"length": entry.size, "content": content}]
+                )
 
 
 def _with_original_names(files: DataFrame, root: str) -> DataFrame:

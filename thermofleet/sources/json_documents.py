@@ -22,8 +22,8 @@ _FITS = {"string": "= 'STRING'", "int": "= 'BIGINT'", "double": "NOT IN ('STRING
 def with_document(df: DataFrame, text: str) -> DataFrame:
     """Add ``document``, a variant that is null unless the text is exactly one JSON value.
 
-    Of a name that an object has twice the last value counts. Only the texts that Spark's parser turns
-    down go to Python for a second reading.
+    Of a name that an object has twice the last value counts. Only the texts that Spark's parser
+    turns down go to Python for a second reading.
     """
     # The parser stops after the first value. It has read all of the text only if, in an array, it
     # gets to a following end mark, which the text cannot forge because it is the text's own hash.

@@ -1,8 +1,8 @@
 """Reading the few JSON texts that Spark's parser turns down although they may be valid.
 
-That parser limits the length of names, numbers and texts and the depth of nesting, and rejects a name
-that an object has twice. This one has no such limits, and lets the last value of a name count. Its
-results are in the binary variant format of the Apache Parquet specification.
+That parser limits the length of names, numbers and texts and the depth of nesting, and rejects a
+name that an object has twice. This one has no such limits, and lets the last value of a name count.
+Its results are in the binary variant format of the Apache Parquet specification.
 """
 
 import json

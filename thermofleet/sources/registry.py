@@ -23,14 +23,14 @@ def read_registry(
     files = read_files(spark, folder).select("file_name", "modified_at", text.alias("text"))
     declared = f"struct<{quoted(field)}: array<variant>>"
     array = F.col("document").try_cast(declared)[field]
-    reason = "CASE WHEN document IS NULL THEN 'not_json' WHEN entries IS NULL THEN 'no_entry_array' END"
-    place = ["file_name", "modified_at", "entry_index"]
+    reason = F.when(F.isnull("document"), "not_json").when(F.isnull("entries"), "no_entry_array")
+    file = ["file_name", "modified_at"]
     elements = (
         with_document(files, "text")
         .withColumn("entries", array)
-        .withColumn("reason", F.expr(reason))
-        .select(*place[:2], "reason", F.posexplode_outer("entries").alias("entry_index", "document"))
+        .withColumn("reason", reason)
+        .select(*file, "reason", F.posexplode_outer("entries").alias("entry_index", "document"))
     )
     parsed = materialize(with_typed_fields(elements, DEVICES, REGISTRY_FIELDS).drop("document"))
-    entries = parsed.where("is_object").select(*place, *DEVICES.names)
+    entries = parsed.where("is_object").select(*file, "entry_index", *DEVICES.names)
     return entries, parsed.where("reason IS NOT NULL").select("file_name", "reason")

@@ -50,7 +50,7 @@ class StoredTable:
         return any(first <= step <= last for first, last in self._current("steps") or [])
 
     def read(self, first_layer: int = 0) -> DataFrame:
-        """The current rows, or those from one layer upward. Later updates don't change the frame."""
+        """The current rows, or those from one layer up. Later updates don't change the frame."""
         return read_layers(self._spark, self._log, first_layer)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
@@ -61,7 +61,8 @@ class StoredTable:
         """
         on = list(on or self.keys)
         first = F.col(on[0])
-        buckets, low, high = rows.agg(F.collect_set(self._bucket), F.min(first), F.max(first)).first()
+        extent = rows.agg(F.collect_set(self._bucket), F.min(first), F.max(first))
+        buckets, low, high = extent.first()
         in_range = first.between(low, high) | first.isNull()
         near = read_layers(self._spark, self._log, buckets=set(buckets), where=in_range)
         return join_groups(near, rows.select(*on).distinct(), on, "left_semi")

@@ -64,7 +64,7 @@ class VersionLog:
         return f"{self.path}/versions/{number:010d}.json"
 
     def _first_free_number(self) -> int:
-        """Entries are numbered from 1 without gaps, so a few probes find the end without a listing."""
+        """Entries are numbered from 1 without gaps, so a few probes replace a listing."""
 
         def is_free(number: int) -> bool:
             return not self._storage.exists(self._entry(number))

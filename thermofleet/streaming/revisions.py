@@ -43,7 +43,9 @@ def alarm_transitions(reports: DataFrame, output: str) -> DataStreamWriter:
         "record_id", "mac_address", "event_time", alarm_codes().alias("codes")
     )
     before = F.coalesce("codes_before", F.array())
-    changes = {"raised": F.array_except("codes", before), "cleared": F.array_except(before, "codes")}
+    changes = {
+        "raised": F.array_except("codes", before), "cleared": F.array_except(before, "codes")
+    }
     return _revising(observations, output, MODULE, ["codes"], changes)
 
 
@@ -61,11 +63,13 @@ def _revising(
     columns: Sequence[str],
     derived: Mapping[str, Column],
 ) -> DataStreamWriter:
-    """Store all rows with ``derived`` columns, which see previous known values as ``<name>_before``."""
+    """Store all rows with ``derived`` columns, which see previous values as ``<name>_before``."""
 
     def apply(batch: DataFrame, step: int) -> None:
         group = [*keys, "week"]
-        table = StoredTable(batch.sparkSession, f"{output}/table", [*group, "record_id"], F.col("week"))
+        table = StoredTable(
+            batch.sparkSession, f"{output}/table", [*group, "record_id"], F.col("week")
+        )
         if table.has_step(step):
             return
         # Reports without a time have a null week, which sorts first just as they do.
@@ -88,7 +92,9 @@ def _revising(
         compared = in_order(rows, group, TIME_ORDER, sizes).with_neighbours(
             {f"{column}_before": earlier(column) for column in columns}
         )
-        table.put(compared.withColumns(derived).where(is_due).select(*arrivals.columns, *derived), step)
+        table.put(
+            compared.withColumns(derived).where(is_due).select(*arrivals.columns, *derived), step
+        )
 
     return for_each_batch(stream, output, apply)
 

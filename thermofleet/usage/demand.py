@@ -25,8 +25,8 @@ def fleet_peak_demand(
 ) -> DataFrame:
     """Per period: the ``units`` with a power reading, and the mean and peak of their summed load.
 
-    A reading holds until the unit's next one, but at most ``longest_hold`` seconds. Holds are cut at
-    the ends of periods, so each period's load is a running sum of its own changes alone.
+    A reading holds until the unit's next one, but at most ``longest_hold`` seconds. Holds are cut
+    at the ends of periods, so each period's load is a running sum of its own changes alone.
     """
     period = period_seconds * MICROS_PER_SECOND
     readings = timeline(with_any(heaters(reports), ["powrwatt"]), SERIES, "powrwatt")

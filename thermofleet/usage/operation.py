@@ -164,9 +164,9 @@ def hot_water_shortages(reports: DataFrame, empty_percent: float = 0.0) -> DataF
 def demand_response_effect(reports: DataFrame) -> DataFrame:
     """Each main unit's mean power under a demand-response override, beside its usual power.
 
-    Overrides come at peak hours, so each is compared with the unit's reports without an override from
-    the same hour of other days. ``usual_watts`` and ``saved_watts`` describe the ``compared_reports``
-    that have such a match, and are null for a unit that has none.
+    Overrides come at peak hours, so each is compared with the unit's reports without an override
+    from the same hour of other days. ``usual_watts`` and ``saved_watts`` describe the
+    ``compared_reports`` that have such a match, and are null for a unit that has none.
     """
     overridden, power = F.zeroifnull("dresover") != 0, F.col("powrwatt")
     hours = (
