@@ -40,23 +40,26 @@ _USUAL_RANGE = (0.2, 0.8)
 def discover_fault_signatures(
     reports: DataFrame,
     signals: Sequence[str] = WATCHED,
-    false_discovery_rate: float = 0.1,
+    significance: float = 0.005,
     least_modules: int = 3,
 ) -> DataFrame:
     """Every signature of each alarm code, with the units that show it but never had the alarm.
 
-    All sets of symptoms that occur are tested, and Benjamini and Hochberg's procedure (1995) holds
-    the share of chance finds to about ``false_discovery_rate``. A signature has its
-    ``signature_rank``, the ``onsets`` that followed it in how many ``modules``, its ``lift`` over
-    the alarm's base rate, and its ``p_value``. Each unit at risk adds a row with ``mac_address``,
-    ``matching_days`` and ``last_matched_day``; these are null for a signature without any.
+    All sets of symptoms that occur are tested, and each with a ``p_value`` of at most
+    ``significance`` is returned. Among so many tests some pass by chance, so its ``q_value``
+    estimates the share of such finds among the signatures at least as strong (Benjamini and
+    Hochberg, 1995).
+
+    A signature also has its ``signature_rank``, the ``onsets`` that followed it in how many
+    ``modules``, and its ``lift`` over the alarm's base rate. Each unit at risk adds a row with
+    ``mac_address``, ``matching_days`` and ``last_matched_day``; these are null if there is none.
     """
     days = materialize(daily_symptoms(reports, signals))
     eve = F.date_sub(utc_day("onset_at"), 1).alias("event_day")
     eves = materialize(alarm_onsets(reports).select("mac_address", "alarm_code", eve).distinct())
     # The distinct days are at most three to the power of the signals, however large the fleet.
     subsets = materialize(_with_subsets(days.groupBy("symptoms").agg(F.count("*").alias("days"))))
-    signatures = materialize(_significant(days, eves, subsets, false_discovery_rate, least_modules))
+    signatures = materialize(_significant(days, eves, subsets, significance, least_modules))
 
     telling = subsets.join(signatures, "signature").select("symptoms", "signature", "alarm_code")
     showing = (
@@ -103,7 +106,7 @@ def _with_subsets(rows: DataFrame) -> DataFrame:
 
 
 def _significant(
-    days: DataFrame, eves: DataFrame, subsets: DataFrame, rate: float, least_modules: int
+    days: DataFrame, eves: DataFrame, subsets: DataFrame, significance: float, least_modules: int
 ) -> DataFrame:
     shown = subsets.groupBy("signature").agg(F.sum("days").alias("days"))
     tests = shown.where(F.col("days") >= least_modules).count()
@@ -119,18 +122,14 @@ def _significant(
         .withColumn("lift", F.col("onsets") / F.col("days") / F.col("base_rate"))
         .where("lift > 1")
         .withColumn("p_value", _p_value(F.col("onsets"), F.col("days"), F.col("base_rate")))
+        .where(F.col("p_value") <= significance)
     )
     alarm = Window.partitionBy("alarm_code")
-    rank = F.col("signature_rank")
-    last_passing = F.max(F.when(F.col("p_value") * tests <= rate * rank, rank)).over(alarm)
-    return (
-        judged.withColumn(
-            "signature_rank", F.row_number().over(alarm.orderBy("p_value", "signature"))
-        )
-        .withColumn("passes", rank <= last_passing)
-        .where("passes")
-        .select("alarm_code", "signature", "signature_rank", "onsets", "modules", "lift", "p_value")
-    )
+    rank = F.row_number().over(alarm.orderBy("p_value", "signature")).alias("signature_rank")
+    by_chance = F.least(F.col("p_value") * tests / F.col("signature_rank"), F.lit(1.0))
+    q_value = F.min(by_chance).over(alarm.orderBy(F.desc("signature_rank")))
+    ranked = judged.select("alarm_code", "signature", rank, "onsets", "modules", "lift", "p_value")
+    return ranked.withColumn("q_value", q_value)
 
 
 def _p_value(hits: Column, trials: Column, rate: Column) -> Column:
