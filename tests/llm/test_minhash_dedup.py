@@ -1,5 +1,6 @@
 """Signatures estimate weighted similarity, and classes equal those of comparing all pairs."""
 
+import math
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -16,7 +17,8 @@ from thermofleet.llm.minhash_dedup import MinHashSettings, drop_near_duplicates,
 
 def shingles(text: str | None) -> Counter:
     words = (text or "").lower().encode().split()
-    return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
+    counts = Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
+    return Counter({shingle: 1 + math.log(count) for shingle, count in counts.items()})
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -121,3 +123,8 @@ def test_links_too_many_for_one_task_give_the_same_groups(spark, monkeypatch):
     links = table(spark, [(n, n + 2) for n in range(40)] + [(7, 7), (7, None)], "a long, b long")
     labels = column(linking.linked_groups(links), "component", "node")
     assert labels == labels[:2] * 21 and labels[0] != labels[1]
+
+
+def test_a_much_repeated_line_does_not_make_different_texts_similar():
+    texts = pa.array([prose(seed) + f" {prose(9, 10)}" * 100 for seed in (1, 2)])
+    assert darts.similarity_matrix(darts.shingle_sets(texts, 5))[0, 1] < 0.4

@@ -52,9 +52,10 @@ class WeightedSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, n: int) -> WeightedSets:
-    """The runs of ``n`` lower-cased words in each of one or more texts, weighted by their counts.
+    """The runs of ``n`` lower-cased words in each of one or more texts.
 
-    A text with fewer words, or none, has one shingle of all that it has.
+    A shingle weighs 1 plus the logarithm of its count, so that a much repeated line cannot outweigh
+    the rest. A text with fewer words, or none, has one shingle of all that it has.
     """
     chunks = [_shingle_sets(chunk, n) for _, chunk in text_chunks(texts, SHINGLE_CHUNK_BYTES)]
     return WeightedSets(*map(np.concatenate, zip(*chunks)))
@@ -75,7 +76,8 @@ def _shingle_sets(texts: pa.Array, n: int) -> WeightedSets:
 
     keys, counts = np.unique(text.view(np.uint64) << _SHINGLE_BITS | shingles, return_counts=True)
     sizes = np.bincount((keys >> _SHINGLE_BITS).view(np.int64), minlength=len(texts))
-    return WeightedSets(keys & ((np.uint64(1) << _SHINGLE_BITS) - np.uint64(1)), counts, sizes)
+    elements = keys & ((np.uint64(1) << _SHINGLE_BITS) - np.uint64(1))
+    return WeightedSets(elements, 1 + np.log(counts), sizes)
 
 
 def signatures(sets: WeightedSets, k: int) -> np.ndarray:
@@ -122,7 +124,7 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 def fingerprints(sets: WeightedSets) -> np.ndarray:
     """Two 64-bit hashes per set, which agree for equal sets."""
-    first = scramble(scramble(sets.elements) + sets.weights.astype(np.uint64))
+    first = scramble(scramble(sets.elements) + sets.weights.view(np.uint64))
     halves = [run_sums(half, sets.sizes, np.uint64) for half in (first, scramble(first))]
     return np.stack(halves, axis=1)
 
@@ -139,21 +141,26 @@ def paired_similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     return common / (left.totals() + right.totals() - common)
 
 
-def similarity_matrix(sets: WeightedSets, columns_at_once: int = 4096) -> np.ndarray:
-    """The exact similarities among a few sets with whole weights. The diagonal means nothing."""
-    # Taking each unit of weight as an element of its own turns minima into a matrix product.
-    element = owners(sets.weights)
-    units = scramble(sets.elements)[element] + places(sets.weights).view(np.uint64)
-    order = np.argsort(units)
-    holders = np.unique(units, return_counts=True)[1]
-    row = owners(sets.sizes)[element][order][np.repeat(holders > 1, holders)]
-    column = owners(holders[holders > 1])
+def similarity_matrix(sets: WeightedSets, layers_at_once: int = 2048) -> np.ndarray:
+    """The exact similarities among a few sets. The diagonal means nothing.
+
+    Each shared element is cut into layers at the weights that it has in any set. The smaller of two
+    weights is the thickness of the layers that both sets hold, which a matrix product adds up.
+    """
+    order = np.lexsort((sets.weights, sets.elements))
+    holders = np.unique_counts(sets.elements).counts
+    order, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]
+    row, weights, place = owners(sets.sizes)[order], sets.weights[order], places(holders)
+    thickness = np.where(place == 0, weights, np.diff(weights, prepend=0))
+    # A layer is held by the entry at which it starts, and by its element's later, heavier ones.
+    layers, held_by = np.flatnonzero(thickness), np.repeat(holders, holders) - place
 
     common = np.zeros((len(sets.sizes), len(sets.sizes)))
-    for first in range(0, np.sum(holders > 1), columns_at_once):
-        some = slice(*np.searchsorted(column, [first, first + columns_at_once]))
-        held = np.zeros((len(sets.sizes), column[some][-1] - first + 1), np.float32)
-        held[row[some], column[some] - first] = 1
-        common += held @ held.T
+    for first in range(0, len(layers), layers_at_once):
+        some = layers[first : first + layers_at_once]
+        column = owners(held_by[some])
+        held = np.zeros((len(sets.sizes), len(some)))
+        held[row[some[column] + places(held_by[some])], column] = 1
+        common += (held * thickness[some]) @ held.T
     totals = sets.totals()
     return common / (totals[:, None] + totals - common)

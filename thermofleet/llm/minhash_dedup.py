@@ -56,9 +56,9 @@ class MinHashSettings:
 def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """A row per document: ``doc_id``, ``class_id``, ``class_size`` and whether it is ``kept``.
 
-    Two whole texts are linked if the weighted Jaccard similarity of their lower-cased word
-    shingles, each weighted by its count, reaches the threshold. A class is what links connect; its
-    least id names it and is the one row that is kept.
+    Two whole texts are linked if the weighted Jaccard similarity of their lower-cased word shingles
+    reaches the threshold. A shingle weighs 1 plus the logarithm of its count in the text. A class
+    is what links connect; its least id names it and is the one row that is kept.
 
     A text with too few words is one shingle, so all null and blank texts are one class. Every row
     is a document, so repeated rows are copies. A null id sorts last and names a class that has no
