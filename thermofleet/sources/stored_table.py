@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermofleet.plans.joins import join_groups
+from thermofleet.plans.workspace import materialize
 from thermofleet.sources.storage import Storage
 from thermofleet.sources.versions import VersionLog
 
@@ -56,16 +57,16 @@ class StoredTable:
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the keys, or in those named in ``on``.
 
-        Only the buckets of ``rows`` are read, and in them only their range of the first of those
-        columns. ``rows`` is read more than once, so materialize it if it is costly.
+        Only the buckets of ``rows`` are read, and in them only the range of their first such
+        column.
         """
         on = list(on or self.keys)
+        wanted = materialize(rows.select(*on, self._bucket.alias(_BUCKET)).distinct())
         first = F.col(on[0])
-        extent = rows.agg(F.collect_set(self._bucket), F.min(first), F.max(first))
-        buckets, low, high = extent.first()
+        buckets, low, high = wanted.agg(F.collect_set(_BUCKET), F.min(first), F.max(first)).first()
         in_range = first.between(low, high) | first.isNull()
         near = read_layers(self._spark, self._log, buckets=set(buckets), where=in_range)
-        return join_groups(near, rows.select(*on).distinct(), on, "left_semi")
+        return join_groups(near, wanted, on, "left_semi")
 
     def put(self, rows: DataFrame, step: int | None = None) -> None:
         """Store rows in place of all stored rows with their keys."""
