@@ -97,8 +97,8 @@ class Trainer:
         _add_rows(slopes.inputs, contexts, back @ weights.positions.T)
         _add_rows(slopes.outputs, symbols, true_errors * predicted)
         _add_rows(slopes.outputs, noise, noise_errors.transpose(0, 2, 1) @ grouped)
-        np.add.at(slopes.bias, symbols, true_errors[:, 0])
-        np.add.at(slopes.bias, noise.ravel(), noise_errors.sum(axis=1).ravel())
+        _add_rows(slopes.bias[:, None], symbols, true_errors)
+        _add_rows(slopes.bias[:, None], noise, noise_errors.sum(axis=1))
 
         self._squares += self._gradient**2
         self.network.parameters[:] -= self._rate * self._gradient / np.sqrt(self._squares)
@@ -111,7 +111,8 @@ def _chance_of_being_true(scores: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), values.ravel())
+    # On arrays that were sent to a task, ``np.add.at`` takes a path that is many times slower.
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
 
 
 class Predictor:
