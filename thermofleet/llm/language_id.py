@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from thermofleet.llm.arrays import as_bytes, places, run_sums
 from thermofleet.llm.frames import as_text, map_texts, once_per_worker
 from thermofleet.llm.suffix_automaton import PADDING, SuffixAutomaton
-from thermofleet.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
+_SPARE_DRAWS = 20
 
 # All of a text is parsed, in lanes of this many bytes that advance together. A lane's start ends a
 # match in every language alike.
@@ -50,22 +50,21 @@ def learn_languages(
     """
     rows = labelled.select(F.col("lang").cast("string"), as_text("text").alias("text"))
     usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    hashed = usable.withColumn("draw", F.xxhash64("text"))
-    draws = hashed.select("lang", "draw").distinct()
-    drawn = top_per_group(draws, ["lang"], ["draw"], sample_rows, "place")
-    limits = drawn.groupBy("lang").agg(F.max("draw").alias("last")).limit(max_languages + 1).toArrow()
-    if len(limits) > max_languages:
+    hashed = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    variety = hashed.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    variety = variety.limit(max_languages + 1).toArrow()
+    if len(variety) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages")
 
     def join_sample(group: pa.Table) -> pa.Table:
-        texts = sorted(group["text"].to_pylist(), key=lambda text: (len(text), text))
-        data, _ = _normalised(pa.array(texts))
+        drawn = group.sort_by("draw")["text"][:sample_rows].to_pylist()
+        data, _ = _normalised(pa.array(sorted(drawn, key=len)))
         return pa.table({"lang": group["lang"][:1], "sample": [data[:sample_bytes].tobytes()]})
 
+    # Only about twice the wanted texts of a language leave the scan, however many it has.
     samples = (
-        hashed.join(F.broadcast(labelled.sparkSession.createDataFrame(limits)), "lang")
-        .where("draw <= last")
-        .select("lang", "text")
+        hashed.join(F.broadcast(labelled.sparkSession.createDataFrame(variety)), "lang")
+        .where(F.col("draw") * F.col("texts") <= 2 * sample_rows + _SPARE_DRAWS)
         .distinct()
         .groupBy("lang")
         .applyInArrow(join_sample, "lang string, sample binary")
