@@ -25,6 +25,8 @@ from thermofleet.operators.components import least_reachable
 from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.workspace import materialize
 
+_MEMBERSHIP = ("cluster", "part", "parts")
+
 _ATTEMPTS = 3
 _KMEANS_STEPS = 8
 _SAMPLE_PER_CLUSTER = 128
@@ -59,8 +61,7 @@ def embedding_duplicates(
     components of a short vector are 0. Rows with one id are one vector, their least; rows without
     an id are left out. Other columns are ignored, and no rows give no rows.
     """
-    doubles = vectors.select("vec_id", F.col("embedding").cast("array<double>"))
-    rows = materialize(one_vector_per_id(doubles))
+    rows = materialize(one_vector_per_id(vectors))
     nodes = materialize(
         rows.where(F.exists("embedding", lambda x: x != 0))
         .groupBy("embedding")
@@ -149,30 +150,41 @@ def _search_clusters(
         graph = build_graph(_units(shard, width), settings.degree, settings.beam)
         ids, is_edge = shard["node"].to_numpy(), graph != NONE
         neighbours = pa.ListArray.from_arrays(bounds(is_edge.sum(axis=1)), ids[graph[is_edge]])
-        return pa.table({"node": ids, "neighbours": neighbours})
+        return shard.select(["node", *_MEMBERSHIP]).append_column("neighbours", neighbours)
 
-    def search(cell: pa.Table) -> pa.Table:
-        return _search_cell(cell, width, threshold, settings.beam)
+    def search(cell: pa.Table, edges: pa.Table) -> pa.Table:
+        return _search_cell(cell, edges, width, threshold, settings.beam)
 
+    built = "node long, cluster int, part long, parts long, neighbours array<long>"
     united = (
         members.groupBy("cluster", "part")
-        .applyInArrow(build, "node long, neighbours array<long>")
+        .applyInArrow(build, built)
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
+            F.collect_list(F.struct(*_MEMBERSHIP)).alias("memberships"),
+        )
+        .select("node", "neighbours", F.inline("memberships"))
     )
-    # Each two parts of a cluster meet once: the later one searches the graph of the earlier one.
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    cells = {"indexed": F.least("part", "other"), "asking": F.greatest("part", "other")}
+    cell = ("cluster", "indexed", "asking")
     return (
-        members.join(united, "node")
-        .withColumn("other", other)
-        .withColumns(cells)
-        .groupBy("cluster", *cells)
+        _in_cells(members)
+        .groupBy(*cell)
+        .cogroup(_in_cells(united).where("part = indexed").groupBy(*cell))
         .applyInArrow(search, "node long, nodes long, vectors long, leader long")
     )
 
 
-def _search_cell(cell: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
+def _in_cells(members: DataFrame) -> DataFrame:
+    """Each two parts of a cluster meet once: the later one searches the earlier one's graph."""
+    meeting = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    roles = {"indexed": F.least("part", "other"), "asking": F.greatest("part", "other")}
+    return meeting.withColumns(roles).drop("other", "parts")
+
+
+def _search_cell(
+    cell: pa.Table, edges: pa.Table, width: int, threshold: float, beam: int
+) -> pa.Table:
     cell = cell.sort_by([("part", "ascending"), ("node", "ascending")])
     ids, copies, parts = (cell[name].to_numpy() for name in ("node", "copies", "part"))
     cluster, indexed, asking = (cell[name][0].as_py() for name in ("cluster", "indexed", "asking"))
@@ -182,7 +194,7 @@ def _search_cell(cell: pa.Table, width: int, threshold: float, beam: int) -> pa.
     linked_nodes, linked_vectors = np.zeros((2, len(ids)), np.int64)
     leader = everyone = np.arange(len(ids))
     if n_indexed and first_query < len(ids):
-        graph = _graph_within(cell[:n_indexed])
+        graph = _graph_within(edges.sort_by("node"))
         queries = units[first_query:] if first_query else None
         for query, b in range_search(units[:n_indexed], graph, queries, threshold, beam):
             a = first_query + query

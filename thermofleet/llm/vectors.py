@@ -30,6 +30,6 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0, fill: int = 0)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Non-zero rows scaled to length 1, without overflow for huge or tiny components."""
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    """Non-zero rows scaled to length 1 in double precision, however huge or tiny they are."""
+    scaled = matrix / np.abs(matrix, dtype=np.float64).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
