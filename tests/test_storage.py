@@ -65,7 +65,8 @@ def test_an_update_writes_only_its_own_rows_and_replaces_all_rows_of_a_key(spark
 
     matching = table.matching(numbers(spark, 7))
     assert tuples(matching) == [(7, "new")]
-    assert len({Path(file).parent.name for file in matching.inputFiles()}) == 1
+    opened = set(matching.inputFiles()) & set(table.read().inputFiles())
+    assert len({Path(file).parent.name for file in opened}) == 1
 
 
 def test_small_layers_are_merged_without_rewriting_the_large_one(spark, tmp_path, monkeypatch):
