@@ -17,7 +17,7 @@ from thermofleet.llm.frames import once_per_worker
 ID_TYPE = np.dtype("<u4")
 
 # Larger chunks repeat more of their words.
-ENCODING_CHUNK_BYTES = 6 << 20
+ENCODING_CHUNK_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
@@ -65,6 +65,7 @@ class Encoder:
             ids, offsets = self._encode_by_words(texts)
         else:
             ids, offsets = self._encode_uncut(texts.to_pylist())
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_uncut(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +83,10 @@ class Encoder:
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget_words()
-        known = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the many remembered words up among these few needs only a small hash table.
+        wanted_as = pc.index_in(self._words, words)
+        known = np.full(len(words), -1)
+        known[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
         missing = np.flatnonzero(known < 0)
         is_plain = np.asarray(pc.match_substring_regex(words.take(missing), _PLAIN_WORD))
         new_ids = []
