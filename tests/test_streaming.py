@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import arrow_table, at, column, frame, messages, series, tuples
 from tests.compare import rows_written
 from thermofleet.schema import TABLES
+from thermofleet.sources import stored_table
 from thermofleet.sources.outputs import read_output
 from thermofleet.sources.versions import VersionLog
 from thermofleet.streaming import ingest, revisions, summaries
@@ -95,7 +96,9 @@ def test_late_reports_bridge_sessions_also_across_the_end_of_a_week(deliver):
     assert column(summaries.whole_sessions(table), "reports", "started_at") == [5, 1]
 
 
-def test_a_late_state_reaches_later_weeks_until_the_next_sent_value(deliver):
+@pytest.mark.parametrize("layers", [stored_table.MOST_LAYERS, 1])
+def test_a_late_state_reaches_later_weeks_until_the_next_sent_value(deliver, monkeypatch, layers):
+    monkeypatch.setattr(stored_table, "MOST_LAYERS", layers)
     times = ["junk", *(at(week * WEEK) for week in range(7))]
     untimed, first, late, *rest = series(
         timestamp_text=times, whtrmode=[1, None, 2, None, None, None, 3, None]
