@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from thermofleet.plans import broadcasts, skew
-from thermofleet.plans.joins import join_groups, salted_join
+from thermofleet.plans.joins import join_groups, look_up, salted_join
 from thermofleet.plans.ordered import carried, earlier, in_order, later, overall, running
 
 _chance = Random(3)
@@ -118,3 +118,16 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(rows, setting):
     assert tuples(joined) == tuples(join_groups(rows, per_group, ["key"]))
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")).collect()
     assert max(task.rows for task in tasks) < len(ROWS) / 3
+
+
+@pytest.mark.parametrize(("how", "counted_in"), [("inner", "count"), ("left", None)])
+def test_a_lookup_in_a_large_table_spreads_a_hot_key(rows, setting, monkeypatch, how, counted_in):
+    monkeypatch.setattr(broadcasts, "BROADCAST_ROWS", 10)
+    setting(skew.LONG_GROUP_SETTING, 200)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = rows.where("NOT key <=> 'cold1'").groupBy("key").count()
+    joined, plain = look_up(rows, table, "key", how, counted_in), rows.join(table, "key", how)
+    assert joined.columns == plain.columns and tuples(joined) == tuples(plain)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")).collect()
+    assert max(task.rows for task in tasks) < len(ROWS) / 3

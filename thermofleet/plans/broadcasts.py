@@ -12,5 +12,9 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     A larger one is joined by a shuffle, whose hot partitions adaptive execution splits. Pass
     ``rows``, or an upper bound, to spare counting them.
     """
-    rows = table.count() if rows is None else rows
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(table, rows) else table
+
+
+def is_small(table: DataFrame, rows: int | None = None) -> bool:
+    """Whether a stored table of short rows may be broadcast."""
+    return (table.count() if rows is None else rows) <= BROADCAST_ROWS

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.plans.broadcasts import broadcast_if_small
+from thermofleet.plans.broadcasts import broadcast_if_small, is_small
 from thermofleet.plans.skew import SIZE, group_sizes, long_group_limit, slice_rows
 from thermofleet.plans.workspace import materialize
 
@@ -19,23 +19,47 @@ def join_groups(
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
+    """Join mostly distinct ``rows`` with a stored table that has a few short rows per ``key``.
+
+    A small table is broadcast. Against a larger one, the keys that many rows share are salted. If
+    the table already counts each key's rows, name that column in ``counted_in`` to spare a shuffle.
+    ``how`` is ``"inner"`` or ``"left"``, a null key matches nothing, and the key comes first.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    sizes = table.select(key, F.col(counted_in).alias(SIZE)) if counted_in else None
+    joined = salted_join(rows, table.where(F.col(key).isNotNull()), [key], how, sizes)
+    return joined.select(key, *joined.drop(key).columns)
+
+
+def salted_join(
+    rows: DataFrame,
+    per_group: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Join mostly distinct ``rows``, whose groups may be long, with a few rows per group.
 
     Each long group is spread over as many salts as its length calls for, and only its partners are
-    repeated.
+    repeated. A salt is a hash of the columns ``spread_by``, or else of all. ``how`` is ``"inner"``
+    or ``"left"``. Pass the rows' ``group_sizes`` as ``sizes`` if a cheaper frame can give them.
     """
-    sizes = group_sizes(rows, keys)
+    sizes = group_sizes(rows, keys) if sizes is None else sizes
     limit = long_group_limit(sizes)
     if limit is None:
-        return join_groups(rows, per_group, keys)
+        return join_groups(rows, per_group, keys, how)
 
     long_groups = broadcast_if_small(materialize(sizes.where(F.col(SIZE) > limit)))
     salts = F.coalesce(F.ceil(F.col(SIZE) / slice_rows(limit)), F.lit(1))
     spread = join_groups(rows, long_groups, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
+        "_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts)
     )
     repeated = join_groups(per_group, long_groups, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return join_groups(spread.drop(SIZE), repeated.drop(SIZE), [*keys, "_salt"]).drop("_salt")
+    return join_groups(spread.drop(SIZE), repeated.drop(SIZE), [*keys, "_salt"], how).drop("_salt")
