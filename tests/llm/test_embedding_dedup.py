@@ -5,7 +5,7 @@ import pytest
 
 from tests.builders import tuples
 from tests.llm.corpus import components, table, with_clashes
-from thermofleet.llm import embedding_dedup, pruned_graph
+from thermofleet.llm import cluster_tree, embedding_dedup, pruned_graph
 from thermofleet.llm.embedding_dedup import GraphSettings, embedding_duplicates
 from thermofleet.llm.vectors import unit_rows
 
@@ -50,6 +50,35 @@ def test_links_counts_and_groups_match_brute_force_with_a_hot_group_split_into_p
     assert (kept == (groups == np.arange(len(points)))).all() and 0.95 <= recall[0] <= 1
 
 
+@pytest.mark.parametrize(
+    ("clusters", "levels"), [(1, [1]), (1024, [1024]), (1025, [33, 33]), (10**8, [465] * 3)]
+)
+def test_the_tree_has_the_fewest_levels_that_give_enough_clusters(clusters, levels):
+    assert cluster_tree.fan_outs(clusters, widest=1024) == levels
+
+
+def test_a_deep_tree_gives_every_vector_small_clusters(spark, monkeypatch):
+    monkeypatch.setattr(cluster_tree, "_ROUTED_PER_TASK", 2)
+    points = np.random.default_rng(3).normal(size=(300, 8))
+    nodes = table(spark, list(enumerate(points.tolist())), "node long, embedding array<double>")
+    assigned = cluster_tree.assign_clusters(nodes, 8, [3, 3, 3], overlap=2, sample_rows=60)
+    ids, clusters = map(np.array, zip(*tuples(assigned.select("node", "clusters"))))
+    assert ids.tolist() == list(range(300)) and (clusters[:, 0] < clusters[:, 1]).all()
+    sizes = np.bincount(clusters.ravel())
+    assert len(sizes) == 27 and sizes.max() <= 3 * sizes.mean()
+
+
+def test_links_are_found_below_a_tree_of_several_levels(spark):
+    random = np.random.default_rng(4)
+    lone = unit_rows(random.normal(size=(400, 24)))
+    points = np.vstack([lone, at_cosine(lone, 0.97, random)])
+    vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
+    found = embedding_duplicates(vectors, settings=GraphSettings(shard_rows=100, fan_out=8))
+    ids, links, groups, _, _ = map(np.array, zip(*tuples(found)))
+    assert len(ids) == 800 and links.mean() >= 0.95
+    assert (groups == np.where(links == 1, ids % 400, ids)).all()
+
+
 def test_a_poor_index_fails_its_audit_and_says_so(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_ATTEMPTS", 1)
     random = np.random.default_rng(2)

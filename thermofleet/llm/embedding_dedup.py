@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found in a robust-pruned graph over overlapping clusters.
 
-1. Equal vectors become one node. Each node joins its nearest few k-means clusters.
+1. Equal vectors become one node. Each node joins its nearest few leaves of a k-means tree.
 2. Every cluster, in parts if it is large, builds a graph; each node's adjacency lists are united.
 3. Every node runs a range-expanding greedy search from the medoid of each part of its clusters.
 4. What it finds is verified in double precision. Tasks count links and return only a spanning
@@ -18,31 +18,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.llm.arrays import bounds
+from thermofleet.llm.cluster_tree import (
+    assign_clusters,
+    cluster_parts,
+    fan_outs,
+    products,
+    sample_nodes,
+)
 from thermofleet.llm.linking import linked_groups, with_group
 from thermofleet.llm.pruned_graph import NONE, build_graph, range_search
-from thermofleet.llm.vectors import as_matrix, one_vector_per_id, unit_rows
+from thermofleet.llm.vectors import as_matrix, one_vector_per_id, unit_vectors
 from thermofleet.operators.components import least_reachable
 from thermofleet.plans.broadcasts import broadcast_if_small
+from thermofleet.plans.joins import look_up
 from thermofleet.plans.workspace import materialize
 
 _MEMBERSHIP = ("cluster", "part", "parts")
 
 _ATTEMPTS = 3
-_KMEANS_STEPS = 8
-_SAMPLE_PER_CLUSTER = 128
-_LEAST_SAMPLE_PER_CLUSTER = 4
-_PRODUCTS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The size of the index. Only the cluster centres are fitted on at most ``sample_rows``."""
+    """The size of the index.
+
+    Only cluster centres are fitted on samples: up to ``fan_out`` at a time, each time on at most
+    ``sample_rows`` vectors. Every vector is indexed.
+    """
 
     shard_rows: int = 2048
     overlap: int = 2
     degree: int = 16
     beam: int = 16
-    sample_rows: int = 200_000
+    fan_out: int = 1024
+    sample_rows: int = 32_768
     audit_rows: int = 1000
     min_recall: float = 0.95
 
@@ -69,7 +78,7 @@ def embedding_duplicates(
     )
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
 
-    probes = _sample(nodes, count, settings.audit_rows)
+    probes = sample_nodes(nodes, settings.audit_rows)
     for _ in range(_ATTEMPTS):
         members = _cluster_members(nodes, count, width, settings)
         found = materialize(_search_clusters(members, width, threshold, settings))
@@ -82,62 +91,14 @@ def embedding_duplicates(
     return _per_vector(rows, nodes, found).withColumn("audited_recall", F.lit(recall))
 
 
-def _sample(nodes: DataFrame, count: int, rows: int) -> pa.Table:
-    """At most ``rows`` of the nodes, drawn by their hash."""
-    draw = F.pmod(F.xxhash64("node"), F.lit(max(count, 1)))
-    return nodes.where(draw < 2 * rows).orderBy(draw, "node").limit(rows).toArrow()
-
-
 def _cluster_members(
     nodes: DataFrame, count: int, width: int, settings: GraphSettings
 ) -> DataFrame:
-    """A row per node and ``cluster``, with its ``part`` of the cluster's ``parts``."""
-    centres = np.ones((1, width))
-    if count > settings.shard_rows:
-        wanted = -(-3 * count * settings.overlap // (2 * settings.shard_rows))
-        clusters = min(wanted, max(1, settings.sample_rows // _LEAST_SAMPLE_PER_CLUSTER))
-        sample = _sample(nodes, count, min(settings.sample_rows, clusters * _SAMPLE_PER_CLUSTER))
-        centres = _spherical_kmeans(_units(sample, width), clusters)
-    shared = nodes.sparkSession.sparkContext.broadcast(centres.astype(np.float32))
-
-    def nearest_clusters(embeddings: pa.Array) -> pa.Array:
-        points = unit_rows(as_matrix(embeddings, width))
-        nearest = np.sort(_nearest(points, shared.value, settings.overlap), axis=1)
-        offsets = np.arange(len(points) + 1) * nearest.shape[1]
-        return pa.ListArray.from_arrays(offsets, nearest.ravel().astype(np.int32))
-
-    clusters = F.arrow_udf(nearest_clusters, "array<int>")("embedding")
-    assigned = materialize(nodes.withColumn("clusters", clusters))
-    members = assigned.withColumn("cluster", F.explode("clusters"))
-    needed = F.ceil(F.count("*") / settings.shard_rows)
-    parts = members.groupBy("cluster").agg(needed.alias("parts"))
-    part = F.pmod(F.xxhash64("node", "cluster"), "parts")
-    return members.join(F.broadcast(materialize(parts)), "cluster").withColumn("part", part)
-
-
-def _spherical_kmeans(points: np.ndarray, clusters: int) -> np.ndarray:
-    centres = points[:clusters].copy()
-    for _ in range(_KMEANS_STEPS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(points, centres.astype(np.float32), 1)[:, 0], points)
-        centres[sums.any(axis=1)] = unit_rows(sums[sums.any(axis=1)])
-    return centres
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    n = min(n, len(centres))
-    products = _products(points.astype(np.float32), centres)
-    return np.vstack([np.argpartition(-some, n - 1, axis=1)[:, :n].copy() for _, some in products])
-
-
-def _products(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    step = max(1, _PRODUCTS_AT_ONCE // len(others))
-    for first in range(0, len(points), step):
-        yield slice(first, first + step), points[first : first + step] @ others.T
-
-
-def _units(table: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    return unit_rows(as_matrix(table["embedding"], width))
+    """A row per node and cluster. An average cluster fills two thirds of a shard."""
+    wanted = -(-3 * count * settings.overlap // (2 * settings.shard_rows))
+    levels = fan_outs(wanted if count > settings.shard_rows else 1, settings.fan_out)
+    assigned = assign_clusters(nodes, width, levels, settings.overlap, settings.sample_rows)
+    return cluster_parts(assigned, settings.shard_rows).select(*assigned.columns, *_MEMBERSHIP)
 
 
 def _search_clusters(
@@ -147,7 +108,7 @@ def _search_clusters(
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        graph = build_graph(_units(shard, width), settings.degree, settings.beam)
+        graph = build_graph(unit_vectors(shard, width), settings.degree, settings.beam)
         ids, is_edge = shard["node"].to_numpy(), graph != NONE
         neighbours = pa.ListArray.from_arrays(bounds(is_edge.sum(axis=1)), ids[graph[is_edge]])
         return shard.select(["node", *_MEMBERSHIP]).append_column("neighbours", neighbours)
@@ -155,7 +116,7 @@ def _search_clusters(
     def search(cell: pa.Table, edges: pa.Table) -> pa.Table:
         return _search_cell(cell, edges, width, threshold, settings.beam)
 
-    built = "node long, cluster int, part long, parts long, neighbours array<long>"
+    built = "node long, cluster long, part long, parts long, neighbours array<long>"
     united = (
         members.groupBy("cluster", "part")
         .applyInArrow(build, built)
@@ -188,7 +149,7 @@ def _search_cell(
     cell = cell.sort_by([("part", "ascending"), ("node", "ascending")])
     ids, copies, parts = (cell[name].to_numpy() for name in ("node", "copies", "part"))
     cluster, indexed, asking = (cell[name][0].as_py() for name in ("cluster", "indexed", "asking"))
-    units, clusters = _units(cell, width), as_matrix(cell["clusters"])
+    units, clusters = unit_vectors(cell, width), as_matrix(cell["clusters"])
     n_indexed, first_query = np.sum(parts == indexed), np.sum(parts != asking)
 
     linked_nodes, linked_vectors = np.zeros((2, len(ids)), np.int64)
@@ -230,13 +191,13 @@ def _audited_recall(
     """The share of the probes' true links found, by link or by probe, whichever is less."""
     if not len(probes):
         return 1.0
-    probe_ids, probe_units = probes["node"].to_numpy(), _units(probes, width)
+    probe_ids, probe_units = probes["node"].to_numpy(), unit_vectors(probes, width)
 
     def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = np.zeros(len(probe_ids), np.int64)
         for batch in batches:
             ids = batch["node"].to_numpy()
-            for rows, cosines in _products(_units(batch, width), probe_units):
+            for rows, cosines in products(unit_vectors(batch, width), probe_units):
                 links += ((cosines >= threshold) & (ids[rows, None] != probe_ids)).sum(axis=0)
         yield pa.record_batch({"node": probe_ids, "expected": links}).filter(links > 0)
 
@@ -256,12 +217,12 @@ def _audited_recall(
 def _per_vector(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     groups = linked_groups(found.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     least = groups.groupBy("component").agg(F.min("node").alias("least"))
-    groups = groups.join(least, "component").select("node", F.col("least").alias("component"))
+    named = look_up(groups, materialize(least), "component")
+    groups = named.select("node", F.col("least").alias("component"))
     links = materialize(found.groupBy("node").agg(F.sum("vectors").alias("vectors")))
-    copied = broadcast_if_small(nodes.where("copies > 1").select(_digest(), "node", "copies"))
+    copied = nodes.where("copies > 1").select(_digest(), "node", "copies")
     placed = (
-        rows.select("vec_id", _digest())
-        .join(copied, "digest", "left")
+        look_up(rows.select("vec_id", _digest()), copied, "digest", "left", counted_in="copies")
         .withColumn("node", F.coalesce("node", "vec_id"))
         .join(broadcast_if_small(links), "node", "left")
     )

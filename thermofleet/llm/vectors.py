@@ -29,6 +29,16 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0, fill: int = 0)
     return matrix
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def unit_vectors(table: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    """A table's non-zero ``embedding`` values as ``unit_rows``, at least ``width`` wide."""
+    return unit_rows(as_matrix(table["embedding"], width))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1 in double precision, however huge or tiny they are."""
     scaled = matrix / np.abs(matrix, dtype=np.float64).max(axis=1, keepdims=True)
