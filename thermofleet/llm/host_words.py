@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.llm.arrays import Words, as_bytes, from_bytes, split_words
 from thermofleet.llm.frames import count_words
+from thermofleet.plans.joins import look_up
 from thermofleet.plans.workspace import materialize
 
 LONGEST_WORD = 24
@@ -53,9 +54,9 @@ def segment_hosts(hosts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"runs": runs, "number": F.monotonically_increasing_id()})
     )
+    candidates = numbered.select("number", F.explode(F.expr(substrings)).alias("word"))
     found = (
-        numbered.select("number", F.explode(F.expr(substrings)).alias("word"))
-        .join(lexicon, "word")
+        look_up(candidates, lexicon, "word")
         .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("found"))
     )

@@ -10,6 +10,8 @@ that verifying every pair of every bucket would give, but the work stays close t
    other class. That clears the large buckets that a common passage causes.
 4. The rest is compared in blocks, but never within a bucket's largest class, and each block returns
    only a spanning forest of its links.
+
+One text, bucket, centre or class may have a great share of all rows, so joins on them are salted.
 """
 
 from collections.abc import Iterator
@@ -29,7 +31,8 @@ from thermofleet.llm.linking import linked_groups, with_group
 from thermofleet.operators.components import least_reachable
 from thermofleet.operators.ordering import first_per_group
 from thermofleet.plans.broadcasts import broadcast_if_small
-from thermofleet.plans.joins import join_groups
+from thermofleet.plans.joins import join_groups, look_up, salted_join
+from thermofleet.plans.skew import group_sizes
 from thermofleet.plans.workspace import materialize
 
 # Finds a row again, also if its id is null or repeated.
@@ -105,7 +108,7 @@ def _find_duplicates(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFr
 
     first, copies = F.min("node").alias("first"), F.count("*").alias("copies")
     copied = materialize(signed.groupBy("content").agg(first, copies).where("copies > 1"))
-    with_first = signed.join(broadcast_if_small(copied), "content", "left")
+    with_first = look_up(signed, copied, "content", "left", counted_in="copies")
     members = _bucket_members(with_first.where("first IS NULL OR first = node"))
 
     keyed = signed.select("node", *_ROW_KEY)
@@ -127,7 +130,8 @@ def _with_keepers(keyed: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = keyed.join(broadcast_if_small(groups), "node")
     first_row = F.min(F.struct(F.isnull("doc_id"), *_ROW_KEY, "node")).alias("keeper")
     keepers = grouped.groupBy("component").agg(first_row, F.count("*").alias("class_size"))
-    duplicates = grouped.join(broadcast_if_small(materialize(keepers)), "component").selectExpr(
+    with_keeper = look_up(grouped, materialize(keepers), "component", counted_in="class_size")
+    duplicates = with_keeper.selectExpr(
         "node", *_ROW_KEY, "keeper.doc_id AS class_id", "class_size", "node = keeper.node AS kept"
     )
     return materialize(duplicates)
@@ -159,7 +163,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """``bucket``, ``node`` and the bucket's ``size``, for the buckets that several nodes share."""
     banded = signed.select(F.explode("buckets").alias("bucket"), "node")
     shared = materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return materialize(banded.join(broadcast_if_small(shared), "bucket"))
+    return materialize(look_up(banded, shared, "bucket", counted_in="size"))
 
 
 def _links_to_centres(
@@ -169,7 +173,8 @@ def _links_to_centres(
     central = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
     centre = F.max(F.struct("company", "node"))["node"].alias("a")
     centres = materialize(central.groupBy("bucket").agg(centre))
-    pairs = members.join(broadcast_if_small(centres), "bucket").selectExpr("a", "node AS b")
+    pairs = look_up(members, centres, "bucket").selectExpr("a", "node AS b")
+    pairs = materialize(pairs.where("a != b").distinct())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,19 +184,15 @@ def _links_to_centres(
                 is_similar = darts.paired_similarities(*sets) >= settings.threshold
                 yield batch[rows].select(["a", "b"]).filter(is_similar)
 
-    return (
-        pairs.where("a != b")
-        .distinct()
-        .join(suspects.toDF("b", "text_b"), "b")
-        .join(suspects.toDF("a", "text_a"), "a")
-        .mapInArrow(verify, _LINKS)
-    )
+    halves, sizes = pairs.join(suspects.toDF("b", "text_b"), "b"), group_sizes(pairs, ["a"])
+    texts = salted_join(halves, suspects.toDF("a", "text_a"), ["a"], sizes=sizes, spread_by=["b"])
+    return texts.mapInArrow(verify, _LINKS)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = materialize(members.groupBy("bucket").agg(is_mixed).where("is_mixed"))
-    return members.join(broadcast_if_small(mixed), "bucket").select("bucket", "node", "component")
+    return look_up(members, mixed, "bucket").select("bucket", "node", "component")
 
 
 def _hopeful_texts(
@@ -284,7 +285,7 @@ def _links_within_blocks(
         return pa.table({"a": nodes, "b": nodes[leader]}).filter(nodes != nodes[leader])
 
     return (
-        members.join(broadcast_if_small(materialize(buckets)), "bucket")
+        look_up(members, materialize(buckets), "bucket")
         .selectExpr("bucket", "node", f"{block} AS block", f"explode({partners}) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .join(hopeful, "node")

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.llm.frames import as_text, other_columns
-from thermofleet.plans.broadcasts import broadcast_if_small
-from thermofleet.plans.joins import join_groups
+from thermofleet.plans.broadcasts import is_small
+from thermofleet.plans.joins import join_groups, salted_join
 from thermofleet.plans.workspace import materialize
 
 # Up to so many cells are raked in one task, several sweeps per job. More are raked with shuffles.
@@ -77,8 +77,11 @@ def mix_documents(
         draw.alias("draw"),
         *(F.col(column).alias(key) for column, key in zip(columns, keys)),
     )
-    drawn = join_groups(rows, broadcast_if_small(cells), keys).where("draw < probability")
-    return drawn.select("doc.*", "probability")
+    if is_small(cells):
+        weighed = join_groups(rows, F.broadcast(cells), keys)
+    else:
+        weighed = salted_join(rows, cells, keys, spread_by=["draw"])
+    return weighed.where("draw < probability").select("doc.*", "probability")
 
 
 def calibrate(

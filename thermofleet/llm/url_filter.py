@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.llm.frames import as_text
 from thermofleet.llm.host_words import learn_lexicon, letter_runs, segment_hosts
-from thermofleet.plans.broadcasts import broadcast_if_small
+from thermofleet.plans.joins import look_up, salted_join
 from thermofleet.plans.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -71,9 +71,10 @@ def judge_urls(
     if model is None:
         seeds = F.lit(list(seed_words)).cast("array<string>")
         model = train_url_model(urls.withColumn("blocked", F.arrays_overlap("host_words", seeds)))
+    words = urls.select("row", F.explode("words").alias("word"))
+    hashes = words.select("row", F.xxhash64("word").alias("word_hash"))
     evidence = (
-        urls.select("row", F.explode("words").alias("word"))
-        .join(broadcast_if_small(model.weights), F.xxhash64("word") == F.col("word_hash"))
+        look_up(hashes, model.weights, "word_hash")
         .groupBy("row")
         .agg(F.sum("weight").alias("evidence"))
     )
@@ -98,7 +99,7 @@ def url_words(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     segmented = materialize(segment_hosts(urls, lexicon))
     host_words = F.coalesce("words", F.array())
-    return urls.join(segmented, "host", "left").select(
+    return salted_join(urls, segmented, ["host"], "left").select(
         *urls.columns,
         host_words.alias("host_words"),
         F.concat(host_words, letter_runs(F.lower("path"))).alias("words"),
