@@ -16,23 +16,27 @@ def brute_force(points, query, own_id, k, metric="inner_product"):
 
 
 @pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("unit", [1, 0.25, 2**26 + 1])
 @pytest.mark.parametrize(("count", "width"), [(1, 3), (5, 1), (300, 2), (257, 12)])
-def test_a_tree_finds_what_brute_force_does_among_many_ties(metric, count, width):
-    points = np.random.default_rng(count).integers(-3, 4, (count, width))
-    tree = KDTree(np.arange(count), points, leaf_size=4)
-    for own_id, query in enumerate(points[:40]):
-        expected = brute_force(points, query, own_id, 7, metric)
-        assert tree.search(query, 7, METRICS[metric], own_id) == expected
+def test_a_tree_finds_what_brute_force_does_among_many_ties(metric, unit, count, width):
+    points = unit * np.random.default_rng(count).integers(-3, 4, (count, width))
+    tree, own_ids = KDTree(np.arange(count), points, leaf_size=4), np.arange(count)[:40]
+    expected = [brute_force(points, points[own_id], own_id, 7, metric) for own_id in own_ids]
+    assert tree.search(points[own_ids], 7, METRICS[metric], own_ids) == expected
+
+    fourth = [hits[3] if len(hits) > 3 and n % 2 else None for n, hits in enumerate(expected)]
+    better = [hits[:3] if kth else hits for hits, kth in zip(expected, fourth)]
+    assert tree.search(points[own_ids], 7, METRICS[metric], own_ids, to_beat=fourth) == better
 
 
 @pytest.mark.parametrize("metric", METRICS)
 def test_few_leaves_are_opened_and_none_if_another_shard_did_better(metric):
     points = np.random.default_rng(0).normal(size=(8192, 3))
     tree = KDTree(np.arange(len(points)), points, leaf_size=16)
-    found = tree.search(points[0], 5, METRICS[metric], 0)
+    [found] = tree.search(points[:1], 5, METRICS[metric], np.array([0]))
     assert [i for _, i in found] == [i for _, i in brute_force(points, points[0], 0, 5, metric)]
     assert (opened := tree.leaves_searched) < 30
-    assert tree.search(points[0], 5, METRICS[metric], 0, to_beat=(99.0, 0)) == []
+    assert tree.search(points[:1], 5, METRICS[metric], np.array([0]), to_beat=[(99.0, 0)]) == [[]]
     assert tree.leaves_searched == opened
 
 

@@ -1,51 +1,100 @@
-"""The KD-tree of one shard (Friedman, Bentley and Finkel, 1977), searched best first."""
+"""The KD-tree of one shard (Friedman, Bentley and Finkel, 1977), searched best first.
+
+Every query has its own queue of boxes, but all take their steps together: each opens its most
+promising box, and those that open the same leaf are scored as one matrix.
+"""
 
-import heapq
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+# Doubles hold all integers below this.
+_EXACT_IN_DOUBLES = 2**53
+
+# Bounds the terms that one leaf's scores are summed from at once.
+_TERMS_AT_ONCE = 1 << 17
+
 
 class Metric(NamedTuple):
-    """How rows of points score for a query, and the point of each box that would score highest."""
+    """How points score for a query, and the point of a box that would score highest.
+
+    ``matrix_score`` scores all queries against all points by a matrix product. That rounds in its
+    own way, so it serves only for integers.
+    """
 
     score: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    matrix_score: Callable[[np.ndarray, np.ndarray], np.ndarray]
     best_in_box: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+def _negated_squared_distances(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return 2 * queries @ points.T - (points**2).sum(axis=1) - (queries**2).sum(axis=1)[:, None]
+
+
 # A box's bound is the score of its best point, summed in the same order as any real point's.
 # Rounding is monotonic, so the bound also holds in floating point.
 METRICS = {
     "inner_product": Metric(
-        lambda points, query: (points * query).sum(axis=1),
+        lambda points, query: (points * query).sum(axis=-1),
+        lambda points, queries: queries @ points.T,
         lambda low, high, query: np.where(query > 0, high, low),
     ),
     "euclidean": Metric(
-        lambda points, query: -((points - query) ** 2).sum(axis=1),
+        lambda points, query: -((points - query) ** 2).sum(axis=-1),
+        _negated_squared_distances,
         lambda low, high, query: np.minimum(np.maximum(query, low), high),
     ),
 }
 
 
+class _Leaders:
+    """Each query's best hits so far, best first. Free places hold the result to beat."""
+
+    def __init__(self, k: int, to_beat: Sequence[tuple | None], number: type) -> None:
+        scores, ids = zip(*(result or (-math.inf, 0) for result in to_beat))
+        self.scores = np.repeat(np.array(scores, number)[:, None], k, axis=1)
+        self.ids = np.repeat(np.array(ids, np.int64)[:, None], k, axis=1)
+        self.found = np.zeros(len(ids), np.int64)
+
+    def are_beaten(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which entries of each query's row are better than its current k-th."""
+        kth, kth_id = self.scores[queries, -1:], self.ids[queries, -1:]
+        return (scores > kth) | ((scores == kth) & (ids < kth_id) & (kth > -math.inf))
+
+    def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge a row of hits into each of some queries' best."""
+        is_better = self.are_beaten(queries, scores, ids)
+        self.found[queries] += is_better.sum(axis=1)
+        rows = np.flatnonzero(is_better.any(axis=1))
+        new = np.argsort(~is_better[rows], axis=1, stable=True)[:, : is_better.sum(axis=1).max()]
+        queries, new = queries[rows], (rows[:, None], new)
+        scores = np.hstack([self.scores[queries], scores[new]])
+        ids = np.hstack([self.ids[queries], ids[new]])
+        best = np.lexsort((ids, -scores), axis=1)[:, : self.ids.shape[1]]
+        self.scores[queries] = np.take_along_axis(scores, best, axis=1)
+        self.ids[queries] = np.take_along_axis(ids, best, axis=1)
+
+
 class KDTree:
     """Points split at the median of their widest side, with the tight box around each node.
 
     Node ``n`` has the children ``2n`` and ``2n + 1``, and the root is 1.
     """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = 128) -> None:
+    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = 256) -> None:
         self._first_leaf = 1 << max(0, math.ceil(math.log2(len(ids) / max(leaf_size, 2))))
         self._ids, self._points = ids.copy(), points.copy()
         self._low, self._high = np.zeros((2, 2 * self._first_leaf, points.shape[1]), points.dtype)
-        self._rows, self._least_id = {1: slice(0, len(ids))}, {}
+        self._least_id = np.zeros(2 * self._first_leaf, np.int64)
+        self._rows = {1: slice(0, len(ids))}
         self.leaves_searched = 0
         for node in range(1, 2 * self._first_leaf):
             rows = self._rows[node]
             held = self._points[rows]
             self._low[node], self._high[node] = held.min(axis=0), held.max(axis=0)
-            self._least_id[node] = int(self._ids[rows].min())
+            self._least_id[node] = self._ids[rows].min()
             if node < self._first_leaf:
                 side, half = np.argmax(self._high[node] - self._low[node]), len(held) // 2
                 order = np.argpartition(held[:, side], half)
@@ -54,29 +103,77 @@ class KDTree:
                 self._rows[2 * node + 1] = slice(rows.start + half, rows.stop)
 
     def search(
-        self, query: np.ndarray, k: int, metric: Metric, own_id: int, to_beat: tuple | None = None
-    ) -> list[tuple]:
-        """The ``k`` best ``(score, id)`` other than ``own_id``; ties go to the smaller id.
+        self,
+        queries: np.ndarray,
+        k: int,
+        metric: Metric,
+        own_ids: np.ndarray,
+        to_beat: Sequence[tuple | None] = (),
+    ) -> list[list[tuple]]:
+        """For each of one or more queries, the ``k`` best ``(score, id)`` other than its own id.
 
-        ``to_beat`` is the ``k``-th best of an earlier search. Only better results are returned,
-        and a box is opened only if its bound could beat the current ``k``-th.
+        Ties go to the smaller id, and the scores of integers are exact. ``to_beat`` has each
+        query's ``k``-th best of an earlier search, if any. Only better results are returned, and a
+        box is opened only if its bound could beat the current ``k``-th.
         """
-        kth = (math.inf, 0) if to_beat is None else (-to_beat[0], to_beat[1])
-        found: list[tuple] = []
-        boxes = [(-math.inf, 0, 1)]
-        while boxes and boxes[0][:2] < kth:
-            node = heapq.heappop(boxes)[2]
-            if node < self._first_leaf:
-                pair = slice(2 * node, 2 * node + 2)
-                corners = metric.best_in_box(self._low[pair], self._high[pair], query)
-                for child, bound in enumerate(metric.score(corners, query).tolist(), 2 * node):
-                    heapq.heappush(boxes, (-bound, self._least_id[child], child))
-                continue
-            self.leaves_searched += 1
-            rows = self._rows[node]
-            costs = -metric.score(self._points[rows], query)
-            if (close := costs <= kth[0]).any():
-                hits = zip(costs[close].tolist(), self._ids[rows][close].tolist())
-                found = sorted(found + [hit for hit in hits if hit < kth and hit[1] != own_id])[:k]
-                kth = found[-1] if len(found) == k else kth
-        return [(-cost, hit_id) for cost, hit_id in found]
+        is_integer = all(np.issubdtype(m.dtype, np.integer) for m in (queries, self._points))
+        number = object if is_integer and self._outgrows_doubles(queries) else np.float64
+        queries, points = queries.astype(number), self._points.astype(number)
+        low, high = self._low.astype(number), self._high.astype(number)
+        score = metric.matrix_score if is_integer else _term_by_term(metric)
+
+        leaders = _Leaders(k, to_beat or [None] * len(queries), number)
+        queue = np.full((len(queries), len(low)), -math.inf, number)
+        queue[:, 1] = math.inf
+        asking = np.arange(len(queries))
+        while len(asking):
+            nodes = queue[asking].argmax(axis=1)
+            bound = queue[asking, nodes]
+            queue[asking, nodes] = -math.inf
+            opens = leaders.are_beaten(asking, bound[:, None], self._least_id[nodes, None])[:, 0]
+
+            forks = opens & (nodes < self._first_leaf)
+            some = queries[asking[forks]]
+            for children in (2 * nodes[forks], 2 * nodes[forks] + 1):
+                best = metric.score(metric.best_in_box(low[children], high[children], some), some)
+                # Terms that overflow both ways give NaN, which bounds nothing.
+                queue[asking[forks], children] = np.where(best < math.inf, best, math.inf)
+
+            if len(who := asking[opens & ~forks]):
+                scores, ids = self._score_leaves(points, nodes[opens & ~forks], queries[who], score)
+                scores[ids == own_ids[who, None]] = -math.inf
+                leaders.offer(who, scores, ids)
+            asking = asking[(bound > -math.inf) & (bound >= leaders.scores[asking, -1])]
+
+        ranked = zip(leaders.scores.tolist(), leaders.ids.tolist(), leaders.found)
+        plain = int if is_integer else float
+        return [list(zip(map(plain, scores[:found]), ids)) for scores, ids, found in ranked]
+
+    def _outgrows_doubles(self, queries: np.ndarray) -> bool:
+        largest = max(np.abs(m, dtype=float).max() for m in (queries, self._low, self._high))
+        return queries.shape[1] * (2 * largest) ** 2 >= _EXACT_IN_DOUBLES
+
+    def _score_leaves(
+        self, points: np.ndarray, leaves: np.ndarray, queries: np.ndarray, score: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The scores and ids in each query's leaf; a short leaf's scores end in minus infinity."""
+        self.leaves_searched += len(leaves)
+        shape = (len(leaves), -(-len(points) // self._first_leaf))
+        scores, ids = np.full(shape, -math.inf, points.dtype), np.zeros(shape, np.int64)
+        order = np.argsort(leaves)
+        for visitors in np.split(order, np.flatnonzero(np.diff(leaves[order])) + 1):
+            rows = self._rows[leaves[visitors[0]]]
+            cells = visitors, slice(rows.stop - rows.start)
+            scores[cells], ids[cells] = score(points[rows], queries[visitors]), self._ids[rows]
+        return scores, ids
+
+
+def _term_by_term(metric: Metric) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Like the metric's ``matrix_score``, but rounded as its bounds are."""
+
+    def score(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        step = max(1, _TERMS_AT_ONCE // points.size)
+        runs = (queries[first : first + step, None] for first in range(0, len(queries), step))
+        return np.vstack([metric.score(points, some) for some in runs])
+
+    return score

@@ -94,15 +94,11 @@ def _search_cell(block: pa.Table, shard: pa.Table, k: int, metric: Metric) -> pa
     if len(block) and len(shard):
         width = max(pc.max(pc.list_value_length(t["embedding"])).as_py() for t in (block, shard))
         queries, points = (as_matrix(table["embedding"], width) for table in (block, shard))
-        largest = max(np.abs(matrix, dtype=float).max() for matrix in (queries, points))
-        may_overflow = pa.types.is_integer(number) and width * (2 * largest) ** 2 >= _LONG.max
-        if may_overflow:
-            queries, points = queries.astype(object), points.astype(object)
-        tree = KDTree(shard["vec_id"].to_numpy(), points)
-        for query, row in zip(queries, block.select(["vec_id", "to_beat"]).to_pylist()):
-            to_beat = row["to_beat"] and tuple(row["to_beat"].values())
-            for score, vec_id in tree.search(query, k, metric, row["vec_id"], to_beat):
-                score = min(max(score, _LONG.min), _LONG.max) if may_overflow else score
-                hits.append({"query_id": row["vec_id"], "vec_id": vec_id, "score": score})
+        tree, query_ids = KDTree(shard["vec_id"].to_numpy(), points), block["vec_id"].to_numpy()
+        to_beat = [kth and tuple(kth.values()) for kth in block["to_beat"].to_pylist()]
+        for query_id, found in zip(query_ids, tree.search(queries, k, metric, query_ids, to_beat)):
+            for score, vec_id in found:
+                score = min(max(score, _LONG.min), _LONG.max) if isinstance(score, int) else score
+                hits.append({"query_id": query_id, "vec_id": vec_id, "score": score})
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": number})
     return pa.Table.from_pylist(hits, schema)
