@@ -9,6 +9,7 @@ from thermofleet.llm import mixing
 from thermofleet.llm.embedding_dedup import embedding_duplicates
 from thermofleet.llm.minhash_dedup import duplicate_classes
 from thermofleet.llm.url_filter import judge_urls
+from thermofleet.llm.vectors import one_vector_per_id
 from thermofleet.plans import broadcasts, skew
 
 
@@ -40,6 +41,14 @@ def test_large_groups_of_equal_and_close_vectors_stay_whole(spark, outgrow_broad
     assert tuples(found.drop("audited_recall")) == [*grouped, (60, 0, 60, True)]
 
 
+def test_a_repeated_id_keeps_its_least_vector_however_many_there_are(spark, outgrow_broadcasts):
+    rows = [(0, [2.0]), (0, [1.0]), (0, None), (1, [3.0]), (2, [None]), (None, [0.0])]
+    vectors = table(spark, rows, "vec_id long, embedding array<double>")
+    among_few = tuples(one_vector_per_id(vectors))
+    outgrow_broadcasts()
+    assert tuples(one_vector_per_id(vectors)) == among_few == [(0, [1.0]), (1, [3.0]), (2, None)]
+
+
 def test_a_host_with_most_pages_gets_the_same_verdicts(spark, outgrow_broadcasts):
     # The sites are made up for the test.
     hosts = ["gardennews"] * 40 + ["luckycasino"] * 12 + ["luckyclub", "123"]

@@ -25,11 +25,10 @@ from thermofleet.llm.cluster_tree import (
     products,
     sample_nodes,
 )
-from thermofleet.llm.linking import linked_groups, with_group
+from thermofleet.llm.linking import linked_groups
 from thermofleet.llm.pruned_graph import NONE, build_graph, range_search
 from thermofleet.llm.vectors import as_matrix, one_vector_per_id, unit_vectors
 from thermofleet.operators.components import least_reachable
-from thermofleet.plans.broadcasts import broadcast_if_small
 from thermofleet.plans.joins import look_up
 from thermofleet.plans.workspace import materialize
 
@@ -70,12 +69,8 @@ def embedding_duplicates(
     components of a short vector are 0. Rows with one id are one vector, their least; rows without
     an id are left out. Other columns are ignored, and no rows give no rows.
     """
-    rows = materialize(one_vector_per_id(vectors))
-    nodes = materialize(
-        rows.where(F.exists("embedding", lambda x: x != 0))
-        .groupBy("embedding")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
+    rows = _with_nodes(materialize(one_vector_per_id(vectors)))
+    nodes = materialize(rows.where("vec_id = node").where(_is_not_zero()).drop("vec_id"))
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
 
     probes = sample_nodes(nodes, settings.audit_rows)
@@ -88,7 +83,27 @@ def embedding_duplicates(
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     else:
         warnings.warn(f"The graph search found only {recall:.1%} of the audited links")
-    return _per_vector(rows, nodes, found).withColumn("audited_recall", F.lit(recall))
+    return _per_vector(rows, found).withColumn("audited_recall", F.lit(recall))
+
+
+def _with_nodes(rows: DataFrame) -> DataFrame:
+    """Add the least id among a vector's ``copies`` as its ``node``. An unusable one is alone."""
+    # 128 bits stand for a vector in the shuffle, however wide it is.
+    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding") for half in (0, 1)))
+    rows = rows.withColumn("digest", digest)
+    copied = materialize(
+        rows.where(_is_not_zero())
+        .groupBy("digest")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return look_up(rows, copied, "digest", "left", counted_in="copies").selectExpr(
+        "vec_id", "embedding", "coalesce(node, vec_id) AS node", "coalesce(copies, 1) AS copies"
+    )
+
+
+def _is_not_zero() -> Column:
+    return F.exists("embedding", lambda x: x != 0)
 
 
 def _cluster_members(
@@ -214,26 +229,17 @@ def _audited_recall(
     return 1.0 if by_link is None else min(by_link, by_probe, 1.0)
 
 
-def _per_vector(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+def _per_vector(rows: DataFrame, found: DataFrame) -> DataFrame:
     groups = linked_groups(found.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     least = groups.groupBy("component").agg(F.min("node").alias("least"))
     named = look_up(groups, materialize(least), "component")
     groups = named.select("node", F.col("least").alias("component"))
     links = materialize(found.groupBy("node").agg(F.sum("vectors").alias("vectors")))
-    copied = nodes.where("copies > 1").select(_digest(), "node", "copies")
-    placed = (
-        look_up(rows.select("vec_id", _digest()), copied, "digest", "left", counted_in="copies")
-        .withColumn("node", F.coalesce("node", "vec_id"))
-        .join(broadcast_if_small(links), "node", "left")
-    )
-    return with_group(placed, materialize(groups)).select(
+    placed = look_up(materialize(rows.drop("embedding")), links, "node", "left")
+    component = F.coalesce("component", "node")
+    return look_up(placed, materialize(groups), "node", "left").select(
         "vec_id",
-        (F.zeroifnull("vectors") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
-        F.col("component").alias("component_id"),
-        (F.col("component") == F.col("vec_id")).alias("kept"),
+        (F.zeroifnull("vectors") + F.col("copies") - 1).alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
     )
-
-
-def _digest() -> Column:
-    """128 bits that stand for a vector in a join, however wide it is."""
-    return F.struct(*(F.xxhash64(F.lit(half), "embedding") for half in (0, 1))).alias("digest")

@@ -5,6 +5,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermofleet.plans.broadcasts import is_small
+from thermofleet.plans.workspace import materialize
+
 
 def finite_vector(vector: Column | str) -> Column:
     """The vector, or null if a component is null, NaN or infinite."""
@@ -13,10 +16,19 @@ def finite_vector(vector: Column | str) -> Column:
 
 
 def one_vector_per_id(table: DataFrame) -> DataFrame:
-    """Each non-null ``vec_id`` with the least of its finite ``embedding`` values, or else null."""
+    """Each non-null ``vec_id`` with the least of its finite ``embedding`` values, or else null.
+
+    If few ids are repeated, only their vectors are shuffled.
+    """
     rows = table.select(F.col("vec_id").cast("long"), finite_vector("embedding").alias("embedding"))
-    named = rows.where("vec_id IS NOT NULL").groupBy("vec_id")
-    return named.agg(F.min("embedding").alias("embedding"))
+    rows, least = rows.where("vec_id IS NOT NULL"), F.min("embedding").alias("embedding")
+    repeated = materialize(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    if not (count := repeated.count()):
+        return rows
+    if not is_small(repeated, count):
+        return rows.groupBy("vec_id").agg(least)
+    single, several = (rows.join(F.broadcast(repeated), "vec_id", how) for how in ("anti", "semi"))
+    return single.unionByName(several.groupBy("vec_id").agg(least))
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0, fill: int = 0) -> np.ndarray:
