@@ -90,6 +90,33 @@ def test_a_poor_index_fails_its_audit_and_says_so(spark, monkeypatch):
         found = embedding_duplicates(vectors, settings=poor)
     rows = found.collect()
     assert rows[0].audited_recall == pytest.approx(np.mean([row.n_links for row in rows]))
+    assert sum(row.n_links for row in rows) == 300
+    assert all(row.component_id == row.vec_id % 150 for row in rows)
+
+
+@pytest.mark.filterwarnings("error:.*audited links")
+def test_a_group_of_near_copies_over_dozens_of_clusters_has_all_its_links(spark):
+    random = np.random.default_rng(5)
+    lone = unit_rows(random.normal(size=(51, 64)))
+    points = np.vstack([at_cosine(np.tile(lone[0], (1500, 1)), 0.99, random), lone[1:]])
+    vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
+    found = embedding_duplicates(vectors, settings=GraphSettings(shard_rows=100))
+    ids, links, groups, _, _ = map(np.array, zip(*tuples(found)))
+    assert int(links.sum()) == 1500 * 1499 and (links[:1500] == 1499).all()
+    assert (groups == np.where(ids < 1500, 0, ids)).all()
+
+
+def test_two_close_crowds_that_share_no_cluster_are_joined_without_the_audit(spark):
+    random = np.random.default_rng(6)
+    centre = unit_rows(random.normal(size=(1, 64)))
+    centres = np.vstack([centre, at_cosine(centre, 0.95, random)])
+    points = at_cosine(np.repeat(centres, 300, axis=0), 0.9999, random)
+    points = np.vstack([points, points[:7]])
+    vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
+    found = embedding_duplicates(vectors, settings=GraphSettings(shard_rows=100, min_recall=0))
+    _, links, groups, _, _ = map(np.array, zip(*tuples(found)))
+    assert set(groups.tolist()) == {0}
+    assert (links == (points @ points.T >= 0.95).sum(axis=1) - 1).all()
 
 
 def test_odd_vectors_link_with_nothing_and_chains_make_one_group(spark):

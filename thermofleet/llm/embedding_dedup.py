@@ -3,9 +3,11 @@
 1. Equal vectors become one node. Each node joins its nearest few leaves of a k-means tree.
 2. Every cluster, in parts if it is large, builds a graph; each node's adjacency lists are united.
 3. Every node runs a range-expanding greedy search from the medoid of each part of its clusters.
-4. What it finds is verified in double precision. Tasks count links and return only a spanning
-   forest, so the pairs of a large group are never shuffled.
-5. A sample of nodes is compared with all others by brute force, which measures the recall.
+4. What it finds is verified in double precision. Tasks return only a spanning forest, so the pairs
+   of a large group are never shuffled.
+5. A large group fills clusters of its own, so it is compared with every node within its reach. Then
+   the links within every group are counted exactly, whichever clusters its nodes are in.
+6. A sample of nodes is compared with all others by brute force, which measures the recall.
 """
 
 import warnings
@@ -25,6 +27,7 @@ from thermofleet.llm.cluster_tree import (
     products,
     sample_nodes,
 )
+from thermofleet.llm.exact_links import links_around_groups, links_within_groups
 from thermofleet.llm.linking import linked_groups
 from thermofleet.llm.pruned_graph import NONE, build_graph, range_search
 from thermofleet.llm.vectors import as_matrix, one_vector_per_id, unit_vectors
@@ -36,6 +39,9 @@ _MEMBERSHIP = ("cluster", "part", "parts")
 
 _ATTEMPTS = 3
 
+# A group beyond this share of a shard may draw so many centres that it shares no cluster.
+_CROWD_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -62,8 +68,8 @@ def embedding_duplicates(
 
     Returns per ``vec_id`` its ``n_links``, the least id that links reach as ``component_id``,
     whether it is that one as ``kept``, and the run's ``audited_recall``. If that is below
-    ``settings.min_recall``, the search is repeated with twice the overlap and beam, and warns if
-    the third attempt is still short.
+    ``settings.min_recall``, the search is repeated with twice the overlap and beam. If the third
+    attempt is still short, it warns and compares all pairs, which is exact but quadratic.
 
     A vector that is null, zero, or has a null or non-finite component links with nothing. Missing
     components of a short vector are 0. Rows with one id are one vector, their least; rows without
@@ -76,14 +82,20 @@ def embedding_duplicates(
     probes = sample_nodes(nodes, settings.audit_rows)
     for _ in range(_ATTEMPTS):
         members = _cluster_members(nodes, count, width, settings)
-        found = materialize(_search_clusters(members, width, threshold, settings))
+        groups = _groups(_search_clusters(members, width, threshold, settings))
+        groups = _complete_crowds(nodes, groups, width, threshold, settings)
+        linked = look_up(nodes, groups, "node")
+        found = materialize(links_within_groups(linked, width, threshold, settings.shard_rows))
         recall = _audited_recall(nodes, found, probes, threshold, width)
         if recall >= settings.min_recall:
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     else:
-        warnings.warn(f"The graph search found only {recall:.1%} of the audited links")
-    return _per_vector(rows, found).withColumn("audited_recall", F.lit(recall))
+        warnings.warn(f"The search found only {recall:.1%} of audited links; comparing all pairs")
+        as_one = nodes.withColumns({"component": F.lit(0), "members": F.lit(count)})
+        found = materialize(links_within_groups(as_one, width, threshold, settings.shard_rows))
+        groups, recall = _groups(found), _audited_recall(nodes, found, probes, threshold, width)
+    return _per_vector(rows, found, groups).withColumn("audited_recall", F.lit(recall))
 
 
 def _with_nodes(rows: DataFrame) -> DataFrame:
@@ -113,13 +125,13 @@ def _cluster_members(
     wanted = -(-3 * count * settings.overlap // (2 * settings.shard_rows))
     levels = fan_outs(wanted if count > settings.shard_rows else 1, settings.fan_out)
     assigned = assign_clusters(nodes, width, levels, settings.overlap, settings.sample_rows)
-    return cluster_parts(assigned, settings.shard_rows).select(*assigned.columns, *_MEMBERSHIP)
+    return cluster_parts(assigned, settings.shard_rows).select("node", "embedding", *_MEMBERSHIP)
 
 
 def _search_clusters(
     members: DataFrame, width: int, threshold: float, settings: GraphSettings
 ) -> DataFrame:
-    """Per task and linked ``node``: its linked ``nodes``, their ``vectors``, and a ``leader``."""
+    """Per task and linked ``node``: its ``leader`` in a spanning forest."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -147,7 +159,7 @@ def _search_clusters(
         _in_cells(members)
         .groupBy(*cell)
         .cogroup(_in_cells(united).where("part = indexed").groupBy(*cell))
-        .applyInArrow(search, "node long, nodes long, vectors long, leader long")
+        .applyInArrow(search, "node long, leader long")
     )
 
 
@@ -162,31 +174,24 @@ def _search_cell(
     cell: pa.Table, edges: pa.Table, width: int, threshold: float, beam: int
 ) -> pa.Table:
     cell = cell.sort_by([("part", "ascending"), ("node", "ascending")])
-    ids, copies, parts = (cell[name].to_numpy() for name in ("node", "copies", "part"))
-    cluster, indexed, asking = (cell[name][0].as_py() for name in ("cluster", "indexed", "asking"))
-    units, clusters = unit_vectors(cell, width), as_matrix(cell["clusters"])
+    ids, parts = (cell[name].to_numpy() for name in ("node", "part"))
+    indexed, asking = (cell[name][0].as_py() for name in ("indexed", "asking"))
+    units = unit_vectors(cell, width)
     n_indexed, first_query = np.sum(parts == indexed), np.sum(parts != asking)
 
-    linked_nodes, linked_vectors = np.zeros((2, len(ids)), np.int64)
     leader = everyone = np.arange(len(ids))
     if n_indexed and first_query < len(ids):
         graph = _graph_within(edges.sort_by("node"))
         queries = units[first_query:] if first_query else None
         for query, b in range_search(units[:n_indexed], graph, queries, threshold, beam):
             a = first_query + query
-            a, b = a[a > b], b[a > b]
-            # A pair that shares several clusters counts in the first of them.
-            shared = (clusters[a][:, :, None] == clusters[b][:, None, :]).any(axis=2)
-            is_ours = ~(shared & (clusters[a] < cluster)).any(axis=1)
-            a, b = a[is_ours], b[is_ours]
+            apart = leader[a] != leader[b]
+            a, b = a[apart], b[apart]
             verified = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
             if verified.any():
                 a, b = a[verified], b[verified]
-                np.add.at(linked_nodes, np.append(a, b), 1)
-                np.add.at(linked_vectors, np.append(a, b), copies[np.append(b, a)])
                 leader = least_reachable(len(ids), np.append(a, everyone), np.append(b, leader))
-    counts = {"node": ids, "nodes": linked_nodes, "vectors": linked_vectors, "leader": ids[leader]}
-    return pa.table(counts).filter(linked_nodes > 0)
+    return pa.table({"node": ids, "leader": ids[leader]}).filter(leader != everyone)
 
 
 def _graph_within(shard: pa.Table) -> np.ndarray:
@@ -200,6 +205,33 @@ def _graph_within(shard: pa.Table) -> np.ndarray:
     return graph[:, : (graph != NONE).sum(axis=1).max(initial=1)]
 
 
+def _groups(forest: DataFrame) -> DataFrame:
+    """A stored table of each linked ``node``, its group's least as ``component``, and its size."""
+    groups = linked_groups(forest.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    sizes = groups.groupBy("component").agg(
+        F.min("node").alias("least"), F.count("*").alias("members")
+    )
+    named = look_up(groups, materialize(sizes), "component", counted_in="members")
+    return materialize(named.select("node", F.col("least").alias("component"), "members"))
+
+
+def _complete_crowds(
+    nodes: DataFrame, groups: DataFrame, width: int, threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """Merge each large group with every node and group that one of its members links with."""
+    is_crowd = F.col("members") > _CROWD_SHARE * settings.shard_rows
+    if groups.where(is_crowd).isEmpty():
+        return groups
+    grouped = look_up(nodes, groups, "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    around = materialize(
+        links_around_groups(grouped.where(is_crowd), grouped, width, threshold, settings.shard_rows)
+    )
+    if around.isEmpty():
+        return groups
+    return _groups(around.select("node", "leader").union(groups.select("node", "component")))
+
+
 def _audited_recall(
     nodes: DataFrame, found: DataFrame, probes: pa.Table, threshold: float, width: int
 ) -> float:
@@ -229,15 +261,11 @@ def _audited_recall(
     return 1.0 if by_link is None else min(by_link, by_probe, 1.0)
 
 
-def _per_vector(rows: DataFrame, found: DataFrame) -> DataFrame:
-    groups = linked_groups(found.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    least = groups.groupBy("component").agg(F.min("node").alias("least"))
-    named = look_up(groups, materialize(least), "component")
-    groups = named.select("node", F.col("least").alias("component"))
+def _per_vector(rows: DataFrame, found: DataFrame, groups: DataFrame) -> DataFrame:
     links = materialize(found.groupBy("node").agg(F.sum("vectors").alias("vectors")))
     placed = look_up(materialize(rows.drop("embedding")), links, "node", "left")
     component = F.coalesce("component", "node")
-    return look_up(placed, materialize(groups), "node", "left").select(
+    return look_up(placed, groups, "node", "left").select(
         "vec_id",
         (F.zeroifnull("vectors") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
