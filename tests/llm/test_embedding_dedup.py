@@ -119,6 +119,27 @@ def test_two_close_crowds_that_share_no_cluster_are_joined_without_the_audit(spa
     assert (links == (points @ points.T >= 0.95).sum(axis=1) - 1).all()
 
 
+def test_the_audit_draws_on_until_it_meets_rare_links(spark):
+    random = np.random.default_rng(7)
+    lone = unit_rows(random.normal(size=(1500, 64)))
+    points = np.vstack([lone, at_cosine(lone[-15:], 0.951, random)])
+    vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
+    settings = GraphSettings(shard_rows=100, overlap=1, sample_rows=48, audit_rows=3)
+    rows = embedding_duplicates(vectors, settings=settings).collect()
+    assert (sum(row.n_links for row in rows), rows[0].audited_recall) == (30, 1.0)
+
+
+def test_no_recall_is_claimed_where_there_is_no_link_to_audit(spark):
+    found = embedding_duplicates(table(spark, list(enumerate(np.eye(3).tolist())), VECTORS))
+    assert tuples(found) == [(n, 0, n, True, None) for n in range(3)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
+@pytest.mark.parametrize(("count", "overlap"), [(0, 2), (40_000, 2), (690_000, 4), (10**8, 8)])
+def test_the_first_overlap_grows_with_the_number_of_clusters(count, overlap):
+    assert embedding_dedup._first_overlap(count, GraphSettings()) == overlap
+
+
 def test_odd_vectors_link_with_nothing_and_chains_make_one_group(spark):
     chain = [(n, [np.cos(0.3 * n), np.sin(0.3 * n)]) for n in range(3)]
     scaled = [(3, [-1e300]), (4, [-1e-300, 0.0]), (4, [-1e-300, 0.0]), (None, [1.0, 0.0])]

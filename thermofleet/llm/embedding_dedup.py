@@ -7,7 +7,8 @@
    of a large group are never shuffled.
 5. A large group fills clusters of its own, so it is compared with every node within its reach. Then
    the links within every group are counted exactly, whichever clusters its nodes are in.
-6. A sample of nodes is compared with all others by brute force, which measures the recall.
+6. Random nodes are compared with all others by brute force until enough of them have links, which
+   measures the recall.
 """
 
 import warnings
@@ -20,13 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.llm.arrays import bounds
-from thermofleet.llm.cluster_tree import (
-    assign_clusters,
-    cluster_parts,
-    fan_outs,
-    products,
-    sample_nodes,
-)
+from thermofleet.llm.cluster_tree import assign_clusters, cluster_parts, fan_outs, products
 from thermofleet.llm.exact_links import links_around_groups, links_within_groups
 from thermofleet.llm.linking import linked_groups
 from thermofleet.llm.pruned_graph import NONE, build_graph, range_search
@@ -39,6 +34,12 @@ _MEMBERSHIP = ("cluster", "part", "parts")
 
 _ATTEMPTS = 3
 
+# More clusters part more pairs, so each fourfold beyond this many adds one to the overlap.
+_CLUSTERS_AT_LEAST_OVERLAP = 64
+
+# Bounds the numbers in one broadcast block of probes.
+_PROBE_NUMBERS = 1 << 21
+
 # A group beyond this share of a shard may draw so many centres that it shares no cluster.
 _CROWD_SHARE = 1 / 16
 
@@ -48,7 +49,9 @@ class GraphSettings:
     """The size of the index.
 
     Only cluster centres are fitted on samples: up to ``fan_out`` at a time, each time on at most
-    ``sample_rows`` vectors. Every vector is indexed.
+    ``sample_rows`` vectors. Every vector is indexed, in ``overlap`` clusters or, in a large table,
+    more. The audit starts with about ``audit_rows`` vectors, and draws more until ``audit_linked``
+    of them have links or none is left.
     """
 
     shard_rows: int = 2048
@@ -59,6 +62,7 @@ class GraphSettings:
     sample_rows: int = 32_768
     audit_rows: int = 1000
     min_recall: float = 0.95
+    audit_linked: int = 300
 
 
 def embedding_duplicates(
@@ -69,7 +73,8 @@ def embedding_duplicates(
     Returns per ``vec_id`` its ``n_links``, the least id that links reach as ``component_id``,
     whether it is that one as ``kept``, and the run's ``audited_recall``. If that is below
     ``settings.min_recall``, the search is repeated with twice the overlap and beam. If the third
-    attempt is still short, it warns and compares all pairs, which is exact but quadratic.
+    attempt is still short, it warns and compares all pairs, which is exact but quadratic. The
+    recall is null if no two different vectors link.
 
     A vector that is null, zero, or has a null or non-finite component links with nothing. Missing
     components of a short vector are 0. Rows with one id are one vector, their least; rows without
@@ -79,23 +84,25 @@ def embedding_duplicates(
     nodes = materialize(rows.where("vec_id = node").where(_is_not_zero()).drop("vec_id"))
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
 
-    probes = sample_nodes(nodes, settings.audit_rows)
+    probes = _linked_probes(nodes, count, width, threshold, settings)
+    settings = replace(settings, overlap=_first_overlap(count, settings))
     for _ in range(_ATTEMPTS):
         members = _cluster_members(nodes, count, width, settings)
         groups = _groups(_search_clusters(members, width, threshold, settings))
         groups = _complete_crowds(nodes, groups, width, threshold, settings)
         linked = look_up(nodes, groups, "node")
         found = materialize(links_within_groups(linked, width, threshold, settings.shard_rows))
-        recall = _audited_recall(nodes, found, probes, threshold, width)
-        if recall >= settings.min_recall:
+        recall = _audited_recall(found, probes)
+        if recall is None or recall >= settings.min_recall:
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     else:
         warnings.warn(f"The search found only {recall:.1%} of audited links; comparing all pairs")
         as_one = nodes.withColumns({"component": F.lit(0), "members": F.lit(count)})
         found = materialize(links_within_groups(as_one, width, threshold, settings.shard_rows))
-        groups, recall = _groups(found), _audited_recall(nodes, found, probes, threshold, width)
-    return _per_vector(rows, found, groups).withColumn("audited_recall", F.lit(recall))
+        groups, recall = _groups(found), _audited_recall(found, probes)
+    audited = F.lit(recall).cast("double")
+    return _per_vector(rows, found, groups).withColumn("audited_recall", audited)
 
 
 def _with_nodes(rows: DataFrame) -> DataFrame:
@@ -118,12 +125,24 @@ def _is_not_zero() -> Column:
     return F.exists("embedding", lambda x: x != 0)
 
 
+def _cluster_count(count: int, settings: GraphSettings) -> int:
+    """So many that an average cluster fills two thirds of a shard."""
+    wanted = -(-3 * count * settings.overlap // (2 * settings.shard_rows))
+    return wanted if count > settings.shard_rows else 1
+
+
+def _first_overlap(count: int, settings: GraphSettings) -> int:
+    more = 0
+    while _CLUSTERS_AT_LEAST_OVERLAP * 4**more < _cluster_count(count, settings):
+        more += 1
+    return settings.overlap + more
+
+
 def _cluster_members(
     nodes: DataFrame, count: int, width: int, settings: GraphSettings
 ) -> DataFrame:
-    """A row per node and cluster. An average cluster fills two thirds of a shard."""
-    wanted = -(-3 * count * settings.overlap // (2 * settings.shard_rows))
-    levels = fan_outs(wanted if count > settings.shard_rows else 1, settings.fan_out)
+    """A row per node and cluster."""
+    levels = fan_outs(_cluster_count(count, settings), settings.fan_out)
     assigned = assign_clusters(nodes, width, levels, settings.overlap, settings.sample_rows)
     return cluster_parts(assigned, settings.shard_rows).select("node", "embedding", *_MEMBERSHIP)
 
@@ -232,15 +251,29 @@ def _complete_crowds(
     return _groups(around.select("node", "leader").union(groups.select("node", "component")))
 
 
-def _audited_recall(
-    nodes: DataFrame, found: DataFrame, probes: pa.Table, threshold: float, width: int
-) -> float:
-    """The share of the probes' true links found, by link or by probe, whichever is less."""
-    if not len(probes):
-        return 1.0
-    probe_ids, probe_units = probes["node"].to_numpy(), unit_vectors(probes, width)
-
-    def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked_probes(
+    nodes: DataFrame, count: int, width: int, threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """Random nodes that have links, drawn in growing blocks, with the number ``expected``."""
+    # Not the draw of the cluster centres, whose own links are the easiest to find.
+    draw = F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(max(count, 1)))
+    probes, linked, drawn = None, 0, 0
+    while probes is None or (linked < settings.audit_linked and drawn < count):
+        rows = max(1, min(max(settings.audit_rows, 3 * drawn), _PROBE_NUMBERS // width))
+        block = nodes.where(draw.between(drawn, drawn + rows - 1)).toArrow()
+        counted = _true_links(nodes, block, width, threshold)
+        probes = counted if probes is None else materialize(probes.union(counted))
+        linked, drawn = probes.count(), drawn + rows
+    return probes
+
+
+def _true_links(nodes: DataFrame, probes: pa.Table, width: int, threshold: float) -> DataFrame:
+    shared = nodes.sparkSession.sparkContext.broadcast(probes)
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not len(block := shared.value):
+            return
+        probe_ids, probe_units = block["node"].to_numpy(), unit_vectors(block, width)
         links = np.zeros(len(probe_ids), np.int64)
         for batch in batches:
             ids = batch["node"].to_numpy()
@@ -248,17 +281,23 @@ def _audited_recall(
                 links += ((cosines >= threshold) & (ids[rows, None] != probe_ids)).sum(axis=0)
         yield pa.record_batch({"node": probe_ids, "expected": links}).filter(links > 0)
 
-    probed = nodes.sparkSession.createDataFrame(probes.select(["node"]))
+    per_task = nodes.mapInArrow(count_links, "node long, expected long")
+    counted = materialize(per_task.groupBy("node").agg(F.sum("expected").alias("expected")))
+    shared.unpersist()
+    return counted
+
+
+def _audited_recall(found: DataFrame, probes: DataFrame) -> float | None:
+    """The share of the probes' true links found, by link or by probe, whichever is less."""
+    probed = found.join(F.broadcast(probes.select("node")), "node")
     by_link, by_probe = (
-        nodes.mapInArrow(true_links, "node long, expected long")
-        .unionByName(found.join(F.broadcast(probed), "node"), allowMissingColumns=True)
+        probes.unionByName(probed, allowMissingColumns=True)
         .groupBy("node")
         .agg(F.sum("expected").alias("expected"), F.zeroifnull(F.sum("nodes")).alias("found"))
-        .where("expected > 0")
         .agg(F.expr("sum(found) / sum(expected)"), F.expr("avg(found / expected)"))
         .first()
     )
-    return 1.0 if by_link is None else min(by_link, by_probe, 1.0)
+    return None if by_link is None else min(by_link, by_probe, 1.0)
 
 
 def _per_vector(rows: DataFrame, found: DataFrame, groups: DataFrame) -> DataFrame:
