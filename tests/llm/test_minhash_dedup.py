@@ -118,13 +118,20 @@ def test_no_documents_give_no_classes(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []
 
 
-def test_links_too_many_for_one_task_give_the_same_groups(spark, monkeypatch):
-    monkeypatch.setattr(linking, "LINKS_PER_TASK", 5)
+def test_links_too_many_for_one_task_give_the_same_groups(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     links = table(spark, [(n, n + 2) for n in range(40)] + [(7, 7), (7, None)], "a long, b long")
     labels = column(linking.linked_groups(links), "component", "node")
     assert labels == labels[:2] * 21 and labels[0] != labels[1]
 
 
+def test_even_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
+    links = spark.range(0, 40, numPartitions=4).selectExpr("id AS a", "id + 1 AS b")
+    monkeypatch.setattr(type(links), "coalesce", lambda *_: pytest.fail("links were gathered"))
+    labels = column(linking.linked_groups(links), "component", "node")
+    assert labels == labels[:1] * 41
+
+
 def test_a_much_repeated_line_does_not_make_different_texts_similar():
     texts = pa.array([prose(seed) + f" {prose(9, 10)}" * 100 for seed in (1, 2)])
     assert darts.similarity_matrix(darts.shingle_sets(texts, 5))[0, 1] < 0.4
