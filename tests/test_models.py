@@ -254,6 +254,28 @@ def test_every_planted_signature_of_an_alarm_is_found_whatever_its_size(spark):
     assert len(found) == 4 + 11
 
 
+def test_no_table_of_signatures_is_broadcast_for_being_small_on_disk(spark, monkeypatch, capsys):
+    monkeypatch.setattr("thermofleet.plans.broadcasts.BROADCAST_ROWS", 10)
+    readings = {signal: [90 if day == 5 else 50 for day in range(12)] for signal in WATCHED[:8]}
+    rows = [
+        row
+        for unit in range(6)
+        for row in series(
+            f"M{unit}",
+            timestamp_text=[at(day * DAY) for day in range(12)],
+            alarm_01=["T1 Hot" if unit and day == 6 else "" for day in range(12)],
+            alarm_02=["T2 Dry" if day == 6 else "" for day in range(12)],
+            **readings,
+        )
+    ]
+    found = discover_fault_signatures(frame(spark, rows))
+    units = sorted((row.alarm_code, row.mac_address) for row in found.collect())
+    sets = 2**8 - 8 - 1
+    assert units == [("T1", "M0")] * sets + [("T2", None)] * sets
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_alarm_risk_ranks_better_with_a_larger_fleet(spark, samples, tmp_path):
     scored = predict_next_day_alarm(read_reports(spark, samples / "sf0.1"), HOLD_OUT_FROM, tmp_path)
     assert min(count for _, count in tuples(scored.groupBy("alarm_next_day").count())) >= 500

@@ -3,6 +3,9 @@
 A *symptom* is a signal that a unit held above or below the fleet's usual range for a day, given
 what its compressor was doing. A *signature* is a set of two or more symptoms after which an alarm
 comes on the next day significantly more often than after other days.
+
+Sets of symptoms travel as the bits of one number. Tables of them are so small on disk that Spark
+would broadcast them whatever their rows, so the joins here name their method.
 """
 
 import math
@@ -16,6 +19,7 @@ from thermofleet.functions.times import utc_day
 from thermofleet.models.features import compressor_runs
 from thermofleet.operators.filters import main_units
 from thermofleet.operators.ordering import timeline
+from thermofleet.plans.broadcasts import is_small
 from thermofleet.plans.joins import join_groups
 from thermofleet.plans.ordered import carried
 from thermofleet.plans.workspace import materialize
@@ -54,21 +58,16 @@ def discover_fault_signatures(
     ``modules``, and its ``lift`` over the alarm's base rate. Each unit at risk adds a row with
     ``mac_address``, ``matching_days`` and ``last_matched_day``; these are null if there is none.
     """
-    days = materialize(daily_symptoms(reports, signals))
+    names = [f"{signal} {side}" for signal in signals for side in ("high", "low")]
+    days = materialize(daily_symptoms(reports, signals).withColumn("symptoms", _as_bits(names)))
     eve = F.date_sub(utc_day("onset_at"), 1).alias("event_day")
     eves = materialize(alarm_onsets(reports).select("mac_address", "alarm_code", eve).distinct())
-    # The distinct days are at most three to the power of the signals, however large the fleet.
-    subsets = materialize(_with_subsets(days.groupBy("symptoms").agg(F.count("*").alias("days"))))
-    signatures = materialize(_significant(days, eves, subsets, significance, least_modules))
+    signatures = materialize(_significant(days, eves, names, significance, least_modules))
 
-    telling = subsets.join(signatures, "signature").select("symptoms", "signature", "alarm_code")
-    showing = (
-        days.join(materialize(telling), "symptoms")
-        .groupBy("alarm_code", "signature", "mac_address")
-        .agg(F.count("*").alias("matching_days"), F.max("event_day").alias("last_matched_day"))
-    )
-    not_yet_alarmed = showing.join(eves, ["mac_address", "alarm_code"], "left_anti")
-    return signatures.join(not_yet_alarmed, ["alarm_code", "signature"], "left")
+    showing = _units_showing(days, eves, signatures).withColumnRenamed("subset", "shown")
+    at_risk = "subset = shown AND NOT coalesce(array_contains(alarms_had, alarm_code), false)"
+    found = signatures.join(showing.hint("merge"), F.expr(at_risk), "left")
+    return found.drop("subset", "shown", "alarms_had")
 
 
 def daily_symptoms(reports: DataFrame, signals: Sequence[str] = WATCHED) -> DataFrame:
@@ -97,38 +96,86 @@ def daily_symptoms(reports: DataFrame, signals: Sequence[str] = WATCHED) -> Data
     )
 
 
-def _with_subsets(rows: DataFrame) -> DataFrame:
-    """One row per ``signature`` that two or more of a row's symptoms make."""
-    choices = "explode(sequence(0, shiftleft(1, size(symptoms)) - 1))"
-    chosen = "array_join(filter(symptoms, (symptom, place) -> bit_get(choice, place) = 1), ' + ')"
-    several = rows.withColumn("choice", F.expr(choices)).where("bit_count(choice) >= 2")
-    return several.withColumn("signature", F.expr(chosen)).drop("choice")
+def _as_bits(names: list[str]) -> Column:
+    """Each of the ``symptoms`` as a number with one bit, that of its place among the names."""
+    if len(names) > 64:
+        raise ValueError("At most 32 signals can be watched together")
+
+    def bit(symptom: Column) -> Column:
+        place = F.array_position(F.lit(names), symptom).cast("int") - 1
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    return F.transform("symptoms", bit)
+
+
+def _as_text(names: list[str]) -> Column:
+    """The names of the symptoms in ``subset``."""
+    held = (F.when(F.bit_get("subset", F.lit(n)) == 1, name) for n, name in enumerate(names))
+    return F.concat_ws(" + ", *held)
+
+
+def _with_subsets(rows: DataFrame, spread_by: str) -> DataFrame:
+    """One row per ``subset`` of two or more of a row's symptoms.
+
+    The rows are first spread over a fixed number of tasks, as their size hides the work to come.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.where("size(symptoms) >= 2").repartition(tasks, spread_by)
+    doubled = "(sets, symptom) -> concat(sets, transform(sets, others -> others | symptom))"
+    subset = F.expr(f"explode(aggregate(symptoms, array(0L), {doubled}))")
+    return spread.withColumn("subset", subset).where("bit_count(subset) >= 2").drop("symptoms")
+
+
+def _units_showing(days: DataFrame, eves: DataFrame, signatures: DataFrame) -> DataFrame:
+    """When each unit showed each ``subset``, and which alarms with a signature it has had."""
+    shown = _with_subsets(days, "mac_address")
+    telling = materialize(signatures.select("subset").distinct())
+    if is_small(telling):
+        shown = shown.join(F.broadcast(telling), "subset", "left_semi")
+    codes = signatures.select("alarm_code").distinct()
+    alarms = (
+        eves.join(codes.hint("shuffle_hash"), "alarm_code", "left_semi")
+        .groupBy("mac_address")
+        .agg(F.collect_set("alarm_code").alias("alarms_had"))
+    )
+    return (
+        shown.groupBy("mac_address", "subset")
+        .agg(F.count("*").alias("matching_days"), F.max("event_day").alias("last_matched_day"))
+        .join(alarms.hint("shuffle_hash"), "mac_address", "left")
+    )
 
 
 def _significant(
-    days: DataFrame, eves: DataFrame, subsets: DataFrame, significance: float, least_modules: int
+    days: DataFrame, eves: DataFrame, names: list[str], significance: float, least_modules: int
 ) -> DataFrame:
-    shown = subsets.groupBy("signature").agg(F.sum("days").alias("days"))
-    tests = shown.where(F.col("days") >= least_modules).count()
-    before_alarm = materialize(days.join(eves, ["mac_address", "event_day"]))
+    # The distinct days are at most three to the power of the signals, however large the fleet.
+    subsets = _with_subsets(days.groupBy("symptoms").agg(F.count("*").alias("days")), "symptoms")
+    shown = subsets.groupBy("subset").agg(F.sum("days").alias("days"))
+    tested = materialize(shown.where(F.col("days") >= least_modules))
+    tests = tested.count()
+    before_alarm = materialize(days.join(eves.hint("merge"), ["mac_address", "event_day"]))
     base_rate = F.count("*") / max(days.count(), 1)
+    base_rates = before_alarm.groupBy("alarm_code").agg(base_rate.alias("base_rate"))
     judged = (
-        before_alarm.join(subsets, "symptoms")
-        .groupBy("alarm_code", "signature")
+        _with_subsets(before_alarm, "mac_address")
+        .groupBy("alarm_code", "subset")
         .agg(F.count("*").alias("onsets"), F.count_distinct("mac_address").alias("modules"))
         .where(F.col("modules") >= least_modules)
-        .join(shown, "signature")
-        .join(before_alarm.groupBy("alarm_code").agg(base_rate.alias("base_rate")), "alarm_code")
+        .join(tested.hint("merge"), "subset")
+        .join(base_rates, "alarm_code")
         .withColumn("lift", F.col("onsets") / F.col("days") / F.col("base_rate"))
         .where("lift > 1")
         .withColumn("p_value", _p_value(F.col("onsets"), F.col("days"), F.col("base_rate")))
         .where(F.col("p_value") <= significance)
+        .withColumn("signature", _as_text(names))
     )
     alarm = Window.partitionBy("alarm_code")
     rank = F.row_number().over(alarm.orderBy("p_value", "signature")).alias("signature_rank")
     by_chance = F.least(F.col("p_value") * tests / F.col("signature_rank"), F.lit(1.0))
     q_value = F.min(by_chance).over(alarm.orderBy(F.desc("signature_rank")))
-    ranked = judged.select("alarm_code", "signature", rank, "onsets", "modules", "lift", "p_value")
+    ranked = judged.select(
+        "subset", "alarm_code", "signature", rank, "onsets", "modules", "lift", "p_value"
+    )
     return ranked.withColumn("q_value", q_value)
 
 
