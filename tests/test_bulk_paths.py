@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, series, tuples
+from tests.builders import at, frame, series, tuples
 from thermofleet.history.cleaned import add_load
+from thermofleet.history.heaters import heater_history
 from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.gapfill import fill_gaps
 from thermofleet.plans import sieve, skew
+from thermofleet.plans.ordered import in_order
 from thermofleet.sources import stored_table
 from thermofleet.sources.stored_table import StoredTable
 from thermofleet.sources.tables import read_reports
@@ -92,3 +94,22 @@ def test_an_overfull_sieve_loses_no_row(spark, tmp_path, large_layers, monkeypat
     table.put(numbered(spark, range(600), "old"))
     table.put(numbered(spark, range(0, 600, 2), "new"))
     assert tuples(table.read()) == [(key, "old" if key % 2 else "new") for key in range(600)]
+
+
+def test_wide_rows_are_sliced_sooner_and_get_more_tasks_as_they_grow(spark):
+    reports = frame(spark, series(ambientt=[1, 2]))
+    sizes = spark.range(200).select(F.lit(600_000).alias(skew.SIZE))
+    groups = in_order(reports, ["mac_address"], ["record_id"], sizes)
+    assert groups.is_sliced and groups.least_tasks > 200
+    assert skew.task_rows(reports.select("mac_address", "record_id")) == 2_000_000
+
+
+def test_stints_of_overlapping_modules_count_on_across_slices(spark, any_group_length):
+    minutes = {"A": [0, 1, 3, 6, 7, 8], "B": [2, 4, 5, 9]}
+    rows = [
+        row
+        for mac, sent in minutes.items()
+        for row in series(mac, timestamp_text=list(map(at, sent)), prodsern=["S1"] * len(sent))
+    ]
+    history = heater_history(frame(spark, rows)).select("seq", "stint")
+    assert tuples(history) == list(enumerate([1, 1, 2, 3, 4, 4, 5, 5, 5, 6], 1))

@@ -1,17 +1,28 @@
 """The history of a heater itself, which goes on when its Wi-Fi module is swapped."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions.text import blank_to_null, strip_text
 from thermofleet.operators.filters import heaters, timed
-from thermofleet.operators.gapfill import fill_both_ways, fill_gaps, strip_alarm_registers
+from thermofleet.operators.gapfill import (
+    DEFAULT_RULES,
+    fill_both_ways,
+    fill_gaps,
+    strip_alarm_registers,
+)
+from thermofleet.plans.broadcasts import broadcast_if_small
+from thermofleet.plans.joins import join_groups
 from thermofleet.plans.ordered import earlier, in_order
 from thermofleet.plans.skew import group_sizes
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import SERIES, SIGNALS, TIME_ORDER
 
 _HEATER = ["heater_serial"]
+_REPORT = [*_HEATER, *SERIES, *TIME_ORDER]
+_RULES = replace(DEFAULT_RULES, forward=(*DEFAULT_RULES.forward, "stint"))
 
 
 def heater_history(reports: DataFrame, serial: str | None = None) -> DataFrame:
@@ -31,13 +42,18 @@ def heater_history(reports: DataFrame, serial: str | None = None) -> DataFrame:
     is_wanted = F.isnotnull("heater_serial") if serial is None else F.col("heater_serial") == serial
     named = materialize(fill_both_ways(rows, _HEATER).where(is_wanted))
 
-    sizes, series = group_sizes(named, _HEATER), f"struct({', '.join(SERIES)})"
-    lives = in_order(named, _HEATER, TIME_ORDER, sizes)
-    moved = F.expr(f"nullif(NOT came_through <=> {series}, false)")
-    marked = lives.with_neighbours({"came_through": earlier(series)}).withColumn("moved", moved)
-    counted = lives.narrowed(marked).with_neighbours({}, counts={"stint": "moved"})
-    counted = strip_alarm_registers(counted.drop("came_through", "moved"))
-    if lives.is_sliced:
-        counted = materialize(counted)
-    filled = fill_gaps(counted, keys=_HEATER, number_as="seq", sizes=sizes)
-    return filled.select(*_HEATER, "seq", "stint", *columns)
+    sizes = materialize(group_sizes(named, _HEATER))
+    moves = broadcast_if_small(materialize(_moves(named, sizes)))
+    marked = strip_alarm_registers(join_groups(named, moves, _REPORT, "left"))
+    filled = fill_gaps(marked, _RULES, _HEATER, number_as="seq", sizes=sizes, vectorized=True)
+    return filled.select(*_HEATER, "seq", F.coalesce("stint", F.lit(1)).alias("stint"), *columns)
+
+
+def _moves(named: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The reports that begin a heater's second or later ``stint``, found from their keys alone."""
+    series = f"struct({', '.join(SERIES)})"
+    lives = in_order(named.select(*_REPORT), _HEATER, TIME_ORDER, sizes)
+    compared = lives.with_neighbours({"came_through": earlier(series)})
+    firsts = compared.where(f"NOT came_through <=> {series}").drop("came_through")
+    counted = lives.narrowed(firsts).with_neighbours({}, counts={"stint": "1"})
+    return counted.where("stint > 1").groupBy(*_REPORT).agg(F.max("stint").alias("stint"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from thermofleet.functions.names import quoted
 from thermofleet.plans.barriers import evaluated_once
-from thermofleet.plans.skew import SLICE, cut_into_slices, group_sizes, long_group_limit
+from thermofleet.plans.skew import SLICE, cut_into_slices, group_sizes, task_rows, total_and_limit
 from thermofleet.plans.sorted_rows import OPENS, OWN, POSITION, SortedRows, whole_groups
 from thermofleet.plans.workspace import materialize
 
@@ -110,6 +110,7 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slices: int | None = None
+    least_tasks: int = 1
 
     @property
     def is_sliced(self) -> bool:
@@ -204,7 +205,7 @@ class OrderedGroups:
     def _by_slice(self, rows: DataFrame) -> DataFrame:
         """Shuffle to a fixed number of partitions, in which two such frames unite as they are."""
         usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(max(usual, self.slices // 4), *self.keys, SLICE)
+        return rows.repartition(max(usual, self.slices // 4, self.least_tasks), *self.keys, SLICE)
 
     def _with_context(self, own: DataFrame, context: DataFrame) -> DataFrame:
         own = own.withColumn(_SIDE, F.lit(0))
@@ -297,9 +298,10 @@ def in_order(
     :func:`~thermofleet.plans.skew.group_sizes` of a cheaper frame whose groups are no shorter.
     If a group is long, the keys and order are read once more to choose the cuts.
     """
-    limit = long_group_limit(group_sizes(df, keys) if sizes is None else sizes)
+    most_rows = task_rows(df)
+    total, limit = total_and_limit(group_sizes(df, keys) if sizes is None else sizes, most_rows)
     rows, slices = (df, None) if limit is None else cut_into_slices(df, keys, order, limit)
-    return OrderedGroups(rows, tuple(keys), tuple(order), slices)
+    return OrderedGroups(rows, tuple(keys), tuple(order), slices, total // most_rows + 1)
 
 
 def _with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -21,6 +21,9 @@ _LEAST_LIMIT = 50_000
 _GREATEST_LIMIT = 2_000_000
 _SLICES_PER_LIMIT = 8
 
+# The rows times columns that one task should sort at most.
+_TASK_CELLS = 25_000_000
+
 _SAMPLES_PER_SLICE = 16
 _SEARCH_FAN_OUT = 32
 
@@ -33,16 +36,26 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(SIZE))
 
 
+def task_rows(df: DataFrame) -> int:
+    """How many of a frame's rows one task should sort at most; the wider they are, the fewer."""
+    return min(_TASK_CELLS // len(df.columns), _GREATEST_LIMIT)
+
+
 def long_group_limit(sizes: DataFrame) -> int | None:
     """The row count above which a group is long, or None if no group is."""
+    return total_and_limit(sizes, _GREATEST_LIMIT)[1]
+
+
+def total_and_limit(sizes: DataFrame, greatest: int) -> tuple[int, int | None]:
+    """The number of all rows, and a :func:`long_group_limit` of at most ``greatest`` by default."""
     spark = sizes.sparkSession
     total, longest = sizes.agg(F.sum(SIZE), F.max(SIZE)).first()
     if not total:
-        return None
+        return 0, None
     core_share = total // spark.sparkContext.defaultParallelism
     wanted = spark.conf.get(LONG_GROUP_SETTING, None)
-    limit = int(wanted or min(max(core_share, _LEAST_LIMIT), _GREATEST_LIMIT))
-    return limit if longest > limit else None
+    limit = int(wanted or min(max(core_share, _LEAST_LIMIT), greatest))
+    return total, limit if longest > limit else None
 
 
 def slice_rows(limit: int) -> int:
