@@ -8,8 +8,9 @@ from thermofleet.history.cleaned import add_load
 from thermofleet.history.heaters import heater_history
 from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.gapfill import fill_gaps
-from thermofleet.plans import sieve, skew
+from thermofleet.plans import sieve, skew, sliding
 from thermofleet.plans.ordered import in_order
+from thermofleet.signals.grids import resample_to_grid
 from thermofleet.sources import stored_table
 from thermofleet.sources.stored_table import StoredTable
 from thermofleet.sources.tables import read_reports
@@ -113,3 +114,15 @@ def test_stints_of_overlapping_modules_count_on_across_slices(spark, any_group_l
     ]
     history = heater_history(frame(spark, rows)).select("seq", "stint")
     assert tuples(history) == list(enumerate([1, 1, 2, 3, 4, 4, 5, 5, 5, 6], 1))
+
+
+def test_a_grid_repeats_its_steps_only_after_the_shuffles(spark, monkeypatch, rows_shuffled):
+    hours = range(50)
+    reports = frame(spark, series(timestamp_text=[at(60 * n) for n in hours], ambientt=[*hours]))
+    assert rows_shuffled(resample_to_grid(reports)) < 3 * len(hours)
+
+    monkeypatch.setattr(sliding, "_STEPS_PER_BLOCK", 3)
+    monkeypatch.setattr(sliding, "_COPIES_PER_TASK", 10)
+    grid = resample_to_grid(reports, ["ambientt"])
+    assert grid.rdd.getNumPartitions() >= 20
+    assert [row[2:] for row in tuples(grid)] == [(1, hour) for hour in hours for _ in range(4)]

@@ -19,7 +19,8 @@ from thermofleet.functions.times import (
 from thermofleet.operators.filters import filter_transaction, in_series, main_units, timed, with_any
 from thermofleet.operators.gapfill import strip_alarm_registers
 from thermofleet.operators.reshape import unpivot_fields
-from thermofleet.schema import NUMERIC_SIGNALS, SERIES, SIGNALS, TEMPERATURES
+from thermofleet.plans.sliding import sliding_totals
+from thermofleet.schema import MODULE, NUMERIC_SIGNALS, SERIES, SIGNALS, TEMPERATURES
 
 
 def resample_to_grid(
@@ -32,19 +33,18 @@ def resample_to_grid(
 
     Reports are reduced to one row per step before they are repeated for the later grid times.
     """
-    step, micros = step_seconds * MICROS_PER_SECOND, F.unix_micros("event_time")
+    step, micros = step_seconds * MICROS_PER_SECOND, "unix_micros(event_time)"
     per_step = (
         timed(main_units(reports))
-        .groupBy("mac_address", (micros + F.pmod(-micros, F.lit(step))).alias("step_end"))
+        .groupBy(*MODULE, F.expr(f"({micros} + pmod(-{micros}, {step})) div {step} AS step"))
         .agg(F.count("*").alias("reports"), *map(last_reading, signals))
+        .withColumns({s: F.col(s)["value"] for s in signals})
     )
-    age = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(steps_back - 1)))
-    grid_time = F.timestamp_micros(F.col("step_end") + F.col("age") * step)
-    return (
-        per_step.withColumn("age", age)
-        .groupBy("mac_address", grid_time.alias("grid_time"))
-        .agg(F.sum("reports").alias("reports"), *(F.max(s)["value"].alias(s) for s in signals))
-    )
+    latest = (F.max_by(s, F.when(F.isnotnull(s), F.col("step"))).alias(s) for s in signals)
+    totals = [F.sum("reports").alias("reports"), *latest]
+    grid = sliding_totals(per_step, MODULE, steps_back, totals, reports.count())
+    grid_time = F.timestamp_micros(F.col("last_step") * step).alias("grid_time")
+    return grid.select(*MODULE, grid_time, "reports", *signals)
 
 
 def chart_downsample(
