@@ -1,11 +1,16 @@
 """The ways that large inputs take give the same rows, with less shuffled and held."""
 
+import gzip
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, series, tuples
+from tests.builders import at, frame, series, tuples, write_tables
 from thermofleet.history.cleaned import add_load
 from thermofleet.history.heaters import heater_history
+from thermofleet.ingest.queries import export_report_records
 from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.gapfill import fill_gaps
 from thermofleet.plans import sieve, skew, sliding
@@ -126,3 +131,13 @@ def test_a_grid_repeats_its_steps_only_after_the_shuffles(spark, monkeypatch, ro
     grid = resample_to_grid(reports, ["ambientt"])
     assert grid.rdd.getNumPartitions() >= 20
     assert [row[2:] for row in tuples(grid)] == [(1, hour) for hour in hours for _ in range(4)]
+
+
+def test_exported_reports_are_compressed_and_keep_every_field(spark, tmp_path):
+    folder = write_tables(tmp_path, telemetry=series(ambientt=[*range(200)]))
+    exported = export_report_records(spark, folder)
+    packed = b"".join(Path(f.removeprefix("file://")).read_bytes() for f in exported.inputFiles())
+    text = gzip.decompress(packed)
+    assert len(packed) < len(text) / 10
+    assert [len(json.loads(line)) for line in text.splitlines()] == [45] * 200
+    assert tuples(exported.select("ambientt", "comp_rly")) == [(n, None) for n in range(200)]

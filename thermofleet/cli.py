@@ -180,8 +180,8 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write reports without their account envelope as JSON lines."""
-    export_records(drop_envelope(read_input(spark, args.reports)), args.output)
+    """Write reports without their account envelope as gzipped JSON lines."""
+    export_records(drop_envelope(read_input(spark, args.reports)), args.output, compression="gzip")
 
 
 def _fleet_overview(spark: SparkSession, args: Namespace) -> None:

@@ -58,4 +58,4 @@ def upsert_device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports without their account envelope, exported as JSON lines and read back."""
     reports = drop_envelope(read_reports(spark, data_dir))
-    return export_records(reports, run_folder(spark, "exported-reports"))
+    return export_records(reports, run_folder(spark, "exported-reports"), compression="gzip")

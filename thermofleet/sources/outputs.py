@@ -22,11 +22,13 @@ def publish(
     format: str = "parquet",
     check: Callable[[DataFrame], None] | None = None,
     sort_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Make a frame the content of an output, and return it as read from there.
 
     With ``sort_by``, each file holds one sorted range of those columns.
     ``check`` sees the written rows before any reader does. If it raises, the old content stays.
+    ``compression`` names a codec to use instead of the format's default.
     """
     spark = df.sparkSession
     log = VersionLog(spark, path)
@@ -38,6 +40,8 @@ def publish(
         # Merges small partitions into few files and spreads large ones over many tasks.
         df = df.hint("rebalance", *partition_by)
     options = _JSON_OPTIONS if format == "json" else {}
+    if compression:
+        options = options | {"compression": compression}
     df.write.save(log.locate(folder), format, partitionBy=list(partition_by), **options)
 
     written = spark.read.load(log.locate(folder), format, df.schema).select(*df.columns)
@@ -54,9 +58,12 @@ def publish_all(output: str, **frames: DataFrame) -> list[DataFrame]:
     return side_by_side(spark, *steps)
 
 
-def export_records(df: DataFrame, path: str) -> DataFrame:
-    """Publish a frame as JSON lines in which every record has every field."""
-    return publish(nan_to_null(df), path, format="json")
+def export_records(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Publish a frame as JSON lines in which every record has every field.
+
+    Sparse records are then mostly names and nulls, so give them a ``compression`` such as gzip.
+    """
+    return publish(nan_to_null(df), path, format="json", compression=compression)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
