@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, series, tuples, write_tables
+from thermofleet.history import requests
 from thermofleet.history.cleaned import add_load
 from thermofleet.history.heaters import heater_history
 from thermofleet.ingest.queries import export_report_records
 from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.gapfill import fill_gaps
-from thermofleet.plans import sieve, skew, sliding
+from thermofleet.plans import broadcasts, sieve, skew, sliding
 from thermofleet.plans.ordered import in_order
 from thermofleet.signals.grids import resample_to_grid
 from thermofleet.sources import stored_table
@@ -141,3 +142,16 @@ def test_exported_reports_are_compressed_and_keep_every_field(spark, tmp_path):
     assert len(packed) < len(text) / 10
     assert [len(json.loads(line)) for line in text.splitlines()] == [45] * 200
     assert tuples(exported.select("ambientt", "comp_rly")) == [(n, None) for n in range(200)]
+
+
+def test_many_requests_shuffle_only_their_own_reports(spark, monkeypatch, rows_shuffled, plan):
+    monkeypatch.setattr(broadcasts, "BROADCAST_ROWS", 0)
+    request = {"request_id": 1, "mac_address": "A", "signal_name": "ambientt"}
+    request |= {"start_date": "2024-01-10", "end_date": "2024-01-11"}
+    asked = frame(spark, [request], "history_requests")
+    reports = frame(spark, series(ambientt=[0, None, 10]) + series("B", ambientt=[1] * 500))
+    history = requests.requested_history(asked, reports)
+    assert rows_shuffled(history) < 20 and "SortMergeJoin" in plan(history)
+    answer = requests.requested_series(asked, reports)
+    assert tuples(answer.select("seq", "signal_value")) == [(1, 0), (2, 5), (3, 10)]
+    assert "Join" not in plan(answer)

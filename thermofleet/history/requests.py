@@ -10,6 +10,8 @@ from thermofleet.operators.columns import drop_envelope
 from thermofleet.operators.distributions import signal_density, signal_summary
 from thermofleet.operators.filters import filter_transaction, main_units
 from thermofleet.operators.gapfill import FillRules, fill_gaps, strip_alarm_registers
+from thermofleet.plans.broadcasts import is_small
+from thermofleet.plans.sieve import KeySieve
 from thermofleet.plans.skew import SIZE, group_sizes
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import MEASURED, SELECTABLE, STATES
@@ -40,7 +42,8 @@ def requested_series(requests: DataFrame, reports: DataFrame) -> DataFrame:
         _chosen_value(s for s in SELECTABLE if s not in STATES + MEASURED).alias("raw"),
     )
     rules = FillRules(forward=["state"], interpolated=["measured"])
-    return fill_gaps(by_rule, rules, _REQUEST, number_as="seq", sizes=sizes).select(
+    # Stored, these narrow rows can be sliced without joining all the reports a second time.
+    return fill_gaps(materialize(by_rule), rules, _REQUEST, number_as="seq", sizes=sizes).select(
         "request_id",
         "seq",
         "mac_address",
@@ -92,6 +95,7 @@ def _select(requests: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFra
 
     A range is first matched with the days on which its module reported. The reports then join on
     module and day, which spreads a busy module and pairs no report with a range that misses it.
+    If the days are too many to broadcast, reports of other days are dropped before the shuffle.
     """
     day = F.col("_day")
     eligible = filter_transaction(main_units(reports)).withColumn(
@@ -102,9 +106,12 @@ def _select(requests: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFra
         .join(group_sizes(eligible, ["mac_address", "_day"]), "mac_address")
         .where((day >= F.col("start_date")) & (day < F.col("end_date")))
     )
-    selected = eligible.join(request_days, ["mac_address", "_day"]).where(
-        F.col("timestamp_text") > F.col("start_date")
-    )
+    on, count = ["mac_address", "_day"], request_days.count()
+    asked = request_days
+    if not is_small(request_days, count):
+        eligible = KeySieve(request_days.select(*on), count).caught(eligible)
+        asked = request_days.hint("merge")
+    selected = eligible.join(asked, on).where(F.col("timestamp_text") > F.col("start_date"))
     sizes = request_days.groupBy("request_id").agg(F.sum(SIZE).alias(SIZE))
     return selected.select("request_id", "signal_name", *reports.columns), sizes
 
