@@ -16,6 +16,7 @@ from thermofleet.operators.columns import with_event_time
 from thermofleet.operators.gapfill import fill_gaps
 from thermofleet.plans import broadcasts, sieve, skew, sliding
 from thermofleet.plans.ordered import in_order
+from thermofleet.quality import backtest
 from thermofleet.signals.grids import resample_to_grid
 from thermofleet.sources import stored_table
 from thermofleet.sources.stored_table import StoredTable
@@ -155,3 +156,22 @@ def test_many_requests_shuffle_only_their_own_reports(spark, monkeypatch, rows_s
     answer = requests.requested_series(asked, reports)
     assert tuples(answer.select("seq", "signal_value")) == [(1, 0), (2, 5), (3, 10)]
     assert "Join" not in plan(answer)
+
+
+def test_a_backtest_sorts_only_two_numbers_per_error(spark, any_group_length, monkeypatch):
+    kinds, summarize = [], backtest.signal_summary
+
+    def note_and_summarize(errors, *columns):
+        kinds.extend(kind for _, kind in errors.dtypes)
+        return summarize(errors, *columns)
+
+    monkeypatch.setattr(backtest, "signal_summary", note_and_summarize)
+    times = [at(minutes) for minutes in (0, 30, 60, 30 + 24 * 60, 61 + 24 * 60)]
+    rows = series(timestamp_text=times, evaptemp=[0, 1, 3, 6, 10]) + series("B", evaptemp=[5, 7])
+    result = backtest.gap_fill_backtest(frame(spark, rows), ["ambientt", "evaptemp"])
+    assert tuples(result.where("fill_rule = 'carry'").drop("fill_rule")) == [
+        ("evaptemp", "day", 1, 2, 2),
+        ("evaptemp", "hour", 1, 1, 1),
+        ("evaptemp", "longer", 1, 3, 3),
+    ]
+    assert kinds == ["int", "double"]

@@ -1,20 +1,27 @@
 """How well each fill rule would have guessed the values that were really sent."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.functions.times import DAY, HOUR, seconds_between
+from thermofleet.functions.times import DAY, HOUR, MICROS_PER_SECOND
 from thermofleet.operators.distributions import signal_summary
 from thermofleet.operators.filters import in_series
 from thermofleet.operators.ordering import timeline
-from thermofleet.operators.reshape import unpivot_fields
 from thermofleet.plans.ordered import earlier, later
+from thermofleet.plans.sorted_rows import POSITION, SortedRows
 from thermofleet.schema import MEASURED, SERIES
 
 _ROUNDING_NOISE = 1e-9
 
+_SPANS = ("hour", "day", "longer")
+_RULES = ("carry", "position", "time")
+
 
 def gap_fill_backtest(reports: DataFrame, signals: Sequence[str] = MEASURED) -> DataFrame:
     """Hide each reading in turn, estimate it from its two neighbours, and sum up the misses.
@@ -23,37 +30,39 @@ def gap_fill_backtest(reports: DataFrame, signals: Sequence[str] = MEASURED) ->
     lie within an ``hour``, a ``day`` or ``longer``. Readings that share their instant with a
     neighbour are no trials.
     """
-    lookups = {
-        f"{signal}_{side}": look(f"struct(position, event_time, {signal} AS value)", known=signal)
-        for signal in signals
-        for side, look in (("before", earlier), ("after", later))
-    }
-    numbered = timeline(in_series(reports), SERIES, *signals)
-    trials = unpivot_fields(
-        numbered.with_neighbours(lookups, counts={"position": "1"}),
-        ["position", "event_time"],
-        signals,
-        value="{0}",
-        before="{0}_before",
-        after="{0}_after",
-    ).where("isnotnull(value) AND before.event_time < event_time AND event_time < after.event_time")
-
-    span = seconds_between("before.event_time", "after.event_time")
-    gap_span = F.when(span <= HOUR, "hour").when(span <= DAY, "day").otherwise("longer")
-    start, rise = F.col("before.value"), F.col("after.value") - F.col("before.value")
-    rows_in, rows = F.expr("position - before.position"), F.expr("after.position - before.position")
-    estimates = {
-        "carry": start,
-        "position": start + rise * rows_in / rows,
-        "time": start + rise * seconds_between("before.event_time", "event_time") / span,
-    }
-    misses = (F.abs(estimate - F.col("value")).alias(rule) for rule, estimate in estimates.items())
-    errors = (
-        trials.select("signal_name", gap_span.alias("gap_span"), *misses)
-        .unpivot(["signal_name", "gap_span"], list(estimates), "fill_rule", "error")
-        .withColumn("error", F.expr(f"IF(error < {_ROUNDING_NOISE}, 0, error)"))
+    errors = timeline(in_series(reports), SERIES, *signals).map_arrays(
+        partial(_errors, signals=signals),
+        ["event_time", *signals],
+        [look(signal) for signal in signals for look in (earlier, later)],
+        "cell int, error double",
     )
-    by = ["signal_name", "gap_span", "fill_rule"]
-    return signal_summary(errors, "error", by).selectExpr(
-        *by, "n AS trials", "mean AS mean_error", "median AS median_error"
+    cells = list(product(signals, _SPANS, _RULES))
+    names = (
+        F.lit([cell[place] for cell in cells])[F.col("cell")].alias(name)
+        for place, name in enumerate(["signal_name", "gap_span", "fill_rule"])
     )
+    figures = {"n": "trials", "mean": "mean_error", "median": "median_error"}
+    summary = signal_summary(errors, "error", ["cell"])
+    return summary.select(*names, *figures).withColumnsRenamed(figures)
+
+
+def _errors(rows: SortedRows, signals: Sequence[str]) -> pa.Table:
+    """Each rule's ``error`` in each trial. ``cell`` numbers its signal, span and rule together."""
+    time, position = rows.table["event_time"].cast(pa.int64()).to_numpy(), rows.numbers(POSITION)
+    cells, errors = [], []
+    for number, signal in enumerate(signals):
+        known, value = np.flatnonzero(rows.is_known(signal)), rows.numbers(signal).astype(float)
+        goes_on = (np.diff(rows.group[known]) == 0) & (np.diff(time[known]) > 0)
+        trials = np.flatnonzero(goes_on[:-1] & goes_on[1:] & rows.own[known[1:-1]])
+        before, hidden, after = known[trials], known[trials + 1], known[trials + 2]
+
+        rows_in, rows_apart = (position[to] - position[before] for to in (hidden, after))
+        elapsed, span = ((time[to] - time[before]) / MICROS_PER_SECOND for to in (hidden, after))
+        first_cell = (number * len(_SPANS) + np.searchsorted([HOUR, DAY], span)) * len(_RULES)
+        with np.errstate(all="ignore"):
+            start, rise = value[before], value[after] - value[before]
+            estimates = (start, start + rise * rows_in / rows_apart, start + rise * elapsed / span)
+            errors += [np.abs(estimate - value[hidden]) for estimate in estimates]
+        cells += [first_cell + rule for rule in range(len(_RULES))]
+    cell, error = np.concatenate(cells).astype(np.int32), np.concatenate(errors)
+    return pa.table({"cell": cell, "error": np.where(error < _ROUNDING_NOISE, 0.0, error)})
