@@ -21,6 +21,7 @@ from thermofleet.signals.grids import resample_to_grid
 from thermofleet.sources import stored_table
 from thermofleet.sources.stored_table import StoredTable
 from thermofleet.sources.tables import read_reports
+from thermofleet.streaming import summaries
 
 
 @pytest.fixture
@@ -175,3 +176,24 @@ def test_a_backtest_sorts_only_two_numbers_per_error(spark, any_group_length, mo
         ("evaptemp", "longer", 1, 3, 3),
     ]
     assert kinds == ["int", "double"]
+
+
+def test_a_batch_repeats_its_slides_only_after_the_shuffles(spark, monkeypatch, rows_shuffled):
+    monkeypatch.setattr(summaries, "_merging", lambda rows, _, summarize, *rest: summarize(rows))
+    hours = range(50)
+    reports = frame(spark, series(timestamp_text=[at(60 * n) for n in hours], powrwatt=[*hours]))
+    windows = summaries.signal_windows(reports, "unused")
+    assert rows_shuffled(windows) < 3 * len(hours)
+    means = [mean for _, mean in tuples(windows.select("window_start", "mean_powrwatt"))]
+    assert means == [hour for hour in hours for _ in range(4)]
+
+
+def test_a_merge_stores_no_copy_of_the_changed_keys(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(stored_table, "materialize", lambda rows: pytest.fail("keys were copied"))
+    table = StoredTable(spark, tmp_path, ["id"], F.col("id"))
+    for step, ids in enumerate([[None, 1, 2], [None, 2, 2, 3]]):
+        table.merge(numbered(spark, ids, "").select("id", F.lit(1).alias("n")), add_up, step)
+    assert tuples(table.read()) == [(None, 2), (1, 1), (2, 3), (3, 1)]

@@ -66,11 +66,7 @@ class StoredTable:
         """
         on = list(on or self.keys)
         wanted = materialize(rows.select(*on, self._bucket.alias(_BUCKET)).distinct())
-        first = F.col(on[0])
-        buckets, low, high = wanted.agg(F.collect_set(_BUCKET), F.min(first), F.max(first)).first()
-        in_range = first.between(low, high) | first.isNull()
-        near = read_layers(self._spark, self._log, buckets=set(buckets), where=in_range)
-        return join_groups(near, wanted, on, "left_semi")
+        return self._look_up(wanted, on)
 
     def put(self, rows: DataFrame, step: int | None = None) -> None:
         """Store rows in place of all stored rows with their keys."""
@@ -98,7 +94,8 @@ class StoredTable:
         if not self.exists():
             self.put(combine(changes), step)
         elif not self.has_step(step):
-            stored = self.matching(changes).select(*changes.columns)
+            wanted = changes.select(*self.keys, self._bucket.alias(_BUCKET))
+            stored = self._look_up(wanted, self.keys).select(*changes.columns)
             self.put(combine(changes.unionByName(stored)), step)
 
     def compact(self, first_layer: int = 0) -> None:
@@ -106,6 +103,13 @@ class StoredTable:
         merged = self._write_layer(read_layers(self._spark, self._log, first_layer))
         self._commit(self._log.current, [*self._current("layers")[:first_layer], merged])
 
+    def _look_up(self, wanted: DataFrame, on: list[str]) -> DataFrame:
+        first = F.col(on[0])
+        buckets, low, high = wanted.agg(F.collect_set(_BUCKET), F.min(first), F.max(first)).first()
+        in_range = first.between(low, high) | first.isNull()
+        near = read_layers(self._spark, self._log, buckets=set(buckets), where=in_range)
+        return join_groups(near, wanted, on, "left_semi")
+
     def _write_layer(self, rows: DataFrame) -> dict:
         folder = self._log.new_folder()
         path = self._log.locate(folder)

@@ -24,6 +24,7 @@ from thermofleet.operators.filters import (
     timed,
 )
 from thermofleet.operators.reshape import unpivot_fields
+from thermofleet.plans.sliding import sliding_totals
 from thermofleet.plans.workspace import materialize
 from thermofleet.schema import COUNTERS, MODULE, SELECTABLE, SERIES
 from thermofleet.sources.stored_table import StoredTable
@@ -90,21 +91,23 @@ def signal_windows(
 
     ``watts`` and ``metered`` are the sum and count behind the mean, which late reports add to.
     """
+    keys = ["mac_address", "window_start"]
+    totals = [
+        F.sum("reports").alias("reports"),
+        F.try_divide(F.sum("watts"), F.sum("metered")).alias("mean_powrwatt"),
+        F.min("min_uphtrtmp").alias("min_uphtrtmp"),
+        F.max("max_uphtrtmp").alias("max_uphtrtmp"),
+        F.sum("watts").alias("watts"),
+        F.sum("metered").alias("metered"),
+    ]
 
     def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("mac_address", "window_start").agg(
-            F.sum("reports").alias("reports"),
-            F.try_divide(F.sum("watts"), F.sum("metered")).alias("mean_powrwatt"),
-            F.min("min_uphtrtmp").alias("min_uphtrtmp"),
-            F.max("max_uphtrtmp").alias("max_uphtrtmp"),
-            F.sum("watts").alias("watts"),
-            F.sum("metered").alias("metered"),
-        )
+        return parts.groupBy(*keys).agg(*totals)
 
     def summarize(batch: DataFrame) -> DataFrame:
         per_slide = (
             timed(main_units(batch))
-            .groupBy("mac_address", period_number("event_time", slide_seconds).alias("slide"))
+            .groupBy("mac_address", period_number("event_time", slide_seconds).alias("step"))
             .agg(
                 F.count("*").alias("reports"),
                 F.min("uphtrtmp").alias("min_uphtrtmp"),
@@ -113,12 +116,10 @@ def signal_windows(
                 F.count("powrwatt").alias("metered"),
             )
         )
-        first_slides = F.sequence(F.col("slide") - (slides - 1), "slide")
-        window_start = F.timestamp_seconds(F.col("first_slide") * slide_seconds)
-        in_windows = per_slide.withColumn("first_slide", F.explode(first_slides))
-        return add_up(in_windows.withColumn("window_start", window_start))
+        windows = sliding_totals(per_slide, MODULE, slides, totals, batch.count())
+        window_start = F.timestamp_seconds((F.col("last_step") - (slides - 1)) * slide_seconds)
+        return windows.withColumn("window_start", window_start).drop("last_step")
 
-    keys = ["mac_address", "window_start"]
     return _merging(reports, output, summarize, add_up, keys, period_number("window_start", WEEK))
 
 
