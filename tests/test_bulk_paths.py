@@ -197,3 +197,13 @@ def test_a_merge_stores_no_copy_of_the_changed_keys(spark, tmp_path, monkeypatch
     for step, ids in enumerate([[None, 1, 2], [None, 2, 2, 3]]):
         table.merge(numbered(spark, ids, "").select("id", F.lit(1).alias("n")), add_up, step)
     assert tuples(table.read()) == [(None, 2), (1, 1), (2, 3), (3, 1)]
+
+
+def test_a_lookup_shuffles_little_of_a_large_table(spark, tmp_path, large_layers, rows_shuffled):
+    table = StoredTable(spark, tmp_path, ["id"], F.lit(0))
+    table.put(numbered(spark, [None, *range(2000)], "old"))
+    table.put(numbered(spark, range(1000), "new"))
+    wanted = spark.createDataFrame([(None,), (0,), (0,), (1999,), (5000,)], "id int")
+    assert tuples(table.matching(wanted)) == [(None, "old"), (0, "new"), (1999, "old")]
+    assert 0 < rows_shuffled(table.matching(wanted)) < 100
+    assert table.matching(wanted.limit(0)).isEmpty()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermofleet.plans.broadcasts import is_small
 from thermofleet.plans.joins import join_groups
 from thermofleet.plans.sieve import KeySieve
 from thermofleet.plans.workspace import materialize
@@ -62,7 +63,7 @@ class StoredTable:
         """The stored rows that agree with one of ``rows`` in the keys, or in those named in ``on``.
 
         Only the buckets of ``rows`` are read, and in them only the range of their first such
-        column.
+        column. Of a large table, only the rows that may match are shuffled.
         """
         on = list(on or self.keys)
         wanted = materialize(rows.select(*on, self._bucket.alias(_BUCKET)).distinct())
@@ -105,9 +106,18 @@ class StoredTable:
 
     def _look_up(self, wanted: DataFrame, on: list[str]) -> DataFrame:
         first = F.col(on[0])
-        buckets, low, high = wanted.agg(F.collect_set(_BUCKET), F.min(first), F.max(first)).first()
+        buckets, low, high, count = wanted.agg(
+            F.collect_set(_BUCKET), F.min(first), F.max(first), F.count("*")
+        ).first()
         in_range = first.between(low, high) | first.isNull()
-        near = read_layers(self._spark, self._log, buckets=set(buckets), where=in_range)
+        sieve = None
+        if any(layer["bytes"] >= LARGE_LAYER_BYTES for layer in self._current("layers") or []):
+            schema = StructType.fromJson(self._current("schema"))
+            as_stored = (F.col(key).try_cast(schema[key].dataType).alias(key) for key in on)
+            sieve = KeySieve(wanted.select(*as_stored), count)
+        near = read_layers(self._spark, self._log, 0, set(buckets), in_range, sieve)
+        # Keys pack so tightly on disk that Spark would broadcast millions of them.
+        wanted = wanted if is_small(wanted, count) else wanted.hint("merge")
         return join_groups(near, wanted, on, "left_semi")
 
     def _write_layer(self, rows: DataFrame) -> dict:
@@ -135,8 +145,12 @@ def read_layers(
     first_layer: int = 0,
     buckets: Collection[int] | None = None,
     where: Column | str = "true",
+    sieve: KeySieve | None = None,
 ) -> DataFrame:
-    """A stored table's current rows, of all buckets or some, whose keys meet a condition."""
+    """A stored table's current rows, of all buckets or some, whose keys meet a condition.
+
+    With a ``sieve`` of key columns, only the rows that it catches are returned.
+    """
     entry = log.current_entry()
     schema = StructType.fromJson(entry["schema"]).add(_LAYER, "integer")
     layers, keys = entry["layers"][first_layer:], entry["keys"]
@@ -148,14 +162,15 @@ def read_layers(
             for folder in layer["folders"]
             if buckets is None or int(folder.rpartition("=")[2]) in buckets
         ]
-        return spark.read.load(folders, "parquet", schema).where(where)
+        rows = spark.read.load(folders, "parquet", schema).where(where)
+        return sieve.caught(rows) if sieve else rows
 
     def current(some: list[dict]) -> DataFrame:
         if len(some) < 2:
             return scan(some)
         # The lowest layer replaces nothing, so only the keys of the upper ones are gathered.
         upper = scan(some[1:])
-        if some[0]["bytes"] >= LARGE_LAYER_BYTES:
+        if not sieve and some[0]["bytes"] >= LARGE_LAYER_BYTES:
             return _without(scan(some[:1]), upper.select(*keys)).unionByName(current(some[1:]))
         newest = upper.groupBy(*keys).agg(F.max(_LAYER).alias("_newest"))
         rows = join_groups(scan(some), newest, keys, "left")
